@@ -87,12 +87,10 @@ def audit_unresolved_airports(
     """
     tables = open_tables(spark, source)
     settled = scan_settled_legs(tables, settings.cutoff)
-    unresolved = (
-        with_notes(settled.where(F.col("log_year") == (year or settings.run_date.year)), tables)
-        .where(F.isnull("departure_id") | F.isnull("arrival_id"))
-        .select(SHEET_KEY, "notes")
-    )
-    return new_legs(unresolved, tables.read(ENTRY)).select("notes").distinct()
+    of_year = settled.where(F.col("log_year") == (year or settings.run_date.year))
+    new = new_legs(of_year.where(F.isnotnull(SHEET_KEY)), tables.read(ENTRY))
+    unresolved = with_notes(new, tables).where(F.isnull("departure_id") | F.isnull("arrival_id"))
+    return unresolved.select("notes").distinct()
 
 
 def lookup_miss_counts(spark: SparkSession, source: Source) -> DataFrame:

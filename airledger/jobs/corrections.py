@@ -8,7 +8,7 @@ from airledger.functions.numbers import nan_to_null
 from airledger.jobs.steps import overwrite_roster
 from airledger.operators.frames import union_all
 from airledger.operators.joins import join_lookups, lookup_join
-from airledger.plans.entries import UNSTORED_ENTRY_TYPES, as_entries
+from airledger.plans.entries import UNSTORED_ENTRY_TYPES, build_entries
 from airledger.plans.legs import distinct_loaded_keys, leg_identity, scan_settled_legs
 from airledger.plans.lookups import airport_lookups, crew_lookups
 from airledger.plans.schedules import (
@@ -37,6 +37,7 @@ WITHDRAWN_ENTRY = Table("withdrawn_entry", ENTRY.types, key=("id",))
 
 # What identifies an entry or records its handling. A correction carries all other columns.
 _KEPT_COLUMNS = {
+    "id",
     SHEET_KEY,
     "raw_serial_number",
     "flight_date",
@@ -132,7 +133,7 @@ def _corrections(entries: DataFrame, legs: DataFrame, tables: Tables) -> DataFra
         legs.where("was_corrected"), types, *crew_lookups(tables), *airport_lookups(tables)
     )
     identity = leg_identity("flight_date").alias("leg")
-    fresh = as_entries(resolved, creator_id=0).select(
+    fresh = build_entries(resolved, creator_id=0).select(
         identity, SHEET_KEY, "flight_date", "take_off_utc", *_CARRIED_COLUMNS
     )
     old_values = [

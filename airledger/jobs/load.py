@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.jobs.intake import SETTLED_LEG
 from airledger.jobs.steps import append_entries, append_sheets, keep_rejects, post_process
-from airledger.plans.entries import build_entries
-from airledger.plans.legs import is_settled, new_legs, rejected_legs, scan_settled_legs
+from airledger.plans.legs import is_accepted, is_settled, new_legs, scan_settled_legs
 from airledger.plans.sheets import SHEET_COLUMNS, new_sheets
 from airledger.previews import dry_run_counts
 from airledger.reports import sheet_load_status
@@ -27,13 +28,16 @@ from airledger.schemas import (
     REJECTED_LEG,
     SCHEDULE,
     SHEET,
+    SHEET_KEY,
+    Table,
 )
+from airledger.session import run_together
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.sources import Changeset, Frames, Source, Store, open_store
 
 log = logging.getLogger(__name__)
 
-_INPUTS = (RAW_LOG, AIRCRAFT, CUSTOMER, PILOT, AIRPORT, FLIGHT_AIRPORT, SHEET, ENTRY, SCHEDULE, LINK)
+_ENTRY_INPUTS = (AIRCRAFT, CUSTOMER, PILOT, AIRPORT, FLIGHT_AIRPORT, SHEET, ENTRY, SCHEDULE, LINK)
 
 
 @dataclass(frozen=True)
@@ -67,20 +71,13 @@ def run_load(
     store = open_store(spark, source)
     changes = Changeset(store)
     try:
-        for table in _INPUTS:
-            store.check(table)
-        if full_refresh:
-            for table in (LINK, SCHEDULE, ENTRY):
-                changes.clear(table)
+        _check_inputs(store, (RAW_LOG, *_ENTRY_INPUTS))
         if dry_run:
-            as_found = Frames(spark, {ENTRY: changes.read(ENTRY)}, store)
-            status, counts = "dry_run", dry_run_counts(spark, as_found, settings).first().asDict()
+            found = dry_run_counts(spark, store, settings, full_refresh=full_refresh)
+            status, counts = "dry_run", found.first().asDict()
         else:
             legs = _settled_legs(store, settings, from_extract)
-            if not full_refresh:
-                _add_sheets(changes, legs)
-            if _add_entries(changes, legs, settings) or full_refresh:
-                post_process(changes)
+            _plan_load(changes, legs, settings, full_refresh)
             commit = changes.commit()
             written = (*LOADED_TABLES, REJECTED_LEG)
             status, counts = "success", {table.name: commit.count(table) for table in written}
@@ -146,7 +143,20 @@ def load_deliveries(
     return _load_entries(open_store(spark, source), settled, settings)
 
 
+def _plan_load(
+    changes: Changeset, legs: DataFrame, settings: RunSettings, full_refresh: bool
+) -> None:
+    if full_refresh:
+        for table in (LINK, SCHEDULE, ENTRY):
+            changes.clear(table)
+    else:
+        _add_sheets(changes, legs)
+    if _add_entries(changes, legs, settings) or full_refresh:
+        post_process(changes)
+
+
 def _load_entries(store: Store, deliveries: list[DataFrame], settings: RunSettings) -> DataFrame:
+    _check_inputs(store, _ENTRY_INPUTS)
     changes = Changeset(store)
     had_new_legs = [_add_entries(changes, legs, settings) for legs in deliveries]
     if any(had_new_legs):
@@ -154,6 +164,11 @@ def _load_entries(store: Store, deliveries: list[DataFrame], settings: RunSettin
     return changes.commit().rows(ENTRY).drop("created", "is_locked", "is_verified")
 
 
+def _check_inputs(store: Store, tables: Sequence[Table]) -> None:
+    """Fail on a missing or mistyped column before any work is done."""
+    run_together(store.spark, [partial(store.check, table) for table in tables])
+
+
 def _settled_legs(store: Store, settings: RunSettings, from_extract: bool) -> DataFrame:
     if not from_extract:
         return scan_settled_legs(store, settings.cutoff)
@@ -169,11 +184,11 @@ def _add_sheets(changes: Changeset, legs: DataFrame) -> None:
 
 
 def _add_entries(changes: Changeset, legs: DataFrame, settings: RunSettings) -> bool:
-    """Add the entries and rejects of new legs, and tell whether any leg was new."""
-    new = new_legs(legs, changes.read(ENTRY))
-    entries = build_entries(new, changes.store, changes.read(SHEET), settings.creator_id)
-    new_count = new.count()
-    entry_count = append_entries(changes, entries).count if new_count else 0
-    keep_rejects(changes, rejected_legs(legs, new, changes.read(CUSTOMER)))
-    log.info("%d new legs give %d entries and as many schedules and links", new_count, entry_count)
+    """Add the entries and rejects of new legs, and tell whether any keyed leg was new."""
+    # Lookups can multiply a leg, so each gets a number by which it is counted once.
+    new = new_legs(legs, changes.read(ENTRY)).withColumn("leg", F.monotonically_increasing_id())
+    batch = append_entries(changes, new, settings.creator_id)
+    keep_rejects(changes, batch.rows.where(~is_accepted()))
+    new_count = batch.rows.where(F.isnotnull(SHEET_KEY)).select("leg").distinct().count()
+    log.info("%d new legs give %d entries and as many schedules and links", new_count, batch.count)
     return new_count > 0

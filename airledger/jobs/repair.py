@@ -7,7 +7,6 @@ from airledger.functions.notes import noted_value
 from airledger.functions.numbers import nan_to_null
 from airledger.jobs.steps import append_entries, append_sheets
 from airledger.operators.joins import join_lookups, lookup_join
-from airledger.plans.entries import build_entries
 from airledger.plans.legs import distinct_loaded_keys, leg_identity, scan_settled_legs
 from airledger.plans.lookups import LEG_IDS, airport_lookups, crew_lookups, first_sheets
 from airledger.plans.schedules import IMPLIED_COLUMNS, project_schedule, without_local_times
@@ -88,11 +87,9 @@ def backfill_skipped_legs(
     entered = entries.select(leg_identity("flight_date").alias("leg")).distinct()
     unentered = lookup_join(legs, entered, "leg", "left_anti")
     loaded = distinct_loaded_keys(entries)
-    late = materialize(
-        lookup_join(unentered.drop("leg"), loaded, SHEET_KEY, "left_semi", keyed_like=legs), "late"
-    )
+    late = lookup_join(unentered.drop("leg"), loaded, SHEET_KEY, "left_semi", keyed_like=legs)
     changes = Changeset(store)
-    append_entries(changes, build_entries(late, store, store.read(SHEET), settings.creator_id))
+    append_entries(changes, materialize(late, "late-legs"), settings.creator_id)
     shown = ["id", SHEET_KEY, "flight_date", "take_off_utc", "logsheet_id", *LEG_IDS]
     return changes.commit().rows(ENTRY).select(*shown, "flight_hours_decimal", "notes")
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import raised_flag
 from airledger.operators.frames import fit_layout
 from airledger.operators.ids import Batch, assign_ids, highest_id
+from airledger.plans.entries import build_entries, resolve_legs
+from airledger.plans.legs import is_accepted
 from airledger.plans.roster import duty_roster
 from airledger.plans.schedules import (
     POST_PROCESSED_COLUMNS,
@@ -56,13 +58,18 @@ def append_sheets(changes: Changeset, sheets: DataFrame) -> Batch:
     return batch
 
 
-def append_entries(changes: Changeset, entries: DataFrame) -> Batch:
-    """Number new entries and append them, each with a schedule and a link under its id."""
-    batch = assign_ids(entries, after=last_entry_id(changes))
+def append_entries(changes: Changeset, legs: DataFrame, creator_id: int) -> Batch:
+    """Append the entries of keyed legs, each with a schedule and a link under its id.
+
+    Returns the resolved legs with their verdict. The rejected ones have no id and are not counted.
+    """
+    resolved = resolve_legs(legs, changes.store, changes.read(SHEET))
+    batch = assign_ids(resolved, after=last_entry_id(changes), where=is_accepted())
     if batch.count:
-        changes.append(ENTRY, batch.rows)
-        changes.append(SCHEDULE, project_schedule(batch.rows))
-        changes.append(LINK, own_links(batch.rows))
+        entries = build_entries(batch.rows.where(is_accepted()), creator_id)
+        changes.append(ENTRY, entries)
+        changes.append(SCHEDULE, project_schedule(entries))
+        changes.append(LINK, own_links(entries))
     return batch
 
 

@@ -17,6 +17,8 @@ from airledger.sources import Source, open_tables
 
 # An aircraft with fewer values of a signal is judged by the whole fleet's.
 _MIN_OWN_VALUES = 30
+_DECILES = [0.1, 0.5, 0.9]
+_ACCURACY = 100
 # In a normal distribution the first and last deciles are this many deviations apart.
 _DECILE_RANGE = 2.563
 # The most deviations that one signal counts for, which also keeps infinite values in range.
@@ -39,13 +41,16 @@ def score_suspicious_legs(
     values = (value.cast("double").alias(name) for name, (value, _) in signals.items())
     legs = open_tables(spark, source).read(RAW_LOG).select(*shown, *values)
 
-    fleet = legs.agg(*(_deciles(name, 1).alias(name) for name in signals)).first()
-    own = legs.groupBy("ac").agg(
-        *(_deciles(name, _MIN_OWN_VALUES).alias(f"{name}_deciles") for name in signals)
+    own = materialize(
+        legs.groupBy("ac").agg(*(_deciles(name).alias(f"own_{name}") for name in signals)), "norms"
     )
+    fleet = own.agg(*(_fleet_deciles(F.col(f"own_{name}")) for name in signals)).first()
     deviations = {}
-    for name, (_, least_spread) in signals.items():
-        deciles = F.coalesce(f"{name}_deciles", F.lit(fleet[name]))
+    for (name, (_, least_spread)), fleet_deciles in zip(signals.items(), fleet):
+        norm = F.col(f"own_{name}")
+        deciles = F.when(norm["values"] >= _MIN_OWN_VALUES, norm["deciles"]).otherwise(
+            F.lit(fleet_deciles)
+        )
         spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(least_spread))
         distance = or_zero(F.abs(F.col(name) - deciles[1]) / spread)
         deviations[name] = F.least(distance, F.lit(_MAX_DEVIATIONS))
@@ -86,10 +91,26 @@ def _signals() -> dict[str, tuple[Column, float]]:
     }
 
 
-def _deciles(signal: str, min_values: int) -> Column:
-    """The first decile, median and last decile of a signal; null if it has too few values."""
+def _deciles(signal: str) -> Column:
+    """The number of a signal's values, and their first decile, median and last decile."""
     finite = F.when(is_finite(signal), F.col(signal))
-    return F.when(F.count(finite) >= min_values, F.percentile_approx(finite, [0.1, 0.5, 0.9], 200))
+    deciles = F.percentile_approx(finite, _DECILES, _ACCURACY)
+    return F.struct(F.count(finite).alias("values"), deciles.alias("deciles"))
+
+
+def _fleet_deciles(norm: Column) -> Column:
+    """A range that covers most aircraft: from the low end of their lows to the top of their highs.
+
+    A rarely seen aircraft could stretch the range that it is judged by. So those count only if no
+    aircraft is well known.
+    """
+
+    def end(place: int, counts: Column) -> Column:
+        value = F.when(counts, norm["deciles"][place])
+        return F.percentile_approx(value, _DECILES[place], _ACCURACY)
+
+    well_known = norm["values"] >= _MIN_OWN_VALUES
+    return F.array(*(F.coalesce(end(n, well_known), end(n, F.lit(True))) for n in range(3)))
 
 
 def _ranked(scored: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import floor_div
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import join_exploded
 
 # How many spans fit into the stretch that one window partition covers.
 _SPANS_PER_STRETCH = 24
@@ -27,7 +27,7 @@ def overlapping_pairs(intervals: DataFrame, group: str, slot_seconds: int) -> Da
         group, F.explode(F.sequence(first_slot, last_slot)).alias("slot"), interval.alias("earlier")
     )
     return (
-        lookup_join(starting, covering, [group, "slot"], "inner")
+        join_exploded(starting, covering, [group, "slot"])
         .where((F.col("earlier") < F.col("later")) & (F.col("later.start") < F.col("earlier.end")))
         .select(
             group,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.skew import PIECES, fits_broadcast, hot_keys, match_hot_keys
@@ -21,51 +21,77 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for a left, inner, semi or anti join with skewed ``rows``.
 
-    Spark broadcasts a lookup within the session's threshold. Beyond it both sides are shuffled:
-    the rows of each hot key are spread over several tasks and its lookup rows copied to each.
+    Spark broadcasts a lookup within the session's threshold. Beyond it both sides are shuffled,
+    with the hot keys of ``rows`` salted.
 
     Args:
         keyed_like: a cheaper frame with the same keys as ``rows``, in which to find the hot ones.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     counted = rows if keyed_like is None else keyed_like
     hot = None if fits_broadcast(lookup) else hot_keys(counted, keys)
+    return salted_join(rows, lookup, keys, how, hot)
+
+
+def join_lookups(rows: DataFrame, *lookups: DataFrame, where: Column | None = None) -> DataFrame:
+    """Left-join several lookups, each on its first column, which is named as in ``rows``.
+
+    Args:
+        where: look up only the rows that meet this condition; the others match nothing.
+    """
+    keys = [lookup.columns[0] for lookup in lookups]
+    if where is not None:
+        masked = {f"_{key}": F.when(where, F.col(key)) for key in keys}
+        renamed = (lookup.withColumnRenamed(key, f"_{key}") for key, lookup in zip(keys, lookups))
+        return join_lookups(rows.withColumns(masked), *renamed).drop(*masked)
+
+    shuffled = [key for key, lookup in zip(keys, lookups) if not fits_broadcast(lookup)]
+    hot = hot_keys(rows, *([key] for key in shuffled))
+    for key, lookup in zip(keys, lookups):
+        rows = salted_join(rows, lookup, [key], "left", hot if key in shuffled else None)
+    return rows
+
+
+def join_exploded(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that always shuffles, as Spark's size estimates overlook an ``explode``."""
+    return salted_join(rows, other.hint("merge"), keys, "inner", hot_keys(rows, keys))
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
+) -> DataFrame:
+    """Join with the ``rows`` of each hot key spread over several tasks, and its matches copied."""
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"Copied rows would change the result of a {how} join")
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(other, list(keys), how)
 
-    pieces = F.coalesce(PIECES, F.lit(1))
+    pieces = F.coalesce(PIECES, F.lit(1)).cast("int")
     # The partition number separates even identical rows and, unlike a random number, is the same
     # when a lost task is run again.
     spread = match_hot_keys(rows, keys, hot, "left").withColumn(
         _SALT, F.spark_partition_id() % pieces
     )
-    copied = match_hot_keys(lookup, keys, hot, "left").withColumn(
+    # Equal keys only hash alike if they have the same type.
+    alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copied = match_hot_keys(alike, keys, hot, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), pieces - 1))
     )
-    return spread.drop(PIECES).join(copied.drop(PIECES), [*keys, _SALT], how).drop(_SALT)
-
-
-def join_lookups(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
-    """Left-join several lookups, each on its first column, which is named as in ``rows``."""
-    joined = rows
-    for lookup in lookups:
-        joined = lookup_join(joined, lookup, lookup.columns[0], keyed_like=rows)
-    return joined
+    salted = spread.drop(PIECES).join(copied.drop(PIECES).hint("merge"), [*keys, _SALT], how)
+    return salted.drop(_SALT)
 
 
-def with_new_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``key`` does not occur in ``known``.
+def flag_new_keys(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``, which is true unless the row's ``key`` occurs in ``known``. Null never does.
 
     An incremental load finds few new keys in a long history. So where the known keys are too many
-    to broadcast, the two sides are compared on keys alone, and the full rows are only filtered by
-    the outcome instead of being shuffled.
+    to broadcast, the two sides are first compared on keys alone. The full rows then only meet the
+    new keys, and are not shuffled unless those are many too.
     """
-    keyed = rows.where(F.isnotnull(key))
     known_keys = known.select(key).distinct()
+    marked = F.lit(True).alias(flag)
     if fits_broadcast(known_keys):
-        return keyed.join(known_keys, key, "left_anti")
-    new_keys = keyed.select(key).distinct().join(known_keys, key, "left_anti")
-    new_rows = lookup_join(keyed, materialize(new_keys, "new-keys"), key, "left_semi")
-    return materialize(new_rows, "new-rows")
+        return rows.join(known_keys.select(key, marked), key, "left").withColumn(flag, F.isnull(flag))
+    new_keys = materialize(rows.select(key).distinct().join(known_keys, key, "left_anti"), "new-keys")
+    flagged = lookup_join(rows, new_keys.select(key, marked), key)
+    return flagged.withColumn(flag, F.isnotnull(flag) | F.isnull(key))

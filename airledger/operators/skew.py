@@ -6,13 +6,14 @@ all rows. Shuffling on such a key would leave that third to one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.frames import small_frame
+
 HOT_KEY_SETTING = "spark.airledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-HOT_KEY = "_hot_key"
 PIECES = "_pieces"
 
 
@@ -22,33 +23,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= _broadcast_threshold(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, and the pieces to cut each into; None if none.
 
-    At most one key per shuffle partition is returned, so the result is safe to broadcast. That
-    misses nothing: a key further down the list holds fewer rows than an average partition.
+    One pass over the hashes of the keys serves all the given sets of key columns. At most one key
+    per set and shuffle partition is returned, so the result is safe to broadcast. That misses
+    nothing: a key further down the list holds fewer rows than an average partition.
     """
     spark = rows.sparkSession
-    if _input_bytes(rows) <= _broadcast_threshold(spark):
+    if not key_sets or _input_bytes(rows) <= _broadcast_threshold(spark):
         return None
     rows_per_piece = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.least(F.ceil(F.col("_rows") / rows_per_piece), F.lit(partitions))
-    heaviest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_piece)
-        .orderBy(F.desc("_rows"))
-        .limit(partitions)
-        .select(F.struct(*keys).alias(HOT_KEY), pieces.cast("int").alias(PIECES))
+    heaviest = dict(
+        rows.select(F.explode(F.array(*map(_key_hash, key_sets))).alias("hash"))
+        .groupBy("hash")
+        .count()
+        .where(F.col("count") > rows_per_piece)
+        .orderBy(F.desc("count"))
+        .take(partitions * len(key_sets))
     )
-    found = heaviest.toArrow()
-    return spark.createDataFrame(found, heaviest.schema) if found.num_rows else None
+    if not heaviest:
+        return None
+    pieces = [min(count // rows_per_piece + 1, partitions) for count in heaviest.values()]
+    return small_frame(spark, _hot_hash=list(heaviest), **{PIECES: pieces})
 
 
 def match_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame, how: str) -> DataFrame:
     """Join ``rows`` to the result of ``hot_keys`` without a shuffle. Null can be a hot key too."""
-    return rows.join(F.broadcast(hot), F.struct(*keys) == F.col(HOT_KEY), how).drop(HOT_KEY)
+    return rows.join(F.broadcast(hot), _key_hash(keys) == F.col("_hot_hash"), how).drop("_hot_hash")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    # Should two keys ever share a hash, a cold one is split as well, which changes no result.
+    return F.xxhash64(F.lit(",".join(keys)), *keys)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import floor_div
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import join_exploded
 
 MAX_EDITS = 2
 _LONG_TEXT = 48
@@ -29,9 +29,12 @@ def nearest_texts(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """
     wanted = wanted.select("text").dropna().distinct()
     listed = listed.dropna(subset=["text"]).groupBy("text").agg(F.min("id").alias("id"))
+    # Each text becomes a hundred rows or so, far more than Spark would size the tasks for.
+    tasks = wanted.sparkSession.sparkContext.defaultParallelism
+    wanted, listed = (texts.repartition(tasks, F.xxhash64("text")) for texts in (wanted, listed))
     distance = F.levenshtein("text", "listed_text", MAX_EDITS)
     return (
-        lookup_join(_wanted_signatures(wanted), _listed_signatures(listed), "signature", "inner")
+        join_exploded(_wanted_signatures(wanted), _listed_signatures(listed), ["signature"])
         .select("text", F.struct(distance.alias("distance"), "id").alias("match"))
         .where(F.col("match.distance") >= 0)
         .groupBy("text")
@@ -42,11 +45,11 @@ def nearest_texts(wanted: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _listed_signatures(listed: DataFrame) -> DataFrame:
     is_long = F.length("text") > _LONG_TEXT
-    # Texts with the same remainder and the same gaps are equally far from whatever meets them
+    # Texts of one length with the same remainder and gaps are equally far from whatever meets them
     # there. Keeping the lowest id loses no best match, and bounds the partners of a signature.
     short = (
         _remainders(listed.where(~is_long))
-        .groupBy("signature", "gaps")
+        .groupBy("signature", "gaps", F.length("text"))
         .agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
     )
     long = _parts(listed.where(is_long), F.length("text"), F.lit(0))

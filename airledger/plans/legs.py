@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.legs import sheet_key
-from airledger.operators.joins import join_lookups, lookup_join, with_new_keys
+from airledger.operators.joins import flag_new_keys, lookup_join
 from airledger.plans.lookups import typed_customers
 from airledger.schemas import RAW_LOG, SHEET_KEY
 from airledger.sources.tables import Tables
@@ -52,36 +52,37 @@ def distinct_loaded_keys(stored: DataFrame) -> DataFrame:
 
 
 def new_legs(legs: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The keyed legs of sheets that ``loaded`` has no row for.
+    """The legs of sheets that ``loaded`` has no row for, and the legs without a sheet key.
 
     Newness goes by sheet, as legs have no key of their own: once a sheet has one entry, its late
     legs are not new. ``jobs.backfill_skipped_legs`` picks those up.
     """
-    return with_new_keys(legs, loaded, SHEET_KEY)
+    return flag_new_keys(legs, loaded, SHEET_KEY, "_new").where("_new").drop("_new")
 
 
-def rejected_legs(legs: DataFrame, new: DataFrame, customers: DataFrame) -> DataFrame:
-    """The legs without a sheet key, and those of ``new`` without a flight type, with a verdict."""
-    keyless = legs.where(F.isnull(SHEET_KEY)).withColumn("verdict", F.lit(NO_SHEET_KEY))
-    untyped = lookup_join(new, typed_customers(customers), "customer", "left_anti")
-    return keyless.unionByName(untyped.withColumn("verdict", F.lit(NO_FLIGHT_TYPE)))
-
-
-def with_verdicts(
-    legs: DataFrame, entries: DataFrame, customers: DataFrame, cutoff: date | None = None
-) -> DataFrame:
-    """Add to keyed legs the ``verdict`` of a load. Without a cutoff no leg is unsettled."""
-    checked = join_lookups(
-        legs,
-        distinct_loaded_keys(entries).withColumn("_loaded", F.lit(True)),
-        typed_customers(customers).withColumn("_typed", F.lit(True)),
-    )
-    verdict = (
+def verdict(is_typed: Column, is_new: Column | bool = True, cutoff: date | None = None) -> Column:
+    """The first reason that keeps a keyed leg out of a load. Without a cutoff all are settled."""
+    return (
         F.when(F.isnull("leg_date"), NO_DATE)
         .when(~is_settled(cutoff) if cutoff else F.lit(False), UNSETTLED)
         .when(F.isnull(SHEET_KEY), NO_SHEET_KEY)
-        .when(F.col("_loaded"), ALREADY_LOADED)
-        .when(F.isnull("_typed"), NO_FLIGHT_TYPE)
+        .when(~F.lit(is_new), ALREADY_LOADED)
+        .when(~is_typed, NO_FLIGHT_TYPE)
         .otherwise(ACCEPTED)
     )
-    return checked.select(*legs.columns, verdict.alias("verdict"))
+
+
+def is_accepted() -> Column:
+    """True for a leg whose ``verdict`` lets it load."""
+    return F.col("verdict") == ACCEPTED
+
+
+def with_verdicts(
+    legs: DataFrame, entries: DataFrame, customers: DataFrame, cutoff: date
+) -> DataFrame:
+    """Add to keyed legs of any date the ``verdict`` that a load would reach on each."""
+    typed = typed_customers(customers).withColumn("_typed", F.lit(True))
+    flagged = flag_new_keys(legs, entries, SHEET_KEY, "_new")
+    return lookup_join(flagged, typed, "customer", keyed_like=legs).select(
+        *legs.columns, verdict(F.isnotnull("_typed"), F.col("_new"), cutoff).alias("verdict")
+    )

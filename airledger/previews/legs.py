@@ -70,7 +70,7 @@ def new_legs_against_export(
     """
     tables = open_tables(spark, source)
     legs = scan_settled_legs(tables, settings.cutoff).select(_KEYED_ROUTE)
-    return new_legs(legs, exported_sheets(tables, export_files))
+    return new_legs(legs.where(F.isnotnull(SHEET_KEY)), exported_sheets(tables, export_files))
 
 
 def year_legs_newest_first(

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the logbook jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -9,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load generates more than the 100 classes that Spark keeps, and would compile some again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +26,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def run_together[T](spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, under the caller's job group and tags."""
+    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in running]

@@ -78,22 +78,17 @@ class ParquetFolder(Tables):
 
 
 class Frames(Tables):
-    """DataFrames that stand in for some tables, optionally in front of a source for the rest."""
+    """Tables given as DataFrames, from any source that Spark can read."""
 
-    def __init__(
-        self, spark: SparkSession, frames: Mapping[Table, DataFrame], rest: Tables | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, frames: Mapping[Table, DataFrame]) -> None:
         super().__init__(spark)
         self._frames = {table: conform(rows, table) for table, rows in frames.items()}
-        self._rest = rest
 
     def has(self, table: Table) -> bool:
-        return table in self._frames or (self._rest is not None and self._rest.has(table))
+        return table in self._frames
 
     def read(self, table: Table) -> DataFrame:
-        if table in self._frames or self._rest is None:
-            return self._frames[table]
-        return self._rest.read(table)
+        return self._frames[table]
 
 
 Source = str | Tables

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from airledger.operators.frames import empty_frame, fit_layout, union_all
 from airledger.schemas import FLIGHT_AIRPORT, LOADED_TABLES, UPSTREAM_TABLES, Table
 from airledger.scratch import new_folder
+from airledger.session import run_together
 from airledger.sources import files
-from airledger.sources.store import Added, Store, TableChange, run_together
+from airledger.sources.store import Added, Store, TableChange
 from airledger.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)

@@ -6,19 +6,10 @@ from pyspark.sql import functions as F
 from airledger.functions.legs import KEY_PARTS, fingerprint
 from airledger.jobs.steps import last_entry_id
 from airledger.operators.ids import assign_ids, highest_id
-from airledger.plans.entries import build_entries
-from airledger.plans.legs import ACCEPTED, QUARANTINED, with_sheet_key, with_verdicts
+from airledger.plans.entries import build_entries, resolve_legs
+from airledger.plans.legs import is_accepted, new_legs, with_sheet_key
 from airledger.plans.lookups import LEG_IDS, first_sheets
-from airledger.schemas import (
-    BINARY,
-    CUSTOMER,
-    ENTRY,
-    RAW_LOG,
-    REJECTED_LEG,
-    SHEET,
-    SHEET_KEY,
-    Table,
-)
+from airledger.schemas import BINARY, ENTRY, RAW_LOG, REJECTED_LEG, SHEET, SHEET_KEY, Table
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.sources import Changeset
 from airledger.streaming.feed import DEFAULT_STREAM, Feed, StreamSettings
@@ -67,12 +58,11 @@ def stream_entry_load(
     last_stored_id = last_entry_id(Changeset(feed.store))
 
     def append_entries(changes: Changeset, batch: DataFrame) -> None:
-        checked = with_verdicts(with_sheet_key(batch), tables.read(ENTRY), tables.read(CUSTOMER))
-        accepted = checked.where(F.col("verdict") == ACCEPTED)
-        entries = build_entries(accepted, tables, sheets, settings.creator_id)
+        new = new_legs(with_sheet_key(batch), tables.read(ENTRY))
         last_id = max(last_stored_id, highest_id(changes.read(STREAMED_ENTRY).select("id")))
-        changes.append(STREAMED_ENTRY, assign_ids(entries, after=last_id).rows)
-        changes.append(REJECTED_LEG, checked.where(F.col("verdict").isin(*QUARANTINED)))
+        legs = assign_ids(resolve_legs(new, tables, sheets), last_id, where=is_accepted()).rows
+        changes.append(STREAMED_ENTRY, build_entries(legs.where(is_accepted()), settings.creator_id))
+        changes.append(REJECTED_LEG, legs.where(~is_accepted()))
 
     written = feed.run(feed.read(RAW_LOG), STREAMED_ENTRY, append_entries)
     return written.select("id", SHEET_KEY, "flight_date", "take_off_utc", *LEG_IDS, "notes")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from airledger.session import build_session
-from tests.logbooks import awkward_logbook, write_logbook
+from tests.logbooks import awkward_logbook, worked_logbook, write_logbook
 from tests.support import LARGE_TABLE_SETTINGS, configured
 
 
@@ -51,3 +51,9 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """All tables, without a single row."""
     return write_logbook(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def worked(tmp_path) -> str:
+    """Six legs and empty stored tables, in a folder that the test may add files to."""
+    return write_logbook(tmp_path / "source", worked_logbook())

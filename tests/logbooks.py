@@ -171,3 +171,60 @@ def awkward_logbook(seed: int) -> Logbook:
             for number, text in enumerate(lines, 1)
         ],
     }
+
+
+def clock(text: str | None) -> int | None:
+    """Seconds for a time like ``-02:00``."""
+    if text is None:
+        return None
+    hours, minutes = map(int, text.lstrip("-").split(":"))
+    return (hours * 3600 + minutes * 60) * (-1 if text.startswith("-") else 1)
+
+
+def march(day: int) -> date:
+    return date(2025, 3, day)
+
+
+def worked_logbook() -> Logbook:
+    """Six legs and their lookup lists, small enough to work the load out by hand."""
+    sheets = table_rows(
+        "ac fl_serial leg_date start_hobbs end_hobbs leg_hours landings",
+        ("AC-1", "001", march(1), 100.0, 101.0625, 1.0625, 1),
+        ("AC-1", "001", march(1), 101.0625, 102.0625, 1.0, 2),
+        ("AC-1", "001", march(2), 102.0625, 102.5625, 0.5, 1),
+        ("AC-9", "002", march(5), 10.0, 10.5, 0.5, 1),
+        ("AC-2", "7_B", march(11), 50.0, 51.0, None, 1),
+        ("AC-2", "7_B", march(12), 51.0, 52.0, 1.0, 1),
+    )
+    flights = table_rows(
+        "customer pic sic from_code to_code arr refuelling take_off_utc land_utc",
+        ("CHARTER", "P1", "P2", "WAAA", "BBB", "Bravo", None, clock("01:00"), clock("02:00")),
+        ("CHARTER", "P1", None, "WBBB", "ZZZ", "Zulu", 0.0, clock("22:00"), clock("23:00")),
+        ("UNLISTED", "P1", None, "WAAA", "WBBB", "Bravo", None, clock("03:00"), clock("03:30")),
+        ("CARGO", "GUEST", "P2", "AAA", None, None, math.nan, None, clock("00:30")),
+        ("CARGO", "P3", "TRAINEE", "DDD", "WCCC", "Charlie", 120.0, clock("03:00"), clock("04:00")),
+        ("CARGO", "P3", None, "WCCC", "WAAA", "Alpha", None, clock("05:00"), clock("06:00")),
+    )
+    return {
+        RAW_LOG: [{"log_year": 2025} | sheet | flight for sheet, flight in zip(sheets, flights)],
+        AIRCRAFT: table_rows("aircraft_registration dev_id", ("AC-1", 101), ("AC-2", 102)),
+        CUSTOMER: table_rows("customer dev_id", ("CHARTER", 1), ("CARGO", 2)),
+        PILOT: table_rows(
+            "id name dev_id", (1, "P1", 11), (3, "P2", 99), (2, "P2", 12), (4, "P3", 13)
+        ),
+        AIRPORT: table_rows(
+            "dev_id iata_code icao_code",
+            (201, "AAA", "WAAA"),
+            (201, "AAA", "WAAA"),
+            (202, "BBB", "WBBB"),
+            (203, None, "WCCC"),
+            (204, "DDD", "WDDD"),
+        ),
+        FLIGHT_AIRPORT: table_rows(
+            "id tz_offset base area",
+            (201, 7.0, 1, 10),
+            (202, 9.0, 2, 20),
+            (203, None, 3, 30),
+            (204, -5.0, 4, 40),
+        ),
+    }

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators.skew import HOT_KEY_SETTING
+from airledger.schemas import LOADED_TABLES, ROSTER, Table
+from airledger.sources import Tables
 
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -88,6 +90,20 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(got, wanted)
 
 
+def contents(tables: Tables, *which: Table) -> dict[Table, list[dict]]:
+    """The rows of some tables, by default the loaded ones, without the time a roster was built."""
+    return {
+        table: records(tables.read(table).drop(*(["created"] if table is ROSTER else [])))
+        for table in which or LOADED_TABLES
+    }
+
+
+def assert_holds(tables: Tables, expected: Mapping[Table, list[dict]]) -> None:
+    """The tables hold exactly what ``contents`` gave earlier or elsewhere."""
+    for table, rows in contents(tables, *expected).items():
+        assert_same_rows(rows, expected[table])
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution."""
     rows.collect()
