@@ -14,6 +14,7 @@ from airledger.audits.lookups import (
     lookup_miss_counts,
 )
 from airledger.audits.raw_log import (
+    ambiguous_sheet_keys,
     duplicate_legs,
     flight_time_outliers,
     profile_raw_columns,
@@ -21,17 +22,20 @@ from airledger.audits.raw_log import (
 )
 from airledger.audits.stored import (
     audit_link_integrity,
+    duplicate_entries,
     reconcile_sheets_with_entries,
     roster_changes,
 )
 
 __all__ = [
+    "ambiguous_sheet_keys",
     "audit_link_integrity",
     "audit_lookup_conflicts",
     "audit_orphan_airports",
     "audit_unknown_aircraft",
     "audit_unresolved_airports",
     "crew_double_bookings",
+    "duplicate_entries",
     "duplicate_legs",
     "flight_time_outliers",
     "hobbs_continuity_breaks",

@@ -69,7 +69,7 @@ SELECT s.id, total_flight_hours_decimal, total_legs, count(e.id) AS entries,
        coalesce(sum(if(isnan(flight_hours_decimal), NULL, flight_hours_decimal)), 0) AS entry_hours,
        coalesce(sum(legs), 0)::BIGINT AS entry_landings,
        CASE WHEN entries = 0 THEN 'no_entries'
-            WHEN if(isnan(total_flight_hours_decimal), NULL, total_flight_hours_decimal) IS NULL OR total_legs IS NULL
+            WHEN coalesce(isnan(total_flight_hours_decimal), true) OR total_legs IS NULL
                 THEN 'no_totals'
             WHEN total_legs = entry_landings
                 AND abs(total_flight_hours_decimal - entry_hours) < 0.005 THEN 'agrees'
@@ -152,14 +152,12 @@ FROM (SELECT *, max(hobbs_end) OVER (PARTITION BY ac ORDER BY hobbs_start, log_y
 WHERE break_hours > 0.005
 """
 
-HANDOVER_BREAKS = """
-WITH paired AS (
+HANDOVER_BREAKS = f"""{RULES},
+paired AS (
     SELECT id, aircraft_id, lag(id) OVER flown AS previous_id,
            coalesce(departure_id <> lag(arrival_id) OVER flown, false) AS position_break,
-           if(isnan(fuel_depart), NULL, fuel_depart) AS fuel_depart,
-           lag(if(isnan(fuel_arrive), NULL, fuel_arrive) + coalesce(if(isnan(fuel_uplift), NULL, fuel_uplift), 0)) OVER flown
-               AS expected_fuel
-    FROM logbook_entry
+           fuel_depart, lag(fuel_arrive + coalesce(fuel_uplift, 0)) OVER flown AS expected_fuel
+    FROM entry_values
     WHERE aircraft_id IS NOT NULL AND flight_date IS NOT NULL AND take_off_utc IS NOT NULL
     WINDOW flown AS (PARTITION BY aircraft_id ORDER BY flight_date, take_off_utc, id))
 SELECT *, coalesce(abs(fuel_depart - expected_fuel) > 0.5, false) AS fuel_break
@@ -189,3 +187,25 @@ SELECT crew_id, a.id AS first_id, b.id AS second_id,
        least(a.arrives, b.arrives) - greatest(a.departs, b.departs) AS overlap_seconds
 FROM flights a JOIN flights b USING (crew_id) WHERE a.id < b.id AND overlap_seconds > 0
 """
+
+AMBIGUOUS_KEYS = f"""{RULES}
+SELECT formatted_serial_number, ac, fl_serial, count(*) AS legs,
+       split_part(formatted_serial_number, '_', 2) AS aircraft_registration,
+       split_part(formatted_serial_number, '_', 3) AS raw_serial_number,
+       count(*) OVER (PARTITION BY formatted_serial_number) AS pages_with_key
+FROM legs GROUP BY formatted_serial_number, ac, fl_serial
+QUALIFY aircraft_registration <> ac OR raw_serial_number <> fl_serial
+"""
+
+DUPLICATE_ENTRIES = f"""{RULES}
+SELECT formatted_serial_number, flight_date, take_off_utc, count(*) AS entries, first_id,
+       CASE WHEN count(DISTINCT aircraft_id) > 1 THEN 'aircraft'
+            WHEN count(DISTINCT flight_type_id) > 1 THEN 'customer'
+            WHEN count(DISTINCT logsheet_id) > 1 THEN 'sheet' ELSE 'repeated' END AS cause,
+       coalesce(sum(flight_hours_decimal) FILTER (id > first_id), 0) AS surplus_hours
+FROM (SELECT *, min(id) OVER (PARTITION BY formatted_serial_number, flight_date, take_off_utc)
+                AS first_id
+      FROM entry_values)
+WHERE formatted_serial_number IS NOT NULL AND flight_date IS NOT NULL AND take_off_utc IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""

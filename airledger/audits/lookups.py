@@ -60,7 +60,7 @@ def audit_unknown_aircraft(
     if strict:
         count, most_flown = unknown.agg(F.count("*"), F.max_by("ac", "legs")).first()
         if count:
-            raise UnknownAircraftError(f"{count} registrations are not listed, such as {most_flown!r}")
+            raise UnknownAircraftError(f"Unknown aircraft {most_flown!r}, one of {count}")
     return unknown
 
 

@@ -1,12 +1,12 @@
 """The quality of the raw log itself."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.legs import KEY_PARTS
+from airledger.functions.legs import KEY_PARTS, split_sheet_key
 from airledger.functions.numbers import total
 from airledger.operators.frames import small_frame, union_all
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import lookup_join, measured
 from airledger.operators.ordered import middle_values
 from airledger.operators.skew import hot_keys
 from airledger.plans.legs import is_settled, with_sheet_key
@@ -50,7 +50,7 @@ def _cell(column: str) -> Column:
 
 
 def duplicate_legs(spark: SparkSession, source: Source) -> DataFrame:
-    """List the legs that were sent more than once; ``versions`` above 1 means that they conflict."""
+    """List the legs that were sent more than once. Several ``versions`` mean a conflict."""
     identity = [*KEY_PARTS, "leg_date", "take_off_utc"]
     legs = open_tables(spark, source).read(RAW_LOG).dropna(subset=identity)
     return (
@@ -67,6 +67,24 @@ def duplicate_legs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def ambiguous_sheet_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """List the pages whose sheet key does not split back into their registration and serial.
+
+    An underscore in either part gives the sheet a wrong aircraft or a shortened serial. Where
+    ``pages_with_key`` is above 1, different pages are even rolled up into one sheet.
+    """
+    legs = with_sheet_key(open_tables(spark, source).read(RAW_LOG)).dropna(subset=[SHEET_KEY])
+    has_underscore = F.col("ac").contains("_") | F.col("fl_serial").contains("_")
+    # Pages share a key only by dividing it at different underscores, so these groups are tiny.
+    sharing = F.count("*").over(Window.partitionBy(SHEET_KEY))
+    return (
+        legs.where(has_underscore)
+        .groupBy(SHEET_KEY, "ac", "fl_serial")
+        .agg(F.count("*").alias("legs"))
+        .withColumns({**split_sheet_key(SHEET_KEY), "pages_with_key": sharing})
+    )
+
+
 def sheets_straddling_cutoff(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -106,6 +124,6 @@ def flight_time_outliers(
     )
     hours, median = F.col("leg_hours"), F.col("median_hours")
     shown = legs.select(*route, "ac", "fl_serial", "leg_date", "take_off_utc", "leg_hours")
-    return lookup_join(shown, usual, route, "inner").where(
+    return lookup_join(shown, measured(usual), route, "inner").where(
         (hours > median * factor) | (hours < median / factor)
     )

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import nan_to_null, or_zero, total
 from airledger.operators.frames import union_all
 from airledger.plans.roster import DUTY_DAY, ON_DUTY_STATUS, first_departure_per_day
-from airledger.schemas import ENTRY, LINK, ROSTER, SCHEDULE, SHEET
+from airledger.schemas import ENTRY, LINK, ROSTER, SCHEDULE, SHEET, SHEET_KEY
 from airledger.sources import Source, open_tables
 
 # Totals that are closer than this differ only by rounding.
 HOURS_TOLERANCE = 0.005
 
+_MULTIPLYING_IDS = {"aircraft_id": "aircraft", "flight_type_id": "customer", "logsheet_id": "sheet"}
+
 
 def audit_link_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """List the ids that lack an entry, a schedule or their one link, or that are cross-linked."""
@@ -41,8 +43,32 @@ def audit_link_integrity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """List the legs that are stored as several entries, and the hours that this adds to totals.
+
+    ``cause`` names the lookup whose repeated rows multiplied the leg, going by the ids that differ
+    between its entries, or is ``repeated`` if they all agree.
+    """
+    identity = [SHEET_KEY, "flight_date", "take_off_utc"]
+    hours = or_zero(nan_to_null("flight_hours_decimal"))
+    causes = (F.when(F.min(id_) < F.max(id_), lookup) for id_, lookup in _MULTIPLYING_IDS.items())
+    return (
+        open_tables(spark, source)
+        .read(ENTRY)
+        .dropna(subset=identity)
+        .groupBy(identity)
+        .agg(
+            F.count("*").alias("entries"),
+            F.min("id").alias("first_id"),
+            F.coalesce(*causes, F.lit("repeated")).alias("cause"),
+            (F.sum(hours) - F.min_by(hours, "id")).alias("surplus_hours"),
+        )
+        .where(F.col("entries") > 1)
+    )
+
+
 def reconcile_sheets_with_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each stored sheet's hours and landings with the sums of the entries pointing to it."""
+    """Compare each stored sheet's hours and landings with the sums of its entries."""
     tables = open_tables(spark, source)
     sums = (
         tables.read(ENTRY)

@@ -104,10 +104,8 @@ def _latest_versions(legs: DataFrame, entries: DataFrame) -> DataFrame:
     Legs without a take-off time can't be told apart, so each stands for itself.
     """
     in_files = legs if legs.inputFiles() else materialize(legs, "arrivals")
-    arrival = F.struct("_metadata.file_path", "_metadata.row_index")
-    loaded = lookup_join(
-        in_files.withColumn("arrival", arrival), distinct_loaded_keys(entries), SHEET_KEY, "left_semi"
-    )
+    placed = in_files.withColumn("arrival", F.struct("_metadata.file_path", "_metadata.row_index"))
+    loaded = lookup_join(placed, distinct_loaded_keys(entries), SHEET_KEY, "left_semi")
     untimed = F.when(F.isnull("take_off_utc"), F.col("arrival"))
     return (
         loaded.withColumn("version", fingerprint(RAW_LOG.types))

@@ -1,6 +1,7 @@
 """What each job returns, in DuckDB SQL. New ids may come in any order, and are left out."""
 
 from airledger.plans.duckdb_sql import RULES
+from airledger.previews.duckdb_sql import PENDING_ENTRIES, PENDING_SHEETS
 
 # Post-processes the subquery ``schedules``, which must come before it.
 _COMPLETED = """
@@ -27,12 +28,9 @@ reloaded AS (
     LEFT JOIN zones d ON d.id = departure_id LEFT JOIN zones a ON a.id = arrival_id)
 """
 
-NEW_SHEETS = f"{RULES} FROM new_sheets"
+NEW_SHEETS = PENDING_SHEETS
 
-NEW_ENTRIES = f"""{RULES}
-FROM settled_entries ANTI JOIN loaded_keys USING (formatted_serial_number)
-LEFT JOIN sheet_ids USING (formatted_serial_number)
-"""
+NEW_ENTRIES = PENDING_ENTRIES
 
 SHEET_STATUS_AFTER_LOAD = f"""{RULES},
 schedules AS (FROM flight_schedule), {_COMPLETED},
@@ -43,12 +41,12 @@ all_sheets AS (
     SELECT id, formatted_serial_number, is_verified FROM logbook_sheet
     UNION ALL SELECT NULL, formatted_serial_number, 0 FROM new_sheets),
 all_entries AS (
-    SELECT t.formatted_serial_number, if(isnan(flight_hours_decimal), NULL, flight_hours_decimal) AS hours, is_locked,
+    SELECT t.formatted_serial_number, flight_hours_decimal AS hours, is_locked,
            s.id IS NOT NULL AS scheduled,
            CASE WHEN (FROM run) THEN c.etd_lt ELSE s.etd_lt END IS NOT NULL AS timed,
            e.id IN (SELECT schedule_id FROM entry_x_schedule WHERE log_entry_id = schedule_id)
                AS linked
-    FROM logbook_entry e JOIN logbook_sheet t ON t.id = logsheet_id
+    FROM entry_values e JOIN logbook_sheet t ON t.id = logsheet_id
     LEFT JOIN flight_schedule s ON s.id = e.id LEFT JOIN completed c ON c.id = e.id
     UNION ALL
     SELECT formatted_serial_number, flight_hours_decimal, 0, true, shift IS NOT NULL, true
@@ -220,7 +218,8 @@ DRIFTED_SCHEDULES = f"""{RULES}
 SELECT *, if(id IN (SELECT id FROM flight_schedule), 'updated', 'inserted') AS outcome
 FROM (FROM implied_schedules
       EXCEPT
-      SELECT id, flight_date_lt, etd_utc, eta_utc, if(isnan(flight_time_decimal), NULL, flight_time_decimal),
+      SELECT id, flight_date_lt, etd_utc, eta_utc,
+             if(isnan(flight_time_decimal), NULL, flight_time_decimal),
              flight_type_id, departure_id, arrival_id, aircraft_id, pilot_id, copilot_id, notes
       FROM flight_schedule)
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.jobs.intake import SETTLED_LEG
 from airledger.jobs.steps import append_entries, append_sheets, keep_rejects, post_process
 from airledger.plans.legs import is_accepted, is_settled, new_legs, scan_settled_legs
-from airledger.plans.sheets import SHEET_COLUMNS, new_sheets
+from airledger.plans.sheets import ROLLUP_INPUTS, SHEET_COLUMNS, new_sheets
 from airledger.previews import dry_run_counts
 from airledger.reports import sheet_load_status
 from airledger.schemas import (
@@ -107,7 +107,7 @@ def load_sheets(
     """Roll settled legs up into sheets, append those not stored yet, and return them."""
     store = open_store(spark, source)
     changes = Changeset(store)
-    _add_sheets(changes, _settled_legs(store, settings, from_extract))
+    _add_sheets(changes, _settled_legs(store, settings, from_extract, *ROLLUP_INPUTS))
     return changes.commit().rows(SHEET).select("id", *SHEET_COLUMNS)
 
 
@@ -169,9 +169,11 @@ def _check_inputs(store: Store, tables: Sequence[Table]) -> None:
     run_together(store.spark, [partial(store.check, table) for table in tables])
 
 
-def _settled_legs(store: Store, settings: RunSettings, from_extract: bool) -> DataFrame:
+def _settled_legs(
+    store: Store, settings: RunSettings, from_extract: bool, *columns: str
+) -> DataFrame:
     if not from_extract:
-        return scan_settled_legs(store, settings.cutoff)
+        return scan_settled_legs(store, settings.cutoff, *columns)
     if not store.has(SETTLED_LEG):
         raise ValueError("There is no extract yet; run extract_settled_legs first")
     return store.read_where(SETTLED_LEG, is_settled(settings.cutoff))

@@ -1,5 +1,7 @@
 """What each aircraft burns, and how it is used."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from airledger.functions.legs import fuel_burn
 from airledger.functions.numbers import is_positive, nan_to_null, or_zero
 from airledger.schemas import ENTRY, RAW_LOG
 from airledger.scratch import materialize
+from airledger.session import run_together
 from airledger.sources import Source, open_tables
 
 # A relative difference this small is the noise of adding doubles.
@@ -72,8 +75,8 @@ def cluster_aircraft_usage(
     if usage.isEmpty():
         return usage.withColumn("usage_group", F.lit(0))
     points = usage.withColumn("features", _standardized(usage, _USAGE_FEATURES))
-    k_means = KMeans(k=groups, maxIter=100, tol=1e-3, predictionCol="usage_group")
-    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
+    k_means = partial(KMeans, k=groups, maxIter=100, tol=1e-3, predictionCol="usage_group")
+    fits = run_together(spark, [partial(k_means(seed=seed).fit, points) for seed in range(starts)])
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
 

@@ -24,7 +24,7 @@ def forecast_airport_departures(
 ) -> DataFrame:
     """Forecast each airport code's daily departures from a day on, from the legs before that day.
 
-    ``actual_legs`` shows what has been logged for those days so far, to judge the forecast by.
+    ``actual_legs`` shows what has been logged for those days so far, for comparison.
     """
     daily = materialize(
         open_tables(spark, source)

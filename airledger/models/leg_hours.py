@@ -35,7 +35,7 @@ class LegHoursModel:
 
     @classmethod
     def fit(cls, flights: DataFrame, hours: str) -> "LegHoursModel":
-        """Learn from flights with positive hours, which are first added up by airports and aircraft."""
+        """Learn from flights with positive hours, first added up by aircraft and airports."""
         cells = materialize(
             flights.groupBy("aircraft_id", "departure_id", "arrival_id").agg(
                 F.count("*").alias("flights"), F.sum(F.log(hours)).alias("log_total")
@@ -60,7 +60,8 @@ class LegHoursModel:
     def predict(self, flights: DataFrame) -> DataFrame:
         """The flights with ``predicted_hours``, which is never null."""
         hours = F.least(F.greatest(F.exp("log_hours"), F.lit(MIN_HOURS)), F.lit(MAX_HOURS))
-        return self._with_log_hours(flights).select(*flights.columns, hours.alias("predicted_hours"))
+        estimated = self._with_log_hours(flights)
+        return estimated.select(*flights.columns, hours.alias("predicted_hours"))
 
     def _with_log_hours(self, flights: DataFrame) -> DataFrame:
         joined = join_lookups(flights.withColumn("route", _route()), *self.effects)
@@ -69,7 +70,7 @@ class LegHoursModel:
 
 
 def _route() -> Column:
-    """Both airports in a fixed order, as the way back takes about as long; null if one is unknown."""
+    """Both airports, if known, in a fixed order: the way back takes about as long."""
     ends = ("departure_id", "arrival_id")
     pair = F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     return F.when(F.isnotnull("departure_id") & F.isnotnull("arrival_id"), pair)

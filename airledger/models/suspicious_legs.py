@@ -4,12 +4,15 @@ Each signal is a figure that varies little between sound legs of one aircraft. W
 it is learnt as a median and a spread between deciles, which the bad legs themselves hardly move.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.legs import KEY_PARTS, fuel_burn, passengers
 from airledger.functions.numbers import is_finite, or_zero
 from airledger.functions.times import HOUR, seconds_between, time_of_day
+from airledger.operators.frames import small_frame
 from airledger.operators.joins import join_lookups
 from airledger.schemas import RAW_LOG
 from airledger.scratch import materialize
@@ -114,7 +117,12 @@ def _fleet_deciles(norm: Column) -> Column:
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Add ``review_rank``. Scores are capped and rounded, so only some thousand values are sorted."""
-    rank = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count") + 1
-    ranks = scored.groupBy("score").count().select("score", rank.alias("review_rank"))
+    """Add ``review_rank``, which is one more than the number of legs with a higher score.
+
+    Scores are rounded and have an upper limit. So there are under 13,000 different ones, and their
+    counts give every rank without sorting the legs.
+    """
+    counts = dict(sorted(scored.groupBy("score").count().collect(), reverse=True)) or {0.0: 0}
+    first_ranks = list(accumulate(counts.values(), initial=1))[:-1]
+    ranks = small_frame(scored.sparkSession, score=list(counts), review_rank=first_ranks)
     return scored.join(F.broadcast(ranks), "score").select("review_rank", *scored.columns)

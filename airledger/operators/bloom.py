@@ -34,7 +34,8 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, which is false only where the key is surely not in the filter."""
     blocks = bloom.agg(F.max("blocks")).first()[0] or 1
-    all_set = reduce(and_, (F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(key).items()))
+    words_set = (F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(key).items())
+    all_set = reduce(and_, words_set)
     return (
         rows.withColumn("block", _block(key, blocks))
         .join(bloom, "block", "left")

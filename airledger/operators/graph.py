@@ -102,7 +102,7 @@ def _take_steps(flows: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def _extrapolate(steps: DataFrame) -> DataFrame:
-    """The state after the mix of steps, with weights adding up to 1, that has the least residual."""
+    """The state after the mix of steps, with weights adding up to 1, of least residual."""
     residuals = F.array(*_RESIDUALS)
     sums = (
         steps.select(F.posexplode(residuals), *_RESIDUALS)

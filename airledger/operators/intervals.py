@@ -21,7 +21,8 @@ def overlapping_pairs(intervals: DataFrame, group: str, slot_seconds: int) -> Da
     """
     lasting = intervals.where(F.col("end") > F.col("start"))
     interval = F.struct("start", "id", "end")
-    first_slot, last_slot = floor_div("start", slot_seconds), floor_div(F.col("end") - 1, slot_seconds)
+    first_slot = floor_div("start", slot_seconds)
+    last_slot = floor_div(F.col("end") - 1, slot_seconds)
     starting = lasting.select(group, first_slot.alias("slot"), interval.alias("later"))
     covering = lasting.select(
         group, F.explode(F.sequence(first_slot, last_slot)).alias("slot"), interval.alias("earlier")

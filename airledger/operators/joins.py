@@ -91,7 +91,16 @@ def flag_new_keys(rows: DataFrame, known: DataFrame, key: str, flag: str) -> Dat
     known_keys = known.select(key).distinct()
     marked = F.lit(True).alias(flag)
     if fits_broadcast(known_keys):
-        return rows.join(known_keys.select(key, marked), key, "left").withColumn(flag, F.isnull(flag))
-    new_keys = materialize(rows.select(key).distinct().join(known_keys, key, "left_anti"), "new-keys")
-    flagged = lookup_join(rows, new_keys.select(key, marked), key)
-    return flagged.withColumn(flag, F.isnotnull(flag) | F.isnull(key))
+        matched = rows.join(known_keys.select(key, marked), key, "left")
+        return matched.withColumn(flag, F.isnull(flag))
+    new_keys = rows.select(key).distinct().join(known_keys, key, "left_anti")
+    matched = lookup_join(rows, materialize(new_keys, "new-keys").select(key, marked), key)
+    return matched.withColumn(flag, F.isnotnull(flag) | F.isnull(key))
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of a large table, written down so that its real size decides how it is joined.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side for it.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary, "summary")

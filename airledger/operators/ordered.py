@@ -81,9 +81,10 @@ def scan_groups(
     )
     unsliced = match_hot_keys(rows, group, hot, "left_anti").withColumn(_SLICE, F.lit(0))
     window = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    own = {f"_own_{name}": fold.over(fold.value, window) for name, fold in folds.items()}
     return (
         sliced.unionByName(unsliced)
-        .withColumns({f"_own_{name}": fold.over(fold.value, window) for name, fold in folds.items()})
+        .withColumns(own)
         .join(F.broadcast(_carried_in(sliced, group, folds)), [*group, _SLICE], "left")
         .select(
             *rows.columns,

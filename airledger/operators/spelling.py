@@ -53,8 +53,8 @@ def _listed_signatures(listed: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
     )
     long = _parts(listed.where(is_long), F.length("text"), F.lit(0))
-    columns = ["signature", "id", "text"]
-    return short.select(columns).union(long.select(columns)).withColumnRenamed("text", "listed_text")
+    columns = ["signature", "id", F.col("text").alias("listed_text")]
+    return short.select(columns).union(long.select(columns))
 
 
 def _wanted_signatures(wanted: DataFrame) -> DataFrame:

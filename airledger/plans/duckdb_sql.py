@@ -4,21 +4,26 @@ Each package has a module of this name with one constant per result. They all st
 subqueries below, and are written for plainness rather than speed.
 """
 
-from airledger.schemas import DOUBLE, RAW_LOG
+from airledger.schemas import DOUBLE, ENTRY, RAW_LOG, Table
+
+
+def without_nan(table: Table) -> str:
+    """All columns of a table, with null for NaN.
+
+    This needs ``isnan``, as DuckDB answers a comparison with NaN from Parquet's ranges of values.
+    """
+    doubles = [name for name, kind in table.types.items() if kind == DOUBLE]
+    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
+    return f"* REPLACE ({replaced})"
 
-# NaN is found with isnan, as DuckDB answers a comparison with it from Parquet's ranges of values.
-_MEASURES = ", ".join(
-    f"if(isnan({name}), NULL, {name}) AS {name}"
-    for name, kind in RAW_LOG.types.items()
-    if kind == DOUBLE
-)
 
 RULES = f"""
 WITH RECURSIVE
 legs AS (
     SELECT log_year || '_' || ac || '_' || fl_serial AS formatted_serial_number,
-           * REPLACE ({_MEASURES})
+           {without_nan(RAW_LOG)}
     FROM raw_flight_log),
+entry_values AS (SELECT {without_nan(ENTRY)} FROM logbook_entry),
 settled AS (FROM legs WHERE leg_date < DATE '2025-03-12'),
 loaded_keys AS (
     SELECT DISTINCT formatted_serial_number FROM logbook_entry
@@ -81,19 +86,20 @@ new_sheets AS (
     SELECT t.*, split_part(formatted_serial_number, '_', 3) AS raw_serial_number,
            dev_id AS aircraft_id
     FROM sheet_totals t ANTI JOIN logbook_sheet USING (formatted_serial_number)
-    LEFT JOIN aircraft_detail ON aircraft_registration = split_part(formatted_serial_number, '_', 2)),
+    LEFT JOIN aircraft_detail
+        ON aircraft_registration = split_part(formatted_serial_number, '_', 2)),
 implied_schedules AS (
     SELECT id, flight_date AS flight_date_lt, coalesce(take_off_utc, 0) AS etd_utc,
            coalesce(land_utc, 0) AS eta_utc,
-           if(isnan(flight_hours_decimal), NULL, flight_hours_decimal) AS flight_time_decimal, flight_type_id,
+           flight_hours_decimal AS flight_time_decimal, flight_type_id,
            departure_id, arrival_id, aircraft_id, pilot_id, copilot_id, notes
-    FROM logbook_entry),
+    FROM entry_values),
 crew_schedules AS (
     SELECT pilot_id AS crew_id, * FROM flight_schedule WHERE pilot_id IS NOT NULL
     UNION SELECT copilot_id, * FROM flight_schedule WHERE copilot_id IS NOT NULL),
 crew_entries AS (
-    SELECT pilot_id AS crew_id, * FROM logbook_entry WHERE pilot_id IS NOT NULL
-    UNION SELECT copilot_id, * FROM logbook_entry WHERE copilot_id IS NOT NULL),
+    SELECT pilot_id AS crew_id, * FROM entry_values WHERE pilot_id IS NOT NULL
+    UNION SELECT copilot_id, * FROM entry_values WHERE copilot_id IS NOT NULL),
 ranked_departures AS (
     SELECT crew_id AS pilot, flight_date_lt AS duty_date, etd_lt, id AS schedule_id,
            base_id AS base,

@@ -41,9 +41,9 @@ def leg_identity(date_column: str) -> Column:
     return F.struct(SHEET_KEY, F.col(date_column).alias("day"), "take_off_utc")
 
 
-def scan_settled_legs(tables: Tables, cutoff: date) -> DataFrame:
-    """All settled legs with their sheet key. The date filter is applied by the source."""
-    return with_sheet_key(tables.read_where(RAW_LOG, is_settled(cutoff)))
+def scan_settled_legs(tables: Tables, cutoff: date, *columns: str) -> DataFrame:
+    """The settled legs with their sheet key, and these columns or all. The source filters them."""
+    return with_sheet_key(tables.read_where(RAW_LOG, is_settled(cutoff), *columns))
 
 
 def distinct_loaded_keys(stored: DataFrame) -> DataFrame:

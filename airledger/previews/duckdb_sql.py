@@ -71,6 +71,13 @@ FROM logbook_sheet
 WHERE formatted_serial_number IS NOT NULL AND id IN (SELECT logsheet_id FROM logbook_entry)
 """
 
+PENDING_SHEETS = f"{RULES} FROM new_sheets"
+
+PENDING_ENTRIES = f"""{RULES}
+FROM settled_entries ANTI JOIN loaded_keys USING (formatted_serial_number)
+LEFT JOIN sheet_ids USING (formatted_serial_number)
+"""
+
 PENDING_COUNTS = f"""{RULES},
 unloaded AS (
     FROM settled ANTI JOIN loaded_keys USING (formatted_serial_number)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import format_clock_time, format_duration, parse_duration
-from airledger.operators.joins import join_lookups
-from airledger.plans.entries import with_notes
-from airledger.plans.legs import new_legs, scan_settled_legs
+from airledger.operators.joins import join_lookups, measured
+from airledger.plans.entries import build_entries, resolve_legs, with_notes
+from airledger.plans.legs import is_accepted, new_legs, scan_settled_legs
 from airledger.plans.lookups import LEG_IDS, leg_lookups, lookup_crew
-from airledger.schemas import RAW_LOG, SHEET_KEY
+from airledger.schemas import ENTRY, RAW_LOG, SHEET, SHEET_KEY
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.sources import Source, open_tables
 from airledger.sources.exports import exported_sheets
@@ -34,6 +34,16 @@ def unresolved_leg_notes(spark: SparkSession, source: Source) -> DataFrame:
     return with_notes(tables.read(RAW_LOG), tables).select("log_year", *_LEG, "notes")
 
 
+def pending_entries(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """List the entries that the entry job would append, without numbering or writing them."""
+    tables = open_tables(spark, source)
+    new = new_legs(scan_settled_legs(tables, settings.cutoff), tables.read(ENTRY))
+    accepted = resolve_legs(new, tables, tables.read(SHEET)).where(is_accepted())
+    return build_entries(accepted, settings.creator_id).drop("id", "is_locked", "is_verified")
+
+
 def legs_with_known_crew(spark: SparkSession, source: Source) -> DataFrame:
     """List the raw legs whose pilot or copilot is a known crew member."""
     tables = open_tables(spark, source)
@@ -91,7 +101,7 @@ def year_legs_newest_first(
     rank = F.sum("count").over(newest_first) - F.col("count") + 1
     ranks = legs.groupBy("log_year", "leg_date").count().select("leg_date", rank.alias("date_rank"))
     return (
-        join_lookups(legs, ranks)
+        join_lookups(legs, measured(ranks))
         # The second sort key lets a very busy day span several tasks.
         .withColumn("origin", F.spark_partition_id())
         .orderBy(F.desc("leg_date"), "origin")

@@ -27,7 +27,7 @@ def pending_local_times(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rank_crew_departures(spark: SparkSession, source: Source) -> DataFrame:
-    """Number each crew member's departures of a day by local time; the first gives the roster base."""
+    """Number each crew member's departures of a day by local time, as the roster does."""
     departures = crew_departures(open_tables(spark, source).read(SCHEDULE))
     earlier = {"earlier": sum_before(F.lit(1))}
     hot = hot_keys(departures, DUTY_DAY)

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import round_measure
 from airledger.operators.frames import fit_layout
 from airledger.plans.legs import distinct_loaded_keys, scan_settled_legs
-from airledger.plans.sheets import identify_sheets, rollup_sheets, sheet_totals
+from airledger.plans.sheets import (
+    ROLLUP_INPUTS,
+    identify_sheets,
+    new_sheets,
+    rollup_sheets,
+    sheet_totals,
+)
 from airledger.schemas import (
     AIRCRAFT,
     BIGINT,
@@ -53,7 +59,7 @@ def build_all_sheets(
     """Roll all settled history up into sheets in the full layout, with unrounded meter readings."""
     tables = open_tables(spark, source)
     hours = "total_flight_hours_decimal"
-    totals = rollup_sheets(scan_settled_legs(tables, settings.cutoff))
+    totals = rollup_sheets(scan_settled_legs(tables, settings.cutoff, *ROLLUP_INPUTS))
     sheets = identify_sheets(totals.withColumn(hours, round_measure(hours)), tables.read(AIRCRAFT))
     return fit_layout(sheets, FULL_SHEET_TYPES)
 
@@ -62,10 +68,19 @@ def preview_sheets(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS, *, rows: int = 5
 ) -> DataFrame:
     """Show the totals of the first few sheets in key order, as a quick look before a load."""
-    legs = scan_settled_legs(open_tables(spark, source), settings.cutoff)
+    legs = scan_settled_legs(open_tables(spark, source), settings.cutoff, *ROLLUP_INPUTS)
     return sheet_totals(legs).orderBy(SHEET_KEY).limit(rows)
 
 
+def pending_sheets(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """List the sheets that the sheet job would append, without numbering or writing them."""
+    tables = open_tables(spark, source)
+    legs = scan_settled_legs(tables, settings.cutoff, *ROLLUP_INPUTS)
+    return new_sheets(legs, tables.read(AIRCRAFT), tables.read(SHEET))
+
+
 def loaded_keys_via_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys of the sheets that an entry points to.
 

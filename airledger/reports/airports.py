@@ -43,7 +43,8 @@ def traffic_by_area_and_base(
     )
     measures = per_code.columns[1:]
     sums = [total(name).alias(name) for name in measures]
-    homes = airport_ids(tables.read(AIRPORT)).toDF("code", "id").join(tables.read(FLIGHT_AIRPORT), "id")
+    codes = airport_ids(tables.read(AIRPORT)).toDF("code", "id")
+    homes = codes.join(tables.read(FLIGHT_AIRPORT), "id")
     per_base = per_code.join(homes, "code", "left").groupBy("area", "base").agg(*sums)
     # Unlike a rollup, this still has its overall row when there are no legs.
     grains = (
@@ -89,8 +90,9 @@ def airport_turnaround_times(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     hot = hot_keys(flights, ["aircraft_id"])
+    order = ["take_off", "id"]
     turnarounds = (
-        with_previous(flights, ["aircraft_id"], ["take_off", "id"], ["arrival_id", "landing"], hot=hot)
+        with_previous(flights, ["aircraft_id"], order, ["arrival_id", "landing"], hot=hot)
         .where(F.col("previous.arrival_id") == F.col("airport_id"))
         .select("airport_id", (F.col("take_off") - F.col("previous.landing")).alias("seconds"))
         .where(F.col("seconds").between(1, MAX_TURNAROUND_SECONDS))

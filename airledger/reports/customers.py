@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import or_zero
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import measured, salted_join
 from airledger.operators.ordered import scan_groups, sum_before
 from airledger.operators.skew import hot_keys
 from airledger.plans.legs import scan_settled_legs
@@ -18,7 +18,7 @@ def top_routes_per_customer(spark: SparkSession, source: Source, *, top: int = 3
     """List each customer's most flown routes by airport id, with their share of its legs."""
     tables = open_tables(spark, source)
     route = ["departure_id", "arrival_id"]
-    routes = (
+    routes = measured(
         resolve_airports(tables.read(RAW_LOG), tables)
         .where(F.isnotnull("customer") & F.isnotnull("departure_id") & F.isnotnull("arrival_id"))
         .groupBy("customer", *route)
@@ -59,9 +59,9 @@ def customer_hours_ledger(
         F.count("*").alias("legs"), F.sum("leg_hours").alias("hours")
     )
     earlier = {"legs_before": sum_before("legs"), "hours_before": sum_before("hours")}
-    hot = hot_keys(legs, ["customer"])
+    hot = hot_keys(legs, ["customer"], ["customer", "moment"])
     running = scan_groups(moments, ["customer"], ["moment"], earlier, hot=hot)
-    return lookup_join(legs, running, ["customer", "moment"]).select(
+    return salted_join(legs, running, ["customer", "moment"], "left", hot).select(
         "customer",
         "moment.*",
         "ac",

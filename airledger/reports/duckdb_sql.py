@@ -30,7 +30,7 @@ FROM moments
 
 ROLLING_HOURS = f"""{RULES},
 flying_days AS (
-    SELECT crew_id, flight_date, coalesce(sum(if(isnan(flight_hours_decimal), NULL, flight_hours_decimal)), 0) AS day_hours
+    SELECT crew_id, flight_date, coalesce(sum(flight_hours_decimal), 0) AS day_hours
     FROM crew_entries GROUP BY ALL)
 SELECT crew_id, a.flight_date, a.day_hours,
        sum(b.day_hours) FILTER (a.flight_date - b.flight_date < 7) AS hours_7d,
@@ -55,7 +55,8 @@ GROUP BY crew_id, run
 LOGBOOK_TOTALS = f"""{RULES},
 seats AS (
     SELECT pilot_id AS crew_id, true AS commands, * FROM noted_legs
-    UNION ALL SELECT copilot_id, false, * FROM noted_legs WHERE copilot_id IS DISTINCT FROM pilot_id)
+    UNION ALL SELECT copilot_id, false, * FROM noted_legs
+    WHERE copilot_id IS DISTINCT FROM pilot_id)
 SELECT crew_id, coalesce(sum(leg_hours) FILTER (commands), 0) AS pic_hours,
        coalesce(sum(leg_hours) FILTER (NOT commands), 0) AS sic_hours, count(*) AS legs,
        count(DISTINCT ac) AS aircraft, max(leg_date) AS last_date,
@@ -69,7 +70,8 @@ SELECT *, sum(flight_hours) OVER (PARTITION BY ac ORDER BY month_start) AS hours
 FROM (SELECT ac, date_trunc('month', leg_date)::DATE AS month_start, count(*) AS legs,
              count(DISTINCT leg_date) AS flying_days, coalesce(sum(leg_hours), 0) AS flight_hours,
              coalesce(sum(landings), 0)::BIGINT AS landings,
-             sum(coalesce(eng1_cycle, 0)::BIGINT + coalesce(eng2_cycle, 0))::BIGINT AS engine_cycles,
+             sum(coalesce(eng1_cycle, 0)::BIGINT + coalesce(eng2_cycle, 0))::BIGINT
+                 AS engine_cycles,
              coalesce(sum(fuel_depart - fuel_return), 0) AS fuel_used
       FROM settled WHERE ac IS NOT NULL GROUP BY ALL)
 """
@@ -84,7 +86,8 @@ placed AS (
     SELECT *, row_number() OVER (ORDER BY flight_date, take_off_utc NULLS FIRST, id) AS place
     FROM logbook_entry)
 SELECT aircraft_id, status_date, count(*) FILTER (flight_date = status_date) AS entries,
-       arg_max(arrival_id, place) AS airport_id, arg_max(if(isnan(hobbs_after), NULL, hobbs_after), place) AS hobbs,
+       arg_max(arrival_id, place) AS airport_id,
+       arg_max(if(isnan(hobbs_after), NULL, hobbs_after), place) AS hobbs,
        status_date - max(flight_date) AS idle_days
 FROM calendar JOIN placed USING (aircraft_id)
 WHERE flight_date <= status_date GROUP BY aircraft_id, status_date
@@ -93,7 +96,8 @@ WHERE flight_date <= status_date GROUP BY aircraft_id, status_date
 TOP_ROUTES = f"""{RULES}
 SELECT customer,
        row_number() OVER (
-           PARTITION BY customer ORDER BY count(*) DESC, departure_id, arrival_id)::INT AS route_rank,
+           PARTITION BY customer ORDER BY count(*) DESC, departure_id, arrival_id)::INT
+           AS route_rank,
        departure_id, arrival_id, count(*) AS legs,
        count(*) / sum(count(*)) OVER (PARTITION BY customer) AS share
 FROM noted_legs WHERE customer IS NOT NULL AND departure_id IS NOT NULL AND arrival_id IS NOT NULL
@@ -102,7 +106,8 @@ GROUP BY customer, departure_id, arrival_id QUALIFY route_rank <= 3
 
 HOURS_LEDGER = f"""{RULES}
 SELECT customer, leg_date, take_off_utc, ac, fl_serial, coalesce(leg_hours, 0) AS leg_hours,
-       count(*) OVER so_far AS legs_to_date, coalesce(sum(leg_hours) OVER so_far, 0) AS hours_to_date
+       count(*) OVER so_far AS legs_to_date,
+       coalesce(sum(leg_hours) OVER so_far, 0) AS hours_to_date
 FROM settled WHERE customer IS NOT NULL
 WINDOW so_far AS (PARTITION BY customer ORDER BY leg_date, take_off_utc NULLS FIRST)
 """

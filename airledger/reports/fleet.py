@@ -14,7 +14,7 @@ from airledger.sources import Source, open_tables
 def aircraft_monthly_utilization(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Report each aircraft's settled hours, landings, cycles and fuel per month, and hours to date."""
+    """Report each aircraft's hours, landings, cycles and fuel per month, and hours to date."""
     months = Window.partitionBy("ac").orderBy("month_start")
     return (
         scan_settled_legs(open_tables(spark, source), settings.cutoff)

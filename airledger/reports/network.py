@@ -33,7 +33,8 @@ def quickest_routes_from_hub(spark: SparkSession, source: Source) -> DataFrame:
     A route takes the mean hours of its entries. Dates and time on the ground play no part.
     """
     hours = "flight_hours_decimal"
-    flights = _between_two_airports(open_tables(spark, source).read(ENTRY)).where(is_positive(hours))
+    timed = open_tables(spark, source).read(ENTRY).where(is_positive(hours))
+    flights = _between_two_airports(timed)
     routes = materialize(
         flights.groupBy("src", "dst").agg(F.avg(hours).alias("length"), F.count("*").alias("legs")),
         "routes",

@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airledger.operators.frames import empty_frame
 from airledger.schemas import Table
 from airledger.sources import files
-from airledger.sources.layout import conform
+from airledger.sources.layout import conform, delivered_names
 
 
 class Tables(ABC):
@@ -33,9 +34,9 @@ class Tables(ABC):
         """Fail as ``read`` would, but without fetching any rows."""
         self.read(table)
 
-    def read_where(self, table: Table, condition: Column) -> DataFrame:
-        """The rows that meet a condition, which is applied before they are fetched."""
-        return self.read(table).where(condition)
+    def read_where(self, table: Table, condition: Column, *columns: str) -> DataFrame:
+        """The rows that meet a condition, with these columns or all. Nothing else is fetched."""
+        return self.read(table).where(condition).select(*columns or ["*"])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table that a job can do without."""
@@ -58,7 +59,8 @@ class ParquetFolder(Tables):
 
     def read(self, table: Table) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = conform(self.spark.read.parquet(self._path(table)), table)
+            reader = self.spark.read.schema(self._file_schema(table))
+            self._opened[table] = conform(reader.parquet(self._path(table)), table)
         return self._opened[table]
 
     def refresh(self) -> None:
@@ -67,11 +69,20 @@ class ParquetFolder(Tables):
     def read_stream(self, table: Table, **options: str) -> DataFrame:
         """The table's present and future files as a stream, checked like a batch read."""
         path = self._path(table)
+        if files.is_file(self.spark, path):
+            # A stream refuses the plain path of a single file, but takes a pattern for it.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = self.spark.readStream.schema(self._file_schema(table)).options(**options)
+        return conform(reader.parquet(path), table)
+
+    def _file_schema(self, table: Table) -> StructType:
+        """The columns of one file, and the optional ones it lacks, which other files may have."""
+        path = self._path(table)
+        if files.is_empty_folder(self.spark, path):
+            return table.schema
         delivered = self.spark.read.parquet(path).schema
-        # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-        pattern = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(delivered).options(**options)
-        return conform(reader.parquet(pattern), table)
+        absent = table.optional - delivered_names(table, delivered.names).keys()
+        return StructType([*delivered, *(field for field in table.schema if field.name in absent)])
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, and overwriting a folder leaves it empty if the job stops. So
 data is only ever written to new folders, and a job's last step is to create one small JSON file
-that lists the files of every table::
+that lists the parts of every table. A part is a folder, or a file of a partly replaced one::
 
     <root>/versions/0000000007.json
     <root>/logbook_entry/<write id>/part-*.parquet
@@ -16,6 +16,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from airledger.scratch import new_folder
 from airledger.session import run_together
 from airledger.sources import files
 from airledger.sources.store import Added, Store, TableChange
-from airledger.sources.tables import Source, Tables, open_tables
+from airledger.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published first. This one changed nothing and can be run again."""
 
 
+class _Written(NamedTuple):
+    parts: list[str]
+    rows: int
+
+
 class Warehouse(Store):
     """Changed copies of the tables of ``source``, kept under ``root``.
 
@@ -50,7 +56,7 @@ class Warehouse(Store):
         self.source = open_tables(spark, source)
         self.version = 0
         self.marks: dict[str, int] = {}
-        self._files: dict[str, list[str]] = {}
+        self._parts: dict[str, list[str]] = {}
         self.refresh()
 
     @classmethod
@@ -62,21 +68,21 @@ class Warehouse(Store):
         return warehouse
 
     def has(self, table: Table) -> bool:
-        return self.source.has(table) if self._inherits(table) else table.name in self._files
+        return self.source.has(table) if self._inherits(table) else table.name in self._parts
 
     def read(self, table: Table) -> DataFrame:
         if self._inherits(table):
             return self.source.read(table)
-        return self._read_files(table, self._files.get(table.name, []))
+        return self._read_parts(table, self._parts.get(table.name, []))
 
     def check(self, table: Table) -> None:
         if self._inherits(table):
             self.source.check(table)
 
-    def read_where(self, table: Table, condition: Column) -> DataFrame:
+    def read_where(self, table: Table, condition: Column, *columns: str) -> DataFrame:
         if self._inherits(table):
-            return self.source.read_where(table, condition)
-        return super().read_where(table, condition)
+            return self.source.read_where(table, condition, *columns)
+        return super().read_where(table, condition, *columns)
 
     def refresh(self) -> None:
         self.source.refresh()
@@ -93,30 +99,32 @@ class Warehouse(Store):
             [partial(self._carry_over, table, change) for table, change in changes.items()]
             + [partial(self._write, table, changes[table].added) for table in growing],
         )
-        listed = {table.name: names for table, names in zip(changes, results)}
+        listed = {table.name: parts for table, parts in zip(changes, results)}
         added = {}
-        for table, (names, count) in zip(growing, results[len(changes) :]):
-            listed[table.name] = listed[table.name] + names
-            added[table] = Added(self._read_files(table, names), count)
+        for table, written in zip(growing, results[len(changes) :]):
+            listed[table.name] = listed[table.name] + written.parts
+            added[table] = Added(self._read_parts(table, written.parts), written.rows)
         self._record(listed, marks)
         return added
 
     def _inherits(self, table: Table) -> bool:
-        return table.name not in self._files and table in _INHERITED_TABLES
+        return table.name not in self._parts and table in _INHERITED_TABLES
 
     def _carry_over(self, table: Table, change: TableChange) -> list[str]:
-        """The files of the stored rows after a change. Only those it affects are rewritten."""
+        """The parts that hold the stored rows after a change. Only affected files are rewritten."""
         if change.cleared:
             return []
         if self._inherits(table):
-            return self._write(table, change.remaining(self.source.read(table)))[0]
-        current = self._files.get(table.name, [])
+            return self._write(table, change.remaining(self.source.read(table))).parts
+        current = self._parts.get(table.name, [])
         affected = self._affected_files(table, change) if current else set()
         if not affected:
             return current
-        remaining = change.remaining(self._read_files(table, sorted(affected)))
-        rewritten, _ = self._write(table, remaining)
-        return [name for name in current if name not in affected] + rewritten
+        remaining = change.remaining(self._read_parts(table, sorted(affected)))
+        split = {name.partition("/")[0] for name in affected}
+        listed = (self._files_in(table, part) if part in split else [part] for part in current)
+        kept = [part for parts in listed for part in parts if part not in affected]
+        return kept + self._write(table, remaining).parts
 
     def _affected_files(self, table: Table, change: TableChange) -> set[str]:
         relative_path = F.substring_index("_metadata.file_path", "/", -2)
@@ -127,28 +135,32 @@ class Warehouse(Store):
             return set()
         return {name for (name,) in union_all(hits).select("_file").distinct().collect()}
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new folder; return its files and the number of rows."""
-        write_id = uuid.uuid4().hex
-        folder = f"{self.root}/{table.name}/{write_id}"
+    def _write(self, table: Table, rows: DataFrame) -> _Written:
+        part = uuid.uuid4().hex
         written = Observation()
         counted = fit_layout(rows, table.types).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(folder)
+        counted.write.parquet(self._path(table, part))
         count = written.get["rows"]
-        names = files.list_names(self.spark, folder) if count else []
-        return [f"{write_id}/{name}" for name in names], count
+        return _Written([part] if count else [], count)
 
-    def _read_files(self, table: Table, names: list[str]) -> DataFrame:
-        if not names:
+    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+        if not parts:
             return empty_frame(self.spark, table.types)
-        paths = [f"{self.root}/{table.name}/{name}" for name in names]
+        paths = (self._path(table, part) for part in parts)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def _files_in(self, table: Table, folder: str) -> list[str]:
+        names = files.list_names(self.spark, self._path(table, folder))
+        return [f"{folder}/{name}" for name in names]
+
+    def _path(self, table: Table, part: str) -> str:
+        return f"{self.root}/{table.name}/{part}"
+
     def _record(self, listed: Mapping[str, list[str]], marks: Mapping[str, int]) -> None:
         state = {
             "version": self.version + 1,
             "marks": {**self.marks, **marks},
-            "files": {**self._files, **listed},
+            "parts": {**self._parts, **listed},
         }
         path = f"{self.root}/versions/{state['version']:010d}.json"
         try:
@@ -158,7 +170,7 @@ class Warehouse(Store):
         self._adopt(state)
 
     def _adopt(self, state: dict) -> None:
-        self.version, self.marks, self._files = state["version"], state["marks"], state["files"]
+        self.version, self.marks, self._parts = state["version"], state["marks"], state["parts"]
 
 
 def open_store(spark: SparkSession, source: Source) -> Store:

@@ -48,7 +48,7 @@ FROM ranked_departures WHERE departure_rank = 1
 
 DUTY_PERIODS = f"""{RULES},
 take_offs AS (
-    SELECT crew_id, departs, if(isnan(flight_hours_decimal), NULL, flight_hours_decimal) AS flown,
+    SELECT crew_id, departs, flight_hours_decimal AS flown,
            epoch(departs - lag(departs) OVER (PARTITION BY crew_id ORDER BY departs)) AS rest
     FROM (SELECT *, flight_date + to_seconds(take_off_utc) AS departs FROM crew_entries)
     WHERE departs IS NOT NULL)

@@ -33,11 +33,12 @@ def stream_dedupe_legs(
         if feed.store.has(UNIQUE_LEG):
             first, last = batch.agg(F.min("leg_date"), F.max("leg_date")).first()
             in_range = F.col("leg_date").between(F.lit(first), F.lit(last)) | F.isnull("leg_date")
-            legs = legs.join(feed.store.read_where(UNIQUE_LEG, in_range), "fingerprint", "left_anti")
+            seen = feed.store.read_where(UNIQUE_LEG, in_range, "fingerprint")
+            legs = legs.join(seen, "fingerprint", "left_anti")
         changes.append(UNIQUE_LEG, legs)
 
-    unique = feed.run(feed.read(RAW_LOG), UNIQUE_LEG, append_first_seen)
-    return unique.select(*KEY_PARTS, "leg_date", "take_off_utc", "from_code", "to_code", "leg_hours")
+    shown = [*KEY_PARTS, "leg_date", "take_off_utc", "from_code", "to_code", "leg_hours"]
+    return feed.run(feed.read(RAW_LOG), UNIQUE_LEG, append_first_seen).select(shown)
 
 
 def stream_entry_load(
@@ -61,7 +62,8 @@ def stream_entry_load(
         new = new_legs(with_sheet_key(batch), tables.read(ENTRY))
         last_id = max(last_stored_id, highest_id(changes.read(STREAMED_ENTRY).select("id")))
         legs = assign_ids(resolve_legs(new, tables, sheets), last_id, where=is_accepted()).rows
-        changes.append(STREAMED_ENTRY, build_entries(legs.where(is_accepted()), settings.creator_id))
+        entries = build_entries(legs.where(is_accepted()), settings.creator_id)
+        changes.append(STREAMED_ENTRY, entries)
         changes.append(REJECTED_LEG, legs.where(~is_accepted()))
 
     written = feed.run(feed.read(RAW_LOG), STREAMED_ENTRY, append_entries)

@@ -66,13 +66,15 @@ def write_logbook(folder: Path, logbook: Logbook) -> str:
 _REGISTRATIONS = ["TBA", "TBA", "TBA", "QA-A", "QA-B", "QA-C", "qa-a", "QA-A ", "A_B", "A", "", "Ü"]
 _SERIALS = ["0", "0", "1", "2", "0005", "9_B", "B_1", "12", "", "x7", "1" * 18, "1" * 19]
 _CUSTOMERS = ["Mine", "Mine", "Post", "Tours", "post", "Clinic", ""]
-_NAMES = ["TBA", "TBA", "Ana Rey", "ana rey", "Ana Rey", "Bo Li", "Zoé", "Zoé", "", "None"]
+_NAMES = ["TBA", "TBA", "Ana Rey", "ana rey", "Ana\N{NO-BREAK SPACE}Rey", "Bo Li", "Zoé"]
+_NAMES += ["Zoe\N{COMBINING ACUTE ACCENT}", "", "None"]
 _CODES = ["QHUB", "QHUB", "HUB", "QAAA", "AAA", "QBBB", "BBB", "qhub", "", "None"]
 _PLACES = ["Hub", "camp 9; pilot=Bo Li", "a=b", "", "x" * 3000]
 _TIMES = [0, 0, 1, 3599, 3600, 3601, 7200, 10800, 32400, 32401, 84600, 86399, -1, -7200, 177300]
 _BLOCK_TIMES = [
     *("07:05:00", "7:05:00.25", " 131:20:00 ", "-00:00:01", "1 day 01:00:00", "2 days 01:15:00"),
-    *("-1 days 01:00:00", "07:60:00", "12345:00:00", "07:05:00\n", "\t07:05:00", "07:05", "", "n/a"),
+    *("-1 days 01:00:00", "07:60:00", "12345:00:00", "07:05:00\n", "\t07:05:00", "07:05"),
+    *("", "n/a"),
 ]
 _DAYS = [date(2025, 3, 12) + timedelta(days) for days in (-440, -91, -90, -71, -70, -29, -28, -8)]
 _DAYS += [date(2025, 3, 12) + timedelta(days) for days in (-3, -2, -2, -1, -1, -1, 0, 8, 9)]
@@ -80,6 +82,20 @@ _NOTES = [
     *("pilot=Bo Li", "copilot=Bo Li;pilot=None", "dep_code=HUB;dep_name=x;arr_code=QAAA", "pilot="),
     *("pilot=nobody;pilot=Bo Li", " pilot=Bo Li", "arr_code=AAA\n", "free text", ""),
 ]
+_EXPORT_LINES = [
+    "{id};{day};{key};",
+    '{id};{day};"{key}";"a;""b"""',
+    '"{id}";"{day}";{key};scan',
+    "{id};2025-02-30;{key};",
+    "{id};{day};{key}",
+    "{id};{day};{key};;",
+    "-{id};{day};{key};",
+    "{id};{day};;",
+    '{id};{day};"";',
+    "{id}; {day};{key} ;",
+    '{id};;"a;""{key}";',
+    "",
+]
 _SMALL_IDS = [1, 1, 2, 3, 4, 5, 6, 5_000_000_000]
 
 _VALUES_BY_TYPE = {
@@ -88,7 +104,7 @@ _VALUES_BY_TYPE = {
     # Sixteenths add up exactly in any order, and land on rounding ties.
     DOUBLE: [math.nan, 0.0, -0.0, -0.5, 12.5, *(sixteenths / 16 for sixteenths in range(1, 24, 2))],
     DATE: _DAYS,
-    TIMESTAMP_NTZ: [datetime(2025, 3, 12, 23, 59), datetime(2025, 3, 13), datetime(2025, 3, 13, 22)],
+    TIMESTAMP_NTZ: [datetime(2025, 3, 13) + timedelta(minutes=late) for late in (-1, 0, 1320)],
     STRING: _NOTES,
 }
 _VALUES_BY_COLUMN = {
@@ -128,8 +144,8 @@ def awkward_logbook(seed: int) -> Logbook:
     entries = numbered(ENTRY, 300)
     for entry, leg in zip(entries, legs[-40:]):
         parts = [leg["log_year"], leg["ac"], leg["fl_serial"]]
-        key = None if None in parts else "_".join(map(str, parts))
-        entry |= {SHEET_KEY: key, "flight_date": leg["leg_date"], "take_off_utc": leg["take_off_utc"]}
+        entry[SHEET_KEY] = None if None in parts else "_".join(map(str, parts))
+        entry |= {"flight_date": leg["leg_date"], "take_off_utc": leg["take_off_utc"]}
 
     schedules = {schedule["id"]: schedule for schedule in numbered(SCHEDULE, 240)}
     for entry in entries[::3]:
@@ -147,12 +163,9 @@ def awkward_logbook(seed: int) -> Logbook:
 
     sheets = numbered(SHEET, 60)
     lines = ["id;flight_date;formatted_serial_number;doc_img"]
-    shapes = ["{id};{day};{key};", '{id};{day};"{key}";"a;""b"""', '"{id}";"{day}";{key};scan']
-    shapes += ["{id};2025-02-30;{key};", "{id};{day};{key}", "{id};{day};{key};;", "-{id};{day};{key};"]
-    shapes += ["{id};{day};;", '{id};{day};"";', "{id}; {day};{key} ;", '{id};;"a;""{key}";', ""]
     for sheet in sheets:
         fields = {"id": sheet["id"], "day": sheet["flight_date"], "key": sheet[SHEET_KEY]}
-        lines.append(dice.choice(shapes).format(**fields))
+        lines.append(dice.choice(_EXPORT_LINES).format(**fields))
 
     return {
         RAW_LOG: legs,

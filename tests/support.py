@@ -57,9 +57,9 @@ def records(rows: DataFrame | pa.Table | list[dict]) -> list[dict]:
     ]
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
-    selected = records(rows.select(*columns) if columns else rows)
+    selected = records(rows.select(list(columns)) if columns else rows)
     return sorted((tuple(row.values()) for row in selected), key=_sort_key)
 
 

@@ -48,5 +48,6 @@ def test_strict_audit_raises_only_for_an_unknown_registration(spark, worked, emp
 
 
 def test_year_listing_comes_newest_first(spark, awkward):
-    days = [leg.leg_date for leg in previews.year_legs_newest_first(spark, awkward, year=2024).collect()]
+    listing = previews.year_legs_newest_first(spark, awkward, year=2024)
+    days = [leg.leg_date for leg in listing.collect()]
     assert days and days == sorted(days, reverse=True)

@@ -39,7 +39,7 @@ def test_small_distinct_counts_are_exact(spark, request, logbook):
 
 def test_large_distinct_counts_are_close_and_blind_to_repeats_and_order(spark, busy):
     result = estimates.approx_distinct_fleet_and_crew(spark, busy)
-    exact = sorted(tuple(row.values()) for row in records(run_sql(busy, duckdb_sql.EXACT_FLEET_AND_CREW)))
+    exact = tuples(run_sql(busy, duckdb_sql.EXACT_FLEET_AND_CREW))
     for estimated, true in zip(tuples(result), exact, strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.04)
@@ -68,7 +68,8 @@ def test_quantiles_are_own_values_near_their_position(spark, request, logbook):
 @pytest.mark.parametrize("logbook", ["sample", "awkward", "worked", "empty"])
 def test_screen_passes_every_loaded_key_and_few_others(spark, request, logbook):
     folder = request.getfixturevalue(logbook)
-    exact = {row[SHEET_KEY]: row for row in records(run_sql(folder, duckdb_sql.EXACTLY_SCREENED_KEYS))}
+    keys = run_sql(folder, duckdb_sql.EXACTLY_SCREENED_KEYS)
+    exact = {row[SHEET_KEY]: row for row in records(keys)}
     screened = tuples(estimates.approx_loaded_key_screen(spark, folder))
     assert [row[:2] for row in screened] == sorted((key, row["legs"]) for key, row in exact.items())
     assert all(maybe for key, _, maybe in screened if exact[key]["loaded"])

@@ -19,11 +19,13 @@ def evaluate(spark, expression, kind, values):
 @pytest.mark.parametrize(
     ("function", "kind", "cases"),
     [
-        (numbers.round_measure, "double", {0.0625: 0.062, 0.1875: 0.188, 0.5015: 0.501, None: None}),
+        (numbers.round_measure, "double", {0.0625: 0.062, 0.1875: 0.188, 0.5015: 0.501}),
+        (numbers.round_measure, "double", {None: None, -0.0625: -0.062}),
         (numbers.nan_to_null, "double", {math.nan: None, math.inf: math.inf, 0.0: 0.0}),
         (numbers.is_positive, "double", {0.1: True, 0.0: False, math.inf: False, math.nan: False}),
         (numbers.raised_flag, "int", {0: 1, 1: 1, 2: 1, None: None}),
-        (times.offset_seconds, "double", {5.75: 20700, -1 / 7: -514, math.nan: None, math.inf: None}),
+        (times.offset_seconds, "double", {5.75: 20700, -1 / 7: -514}),
+        (times.offset_seconds, "double", {math.nan: None, math.inf: None}),
         (times.format_clock_time, "long", {177300: "01:15:00", -1: "23:59:59", 86400: "00:00:00"}),
         (times.format_signed_time, "long", {-7260: "-02:01:00", 177300: "49:15:00", None: None}),
         (times.calendar_date, "long", {-1: date(1969, 12, 31), 86400: date(1970, 1, 2)}),
@@ -43,7 +45,8 @@ def evaluate(spark, expression, kind, values):
                 "-00:00:01": -1,
                 "9999 days 9999:59:59": 899913599,
                 **dict.fromkeys([None, "", "junk", "07:05", "07:5:00", "07:05:60", "07:05:00."], 0),
-                **dict.fromkeys(["-1 days +23:00:00", "1  day 01:00:00", "٠٧:05:00", "1:00:00\n"], 0),
+                **dict.fromkeys(["-1 days +23:00:00", "1  day 01:00:00"], 0),
+                **dict.fromkeys(["٠٧:05:00", "1:00:00\n"], 0),
             },
         ),
     ],
@@ -64,7 +67,8 @@ def test_local_time_keeps_the_sign_of_the_sum(spark):
 
 
 def test_sheet_key_is_null_if_any_part_is(spark):
-    parts = [(2025, "A", "7"), (2025, "", ""), (None, "A", "7"), (2025, None, "7"), (2025, "A", None)]
+    parts = [(2025, "A", "7"), (2025, "", "")]
+    parts += [(None, "A", "7"), (2025, None, "7"), (2025, "A", None)]
     rows = spark.createDataFrame(parts, "log_year int, ac string, fl_serial string")
     keys = [key for (key,) in rows.select(legs.sheet_key()).collect()]
     assert keys == ["2025_A_7", "2025__", None, None, None]
@@ -88,7 +92,8 @@ def test_noted_value_is_the_rest_of_the_first_piece_with_its_label(spark):
 
 
 def test_fingerprints_are_equal_just_where_the_rows_are(spark):
-    values = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", None, None), ("a", None, -0.0)]
+    values = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", None, None)]
+    values.append(("a", None, -0.0))
     rows = spark.createDataFrame(values, "p string, q string, r double")
     digest = F.hex(legs.fingerprint({"p": STRING, "q": STRING, "r": DOUBLE}))
     digests = [value for (value,) in rows.select(digest).collect()]

@@ -11,7 +11,7 @@ from airledger import audits, reports
 from airledger.operators.graph import connected_components
 from airledger.schemas import ENTRY, PILOT
 from tests.logbooks import write_logbook
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 FLIGHTS = """
 SELECT departure_id, arrival_id, flight_hours_decimal FROM logbook_entry
@@ -22,7 +22,8 @@ WHERE departure_id <> arrival_id
 @pytest.fixture(scope="module")
 def lasso(tmp_path_factory):
     """A one-way chain into a loop, a slow shortcut along it, a dead end and a separate island."""
-    routes = [(stop, stop + 1, 1.0) for stop in range(9)] + [(9, 6, 1.0), (0, 5, 20.0), (0, 5, 30.0)]
+    routes = [(stop, stop + 1, 1.0) for stop in range(9)]
+    routes += [(9, 6, 1.0), (0, 5, 20.0), (0, 5, 30.0)]
     routes += [(2, 50, 0.5), (70, 71, 1.0), (3, 3, 1.0), (3, 60, math.inf), (None, 4, 1.0)]
     entries = [
         {"id": id_, "departure_id": start, "arrival_id": end, "flight_hours_decimal": hours}
@@ -32,7 +33,7 @@ def lasso(tmp_path_factory):
 
 
 def flights_of(folder):
-    return [tuple(row.values()) for row in records(run_sql(folder, FLIGHTS))]
+    return tuples(run_sql(folder, FLIGHTS))
 
 
 @pytest.mark.parametrize("logbook", ["sample", "awkward", "lasso"])

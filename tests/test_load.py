@@ -105,7 +105,8 @@ def test_report_counts_the_rows_added_to_each_table(loaded):
     store, report = loaded
     assert report.status == "success"
     assert list(report.counts.values()) == [3, 4, 4, 4, 4, 1]
-    assert tuples(store.read(REJECTED_LEG), "customer", "verdict") == [("UNLISTED", "no_flight_type")]
+    rejects = store.read(REJECTED_LEG)
+    assert tuples(rejects, "customer", "verdict") == [("UNLISTED", "no_flight_type")]
 
 
 def test_late_leg_of_a_loaded_sheet_is_skipped_until_backfilled(spark, store, as_if_large):
@@ -232,9 +233,9 @@ def test_full_refresh_renumbers_from_one_and_keeps_the_sheets(spark, awkward, tm
 def test_first_load_gives_each_duty_day_one_of_its_first_departures(spark, request, logbook):
     folder = request.getfixturevalue(logbook)
     roster = tuples(jobs.first_load_to_roster(spark, folder))
-    allowed = records(run_sql(folder, duckdb_sql.FIRST_ROSTER_CANDIDATES))
-    assert set(roster) <= {tuple(row.values()) for row in allowed}
-    assert [day[:2] for day in roster] == sorted({(r["pilot"], r["duty_date"]) for r in allowed})
+    allowed = tuples(run_sql(folder, duckdb_sql.FIRST_ROSTER_CANDIDATES))
+    assert set(roster) <= set(allowed)
+    assert [day[:2] for day in roster] == sorted({day[:2] for day in allowed})
 
 
 def test_later_runs_keep_earlier_ids_and_give_higher_ones(spark, worked, tmp_path):

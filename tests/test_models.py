@@ -116,6 +116,7 @@ def test_planted_errors_rank_first_and_name_their_signal(spark, tmp_path):
     legs = []
     for number in range(400):
         hours, meter = round(dice.uniform(0.5, 1.5), 1), 5000.0 + number
+        burn = 100 if number % 2 else 400
         legs.append(
             {
                 "ac": "QA-A" if number % 2 else "QA-B",
@@ -126,7 +127,7 @@ def test_planted_errors_rank_first_and_name_their_signal(spark, tmp_path):
                 "take_off_utc": 84_000,
                 "land_utc": (84_000 + round(hours * 3600)) % 86_400,
                 "fuel_depart": 900.0,
-                "fuel_return": 900 - hours * (100 if number % 2 else 400) * dice.uniform(0.97, 1.03),
+                "fuel_return": 900 - hours * burn * dice.uniform(0.97, 1.03),
                 "adult": dice.randrange(8),
             }
         )

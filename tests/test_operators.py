@@ -23,7 +23,7 @@ def skewed(spark):
     """A third of the rows have key 0, a sixth have none, and the others have a key each."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 6 != 1, number)
-    return spark.range(ROWS, numPartitions=16).select("id", key.alias("key"), (number % 7).alias("v"))
+    return spark.range(ROWS, numPartitions=16).withColumns({"key": key, "v": number % 7})
 
 
 @pytest.fixture
@@ -117,7 +117,7 @@ def test_medians_are_exact_for_sliced_and_whole_groups(spark, as_if_large):
 
 
 def test_ids_follow_the_row_order_without_gaps_across_uneven_partitions(spark):
-    rows = spark.range(1000, numPartitions=10).toDF("n").where("n % 3 = 0 AND n NOT BETWEEN 0 AND 350")
+    rows = spark.range(1000, numPartitions=10).toDF("n").where("n % 3 = 0 AND n > 350")
     batch = assign_ids(rows, after=2**62)
     assert (batch.first_id, batch.count) == (2**62 + 1, rows.count())
     assert tuples(batch.rows) == list(enumerate(column(rows, "n"), 2**62 + 1))
@@ -126,7 +126,8 @@ def test_ids_follow_the_row_order_without_gaps_across_uneven_partitions(spark):
 @pytest.mark.parametrize("generated_code", ["true", "false"])
 def test_rows_left_out_of_the_numbering_leave_no_gap(spark, generated_code):
     with configured(spark, {"spark.sql.codegen.wholeStage": generated_code}):
-        batch = assign_ids(spark.range(100, numPartitions=7).toDF("n"), 0, where=F.col("n") % 4 == 1)
+        rows = spark.range(100, numPartitions=7).toDF("n")
+        batch = assign_ids(rows, after=0, where=F.col("n") % 4 == 1)
     assert batch.count == 25
     assert column(batch.rows, "id") == [None] * 75 + list(range(1, 26))
 

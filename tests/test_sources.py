@@ -1,22 +1,24 @@
 """Reading tables in their declared layout, and committing changes to a warehouse."""
 
 import math
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airledger import jobs, previews
+from airledger import jobs, previews, streaming
 from airledger.schemas import AIRCRAFT, BIGINT, RAW_LOG, SHEET, SHEET_KEY, STRING, Table
 from airledger.scratch import materialize, shared_folder
 from airledger.sources import Changeset, ConcurrentWriteError, ParquetFolder, SchemaError, Warehouse
 from airledger.sources.exports import scan_csv_keys
 from airledger.sources.layout import conform
 from tests.logbooks import add_file, march
-from tests.support import assert_same_rows, column, tuples
+from tests.support import assert_same_rows, column, final_plan, tuples
 
 NOTE = Table("note", {"id": BIGINT, "text": STRING}, key=("id",))
 
@@ -60,6 +62,26 @@ def test_nan_is_null_in_the_raw_log_but_stays_in_stored_rows(spark, worked):
     assert math.isnan(tables.read(SHEET).first().hobbs_end)
 
 
+def test_optional_column_is_read_even_if_the_first_file_lacks_it(spark, worked, tmp_path):
+    legs = ParquetFolder(spark, worked).read(RAW_LOG).toArrow()
+    folder = tmp_path / f"{RAW_LOG.name}.parquet"
+    folder.mkdir()
+    assert ParquetFolder(spark, tmp_path).read(RAW_LOG).isEmpty()
+    pq.write_table(legs.drop_columns("land_utc"), folder / "1.parquet")
+    pq.write_table(legs, folder / "2.parquet")
+    landings = column(ParquetFolder(spark, tmp_path).read(RAW_LOG), "land_utc")
+    assert landings == [None] * 6 + sorted(legs["land_utc"].to_pylist())
+
+
+def test_log_that_is_partitioned_by_date_is_pruned_and_can_be_streamed(spark, worked, tmp_path):
+    legs = ParquetFolder(spark, worked).read(RAW_LOG)
+    legs.write.partitionBy("leg_date").parquet(f"{tmp_path}/{RAW_LOG.name}.parquet")
+    sheets = previews.preview_sheets(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*< 2025-03-12", final_plan(sheets))
+    for job in (previews.preview_sheets, streaming.stream_sheet_totals):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, worked))
+
+
 def test_export_files_on_disk_stand_in_for_the_export_table(spark, worked, tmp_path):
     export = tmp_path / "sheets.csv"
     long_scan = '"' + 'a;""' * 20_000 + '"'

@@ -47,9 +47,10 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
                 record(self, listed, marks)
             raise OSError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Warehouse, "_record", stop)
-            job(spark, folder, settings)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job(spark, folder, settings)
 
     result = job(spark, folder, settings)
     if job is streaming.stream_entry_load:

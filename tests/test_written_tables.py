@@ -99,7 +99,8 @@ def test_synced_schedules_wait_for_new_local_times(spark, store):
     touched = store.read(SCHEDULE).join(synced, "id", "left_semi")
     assert set(tuples(touched, "etd_lt", "eta_lt")) == {(None, None)}
     assert_same_rows(touched.select(synced.columns), synced)
-    assert_same_rows(*(rows.join(synced, "id", "left_anti") for rows in (store.read(SCHEDULE), stored)))
+    others = store.read(SCHEDULE).join(synced, "id", "left_anti")
+    assert_same_rows(others, stored.join(synced, "id", "left_anti"))
     assert jobs.sync_schedules_from_entries(spark, store).isEmpty()
 
 
@@ -138,14 +139,14 @@ def test_corrections_and_withdrawals_reach_every_derived_table(spark, worked, tm
 
     changes = jobs.apply_leg_corrections(spark, store)
 
-    assert tuples(changes, "action", "take_off_utc", "changed_columns", "old_hours", "new_hours") == [
+    assert tuples(changes.drop("id", SHEET_KEY, "flight_date")) == [
         ("corrected", clock("01:00"), "departure_id,flight_hours_decimal", 1.062, 1.5),
         ("withdrawn", clock("22:00"), None, 1.0, None),
     ]
     assert column(store.read(ENTRY), "flight_hours_decimal") == [None, 0.5, 1.5]
     assert column(store.read(WITHDRAWN_ENTRY), "take_off_utc") == [clock("22:00")]
-    schedule = store.read(SCHEDULE).where(F.col("pilot_id") == 11)
-    assert tuples(schedule, "flight_time_decimal", "etd_lt", "base_id") == [(1.5, clock("-04:00"), 4)]
+    [flight] = store.read(SCHEDULE).where(F.col("pilot_id") == 11).collect()
+    assert (flight.flight_time_decimal, flight.etd_lt, flight.base_id) == (1.5, clock("-04:00"), 4)
     assert tuples(store.read(SHEET), SHEET_KEY, "total_flight_hours_decimal", "total_legs") == [
         ("2025_AC-1_001", 2.0, 2),
         ("2025_AC-2_7_B", 0.0, 1),
