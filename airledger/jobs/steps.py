@@ -29,25 +29,25 @@ from airledger.schemas import (
 )
 from airledger.sources import Changeset
 
-# Everywhere that each kind of id occurs. New ids start above all of them, so that a dangling id
-# never comes to point at an unrelated new row.
-_SHEET_ID_COLUMNS = [(SHEET, "id"), (ENTRY, "logsheet_id")]
-_ENTRY_ID_COLUMNS = [(ENTRY, "id"), (SCHEDULE, "id"), (LINK, "log_entry_id"), (LINK, "schedule_id")]
+# Where else each kind of id occurs. New ids start above these too, so that a dangling id never
+# comes to point at an unrelated new row.
+_SHEET_ID_USES = [(ENTRY, "logsheet_id")]
+_ENTRY_ID_USES = [(SCHEDULE, "id"), (LINK, "log_entry_id"), (LINK, "schedule_id")]
 
 RECORD_FLAGS = {ENTRY: ["is_locked", "is_verified"], SHEET: ["is_verified"]}
 
 
 def last_sheet_id(changes: Changeset) -> int:
-    return _last_id(changes, _SHEET_ID_COLUMNS)
+    return _last_id(changes, SHEET, _SHEET_ID_USES)
 
 
 def last_entry_id(changes: Changeset) -> int:
-    return _last_id(changes, _ENTRY_ID_COLUMNS)
+    return _last_id(changes, ENTRY, _ENTRY_ID_USES)
 
 
-def _last_id(changes: Changeset, places: list[tuple[Table, str]]) -> int:
-    present = [(table, column) for table, column in places if changes.store.has(table)]
-    return highest_id(*(changes.read(table).select(column) for table, column in present))
+def _last_id(changes: Changeset, owner: Table, uses: list[tuple[Table, str]]) -> int:
+    used = (changes.read(table).select(name) for table, name in uses if changes.store.has(table))
+    return highest_id(changes.read(owner).select("id"), *used)
 
 
 def append_sheets(changes: Changeset, sheets: DataFrame) -> Batch:

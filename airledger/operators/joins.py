@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,33 +45,63 @@ def join_lookups(rows: DataFrame, *lookups: DataFrame, where: Column | None = No
         renamed = (lookup.withColumnRenamed(key, f"_{key}") for key, lookup in zip(keys, lookups))
         return join_lookups(rows.withColumns(masked), *renamed).drop(*masked)
 
-    shuffled = [key for key, lookup in zip(keys, lookups) if not fits_broadcast(lookup)]
-    hot = hot_keys(rows, *([key] for key in shuffled))
+    large = {key: lookup for key, lookup in zip(keys, lookups) if not fits_broadcast(lookup)}
+    if len(large) > 1:
+        rows = _join_by_combination(rows, large)
+    elif large:
+        [(key, lookup)] = large.items()
+        rows = lookup_join(rows, lookup, key)
     for key, lookup in zip(keys, lookups):
-        rows = salted_join(rows, lookup, [key], "left", hot if key in shuffled else None)
+        if key not in large:
+            rows = rows.join(lookup, key, "left")
     return rows
 
 
+def _join_by_combination(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Look up the distinct combinations of the keys, which are few and narrow.
+
+    The full rows are then shuffled at most once, rather than once per lookup. For a small batch of
+    rows the lookups are also cut down to its keys before they are shuffled.
+    """
+    keyed = rows.withColumn("_keys", F.struct(*lookups))
+    wanted = materialize(keyed.select("_keys").distinct(), "keys").select("_keys", "_keys.*")
+    few_wanted = fits_broadcast(wanted)
+    hot = hot_keys(wanted, *([key] for key in lookups))
+    resolved = wanted
+    for key, lookup in lookups.items():
+        needed = lookup.join(wanted, key, "left_semi") if few_wanted else lookup
+        resolved = salted_join(resolved, needed, [key], "left", hot, spread_by=F.hash("_keys"))
+    return lookup_join(keyed, measured(resolved.drop(*lookups)), "_keys").drop("_keys")
+
+
 def join_exploded(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that always shuffles, as Spark's size estimates overlook an ``explode``."""
     return salted_join(rows, other.hint("merge"), keys, "inner", hot_keys(rows, keys))
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame | None,
+    spread_by: Column | None = None,
 ) -> DataFrame:
-    """Join with the ``rows`` of each hot key spread over several tasks, and its matches copied."""
+    """Join with the ``rows`` of each hot key spread over several tasks, and its matches copied.
+
+    Args:
+        spread_by: a number that varies among the rows of a key. The default is their partition,
+            which separates even identical rows and, unlike a random number, is the same when a
+            lost task is run again.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"Copied rows would change the result of a {how} join")
     if hot is None:
         return rows.join(other, list(keys), how)
 
     pieces = F.coalesce(PIECES, F.lit(1)).cast("int")
-    # The partition number separates even identical rows and, unlike a random number, is the same
-    # when a lost task is run again.
-    spread = match_hot_keys(rows, keys, hot, "left").withColumn(
-        _SALT, F.spark_partition_id() % pieces
-    )
+    salt = F.pmod(F.spark_partition_id() if spread_by is None else spread_by, pieces)
+    spread = match_hot_keys(rows, keys, hot, "left").withColumn(_SALT, salt)
     # Equal keys only hash alike if they have the same type.
     alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     copied = match_hot_keys(alike, keys, hot, "left").withColumn(
@@ -101,6 +131,6 @@ def flag_new_keys(rows: DataFrame, known: DataFrame, key: str, flag: str) -> Dat
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of a large table, written down so that its real size decides how it is joined.
 
-    Spark takes an aggregate to be as large as its input, and would shuffle the other side for it.
+    Spark takes it to be at least as large as its input, and would shuffle the other side for it.
     """
     return summary if fits_broadcast(summary) else materialize(summary, "summary")

@@ -97,7 +97,7 @@ def scan_groups(
 
 
 def _carried_in(sliced: DataFrame, group: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """One row per hot group and slice, which makes at most two per shuffle partition."""
+    """One row per hot group and slice, which makes only a few per shuffle partition."""
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     return (
         sliced.groupBy(*group, _SLICE)

@@ -4,6 +4,7 @@ Placeholders such as ``TBA``, a hub airport or a missing copilot can each accoun
 all rows. Shuffling on such a key would leave that third to one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from airledger.operators.frames import small_frame
 
-HOT_KEY_SETTING = "spark.airledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+HOT_KEY_SETTING = "spark.airledger.minHotKeyRows"
+DEFAULT_MIN_HOT_KEY_ROWS = 5_000
+_PIECES_PER_PARTITION = 4
 
 PIECES = "_pieces"
 
@@ -26,27 +28,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, and the pieces to cut each into; None if none.
 
-    One pass over the hashes of the keys serves all the given sets of key columns. At most one key
-    per set and shuffle partition is returned, so the result is safe to broadcast. That misses
-    nothing: a key further down the list holds fewer rows than an average partition.
+    A piece is a quarter of an average shuffle partition, and a key is hot if it has more rows than
+    that. Each set of key columns therefore has at most four hot keys per partition, whatever the
+    size of the table, so they are safe to collect and broadcast. One pass counts all the sets.
     """
     spark = rows.sparkSession
-    if not key_sets or _input_bytes(rows) <= _broadcast_threshold(spark):
+    if _input_bytes(rows) <= _broadcast_threshold(spark):
         return None
-    rows_per_piece = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heaviest = dict(
-        rows.select(F.explode(F.array(*map(_key_hash, key_sets))).alias("hash"))
+    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
+    all_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Every row also counts under a null hash, which gives the size of the table.
+    hashes = F.array(F.lit(None), *map(_key_hash, key_sets))
+    counts = dict(
+        rows.select(F.explode(hashes).alias("hash"))
         .groupBy("hash")
         .count()
-        .where(F.col("count") > rows_per_piece)
+        .where(F.col("count") > min_rows)
         .orderBy(F.desc("count"))
-        .take(partitions * len(key_sets))
+        .take(1 + all_pieces * len(key_sets))
     )
-    if not heaviest:
+    piece_rows = counts.pop(None, 0) / all_pieces
+    pieces = {key: math.ceil(n / piece_rows) for key, n in counts.items() if n > piece_rows}
+    if not pieces:
         return None
-    pieces = [min(count // rows_per_piece + 1, partitions) for count in heaviest.values()]
-    return small_frame(spark, _hot_hash=list(heaviest), **{PIECES: pieces})
+    return small_frame(spark, _hot_hash=list(pieces), **{PIECES: list(pieces.values())})
 
 
 def match_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame, how: str) -> DataFrame:

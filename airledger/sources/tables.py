@@ -69,18 +69,17 @@ class ParquetFolder(Tables):
     def read_stream(self, table: Table, **options: str) -> DataFrame:
         """The table's present and future files as a stream, checked like a batch read."""
         path = self._path(table)
+        nothing_arrived = files.is_empty_folder(self.spark, path)
+        schema = table.schema if nothing_arrived else self._file_schema(table)
         if files.is_file(self.spark, path):
             # A stream refuses the plain path of a single file, but takes a pattern for it.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(self._file_schema(table)).options(**options)
+        reader = self.spark.readStream.schema(schema).options(**options)
         return conform(reader.parquet(path), table)
 
     def _file_schema(self, table: Table) -> StructType:
         """The columns of one file, and the optional ones it lacks, which other files may have."""
-        path = self._path(table)
-        if files.is_empty_folder(self.spark, path):
-            return table.schema
-        delivered = self.spark.read.parquet(path).schema
+        delivered = self.spark.read.parquet(self._path(table)).schema
         absent = table.optional - delivered_names(table, delivered.names).keys()
         return StructType([*delivered, *(field for field in table.schema if field.name in absent)])
 

@@ -62,6 +62,23 @@ def test_no_task_gets_a_whole_hot_key_even_of_identical_rows(spark, skewed, look
         assert largest_share(join_lookups(copies, once)) < 1 / 5
 
 
+def test_several_large_lookups_shuffle_the_rows_once(skewed, lookup, as_if_large):
+    second = lookup.select(F.col("key").cast("long").alias("v"), F.col("found").alias("also"))
+    joined = join_lookups(skewed, lookup, second)
+    assert final_plan(joined).count("SortMergeJoin") == 1
+    assert_same_rows(joined, skewed.join(lookup, "key", "left").join(second, "v", "left"))
+
+
+def test_small_batch_meets_large_lookups_without_being_shuffled(spark, skewed):
+    batch = skewed.where("id < 200")
+    numbers = spark.range(100_000).selectExpr("id", "-id")
+    large = [numbers.toDF("key", "of_key"), numbers.toDF("v", "of_v")]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        joined = join_lookups(batch, *large)
+        assert "Exchange hashpartitioning" not in final_plan(joined)
+    assert_same_rows(joined, batch.selectExpr("*", "-key AS of_key", "-v AS of_v"))
+
+
 def test_lookups_can_be_limited_to_some_rows(skewed, lookup):
     odd = F.col("id") % 2 == 1
     expected = skewed.where(odd).join(lookup, "key", "left").unionByName(skewed.where(~odd), True)

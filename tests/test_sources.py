@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airledger import jobs, previews, streaming
@@ -66,13 +67,19 @@ def test_optional_column_is_read_even_if_the_first_file_lacks_it(spark, worked,
     legs = ParquetFolder(spark, worked).read(RAW_LOG).toArrow()
     folder = tmp_path / f"{RAW_LOG.name}.parquet"
     folder.mkdir()
-    assert ParquetFolder(spark, tmp_path).read(RAW_LOG).isEmpty()
     pq.write_table(legs.drop_columns("land_utc"), folder / "1.parquet")
     pq.write_table(legs, folder / "2.parquet")
     landings = column(ParquetFolder(spark, tmp_path).read(RAW_LOG), "land_utc")
     assert landings == [None] * 6 + sorted(legs["land_utc"].to_pylist())
 
 
+def test_table_folder_without_files_stops_a_batch_but_not_a_stream(spark, tmp_path):
+    (tmp_path / f"{RAW_LOG.name}.parquet").mkdir()
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        previews.preview_sheets(spark, str(tmp_path))
+    assert streaming.stream_sheet_totals(spark, str(tmp_path)).isEmpty()
+
+
 def test_log_that_is_partitioned_by_date_is_pruned_and_can_be_streamed(spark, worked, tmp_path):
     legs = ParquetFolder(spark, worked).read(RAW_LOG)
     legs.write.partitionBy("leg_date").parquet(f"{tmp_path}/{RAW_LOG.name}.parquet")
