@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import or_zero
 from airledger.schemas import RAW_LOG
 from airledger.scratch import materialize
+from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.sources import Source, open_tables
 
 # The age in days at which a day counts half. The level follows the season; shares move slowly.
@@ -20,12 +21,21 @@ _SHARE_HALF_LIFE = 56
 
 
 def forecast_airport_departures(
-    spark: SparkSession, source: Source, *, first_day: date = date(2025, 2, 26), days: int = 14
+    spark: SparkSession,
+    source: Source,
+    settings: RunSettings = DEFAULT_SETTINGS,
+    *,
+    first_day: date | None = None,
+    days: int = 14,
 ) -> DataFrame:
     """Forecast each airport code's daily departures from a day on, from the legs before that day.
 
     ``actual_legs`` shows what has been logged for those days so far, for comparison.
+
+    Args:
+        first_day: by default the forecast covers the last settled days, so that it can be checked.
     """
+    first_day = first_day or settings.cutoff - timedelta(days)
     daily = materialize(
         open_tables(spark, source)
         .read_where(RAW_LOG, F.col("leg_date") < first_day + timedelta(days))

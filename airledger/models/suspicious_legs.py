@@ -77,7 +77,9 @@ def score_suspicious_legs(
 def _signals() -> dict[str, tuple[Column, float]]:
     """Each signal with the least spread to assume for it, which is about how it gets rounded."""
     hours = F.col("leg_hours")
-    on_board = (passengers() + or_zero("crew")) * _STANDARD_PERSON_KG + or_zero("kg")
+    # Children are often left blank when there are none, but adults and cargo have to be known.
+    people = F.when(F.isnotnull("adult"), passengers() + or_zero("crew"))
+    on_board = people * _STANDARD_PERSON_KG + F.col("kg")
     off_the_clock = sum(
         F.abs(or_zero(F.col(time) - time_of_day(time))) for time in ("take_off_utc", "land_utc")
     )

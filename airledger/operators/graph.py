@@ -4,17 +4,13 @@ Edges and per-node state stay distributed, and only a few totals per pass are co
 is written to the shared folder between passes, which cuts the lineage and survives lost executors.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airledger.operators.frames import union_all
 from airledger.operators.joins import lookup_join
 from airledger.scratch import materialize
 
-# A page rank pass takes twelve steps, as the stages of one query.
-_RESIDUALS = [f"residual_{step}" for step in range(13)]
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, its lowest node, of every ``node`` that is connected to a lower one.
@@ -52,79 +48,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup_join(links, lowest, "src").select(follower, "low").toDF("src", "dst").distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """The ``score`` of each ``node`` of a graph whose edges are distinct and have a ``weight``.
-
-    Every node starts with a residual of 1. A step adds the residuals to the scores and passes them
-    on along the edges, damped. What a node without edges loses would have gone to all nodes evenly,
-    like the start, so scaling the scores to add up to 1 accounts for it.
-
-    A pass takes several steps and then keeps the mix of them that leaves the least residual, which
-    is reduced-rank extrapolation and about halves the number of shuffles. Once no residual is above
-    ``tolerance``, no score is off by more than about that share of its value.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    flows = materialize(_flows(edges, damping), "flows")
-    start = {"score": F.lit(0.0), "residual": F.lit(1.0)}
-    state = flows.where(F.col("is_loop")).select("src").withColumns(start)
-    while True:
-        state = _extrapolate(materialize(_take_steps(flows, state), "graph-state"))
-        worst, mass = state.agg(F.max(F.abs("residual")), F.sum("score")).first()
-        if worst is None or worst <= tolerance:
-            return state.select("src", F.col("score") / F.lit(mass)).toDF("node", "score")
-
-
-def _flows(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's ``share`` of what its source passes on, and one empty loop per node.
-
-    The loop takes a node's own figures through a step, whether or not an edge leads to it.
-    """
-    ends = union_all([edges.select("src", "weight"), edges.select(F.col("dst").alias("src"))])
-    nodes = ends.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    share = damping * F.col("weight") / F.col("outflow")
-    shares = lookup_join(edges, nodes, "src", "inner").select("src", "dst", share, F.lit(False))
-    loops = nodes.select("src", "src", F.lit(0.0), F.lit(True))
-    return union_all(rows.toDF("src", "dst", "share", "is_loop") for rows in (shares, loops))
-
-
-def _take_steps(flows: DataFrame, state: DataFrame) -> DataFrame:
-    """Each node's score before the pass, and its ``_RESIDUALS`` before and after every step."""
-    kept = {"score": "score"} | dict(zip(_RESIDUALS, _RESIDUALS[1:]))
-    step = [F.max(F.when(F.col("is_loop"), F.col(old))).alias(new) for new, old in kept.items()]
-    step.append(F.sum(F.col("share") * F.col(_RESIDUALS[-1])).alias(_RESIDUALS[-1]))
-    state = state.select("src", "score", *(F.col("residual").alias(name) for name in _RESIDUALS))
-    for _ in _RESIDUALS[1:]:
-        # The state leaves a step partitioned as the next join needs it: one shuffle per step.
-        joined = flows.join(state.hint("shuffle_hash"), "src")
-        state = joined.groupBy(F.col("dst").alias("src")).agg(*step)
-    return state
-
-
-def _extrapolate(steps: DataFrame) -> DataFrame:
-    """The state after the mix of steps, with weights adding up to 1, of least residual."""
-    residuals = F.array(*_RESIDUALS)
-    sums = (
-        steps.select(F.posexplode(residuals), *_RESIDUALS)
-        .groupBy("pos")
-        .agg(F.array(*(F.sum(F.col("col") * F.col(name)) for name in _RESIDUALS)))
-    )
-    products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
-    for step, with_each_step in sums.collect():
-        products[step] = with_each_step
-    # Least squares over the differences between each step and the last.
-    differences = np.eye(len(_RESIDUALS))[:-1] - np.eye(len(_RESIDUALS))[-1]
-    normal = differences @ products
-    weights = np.linalg.lstsq(normal @ differences.T, -normal[:, -1], rcond=1e-14)[0] @ differences
-    weights[-1] += 1
-
-    def mix(factors: np.ndarray) -> Column:
-        return sum(F.col(name) * factor for name, factor in zip(_RESIDUALS, factors.tolist()))
-
-    score = F.col("score") + mix(1 - weights.cumsum())
-    return steps.select("src", score.alias("score"), mix(weights).alias("residual"))
-
-
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """For each reachable ``node``, its least ``distance`` and, separately, its fewest ``hops``.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numbers import is_positive, total
 from airledger.operators.frames import union_all
-from airledger.operators.graph import page_rank, shortest_paths
+from airledger.operators.graph import shortest_paths
+from airledger.operators.page_rank import page_rank
 from airledger.schemas import ENTRY
 from airledger.scratch import materialize
 from airledger.sources import Source, open_tables

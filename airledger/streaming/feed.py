@@ -4,6 +4,7 @@ Spark replays the last micro-batch after a stop. Each batch's number is committe
 rows, so a batch that was already written is recognised and skipped.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class Feed:
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{table.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_on_disk(rows.sparkSession):
+        with _STARTING, _state_on_disk(rows.sparkSession):
             query = writer.start()
         try:
             query.awaitTermination()

@@ -50,7 +50,9 @@ def add_file(folder: Path | str, table: Table, rows: list[dict]) -> None:
     files = Path(folder) / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"delivery-{len(list(files.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), files / name)
+    hidden = files / f".{name}"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), hidden)
+    hidden.rename(files / name)
 
 
 def write_logbook(folder: Path, logbook: Logbook) -> str:

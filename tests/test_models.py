@@ -129,6 +129,7 @@ def test_planted_errors_rank_first_and_name_their_signal(spark, tmp_path):
                 "fuel_depart": 900.0,
                 "fuel_return": 900 - hours * burn * dice.uniform(0.97, 1.03),
                 "adult": dice.randrange(8),
+                "kg": 20.0,
             }
         )
     # These errors are made up for the test. The burn would be normal for the other aircraft.

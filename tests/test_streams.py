@@ -1,6 +1,8 @@
 """Streams that get their rows late, out of order, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -61,8 +63,8 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
 
 
 def test_late_entry_joins_two_written_periods(spark, tmp_path):
-    def entry(id_, time):
-        return {"id": id_, "pilot_id": 1, "flight_date": march(1), "take_off_utc": clock(time)}
+    def entry(id_, take_off):
+        return {"id": id_, "pilot_id": 1, "flight_date": march(1), "take_off_utc": clock(take_off)}
 
     folder = write_logbook(tmp_path / "in", {ENTRY: [entry(1, "01:00"), entry(2, "17:00")]})
     settings = StreamSettings(into=str(tmp_path / "out"))
@@ -82,6 +84,30 @@ def test_entry_stream_quarantines_each_rejected_leg_once(spark, worked, tmp_path
     assert column(rejects, "verdict") == ["no_date", "no_flight_type", "no_sheet_key"]
 
 
+def test_running_stream_takes_in_new_files_and_legs_up_to_the_present_day(spark, worked, tmp_path):
+    settings = StreamSettings(into=str(tmp_path / "out"), interval="100 milliseconds")
+
+    def wait_for_commit(version):
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, settings.into, worked).version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    leg = {"ac": "AC-1", "take_off_utc": 0}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_aircraft_status, spark, worked, settings)
+        try:
+            wait_for_commit(1)
+            days = (march(25), march(25).replace(year=9000))
+            add_file(worked, RAW_LOG, [leg | {"leg_date": day} for day in days])
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "ac", "leg_date", "legs_seen")[0] == ("AC-1", march(25), 4)
+
+
 def test_stream_leaves_the_session_as_it_found_it(spark, worked):
     before = spark.conf.getAll
     streaming.stream_sheet_totals(spark, worked)
