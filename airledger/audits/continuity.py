@@ -52,7 +52,7 @@ def hobbs_continuity_breaks(
         {"earlier_end": max_before("hobbs_end")},
         hot=hot_keys(legs, ["ac"]),
     )
-    jump = F.col("hobbs_start") - F.col("earlier_end")
+    jump = nan_to_null(F.col("hobbs_start") - F.col("earlier_end"))
     return (
         ordered.drop("hobbs_end")
         .withColumn("break_kind", F.when(jump > 0, "gap").otherwise("overlap"))

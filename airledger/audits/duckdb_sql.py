@@ -149,7 +149,7 @@ SELECT * EXCLUDE (hobbs_end), if(hobbs_start > earlier_end, 'gap', 'overlap') AS
 FROM (SELECT *, max(hobbs_end) OVER (PARTITION BY ac ORDER BY hobbs_start, log_year, fl_serial
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_end
       FROM meters)
-WHERE break_hours > 0.005
+WHERE hobbs_start <> earlier_end AND break_hours > 0.005
 """
 
 HANDOVER_BREAKS = f"""{RULES},

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.operators.frames import union_all
 from airledger.operators.joins import lookup_join
 from airledger.plans.entries import with_notes
-from airledger.plans.legs import new_legs, scan_settled_legs
+from airledger.plans.legs import filter_year, new_legs, scan_settled_legs
 from airledger.plans.lookups import aircraft_ids, airport_ids, crew_ids, flight_type_ids, sheet_ids
 from airledger.schemas import (
     AIRCRAFT,
@@ -87,7 +87,7 @@ def audit_unresolved_airports(
     """
     tables = open_tables(spark, source)
     settled = scan_settled_legs(tables, settings.cutoff)
-    of_year = settled.where(F.col("log_year") == (year or settings.run_date.year))
+    of_year = filter_year(settled, year or settings.run_date.year)
     new = new_legs(of_year.where(F.isnotnull(SHEET_KEY)), tables.read(ENTRY))
     unresolved = with_notes(new, tables).where(F.isnull("departure_id") | F.isnull("arrival_id"))
     return unresolved.select("notes").distinct()

@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.legs import fingerprint
-from airledger.functions.numbers import nan_to_null
 from airledger.jobs.steps import overwrite_roster
-from airledger.operators.frames import union_all
-from airledger.operators.joins import join_lookups, lookup_join
-from airledger.plans.entries import UNSTORED_ENTRY_TYPES, build_entries
-from airledger.plans.legs import distinct_loaded_keys, leg_identity, scan_settled_legs
-from airledger.plans.lookups import airport_lookups, crew_lookups
-from airledger.plans.schedules import (
-    POST_PROCESSED_COLUMNS,
-    complete_schedules,
-    project_schedule,
+from airledger.operators.frames import fit_layout, union_all
+from airledger.operators.joins import lookup_join
+from airledger.plans.corrections import (
+    CARRIED_COLUMNS,
+    corrected_entries,
+    latest_versions,
+    withdrawn_entries,
 )
+from airledger.plans.legs import distinct_loaded_keys, is_settled, with_sheet_key
+from airledger.plans.schedules import complete_schedules, project_schedule
 from airledger.plans.sheets import sheet_totals
 from airledger.schemas import (
-    CUSTOMER,
-    DOUBLE,
     ENTRY,
     FLIGHT_AIRPORT,
     LINK,
@@ -31,25 +27,10 @@ from airledger.schemas import (
 )
 from airledger.scratch import materialize
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
-from airledger.sources import Changeset, Source, Tables, open_store
+from airledger.sources import Changeset, Source, open_store
 
 WITHDRAWN_ENTRY = Table("withdrawn_entry", ENTRY.types, key=("id",))
 
-# What identifies an entry or records its handling. A correction carries all other columns.
-_KEPT_COLUMNS = {
-    "id",
-    SHEET_KEY,
-    "raw_serial_number",
-    "flight_date",
-    "take_off_utc",
-    "logsheet_id",
-    "aircraft_id",
-    "created_by_user_id",
-    "is_locked",
-    "is_verified",
-}
-_CARRIED_COLUMNS = [name for name in UNSTORED_ENTRY_TYPES if name not in _KEPT_COLUMNS]
-
 
 def apply_leg_corrections(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS
@@ -58,127 +39,43 @@ def apply_leg_corrections(
 
     A leg is *corrected* if the raw log holds it in differing versions; its entries take the values
     of the version that arrived last. Other entries keep theirs, as many were keyed from paper. A
-    leg is *withdrawn* if the log has its sheet and day, with a take-off time on every leg, but not
-    its own. Its entries move to ``withdrawn_entry`` and lose their schedules and links.
+    leg is *withdrawn* if the log has the rest of its sheet's day but no trace of the leg, not even
+    a mistyped one. Its entries move to ``withdrawn_entry`` and lose their schedules and links.
 
     The sheets of both kinds are totalled again with each leg counted once, and the roster is
     rebuilt. Returns one row per changed entry, with the columns that changed.
     """
     store = open_store(spark, source)
-    entries = store.read(ENTRY)
-    legs = materialize(_latest_versions(scan_settled_legs(store, settings.cutoff), entries), "legs")
-    found = materialize(
-        union_all([_corrections(entries, legs, store), _withdrawals(entries, legs)]), "corrections"
-    )
-    corrected = found.where(F.col("action") == "corrected")
-    withdrawn = found.where(F.col("action") == "withdrawn").select("id")
+    entries, whole_log = store.read(ENTRY), with_sheet_key(store.read(RAW_LOG))
+    settled = whole_log.where(is_settled(settings.cutoff))
+    latest = materialize(latest_versions(settled, entries), "latest-legs")
+    corrected = materialize(corrected_entries(entries, latest, store), "corrected")
+    withdrawn = materialize(withdrawn_entries(entries, latest, whole_log), "withdrawn")
+    actions = {"corrected": corrected, "withdrawn": withdrawn}
+    found = union_all(rows.withColumn("action", F.lit(name)) for name, rows in actions.items())
 
     if not found.isEmpty():
         changes = Changeset(store)
-        changes.append(WITHDRAWN_ENTRY, entries.join(withdrawn, "id", "left_semi"))
-        changes.delete(ENTRY, withdrawn)
-        changes.delete(SCHEDULE, withdrawn)
-        changes.delete(LINK, withdrawn.toDF("log_entry_id"))
-        changes.update_from(ENTRY, corrected.select("id", *_CARRIED_COLUMNS))
-        changes.update_from(SCHEDULE, _fresh_schedules(corrected, store))
-        touched = lookup_join(legs, distinct_loaded_keys(found), SHEET_KEY, "left_semi")
+        _withdraw(changes, withdrawn.select("id"))
+        _correct(changes, corrected)
+        touched = lookup_join(latest, distinct_loaded_keys(found), SHEET_KEY, "left_semi")
         changes.update_from(SHEET, sheet_totals(touched), on=SHEET_KEY)
         overwrite_roster(changes)
         changes.commit()
-    return found.select(
-        "id",
-        "action",
-        SHEET_KEY,
-        "flight_date",
-        "take_off_utc",
-        "changed_columns",
-        "old_hours",
-        F.col("flight_hours_decimal").alias("new_hours"),
-    )
-
-
-def _latest_versions(legs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The last version of each leg of a loaded sheet, and whether it ``was_corrected``.
-
-    Files are taken to arrive in the order of their names, and rows in their order within a file.
-    Legs without a take-off time can't be told apart, so each stands for itself.
-    """
-    in_files = legs if legs.inputFiles() else materialize(legs, "arrivals")
-    placed = in_files.withColumn("arrival", F.struct("_metadata.file_path", "_metadata.row_index"))
-    loaded = lookup_join(placed, distinct_loaded_keys(entries), SHEET_KEY, "left_semi")
-    untimed = F.when(F.isnull("take_off_utc"), F.col("arrival"))
-    return (
-        loaded.withColumn("version", fingerprint(RAW_LOG.types))
-        .groupBy(leg_identity("leg_date"), untimed)
-        .agg(
-            F.max_by(F.struct(*legs.columns), "arrival").alias("latest"),
-            (F.min("version") != F.max("version")).alias("was_corrected"),
-        )
-        .select("latest.*", "was_corrected")
-    )
-
-
-def _corrections(entries: DataFrame, legs: DataFrame, tables: Tables) -> DataFrame:
-    """The entries that differ from their corrected leg, with the values they should have."""
-    types = (
-        tables.read(CUSTOMER)
-        .groupBy("customer")
-        .agg(F.min("dev_id").alias("flight_type_id"), F.max("dev_id").alias("highest"))
-        .where(F.col("flight_type_id") == F.col("highest"))
-        .drop("highest")
-    )
-    resolved = join_lookups(
-        legs.where("was_corrected"), types, *crew_lookups(tables), *airport_lookups(tables)
-    )
-    identity = leg_identity("flight_date").alias("leg")
-    fresh = build_entries(resolved, creator_id=0).select(
-        identity, SHEET_KEY, "flight_date", "take_off_utc", *_CARRIED_COLUMNS
-    )
-    old_values = [
-        nan_to_null(name).alias(name) if ENTRY.types[name] == DOUBLE else name
-        for name in _CARRIED_COLUMNS
-    ]
-    stored = entries.select("id", "aircraft_id", identity, F.struct(*old_values).alias("old"))
-    differing = [
-        F.when(~F.col(name).eqNullSafe(F.col(f"old.{name}")), name) for name in _CARRIED_COLUMNS
-    ]
-    return (
-        lookup_join(stored, fresh, "leg", "inner")
-        # A customer with no flight type, or with several, gives no reason to change the type.
-        .withColumn("flight_type_id", F.coalesce("flight_type_id", "old.flight_type_id"))
-        .withColumns(
-            {
-                "action": F.lit("corrected"),
-                "changed_columns": F.concat_ws(",", *differing),
-                "old_hours": F.col("old.flight_hours_decimal"),
-            }
-        )
-        .where(F.col("changed_columns") != "")
-        .drop("leg", "old")
-    )
+    shown = ["id", "action", SHEET_KEY, "flight_date", "take_off_utc", "changed_columns"]
+    return found.select(*shown, "old_hours", F.col("flight_hours_decimal").alias("new_hours"))
 
 
-def _withdrawals(entries: DataFrame, legs: DataFrame) -> DataFrame:
-    """The entries whose take-off is missing from a fully timed day of their sheet."""
-    sheet_day = [SHEET_KEY, "flight_date"]
-    logged = legs.select(SHEET_KEY, F.col("leg_date").alias("flight_date"), "take_off_utc")
-    timed_days = (
-        logged.groupBy(sheet_day)
-        .agg(F.every(F.isnotnull("take_off_utc")).alias("timed"))
-        .where("timed")
-    )
-    timed = entries.where(F.isnotnull("take_off_utc"))
-    unlogged = lookup_join(timed, logged.dropna(), logged.columns, "left_anti")
-    return lookup_join(unlogged, timed_days, sheet_day, "left_semi", keyed_like=timed).select(
-        "id",
-        *logged.columns,
-        F.lit("withdrawn").alias("action"),
-        nan_to_null("flight_hours_decimal").alias("old_hours"),
-    )
+def _withdraw(changes: Changeset, ids: DataFrame) -> None:
+    changes.append(WITHDRAWN_ENTRY, changes.read(ENTRY).join(ids, "id", "left_semi"))
+    changes.delete(ENTRY, ids)
+    changes.delete(SCHEDULE, ids)
+    changes.delete(LINK, ids.toDF("log_entry_id"))
 
 
-def _fresh_schedules(corrected: DataFrame, tables: Tables) -> DataFrame:
-    """The schedules of corrected entries, post-processed, but without touching their status."""
-    blank = dict.fromkeys(POST_PROCESSED_COLUMNS, F.lit(None).cast("long"))
-    implied = project_schedule(corrected).withColumns(blank)
-    return complete_schedules(implied, tables.read(FLIGHT_AIRPORT)).drop("flight_status_id")
+def _correct(changes: Changeset, corrected: DataFrame) -> None:
+    """Update the entries, and derive their schedules afresh without touching their status."""
+    changes.update_from(ENTRY, corrected.select("id", *CARRIED_COLUMNS))
+    implied = fit_layout(project_schedule(corrected), SCHEDULE.types)
+    schedules = complete_schedules(implied, changes.read(FLIGHT_AIRPORT))
+    changes.update_from(SCHEDULE, schedules.drop("flight_status_id"))

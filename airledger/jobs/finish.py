@@ -8,7 +8,7 @@ from airledger.functions.times import format_duration
 from airledger.jobs.steps import RECORD_FLAGS, lock_and_verify, overwrite_roster, post_process
 from airledger.operators.frames import union_all
 from airledger.plans.entries import filter_latest_batch
-from airledger.plans.roster import DUTY_DAY, ROSTER_COLUMNS, duty_roster
+from airledger.plans.roster import ROSTER_COLUMNS, new_duty_days
 from airledger.plans.schedules import IMPLIED_COLUMNS, linked_ids, own_links, project_schedule
 from airledger.schemas import ENTRY, LINK, ROSTER, SCHEDULE, SHEET, Table
 from airledger.scratch import materialize
@@ -73,9 +73,8 @@ def rebuild_duty_roster(spark: SparkSession, source: Source) -> DataFrame:
 def top_up_duty_roster(spark: SparkSession, source: Source) -> DataFrame:
     """Add the flying days that the roster lacks, keeping planners' rows, and return them."""
     store = open_store(spark, source)
-    planned = store.read(ROSTER).select(DUTY_DAY).distinct()
     changes = Changeset(store)
-    changes.append(ROSTER, duty_roster(store.read(SCHEDULE)).join(planned, DUTY_DAY, "left_anti"))
+    changes.append(ROSTER, new_duty_days(store.read(SCHEDULE), store.read(ROSTER)))
     return changes.commit().rows(ROSTER).select(ROSTER_COLUMNS)
 
 

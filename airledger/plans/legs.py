@@ -46,6 +46,11 @@ def scan_settled_legs(tables: Tables, cutoff: date, *columns: str) -> DataFrame:
     return with_sheet_key(tables.read_where(RAW_LOG, is_settled(cutoff), *columns))
 
 
+def filter_year(legs: DataFrame, year: int) -> DataFrame:
+    """The legs of one logbook year, which need not be the year of their date."""
+    return legs.where(F.col("log_year") == year)
+
+
 def distinct_loaded_keys(stored: DataFrame) -> DataFrame:
     """The sheet keys of a stored table, once each."""
     return stored.select(SHEET_KEY).where(F.isnotnull(SHEET_KEY)).distinct()

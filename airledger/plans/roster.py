@@ -51,3 +51,8 @@ def duty_roster(schedules: DataFrame) -> DataFrame:
     """The ``ROSTER_COLUMNS`` of one row per crew member and flying day."""
     days = first_departure_per_day(schedules)
     return days.withColumn("notes", F.lit(None).cast("string")).select(ROSTER_COLUMNS)
+
+
+def new_duty_days(schedules: DataFrame, roster: DataFrame) -> DataFrame:
+    """The rows of ``duty_roster`` for the days on which ``roster`` has none, of any status."""
+    return duty_roster(schedules).join(roster.select(DUTY_DAY).distinct(), DUTY_DAY, "left_anti")

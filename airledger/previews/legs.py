@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.times import format_clock_time, format_duration, parse_duration
 from airledger.operators.joins import join_lookups, measured
 from airledger.plans.entries import build_entries, resolve_legs, with_notes
-from airledger.plans.legs import is_accepted, new_legs, scan_settled_legs
+from airledger.plans.legs import filter_year, is_accepted, new_legs, scan_settled_legs
 from airledger.plans.lookups import LEG_IDS, leg_lookups, lookup_crew
 from airledger.schemas import ENTRY, RAW_LOG, SHEET, SHEET_KEY
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
@@ -96,7 +96,7 @@ def year_legs_newest_first(
     only window runs over dates and not over legs.
     """
     settled = scan_settled_legs(open_tables(spark, source), settings.cutoff)
-    legs = settled.where(F.col("log_year") == (year or settings.run_date.year))
+    legs = filter_year(settled, year or settings.run_date.year)
     newest_first = Window.partitionBy("log_year").orderBy(F.desc("leg_date"))
     rank = F.sum("count").over(newest_first) - F.col("count") + 1
     ranks = legs.groupBy("log_year", "leg_date").count().select("leg_date", rank.alias("date_rank"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import created_stamp
 from airledger.operators.frames import empty_frame, fit_layout
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import lookup_join, measured
 from airledger.schemas import Table
 from airledger.sources.tables import Tables
 
@@ -131,7 +131,7 @@ class Changeset:
     def update_from(self, table: Table, values: DataFrame, on: str = "id") -> None:
         """Copy the columns of ``values``, which has one row per ``on``, to the matching rows."""
         columns = [column for column in values.columns if column != on]
-        packed = values.select(on, F.struct(*columns).alias("_new"))
+        packed = measured(values).select(on, F.struct(*columns).alias("_new"))
 
         def revise(rows: DataFrame) -> DataFrame:
             unique = table.key == (on,)

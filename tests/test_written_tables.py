@@ -157,6 +157,20 @@ def test_corrections_and_withdrawals_reach_every_derived_table(spark, worked, tm
     assert jobs.apply_leg_corrections(spark, store).isEmpty()
 
 
+def test_leg_with_one_mistyped_value_is_not_taken_as_withdrawn(spark, tmp_path):
+    # The typing errors are made up for the test; the last entry has no leg at all.
+    slips = [{}, {"leg_date": None}, {"leg_date": march(19)}, {"ac": "ac-1"}, {"fl_serial": None}]
+    slips += [{"log_year": 2024}, {"take_off_utc": 6 - 86_400}]
+    leg = {"log_year": 2025, "ac": "AC-1", "fl_serial": "7", "leg_date": march(1)}
+    entry = {SHEET_KEY: "2025_AC-1_7", "raw_serial_number": "7", "flight_date": march(1)}
+    logbook = {
+        RAW_LOG: [leg | {"take_off_utc": time} | slip for time, slip in enumerate(slips)],
+        ENTRY: [entry | {"id": time, "take_off_utc": time} for time in range(len(slips) + 1)],
+    }
+    changes = jobs.apply_leg_corrections(spark, write_logbook(tmp_path, logbook))
+    assert tuples(changes, "id", "action") == [(len(slips), "withdrawn")]
+
+
 def test_corrections_do_not_depend_on_the_plan(spark, awkward, empty, request):
     broadcast = records(jobs.apply_leg_corrections(spark, awkward))
     request.getfixturevalue("as_if_large")
