@@ -18,7 +18,7 @@ from airledger.schemas import RAW_LOG
 from airledger.scratch import materialize
 from airledger.sources import Source, open_tables
 
-# An aircraft with fewer values of a signal is judged by the whole fleet's.
+# An aircraft with fewer values of a signal is held against the whole fleet's.
 _MIN_OWN_VALUES = 30
 _DECILES = [0.1, 0.5, 0.9]
 _ACCURACY = 100
@@ -58,7 +58,8 @@ def score_suspicious_legs(
         distance = or_zero(F.abs(F.col(name) - deciles[1]) / spread)
         deviations[name] = F.least(distance, F.lit(_MAX_DEVIATIONS))
 
-    worst = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name)) for name in signals))
+    named = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals)
+    worst = F.greatest(*named)
     # The surprise under a heavy-tailed distribution, so that several odd signals outrank one.
     surprise = sum(F.log1p(F.col(name) ** 2) for name in signals)
     scored = (
@@ -67,7 +68,7 @@ def score_suspicious_legs(
         .select(
             *shown,
             F.round(surprise, 2).alias("score"),
-            worst["col2"].alias("main_signal"),
+            worst["name"].alias("main_signal"),
             (worst["size"] > review_beyond).alias("needs_review"),
         )
     )
@@ -106,8 +107,8 @@ def _deciles(signal: str) -> Column:
 def _fleet_deciles(norm: Column) -> Column:
     """A range that covers most aircraft: from the low end of their lows to the top of their highs.
 
-    A rarely seen aircraft could stretch the range that it is judged by. So those count only if no
-    aircraft is well known.
+    A rarely seen aircraft could stretch the range that it is held against. So those count only if
+    no aircraft is well known.
     """
 
     def end(place: int, counts: Column) -> Column:

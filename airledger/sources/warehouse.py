@@ -107,6 +107,22 @@ class Warehouse(Store):
         self._record(listed, marks)
         return added
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that has grown in many small appends as files of a usual size."""
+        rows = self.read(table).hint("rebalance")
+        self.publish({table: TableChange(cleared=True, added=rows)}, {})
+
+    def unlisted_paths(self) -> list[str]:
+        """What only earlier versions or stopped jobs use, and may be removed while no job runs."""
+        unlisted = []
+        for name, parts in self._parts.items():
+            listed = set(parts)
+            split = {part.partition("/")[0] for part in parts if "/" in part}
+            for folder in files.list_names(self.spark, f"{self.root}/{name}"):
+                found = self._files_in(name, folder) if folder in split else [folder]
+                unlisted += [self._path(name, part) for part in found if part not in listed]
+        return unlisted
+
     def _inherits(self, table: Table) -> bool:
         return table.name not in self._parts and table in _INHERITED_TABLES
 
@@ -122,8 +138,10 @@ class Warehouse(Store):
             return current
         remaining = change.remaining(self._read_parts(table, sorted(affected)))
         split = {name.partition("/")[0] for name in affected}
-        listed = (self._files_in(table, part) if part in split else [part] for part in current)
-        kept = [part for parts in listed for part in parts if part not in affected]
+        kept = [part for part in current if part not in split]
+        for folder in split.intersection(current):
+            kept += self._files_in(table.name, folder)
+        kept = [part for part in kept if part not in affected]
         return kept + self._write(table, remaining).parts
 
     def _affected_files(self, table: Table, change: TableChange) -> set[str]:
@@ -139,22 +157,22 @@ class Warehouse(Store):
         part = uuid.uuid4().hex
         written = Observation()
         counted = fit_layout(rows, table.types).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._path(table, part))
+        counted.write.parquet(self._path(table.name, part))
         count = written.get["rows"]
         return _Written([part] if count else [], count)
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, table.types)
-        paths = (self._path(table, part) for part in parts)
+        paths = (self._path(table.name, part) for part in parts)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _files_in(self, table: Table, folder: str) -> list[str]:
-        names = files.list_names(self.spark, self._path(table, folder))
+    def _files_in(self, table_name: str, folder: str) -> list[str]:
+        names = files.list_names(self.spark, self._path(table_name, folder))
         return [f"{folder}/{name}" for name in names]
 
-    def _path(self, table: Table, part: str) -> str:
-        return f"{self.root}/{table.name}/{part}"
+    def _path(self, table_name: str, part: str) -> str:
+        return f"{self.root}/{table_name}/{part}"
 
     def _record(self, listed: Mapping[str, list[str]], marks: Mapping[str, int]) -> None:
         state = {

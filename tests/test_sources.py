@@ -133,6 +133,20 @@ def test_update_rewrites_only_the_files_in_which_a_value_changes(spark, store):
     assert tuples(store.read(NOTE)) == [(1, "a"), (2, None), (3, None), (4, "d")]
 
 
+def test_replaced_files_are_reported_and_compaction_keeps_the_rows(spark, store):
+    changes = Changeset(store)
+    changes.append(NOTE, spark.range(4, numPartitions=2))
+    first_file, _ = sorted(Path(name).name for name in changes.commit().rows(NOTE).inputFiles())
+    changes.delete(NOTE, spark.range(1))
+    changes.commit()
+    assert [Path(path).name for path in store.unlisted_paths()] == [first_file]
+
+    store.compact(NOTE)
+    assert column(store.read(NOTE), "id") == [1, 2, 3]
+    assert len(store.read(NOTE).inputFiles()) == 1
+    assert [Path(path).is_dir() for path in store.unlisted_paths()] == [True, True]
+
+
 def test_second_of_two_concurrent_writers_fails_and_changes_nothing(spark, store):
     rival = Warehouse(spark, store.root, store.source)
     append(store, (1, "first"))

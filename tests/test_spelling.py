@@ -1,26 +1,34 @@
 """Name suggestions against comparing every pair. Names and typing errors are made up."""
 
 import random
+from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from airledger import audits
 from airledger.operators.spelling import nearest_texts
 from airledger.schemas import PILOT, RAW_LOG
 from airledger.sources import ParquetFolder
-from tests.support import assert_same_rows, tuples
+from tests.support import tuples
 
 
-def compare_all_pairs(wanted, listed):
-    pairs = wanted.select("text").distinct().crossJoin(listed.withColumnRenamed("text", "listed"))
-    return (
-        pairs.withColumn("distance", F.levenshtein("text", "listed"))
-        .where("distance <= 2")
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "id")).alias("best"))
-        .select("text", "best.*")
+def edit_distance(first: str, second: str) -> int:
+    costs = list(range(len(second) + 1))
+    for row, letter in enumerate(first, 1):
+        above, costs = costs, [row]
+        for place, other in enumerate(second):
+            costs.append(min(above[place] + (letter != other), above[place + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def nearest(text: str, listed: list[tuple[str | None, int]]) -> tuple[int, int] | None:
+    """The distance and id of the closest listed text within two edits."""
+    distances = (
+        (edit_distance(text, other), id_)
+        for other, id_ in listed
+        if other is not None and abs(len(text) - len(other)) <= 2
     )
+    return min((match for match in distances if match[0] <= 2), default=None)
 
 
 def mistype(text, edits, dice):
@@ -35,11 +43,14 @@ def test_no_close_text_is_missed_at_any_length(spark, as_if_large):
     lengths = [*range(9), *range(9), 15, *range(45, 54), 300]
     originals = ["".join(dice.choices("abé🛩", k=length)) for length in lengths]
     texts = [mistype(text, dice.randrange(3), dice) for text in originals * 4]
-    ids = dice.sample(range(1000), len(texts))
-    listed = spark.createDataFrame([*zip(texts, ids), (None, -1)], "text string, id long")
-    attempts = [(mistype(text, dice.randrange(5), dice),) for text in texts * 3]
-    wanted = spark.createDataFrame([*attempts, (None,), ("",)], "text string")
-    assert_same_rows(nearest_texts(wanted, listed), compare_all_pairs(wanted, listed))
+    listed = [*zip(texts, dice.sample(range(1000), len(texts))), (None, -1)]
+    attempts = [mistype(text, dice.randrange(5), dice) for text in texts * 3] + [""]
+    found = nearest_texts(
+        spark.createDataFrame([(text,) for text in (*attempts, None)], "text string"),
+        spark.createDataFrame(listed, "text string, id long"),
+    )
+    expected = [(text, *match) for text in set(attempts) if (match := nearest(text, listed))]
+    assert tuples(found, "text", "distance", "id") == sorted(expected)
 
 
 def test_distance_counts_code_points_and_ties_go_to_the_lowest_id(spark):
@@ -51,12 +62,11 @@ def test_distance_counts_code_points_and_ties_go_to_the_lowest_id(spark):
 @pytest.mark.parametrize("logbook", ["sample", "awkward", "empty"])
 def test_every_unlisted_crew_name_gets_its_nearest_pilot(spark, request, logbook):
     tables = ParquetFolder(spark, request.getfixturevalue(logbook))
-    legs, pilots = tables.read(RAW_LOG), tables.read(PILOT)
-    names = legs.select("pic").union(legs.select("sic")).toDF("name").dropna()
-    unlisted = names.join(pilots, "name", "left_anti").groupBy("name").count()
-    unlisted = unlisted.toDF("raw_name", "mentions").withColumn("text", F.lower("raw_name"))
-    nearest = compare_all_pairs(unlisted, pilots.select(F.lower("name").alias("text"), "id"))
-    expected = unlisted.join(nearest, "text", "left").join(
-        pilots.toDF("id", "suggested_name", "suggested_dev_id"), "id", "left"
-    )
-    assert_same_rows(audits.suggest_pilot_matches(spark, tables), expected.drop("id", "text"))
+    pilots = {id_: (name, dev_id) for id_, name, dev_id in tuples(tables.read(PILOT))}
+    listed = [(name and name.lower(), id_) for id_, (name, _) in pilots.items()]
+    mentions = Counter(name for crew in tuples(tables.read(RAW_LOG), "pic", "sic") for name in crew)
+    expected = []
+    for name in sorted(mentions.keys() - {None} - {name for name, _ in pilots.values()}):
+        distance, id_ = nearest(name.lower(), listed) or (None, None)
+        expected.append((name, mentions[name], *pilots.get(id_, (None, None)), distance))
+    assert tuples(audits.suggest_pilot_matches(spark, tables)) == expected
