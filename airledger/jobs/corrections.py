@@ -47,8 +47,7 @@ def apply_leg_corrections(
     """
     store = open_store(spark, source)
     entries, whole_log = store.read(ENTRY), with_sheet_key(store.read(RAW_LOG))
-    settled = whole_log.where(is_settled(settings.cutoff))
-    latest = materialize(latest_versions(settled, entries), "latest-legs")
+    latest = latest_versions(whole_log.where(is_settled(settings.cutoff)), entries)
     corrected = materialize(corrected_entries(entries, latest, store), "corrected")
     withdrawn = materialize(withdrawn_entries(entries, latest, whole_log), "withdrawn")
     actions = {"corrected": corrected, "withdrawn": withdrawn}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.notes import noted_value
 from airledger.functions.numbers import nan_to_null
 from airledger.jobs.steps import append_entries, append_sheets
-from airledger.operators.joins import join_lookups, lookup_join
+from airledger.operators.joins import join_lookups, lookup_join, measured
 from airledger.plans.legs import distinct_loaded_keys, leg_identity, scan_settled_legs
 from airledger.plans.lookups import LEG_IDS, airport_lookups, crew_lookups, first_sheets
 from airledger.plans.schedules import IMPLIED_COLUMNS, project_schedule, without_local_times
@@ -85,9 +85,11 @@ def backfill_skipped_legs(
     entries = store.read(ENTRY)
     legs = scan_settled_legs(store, settings.cutoff).withColumn("leg", leg_identity("leg_date"))
     entered = entries.select(leg_identity("flight_date").alias("leg")).distinct()
-    unentered = lookup_join(legs, entered, "leg", "left_anti")
+    # The comparison runs on identities alone, so that the full legs only meet the few late ones.
+    unentered = legs.select("leg").distinct().join(entered, "leg", "left_anti").select("*", "leg.*")
     loaded = distinct_loaded_keys(entries)
-    late = lookup_join(unentered.drop("leg"), loaded, SHEET_KEY, "left_semi", keyed_like=legs)
+    skipped = lookup_join(unentered, loaded, SHEET_KEY, "left_semi", keyed_like=legs).select("leg")
+    late = lookup_join(legs, measured(skipped), "leg", "left_semi").drop("leg")
     changes = Changeset(store)
     append_entries(changes, materialize(late, "late-legs"), settings.creator_id)
     shown = ["id", SHEET_KEY, "flight_date", "take_off_utc", "logsheet_id", *LEG_IDS]

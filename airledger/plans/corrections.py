@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from airledger.functions.legs import fingerprint, split_sheet_key
 from airledger.functions.numbers import nan_to_null
 from airledger.functions.times import time_of_day
+from airledger.operators.frames import union_all
 from airledger.operators.joins import join_lookups, lookup_join, measured
 from airledger.plans.entries import UNSTORED_ENTRY_TYPES, build_entries
 from airledger.plans.legs import distinct_loaded_keys, leg_identity
 from airledger.plans.lookups import airport_lookups, crew_lookups
+from airledger.plans.sheets import ROLLUP_INPUTS
 from airledger.schemas import CUSTOMER, DOUBLE, ENTRY, RAW_LOG, SHEET_KEY
+from airledger.scratch import materialize
 from airledger.sources.tables import Tables
 
 # What identifies an entry or records its handling. A correction carries all other columns.
@@ -34,20 +37,28 @@ def latest_versions(legs: DataFrame, entries: DataFrame) -> DataFrame:
 
     The legs must come straight from files. Those are taken to arrive in the order of their names,
     and rows in their order within a file. Legs without a take-off time can't be told apart, so each
-    stands for itself.
+    stands for itself. Repeats are found on identities alone, and only they are compared in full;
+    a leg that was sent once keeps just its identity and what sheet totals need.
     """
-    placed = legs.withColumn("arrival", F.struct("_metadata.file_path", "_metadata.row_index"))
+    arrival = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = legs.withColumns({"arrival": arrival, "leg": leg_identity("leg_date")})
     loaded = lookup_join(placed, distinct_loaded_keys(entries), SHEET_KEY, "left_semi")
-    untimed = F.when(F.isnull("take_off_utc"), F.col("arrival"))
-    return (
-        loaded.withColumn("version", fingerprint(RAW_LOG.types))
-        .groupBy(leg_identity("leg_date"), untimed)
+    copies = loaded.where(F.isnotnull("take_off_utc")).groupBy("leg").count()
+    repeated = measured(copies.where(F.col("count") > 1).select("leg"))
+    last_of_repeated = (
+        lookup_join(placed, repeated, "leg", "left_semi")
+        .withColumn("version", fingerprint(RAW_LOG.types))
+        .groupBy("leg")
         .agg(
             F.max_by(F.struct(*legs.columns), "arrival").alias("latest"),
             (F.min("version") != F.max("version")).alias("was_corrected"),
         )
         .select("latest.*", "was_corrected")
     )
+    single = lookup_join(loaded, repeated, "leg", "left_anti", keyed_like=placed)
+    figures = single.select(SHEET_KEY, "take_off_utc", *ROLLUP_INPUTS)
+    parts = [materialize(last_of_repeated, "repeated-legs"), materialize(figures, "single-legs")]
+    return union_all(parts).fillna(False, "was_corrected")
 
 
 def corrected_entries(entries: DataFrame, latest: DataFrame, tables: Tables) -> DataFrame:
