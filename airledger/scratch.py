@@ -4,24 +4,29 @@ Intermediate results are written there rather than held by executors, so losing
 loses or changes them.
 """
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CHECKPOINT_VARIABLE = "AIRLEDGER_CHECKPOINT_DIR"
+
+_BULKY_FILES = {"compression": "zstd", "parquet.block.size": str(8 * 2**20)}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder.
+
+    A session that runs in a single process may name it in ``AIRLEDGER_CHECKPOINT_DIR`` instead.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(CHECKPOINT_VARIABLE)
+    if not folder:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,12 +34,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and read them back.
 
     Unlike a checkpoint, the copy has a known size and can be read column by column.
+
+    Args:
+        bulky: the rows hold whole texts or the like. They are compressed harder, and put in small
+            row groups, which bounds the memory that writing and reading them takes.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**(_BULKY_FILES if bulky else {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
