@@ -72,28 +72,38 @@ def scan_groups(
             }
         )
 
-    # Range boundaries come from a sample, so the slices are written down before being read twice.
-    sliced = materialize(
-        match_hot_keys(rows, group, hot, "left_semi")
-        .repartitionByRange(*group, *order)
-        .withColumn(_SLICE, F.spark_partition_id()),
-        "slices",
-    )
+    sliced = _slices(match_hot_keys(rows, group, hot, "left_semi"), [*group, *order])
     unsliced = match_hot_keys(rows, group, hot, "left_anti").withColumn(_SLICE, F.lit(0))
+    scanned = _scan_slices(sliced.unionByName(unsliced), sliced, group, order, folds)
+    return scanned.select(*rows.columns, *folds)
+
+
+def scan_whole(
+    rows: DataFrame, order: Sequence[Column | str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Add one column per fold, taking all rows as one group. Sampling reads ``rows`` twice."""
+    sliced = _slices(rows, order)
+    return _scan_slices(sliced, sliced, [], order, folds).select(*rows.columns, *folds)
+
+
+def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # Range boundaries come from a sample, so the slices are written down before being read twice.
+    ranged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(ranged, "slices")
+
+
+def _scan_slices(
+    rows: DataFrame,
+    sliced: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    folds: Mapping[str, Fold],
+) -> DataFrame:
     window = Window.partitionBy(*group, _SLICE).orderBy(*order)
     own = {f"_own_{name}": fold.over(fold.value, window) for name, fold in folds.items()}
-    return (
-        sliced.unionByName(unsliced)
-        .withColumns(own)
-        .join(F.broadcast(_carried_in(sliced, group, folds)), [*group, _SLICE], "left")
-        .select(
-            *rows.columns,
-            *(
-                fold.combine(F.col(name), F.col(f"_own_{name}")).alias(name)
-                for name, fold in folds.items()
-            ),
-        )
-    )
+    whole = {name: fold.combine(F.col(name), F.col(f"_own_{name}")) for name, fold in folds.items()}
+    carried = F.broadcast(_carried_in(sliced, group, folds))
+    return rows.withColumns(own).join(carried, [*group, _SLICE], "left").withColumns(whole)
 
 
 def _carried_in(sliced: DataFrame, group: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
