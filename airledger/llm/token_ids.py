@@ -10,15 +10,16 @@ from tokenizers import Tokenizer, pre_tokenizers
 from airledger.llm.arrays import bounds_of
 from airledger.llm.blocks import binary_array, list_array, raw_values
 
-_REMEMBERED_WORDS = 1_000_000
-_PIECES_PER_CALL = 512
+_REMEMBERED_BYTES = 16 * 2**20
+_WORDS_PER_STRING = 32
+_STRINGS_PER_CALL = 64
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer never joins a word to the white space after it, so a text can be cut
-    there and its pieces looked up. Other kinds of tokenizer are given the texts whole.
+    A byte-level tokenizer never joins a word to the white space or full stop after it, so a text
+    can be cut there and its pieces looked up. Other kinds of tokenizer are given the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -28,63 +29,85 @@ class TokenEncoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
         self._by_word = _keeps_words_apart(self._tokenizer)
+        # A byte-level token is spelt with one character per byte.
+        spellings = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and their bounds."""
         if not self._by_word:
-            ids = self._tokenize(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+            return self._tokenize(texts)
         data, text_bounds = raw_values(texts, np.uint8)
-        cuts = _word_cuts(data, text_bounds)
+        is_cut = _safe_cuts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        word_bounds = ids.offsets.to_numpy().astype(np.int64)
-        return ids.values.to_numpy(), word_bounds[np.searchsorted(cuts, text_bounds)]
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return ids.values.to_numpy(), bounds.astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
         return self._ids.take(places)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for some in batched(pieces.cast(pa.string()).to_pylist(), _PIECES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        flat = np.fromiter(chain.from_iterable(ids), self.dtype)
-        return list_array(flat, bounds_of(list(map(len, ids))))
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """Neighbours that the tokenizer would keep apart share a string, which halves its time."""
+        data, bounds = raw_values(words, np.uint8)
+        starts_string = ~_safe_cuts(data)[bounds]
+        starts_string[::_WORDS_PER_STRING] = True
+        ids, _ = self._tokenize(binary_array(data, bounds[starts_string]))
+        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, lengths = [np.empty(0, self.dtype)], []
+        for some in batched(strings.cast(pa.string()).to_pylist(), _STRINGS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            parts.append(np.fromiter(chain.from_iterable(ids), self.dtype))
+            lengths.extend(map(len, ids))
+        return np.concatenate(parts), bounds_of(lengths)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
-        self._ids = self._tokenize(self._words)
+        self._ids = self._tokenize_words(self._words)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(
+            token.content.isascii()
+            and not (token.rstrip or token.single_word)
+            and not _safe_cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
 
 
-def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that follows a visible character."""
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    # Two-byte characters from U+00C0 on. After other characters, which may be spaces, none is cut.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether the tokenizer surely cuts before each byte; false at the start and the end.
+
+    It does at a space or line feed after a visible character, and at a full stop or comma after a
+    letter. Characters that would have to be decoded to tell are taken as neither.
+    """
+    ends_visible = (data > ord(" ")) & (data <= ord("~"))
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_space = (data == ord(" ")) | (data == ord("\n"))
+    is_stop = (data == ord(".")) | (data == ord(","))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    is_cut[1:-1] = ends_visible[:-1] & is_space[1:] | is_letter[:-1] & is_stop[1:]
+    return is_cut
