@@ -4,7 +4,7 @@ Each signal is a figure that varies little between sound legs of one aircraft. W
 it is learnt as a median and a spread between deciles, which the bad legs themselves hardly move.
 """
 
-from itertools import accumulate
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,18 @@ from pyspark.sql import functions as F
 from airledger.functions.legs import KEY_PARTS, fuel_burn, passengers
 from airledger.functions.numbers import is_finite, or_zero
 from airledger.functions.times import HOUR, seconds_between, time_of_day
-from airledger.operators.frames import small_frame
 from airledger.operators.joins import join_lookups
+from airledger.operators.ordered import scan_whole, sum_before
 from airledger.schemas import RAW_LOG
 from airledger.scratch import materialize
 from airledger.sources import Source, open_tables
 
-# An aircraft with fewer values of a signal is held against the whole fleet's.
-_MIN_OWN_VALUES = 30
+# In an aircraft's norm, the fleet's weighs as much as this many of the aircraft's own values.
+_FLEET_WEIGHT = 10
 _DECILES = [0.1, 0.5, 0.9]
 _ACCURACY = 100
 # In a normal distribution the first and last deciles are this many deviations apart.
 _DECILE_RANGE = 2.563
-# The most deviations that one signal counts for, which also keeps infinite values in range.
-_MAX_DEVIATIONS = 1000.0
 _STANDARD_PERSON_KG = 75
 
 
@@ -34,7 +32,9 @@ def score_suspicious_legs(
 ) -> DataFrame:
     """Score every raw leg by how unusual it is for its aircraft, and rank the legs for review.
 
-    ``review_rank`` 1 is the most suspicious, and ``main_signal`` says what to look at first.
+    ``review_rank`` 1 is the most suspicious, and ``main_signal`` says what to look at first. An
+    aircraft's norms move smoothly from the fleet's to its own as it flies more legs. A missing
+    signal counts for nothing, and a leg with an infinite reading gets an infinite score.
 
     Args:
         review_beyond: a leg ``needs_review`` if a signal is this many deviations from normal.
@@ -47,27 +47,22 @@ def score_suspicious_legs(
     own = materialize(
         legs.groupBy("ac").agg(*(_deciles(name).alias(f"own_{name}") for name in signals)), "norms"
     )
-    fleet = own.agg(*(_fleet_deciles(F.col(f"own_{name}")) for name in signals)).first()
-    deviations = {}
-    for (name, (_, least_spread)), fleet_deciles in zip(signals.items(), fleet):
-        norm = F.col(f"own_{name}")
-        deciles = F.when(norm["values"] >= _MIN_OWN_VALUES, norm["deciles"]).otherwise(
-            F.lit(fleet_deciles)
-        )
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(least_spread))
-        distance = or_zero(F.abs(F.col(name) - deciles[1]) / spread)
-        deviations[name] = F.least(distance, F.lit(_MAX_DEVIATIONS))
+    fleet = legs.agg(*(_deciles(name)["deciles"] for name in signals)).first()
+    deviations = {
+        name: _deviation(name, fleet_deciles or [0.0] * len(_DECILES), least_spread)
+        for (name, (_, least_spread)), fleet_deciles in zip(signals.items(), fleet)
+    }
 
     named = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals)
     worst = F.greatest(*named)
     # The surprise under a heavy-tailed distribution, so that several odd signals outrank one.
-    surprise = sum(F.log1p(F.col(name) ** 2) for name in signals)
+    surprise = sum(2 * F.log(F.hypot(F.col(name), 1.0)) for name in signals)
     scored = (
         join_lookups(legs, own)
         .withColumns(deviations)
         .select(
             *shown,
-            F.round(surprise, 2).alias("score"),
+            surprise.alias("score"),
             worst["name"].alias("main_signal"),
             (worst["size"] > review_beyond).alias("needs_review"),
         )
@@ -104,28 +99,22 @@ def _deciles(signal: str) -> Column:
     return F.struct(F.count(finite).alias("values"), deciles.alias("deciles"))
 
 
-def _fleet_deciles(norm: Column) -> Column:
-    """A range that covers most aircraft: from the low end of their lows to the top of their highs.
-
-    A rarely seen aircraft could stretch the range that it is held against. So those count only if
-    no aircraft is well known.
-    """
-
-    def end(place: int, counts: Column) -> Column:
-        value = F.when(counts, norm["deciles"][place])
-        return F.percentile_approx(value, _DECILES[place], _ACCURACY)
-
-    well_known = norm["values"] >= _MIN_OWN_VALUES
-    return F.array(*(F.coalesce(end(n, well_known), end(n, F.lit(True))) for n in range(3)))
+def _deviation(signal: str, fleet_deciles: list[float], least_spread: float) -> Column:
+    """How many deviations a leg's signal is from the blend of its aircraft's and fleet's norms."""
+    own = F.col(f"own_{signal}")
+    trust = or_zero(own["values"] / (own["values"] + _FLEET_WEIGHT))
+    low, median, high = (
+        trust * or_zero(own["deciles"][place]) + (1 - trust) * of_fleet
+        for place, of_fleet in enumerate(fleet_deciles)
+    )
+    spread = F.greatest((high - low) / _DECILE_RANGE, F.lit(least_spread))
+    # NaN can only come from arithmetic on infinite readings.
+    return F.nanvl(or_zero(F.abs(F.col(signal) - median) / spread), F.lit(math.inf))
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Add ``review_rank``, which is one more than the number of legs with a higher score.
-
-    Scores are rounded and have an upper limit. So there are under 13,000 different ones, and their
-    counts give every rank without sorting the legs.
-    """
-    counts = dict(sorted(scored.groupBy("score").count().collect(), reverse=True)) or {0.0: 0}
-    first_ranks = list(accumulate(counts.values(), initial=1))[:-1]
-    ranks = small_frame(scored.sparkSession, score=list(counts), review_rank=first_ranks)
-    return scored.join(F.broadcast(ranks), "score").select("review_rank", *scored.columns)
+    """Add ``review_rank``, which is one more than the number of legs with a higher score."""
+    counts = scored.groupBy("score").count()
+    higher = scan_whole(counts, [F.desc("score")], {"higher": sum_before("count")})
+    ranks = higher.select("score", (F.col("higher") + 1).alias("review_rank"))
+    return join_lookups(scored, ranks).select("review_rank", *scored.columns)

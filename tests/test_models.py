@@ -155,6 +155,35 @@ def test_every_odd_leg_gets_a_finite_score_and_its_rank(spark, awkward):
     assert all(row["review_rank"] == 1 + sum(s > row["score"] for s in scores) for row in scored)
 
 
+def test_scores_keep_growing_with_the_error_and_infinite_readings_rank_first(spark, tmp_path):
+    # These loads are made up for the test: 2,000 and 100,000 deviations out, and beyond.
+    cargo = {"heavy": 2e5, "heavier": 1e7, "absurd": 1e300, "infinite": math.inf}
+    legs = [{"ac": "QA-A", "fl_serial": "sound", "adult": 1, "kg": 0.0}] * 100
+    legs += [legs[0] | {"fl_serial": serial, "kg": kg} for serial, kg in cargo.items()]
+    legs += [legs[0] | {"fl_serial": "undefined", "start_hobbs": math.inf, "end_hobbs": math.inf}]
+    scored = models.score_suspicious_legs(
+        spark, write_logbook(tmp_path, {RAW_LOG: legs}), review_beyond=5_000
+    )
+    assert sorted(set(tuples(scored, "review_rank", "fl_serial", "needs_review"))) == [
+        (1, "infinite", True),
+        (1, "undefined", True),
+        (3, "absurd", True),
+        (4, "heavier", True),
+        (5, "heavy", False),
+        (6, "sound", False),
+    ]
+
+
+def test_scores_move_smoothly_as_an_aircraft_gets_more_legs(spark, tmp_path):
+    legs = [{"ac": "fleet", "leg_hours": 1.0}] * 3_000
+    for count in range(27, 34):
+        legs += [{"ac": str(count), "leg_hours": 3.0}] * count
+    scored = models.score_suspicious_legs(spark, write_logbook(tmp_path, {RAW_LOG: legs}))
+    scores = [score for _, score in sorted(set(tuples(scored, "ac", "score")))[:-1]]
+    assert len(scores) == 7
+    assert all(0 < before - after < 0.05 for before, after in zip(scores, scores[1:]))
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_model_of_no_rows_gives_no_rows(spark, empty, name):
     assert records(getattr(models, name)(spark, empty)) == []
