@@ -68,6 +68,23 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in a stable order, and that order, several times faster than by ``argsort``.
+
+    Their lowest bits are given up to hold their places.
+    """
+    places = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = np.sort(hashes & ~places | np.arange(len(hashes), dtype=np.uint64))
+    return packed & ~places, (packed & places).view(np.int64)
+
+
+def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal intervals, in order, that at least one non-empty half-open interval covers."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = starts[1:] > ends[:-1]
+    return starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true flags."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

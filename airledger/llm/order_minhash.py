@@ -37,7 +37,7 @@ class NearCopySettings:
 
 def label_occurrences(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each k-mer hashed with how often its text had it before, so that no text repeats a label."""
-    in_text = kmers + mix(owners(bounds))
+    in_text = kmers + mix(owners(bounds), seed=1)
     order = np.argsort(in_text, kind="stable")
     places = np.arange(len(kmers))
     earlier = np.empty(len(kmers), np.uint64)

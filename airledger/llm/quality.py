@@ -1,7 +1,7 @@
 """Quality scores by the votes of the nearest labelled documents in a latent semantic space.
 
-Texts become TF-IDF vectors over hashed words and over the shapes of their characters, which show
-markup debris, shouting and stuttering. A truncated SVD of the labelled sample gives the space.
+Texts become TF-IDF vectors over hashed words, the shapes of their characters and their flow, which
+show markup debris, shouting and repetition. A truncated SVD of the labelled sample gives the space.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import owners, run_heads, unit_rows
+from airledger.llm.arrays import mix, owners, run_heads, sort_hashes, unit_rows
 from airledger.llm.blocks import binary_array, map_blocks, map_partitions, split_batch
 from airledger.llm.corpus import balanced_sample, texts_of
 from airledger.llm.words import classify, code_points, split_words
@@ -20,7 +20,7 @@ from airledger.llm.words import classify, code_points, split_words
 _WORD_TERMS = 4096
 # Every sequence of three of the eight character classes.
 _SHAPE_TERMS = 8**3
-# Words that differ from the word before, words that repeat it, and 30 classes of text length.
+# Pairs of words that are new to the text, pairs that it had before, and 30 classes of text length.
 _FLOW_TERMS = 32
 _FAMILY_BOUNDS = (_WORD_TERMS, _WORD_TERMS + _SHAPE_TERMS)
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _FLOW_TERMS
@@ -106,7 +106,8 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     """How often each term occurs in each text. A text without words has no terms."""
     words = split_words(texts)
     word_rows = owners(words.bounds) * _TERMS
-    is_repeat = ~(run_heads(words.hashes) | run_heads(word_rows))
+    before = np.roll(words.hashes, 1) * ~run_heads(word_rows)
+    pairs, order = sort_hashes(mix(before + mix(word_rows)) + words.hashes)
 
     points, bounds = code_points(texts)
     classes = classify(points, _character_class)
@@ -120,7 +121,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     cells = [
         word_rows + (words.hashes % _WORD_TERMS).astype(int),
         owners(bounds) * _TERMS + _FAMILY_BOUNDS[0] + shapes,
-        word_rows + _FAMILY_BOUNDS[1] + is_repeat,
+        word_rows[order] + _FAMILY_BOUNDS[1] + ~run_heads(pairs),
         np.arange(len(texts)) * _TERMS + _FAMILY_BOUNDS[1] + 2 + length_classes,
     ]
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * _TERMS)
