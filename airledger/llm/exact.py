@@ -47,6 +47,8 @@ def find_exact_copies(
     """
     rank = F.coalesce(F.lit(rank).cast("long"), F.lit(0))
     ranked = texts_of(docs).select("doc_id", rank.alias("rank"), F.col("text").cast("binary"))
+    # In a fixed order, a task that is run again makes the same claims as its lost attempt.
+    ranked = ranked.sortWithinPartitions("doc_id")
     pending = map_blocks(ranked, partial(_combine, ignored), _STATE, block_bytes=_COMBINED_BYTES)
 
     is_open = F.isnotnull("content")
