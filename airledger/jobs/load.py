@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.jobs.intake import SETTLED_LEG
+from airledger.jobs.intake import read_extract
 from airledger.jobs.steps import append_entries, append_sheets, keep_rejects, post_process
-from airledger.plans.legs import is_accepted, is_settled, new_legs, scan_settled_legs
-from airledger.plans.sheets import ROLLUP_INPUTS, SHEET_COLUMNS, new_sheets
-from airledger.previews import dry_run_counts
+from airledger.operators.skew import fits_broadcast
+from airledger.plans.legs import is_accepted, new_legs, scan_settled_legs
+from airledger.plans.sheets import ROLLUP_INPUTS, SHEET_COLUMNS, new_sheets, sheet_census
+from airledger.previews.dry_run import count_pending, dry_run_counts
 from airledger.reports import sheet_load_status
 from airledger.schemas import (
     AIRCRAFT,
@@ -31,9 +33,10 @@ from airledger.schemas import (
     SHEET_KEY,
     Table,
 )
+from airledger.scratch import materialize
 from airledger.session import run_together
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
-from airledger.sources import Changeset, Frames, Source, Store, open_store
+from airledger.sources import Changeset, Frames, Source, Store, Tables, open_store
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +52,13 @@ class LoadReport:
     counts: dict[str, int]
 
 
+class _Delivery(NamedTuple):
+    """Settled legs, and the optional columns that their source lacks."""
+
+    legs: DataFrame
+    undelivered: frozenset[str]
+
+
 def run_load(
     spark: SparkSession,
     source: Source,
@@ -61,7 +71,8 @@ def run_load(
     """Run the whole load and report the rows it added to each table.
 
     The sheet job goes first, so that entries can point to their new sheets. All tables change in
-    one commit: a run that fails or is stopped changes nothing, and is simply started again.
+    one commit: a run that fails or is stopped changes nothing, and is simply started again. A
+    large raw log is read twice: to total its sheets, and to pick out the new legs.
 
     Args:
         dry_run: only count what would be loaded, and write nothing.
@@ -73,11 +84,9 @@ def run_load(
     try:
         _check_inputs(store, (RAW_LOG, *_ENTRY_INPUTS))
         if dry_run:
-            found = dry_run_counts(spark, store, settings, full_refresh=full_refresh)
-            status, counts = "dry_run", found.first().asDict()
+            status, counts = "dry_run", _pending_counts(store, settings, full_refresh, from_extract)
         else:
-            legs = _settled_legs(store, settings, from_extract)
-            _plan_load(changes, legs, settings, full_refresh)
+            _plan_load(changes, _delivery(store, settings, from_extract), settings, full_refresh)
             commit = changes.commit()
             written = (*LOADED_TABLES, REJECTED_LEG)
             status, counts = "success", {table.name: commit.count(table) for table in written}
@@ -107,7 +116,7 @@ def load_sheets(
     """Roll settled legs up into sheets, append those not stored yet, and return them."""
     store = open_store(spark, source)
     changes = Changeset(store)
-    _add_sheets(changes, _settled_legs(store, settings, from_extract, *ROLLUP_INPUTS))
+    _add_sheets(changes, sheet_census(_settled_legs(store, settings, from_extract, *ROLLUP_INPUTS)))
     return changes.commit().rows(SHEET).select("id", *SHEET_COLUMNS)
 
 
@@ -124,7 +133,7 @@ def load_entries(
     no leg was new.
     """
     store = open_store(spark, source)
-    return _load_entries(store, [_settled_legs(store, settings, from_extract)], settings)
+    return _load_entries(store, [_delivery(store, settings, from_extract)], settings)
 
 
 def load_deliveries(
@@ -138,27 +147,39 @@ def load_deliveries(
     Each may have its columns in any order, lack optional ones and carry unknown ones. If one lacks
     a required column, none is loaded.
     """
-    checked = [Frames(spark, {RAW_LOG: delivery}) for delivery in deliveries]
-    settled = [scan_settled_legs(delivery, settings.cutoff) for delivery in checked]
+    settled = [_delivery(Frames(spark, {RAW_LOG: legs}), settings, False) for legs in deliveries]
     return _load_entries(open_store(spark, source), settled, settings)
 
 
+def _pending_counts(
+    store: Store, settings: RunSettings, full_refresh: bool, from_extract: bool
+) -> dict[str, int]:
+    if from_extract:
+        legs = read_extract(store, settings.cutoff)
+        return count_pending(store, legs, settings.cutoff, full_refresh).first().asDict()
+    return dry_run_counts(store.spark, store, settings, full_refresh=full_refresh).first().asDict()
+
+
 def _plan_load(
-    changes: Changeset, legs: DataFrame, settings: RunSettings, full_refresh: bool
+    changes: Changeset, delivery: _Delivery, settings: RunSettings, full_refresh: bool
 ) -> None:
+    census = None
     if full_refresh:
         for table in (LINK, SCHEDULE, ENTRY):
             changes.clear(table)
     else:
-        _add_sheets(changes, legs)
-    if _add_entries(changes, legs, settings) or full_refresh:
+        census = sheet_census(delivery.legs)
+        if not fits_broadcast(delivery.legs):
+            census = materialize(census, "sheet-census")
+        _add_sheets(changes, census)
+    if _add_entries(changes, delivery, settings, census) or full_refresh:
         post_process(changes)
 
 
-def _load_entries(store: Store, deliveries: list[DataFrame], settings: RunSettings) -> DataFrame:
+def _load_entries(store: Store, deliveries: list[_Delivery], settings: RunSettings) -> DataFrame:
     _check_inputs(store, _ENTRY_INPUTS)
     changes = Changeset(store)
-    had_new_legs = [_add_entries(changes, legs, settings) for legs in deliveries]
+    had_new_legs = [_add_entries(changes, delivery, settings) for delivery in deliveries]
     if any(had_new_legs):
         post_process(changes)
     return changes.commit().rows(ENTRY).drop("created", "is_locked", "is_verified")
@@ -170,26 +191,31 @@ def _check_inputs(store: Store, tables: Sequence[Table]) -> None:
 
 
 def _settled_legs(
-    store: Store, settings: RunSettings, from_extract: bool, *columns: str
+    tables: Tables, settings: RunSettings, from_extract: bool, *columns: str
 ) -> DataFrame:
-    if not from_extract:
-        return scan_settled_legs(store, settings.cutoff, *columns)
-    if not store.has(SETTLED_LEG):
-        raise ValueError("There is no extract yet; run extract_settled_legs first")
-    return store.read_where(SETTLED_LEG, is_settled(settings.cutoff))
+    if from_extract:
+        return read_extract(tables, settings.cutoff)
+    return scan_settled_legs(tables, settings.cutoff, *columns)
+
+
+def _delivery(tables: Tables, settings: RunSettings, from_extract: bool) -> _Delivery:
+    return _Delivery(_settled_legs(tables, settings, from_extract), tables.absent_columns(RAW_LOG))
 
 
-def _add_sheets(changes: Changeset, legs: DataFrame) -> None:
-    stored = changes.read(SHEET)
-    batch = append_sheets(changes, new_sheets(legs, changes.read(AIRCRAFT), stored))
+def _add_sheets(changes: Changeset, census: DataFrame) -> None:
+    stored = changes.read(SHEET, "id", SHEET_KEY)
+    batch = append_sheets(changes, new_sheets(census, changes.read(AIRCRAFT), stored))
     log.info("Sheets: %d existing, %d new", stored.count(), batch.count)
 
 
-def _add_entries(changes: Changeset, legs: DataFrame, settings: RunSettings) -> bool:
+def _add_entries(
+    changes: Changeset, delivery: _Delivery, settings: RunSettings, census: DataFrame | None = None
+) -> bool:
     """Add the entries and rejects of new legs, and tell whether any keyed leg was new."""
+    new = new_legs(delivery.legs, changes.read(ENTRY, SHEET_KEY), census)
     # Lookups can multiply a leg, so each gets a number by which it is counted once.
-    new = new_legs(legs, changes.read(ENTRY)).withColumn("leg", F.monotonically_increasing_id())
-    batch = append_entries(changes, new, settings.creator_id)
+    new = new.withColumn("leg", F.monotonically_increasing_id())
+    batch = append_entries(changes, new, settings.creator_id, delivery.undelivered)
     keep_rejects(changes, batch.rows.where(~is_accepted()))
     new_count = batch.rows.where(F.isnotnull(SHEET_KEY)).select("leg").distinct().count()
     log.info("%d new legs give %d entries and as many schedules and links", new_count, batch.count)

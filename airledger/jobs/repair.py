@@ -11,7 +11,7 @@ from airledger.plans.legs import distinct_loaded_keys, leg_identity, scan_settle
 from airledger.plans.lookups import LEG_IDS, airport_lookups, crew_lookups, first_sheets
 from airledger.plans.schedules import IMPLIED_COLUMNS, project_schedule, without_local_times
 from airledger.plans.sheets import SHEET_COLUMNS, SHEET_FIGURES, identify_sheets, sheet_totals
-from airledger.schemas import AIRCRAFT, ENTRY, SCHEDULE, SHEET, SHEET_KEY
+from airledger.schemas import AIRCRAFT, ENTRY, RAW_LOG, SCHEDULE, SHEET, SHEET_KEY
 from airledger.scratch import materialize
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.sources import Changeset, Source, open_store
@@ -82,7 +82,7 @@ def backfill_skipped_legs(
     are, so post-processing is left to the next run.
     """
     store = open_store(spark, source)
-    entries = store.read(ENTRY)
+    entries = store.read_columns(ENTRY, SHEET_KEY, "flight_date", "take_off_utc")
     legs = scan_settled_legs(store, settings.cutoff).withColumn("leg", leg_identity("leg_date"))
     entered = entries.select(leg_identity("flight_date").alias("leg")).distinct()
     # The comparison runs on identities alone, so that the full legs only meet the few late ones.
@@ -91,7 +91,8 @@ def backfill_skipped_legs(
     skipped = lookup_join(unentered, loaded, SHEET_KEY, "left_semi", keyed_like=legs).select("leg")
     late = lookup_join(legs, measured(skipped), "leg", "left_semi").drop("leg")
     changes = Changeset(store)
-    append_entries(changes, materialize(late, "late-legs"), settings.creator_id)
+    undelivered = store.absent_columns(RAW_LOG)
+    append_entries(changes, materialize(late, "late-legs"), settings.creator_id, undelivered)
     shown = ["id", SHEET_KEY, "flight_date", "take_off_utc", "logsheet_id", *LEG_IDS]
     return changes.commit().rows(ENTRY).select(*shown, "flight_hours_decimal", "notes")
 

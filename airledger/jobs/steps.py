@@ -1,5 +1,6 @@
 """The steps that jobs are made of. Each adds its changes to a changeset and commits nothing."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import raised_flag
 from airledger.operators.frames import fit_layout
 from airledger.operators.ids import Batch, assign_ids, highest_id
+from airledger.operators.joins import lookup_join
 from airledger.plans.entries import build_entries, resolve_legs
 from airledger.plans.legs import is_accepted
-from airledger.plans.roster import duty_roster
+from airledger.plans.roster import ROSTER_INPUTS, duty_roster
 from airledger.plans.schedules import (
     POST_PROCESSED_COLUMNS,
+    POST_PROCESSING_INPUTS,
     complete_schedules,
     own_links,
     project_schedule,
@@ -25,14 +28,21 @@ from airledger.schemas import (
     ROSTER,
     SCHEDULE,
     SHEET,
+    SHEET_KEY,
+    STREAMED_ENTRY,
+    WITHDRAWN_ENTRY,
     Table,
 )
+from airledger.scratch import materialize
 from airledger.sources import Changeset
 
 # Where else each kind of id occurs. New ids start above these too, so that a dangling id never
 # comes to point at an unrelated new row.
-_SHEET_ID_USES = [(ENTRY, "logsheet_id")]
-_ENTRY_ID_USES = [(SCHEDULE, "id"), (LINK, "log_entry_id"), (LINK, "schedule_id")]
+_SHEET_ID_USES = [(table, "logsheet_id") for table in (ENTRY, STREAMED_ENTRY, WITHDRAWN_ENTRY)]
+_ENTRY_ID_USES = [
+    *((table, "id") for table in (SCHEDULE, STREAMED_ENTRY, WITHDRAWN_ENTRY)),
+    *((LINK, column) for column in LINK.columns),
+]
 
 RECORD_FLAGS = {ENTRY: ["is_locked", "is_verified"], SHEET: ["is_verified"]}
 
@@ -46,8 +56,8 @@ def last_entry_id(changes: Changeset) -> int:
 
 
 def _last_id(changes: Changeset, owner: Table, uses: list[tuple[Table, str]]) -> int:
-    used = (changes.read(table).select(name) for table, name in uses if changes.store.has(table))
-    return highest_id(changes.read(owner).select("id"), *used)
+    used = (changes.highest(table, name) for table, name in uses if changes.store.has(table))
+    return highest_id(changes.highest(owner, "id"), *used)
 
 
 def append_sheets(changes: Changeset, sheets: DataFrame) -> Batch:
@@ -58,21 +68,42 @@ def append_sheets(changes: Changeset, sheets: DataFrame) -> Batch:
     return batch
 
 
-def append_entries(changes: Changeset, legs: DataFrame, creator_id: int) -> Batch:
+def append_entries(
+    changes: Changeset, legs: DataFrame, creator_id: int, undelivered: Iterable[str]
+) -> Batch:
     """Append the entries of keyed legs, each with a schedule and a link under its id.
 
     Returns the resolved legs with their verdict. The rejected ones have no id and are not counted.
+
+    Args:
+        undelivered: the optional columns that the legs' source lacks, which are left unset.
     """
-    resolved = resolve_legs(legs, changes.store, changes.read(SHEET))
+    resolved = resolve_legs(legs, changes.store, changes.read(SHEET, "id", SHEET_KEY))
     batch = assign_ids(resolved, after=last_entry_id(changes), where=is_accepted())
     if batch.count:
         entries = build_entries(batch.rows.where(is_accepted()), creator_id)
-        changes.append(ENTRY, entries)
+        changes.append(ENTRY, entries.drop(*undelivered))
         changes.append(SCHEDULE, project_schedule(entries))
         changes.append(LINK, own_links(entries))
     return batch
 
 
+def delete_entries(changes: Changeset, ids: DataFrame) -> DataFrame:
+    """Delete entries by ``id``, with their schedules and every link that names one on either side.
+
+    Returns those links, once each.
+    """
+    links = changes.read(LINK)
+    of_entries, of_schedules = (
+        lookup_join(links, ids.toDF(side), side, "left_semi") for side in LINK.columns
+    )
+    deleted_links = materialize(of_entries.unionByName(of_schedules).distinct(), "deleted-links")
+    changes.delete(LINK, deleted_links)
+    changes.delete(SCHEDULE, ids)
+    changes.delete(ENTRY, ids)
+    return deleted_links
+
+
 def keep_rejects(changes: Changeset, rejects: DataFrame) -> None:
     """Append the rejected legs that earlier runs have not kept already."""
     rejects = fit_layout(rejects, REJECTED_LEG.types)
@@ -93,12 +124,12 @@ def _with_raised_flags(rows: DataFrame, flags: list[str]) -> DataFrame:
 
 def overwrite_roster(changes: Changeset) -> None:
     """Replace the roster, planners' rows included, by the one that the schedules imply."""
-    changes.replace(ROSTER, duty_roster(changes.read(SCHEDULE)))
+    changes.replace(ROSTER, duty_roster(changes.read(SCHEDULE, *ROSTER_INPUTS)))
 
 
 def post_process(changes: Changeset) -> None:
     """What a load ends with: complete the schedules, set the flags and rebuild the roster."""
-    airports = changes.read(FLIGHT_AIRPORT)
-    changes.update(SCHEDULE, POST_PROCESSED_COLUMNS, partial(complete_schedules, airports=airports))
+    complete = partial(complete_schedules, airports=changes.read(FLIGHT_AIRPORT))
+    changes.update(SCHEDULE, POST_PROCESSED_COLUMNS, complete, using=POST_PROCESSING_INPUTS)
     lock_and_verify(changes)
     overwrite_roster(changes)

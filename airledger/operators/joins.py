@@ -111,20 +111,28 @@ def salted_join(
     return salted.drop(_SALT)
 
 
-def flag_new_keys(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_new_keys(
+    rows: DataFrame, known: DataFrame, key: str, flag: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``, which is true unless the row's ``key`` occurs in ``known``. Null never does.
 
     An incremental load finds few new keys in a long history. So where the known keys are too many
     to broadcast, the two sides are first compared on keys alone. The full rows then only meet the
     new keys, and are not shuffled unless those are many too.
+
+    Args:
+        counts: the ``count`` of rows per key, if it is at hand. That spares a pass over the rows.
     """
     known_keys = known.select(key).distinct()
     marked = F.lit(True).alias(flag)
     if fits_broadcast(known_keys):
         matched = rows.join(known_keys.select(key, marked), key, "left")
         return matched.withColumn(flag, F.isnull(flag))
-    new_keys = rows.select(key).distinct().join(known_keys, key, "left_anti")
-    matched = lookup_join(rows, materialize(new_keys, "new-keys").select(key, marked), key)
+    if counts is None:
+        counts = materialize(rows.groupBy(key).count(), "key-counts")
+    new_keys = materialize(counts.select(key).join(known_keys, key, "left_anti"), "new-keys")
+    hot = None if fits_broadcast(new_keys) else hot_keys(counts, [key], weight=F.col("count"))
+    matched = salted_join(rows, new_keys.select(key, marked), [key], "left", hot)
     return matched.withColumn(flag, F.isnotnull(flag) | F.isnull(key))
 
 

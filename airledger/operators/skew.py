@@ -25,12 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= _broadcast_threshold(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, *key_sets: Sequence[str], weight: Column | int = 1
+) -> DataFrame | None:
     """The keys with too many rows for one task, and the pieces to cut each into; None if none.
 
     A piece is a quarter of an average shuffle partition, and a key is hot if it has more rows than
     that. Each set of key columns therefore has at most four hot keys per partition, whatever the
     size of the table, so they are safe to collect and broadcast. One pass counts all the sets.
+
+    Args:
+        weight: how many rows each row stands for, if they are counted already.
     """
     spark = rows.sparkSession
     if _input_bytes(rows) <= _broadcast_threshold(spark):
@@ -40,9 +45,9 @@ def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
     # Every row also counts under a null hash, which gives the size of the table.
     hashes = F.array(F.lit(None), *map(_key_hash, key_sets))
     counts = dict(
-        rows.select(F.explode(hashes).alias("hash"))
+        rows.select(F.explode(hashes).alias("hash"), F.lit(weight).alias("weight"))
         .groupBy("hash")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(F.col("count") > min_rows)
         .orderBy(F.desc("count"))
         .take(1 + all_pieces * len(key_sets))

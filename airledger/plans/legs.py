@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from airledger.functions.legs import sheet_key
 from airledger.operators.joins import flag_new_keys, lookup_join
+from airledger.operators.skew import fits_broadcast
 from airledger.plans.lookups import typed_customers
 from airledger.schemas import RAW_LOG, SHEET_KEY
+from airledger.scratch import materialize
 from airledger.sources.tables import Tables
 
 NO_DATE = "no_date"
@@ -56,13 +58,19 @@ def distinct_loaded_keys(stored: DataFrame) -> DataFrame:
     return stored.select(SHEET_KEY).where(F.isnotnull(SHEET_KEY)).distinct()
 
 
-def new_legs(legs: DataFrame, loaded: DataFrame) -> DataFrame:
+def new_legs(legs: DataFrame, loaded: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The legs of sheets that ``loaded`` has no row for, and the legs without a sheet key.
 
     Newness goes by sheet, as legs have no key of their own: once a sheet has one entry, its late
     legs are not new. ``jobs.backfill_skipped_legs`` picks those up.
+
+    The new legs of a large log are written down, so that no later step goes back to its history.
+
+    Args:
+        counts: the ``count`` of legs per sheet key, if it is at hand.
     """
-    return flag_new_keys(legs, loaded, SHEET_KEY, "_new").where("_new").drop("_new")
+    new = flag_new_keys(legs, loaded, SHEET_KEY, "_new", counts).where("_new").drop("_new")
+    return new if fits_broadcast(legs) else materialize(new, "new-legs")
 
 
 def verdict(is_typed: Column, is_new: Column | bool = True, cutoff: date | None = None) -> Column:

@@ -8,6 +8,7 @@ ON_DUTY_STATUS = 2
 
 DUTY_DAY = ["pilot", "duty_date"]
 ROSTER_COLUMNS = [*DUTY_DAY, "base", "status", "notes"]
+ROSTER_INPUTS = ["id", "flight_date_lt", "etd_lt", "base_id", "pilot_id", "copilot_id"]
 
 
 def per_crew_member(flights: DataFrame, name: str = "crew_id") -> DataFrame:

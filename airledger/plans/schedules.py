@@ -22,10 +22,11 @@ _COPIED_COLUMNS = [
 IMPLIED_COLUMNS = ["flight_date_lt", "etd_utc", "eta_utc", "flight_time_decimal", *_COPIED_COLUMNS]
 LOCAL_TIMES = ["etd_lt", "eta_lt"]
 POST_PROCESSED_COLUMNS = [*LOCAL_TIMES, "base_id", "area_id", "flight_status_id"]
+POST_PROCESSING_INPUTS = ["etd_utc", "eta_utc", "departure_id", "arrival_id"]
 
 
-def project_schedule(entries: DataFrame) -> DataFrame:
-    """Each entry's ``id`` and the ``IMPLIED_COLUMNS`` of its schedule.
+def project_schedule(entries: DataFrame, *kept: str) -> DataFrame:
+    """Each entry's ``id``, the ``IMPLIED_COLUMNS`` of its schedule, and any ``kept`` columns.
 
     The date is not shifted to local time, and a missing time becomes midnight.
     """
@@ -36,6 +37,7 @@ def project_schedule(entries: DataFrame) -> DataFrame:
         or_zero("land_utc").alias("eta_utc"),
         nan_to_null("flight_hours_decimal").alias("flight_time_decimal"),
         *_COPIED_COLUMNS,
+        *kept,
     )
 
 

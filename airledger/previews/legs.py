@@ -39,8 +39,10 @@ def pending_entries(
 ) -> DataFrame:
     """List the entries that the entry job would append, without numbering or writing them."""
     tables = open_tables(spark, source)
-    new = new_legs(scan_settled_legs(tables, settings.cutoff), tables.read(ENTRY))
-    accepted = resolve_legs(new, tables, tables.read(SHEET)).where(is_accepted())
+    loaded = tables.read_columns(ENTRY, SHEET_KEY)
+    sheets = tables.read_columns(SHEET, "id", SHEET_KEY)
+    new = new_legs(scan_settled_legs(tables, settings.cutoff), loaded)
+    accepted = resolve_legs(new, tables, sheets).where(is_accepted())
     return build_entries(accepted, settings.creator_id).drop("id", "is_locked", "is_verified")
 
 

@@ -78,7 +78,8 @@ def pending_sheets(
     """List the sheets that the sheet job would append, without numbering or writing them."""
     tables = open_tables(spark, source)
     legs = scan_settled_legs(tables, settings.cutoff, *ROLLUP_INPUTS)
-    return new_sheets(legs, tables.read(AIRCRAFT), tables.read(SHEET))
+    stored = tables.read_columns(SHEET, SHEET_KEY)
+    return new_sheets(sheet_totals(legs), tables.read(AIRCRAFT), stored)
 
 
 def loaded_keys_via_sheet(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 BIGINT = T.LongType()
 BINARY = T.BinaryType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
@@ -30,6 +31,8 @@ class Table:
         optional: columns that a source may leave out; they are read as null.
         aliases: another name under which a source may deliver a column.
         nan_is_null: whether NaN only stands for a missing value, and is read as null.
+        partition_by: the column by whose day, or range of ids, a warehouse files the rows.
+        ids_per_partition: the width of such a range.
     """
 
     name: str
@@ -38,6 +41,8 @@ class Table:
     optional: frozenset[str] = frozenset()
     aliases: Mapping[str, str] = field(default_factory=dict)
     nan_is_null: bool = False
+    partition_by: str | None = None
+    ids_per_partition: int = 2**24
 
     @property
     def columns(self) -> list[str]:
@@ -113,6 +118,16 @@ RAW_LOG = Table(
     nan_is_null=True,
 )
 
+# The intake's journal: one row for each sending of a leg that came again or was withdrawn.
+LEG_VERSION = Table(
+    "raw_leg_version",
+    {"arrival_no": BIGINT, "is_withdrawn": BOOLEAN, **RAW_LOG.types},
+    key=("arrival_no",),
+    optional=RAW_LOG.optional,
+    aliases=RAW_LOG.aliases,
+    nan_is_null=True,
+)
+
 AIRCRAFT = Table("aircraft_detail", {"aircraft_registration": STRING, "dev_id": BIGINT})
 
 CUSTOMER = Table("flight_customer", {"customer": STRING, "dev_id": BIGINT})
@@ -147,6 +162,7 @@ SHEET = Table(
         "is_verified": INT,
     },
     key=("id",),
+    partition_by="id",
 )
 
 ENTRY = Table(
@@ -184,6 +200,7 @@ ENTRY = Table(
     },
     key=("id",),
     optional=frozenset(OPTIONAL_LEG_TYPES),
+    partition_by="id",
 )
 
 SCHEDULE = Table(
@@ -208,12 +225,14 @@ SCHEDULE = Table(
         "flight_status_id": INT,
     },
     key=("id",),
+    partition_by="id",
 )
 
 LINK = Table(
     "entry_x_schedule",
     {"log_entry_id": BIGINT, "schedule_id": BIGINT},
     key=("log_entry_id", "schedule_id"),
+    partition_by="log_entry_id",
 )
 
 ROSTER = Table(
@@ -230,8 +249,12 @@ ROSTER = Table(
 
 REJECTED_LEG = Table("rejected_leg", {**RAW_LOG.types, "verdict": STRING})
 
+# Entries that are kept apart from the entry table, but draw on the same ids.
+STREAMED_ENTRY = Table("streamed_entry", ENTRY.types, key=("id",))
+WITHDRAWN_ENTRY = Table("withdrawn_entry", ENTRY.types, key=("id",))
+
 # Tables that come from the logging system and are only read.
-UPSTREAM_TABLES = (RAW_LOG, AIRCRAFT, CUSTOMER, PILOT, AIRPORT, EXPORT_LINE)
+UPSTREAM_TABLES = (RAW_LOG, LEG_VERSION, AIRCRAFT, CUSTOMER, PILOT, AIRPORT, EXPORT_LINE)
 
 # Tables that the load writes, each after the ones it points to.
 LOADED_TABLES = (SHEET, ENTRY, SCHEDULE, LINK, ROSTER)

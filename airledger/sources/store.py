@@ -6,12 +6,13 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import created_stamp
-from airledger.operators.frames import empty_frame, fit_layout
+from airledger.operators.frames import empty_frame, fit_layout, union_all
 from airledger.operators.joins import lookup_join, measured
 from airledger.schemas import Table
 from airledger.sources.tables import Tables
@@ -21,15 +22,28 @@ log = logging.getLogger(__name__)
 Revision = Callable[[DataFrame], DataFrame]
 
 
+class Addition(NamedTuple):
+    """New rows in their table's layout, and the columns that were only padded with null."""
+
+    rows: DataFrame
+    unset: frozenset[str]
+
+
 @dataclass
 class TableChange:
     """What happens to one table's stored rows, and the rows that are added to it."""
 
     cleared: bool = False
     deleted_keys: DataFrame | None = None
+    deleted_near: DataFrame | None = None
     revisions: list[Revision] = field(default_factory=list)
     revised_columns: list[str] = field(default_factory=list)
-    added: DataFrame | None = None
+    consulted_columns: set[str] = field(default_factory=set)
+    additions: list[Addition] = field(default_factory=list)
+
+    @property
+    def added(self) -> DataFrame:
+        return union_all(addition.rows for addition in self.additions)
 
     def remaining(self, stored: DataFrame) -> DataFrame:
         """The stored rows that are not deleted, with their new values."""
@@ -97,36 +111,53 @@ class Changeset:
         self.run_time = datetime.now(UTC).replace(tzinfo=None)
         self._changes: dict[Table, TableChange] = defaultdict(TableChange)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it would be after the changes made so far."""
+    def read(self, table: Table, *columns: str) -> DataFrame:
+        """These columns of the table, or all, as it would be after the changes made so far."""
         if table not in self._changes:
-            return self.store.read(table)
+            return self.store.read_columns(table, *columns) if columns else self.store.read(table)
         change = self._changes[table]
         if change.cleared:
-            rows = empty_frame(self.store.spark, table.types)
+            stored = empty_frame(self.store.spark, table.types)
+        elif columns:
+            needed = sorted(change.consulted_columns.union(columns))
+            stored = change.remaining(self.store.read_columns(table, *needed))
         else:
-            rows = change.remaining(self.store.read(table))
-        return rows if change.added is None else change.added.unionByName(rows)
+            stored = change.remaining(self.store.read(table))
+        parts = [*(addition.rows for addition in change.additions), stored]
+        return union_all(part.select(*columns) if columns else part for part in parts)
+
+    def highest(self, table: Table, column: str) -> DataFrame:
+        """``Tables.highest`` after the changes made so far."""
+        if table in self._changes:
+            return self.read(table, column)
+        return self.store.highest(table, column)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Absent columns are null, except ``created``, which is the time of this run."""
+        """Add rows. ``created`` is by default the time of this run.
+
+        Other absent columns get their default in a database, and are null elsewhere.
+        """
         if "created" in table.types and "created" not in rows.columns:
             rows = rows.withColumn("created", created_stamp(self.run_time))
-        rows = fit_layout(rows, table.types)
-        change = self._changes[table]
-        change.added = rows if change.added is None else change.added.unionByName(rows)
+        unset = frozenset(table.types).difference(rows.columns)
+        self._changes[table].additions.append(Addition(fit_layout(rows, table.types), unset))
 
-    def update(self, table: Table, columns: Sequence[str], revise: Revision) -> None:
+    def update(
+        self, table: Table, columns: Sequence[str], revise: Revision, using: Sequence[str] = ()
+    ) -> None:
         """Give ``columns`` new values in all rows, including the ones appended so far.
 
-        ``revise`` may be given any part of the table. It must return one row for each row, and
-        pass on the columns it does not know.
+        ``revise`` may be given any rows of the table, with at least ``columns`` and those it is
+        ``using``. It must return one row for each row, and pass on the columns it does not know.
         """
         change = self._changes[table]
         change.revisions.append(revise)
         change.revised_columns = list(dict.fromkeys([*change.revised_columns, *columns]))
-        if change.added is not None:
-            change.added = fit_layout(revise(change.added), table.types)
+        change.consulted_columns.update(columns, using)
+        change.additions = [
+            Addition(fit_layout(revise(rows), table.types), unset.difference(columns))
+            for rows, unset in change.additions
+        ]
 
     def update_from(self, table: Table, values: DataFrame, on: str = "id") -> None:
         """Copy the columns of ``values``, which has one row per ``on``, to the matching rows."""
@@ -139,13 +170,19 @@ class Changeset:
             merged = joined.withColumn("_new", F.coalesce("_new", F.struct(*columns)))
             return merged.select([f"_new.{c}" if c in columns else c for c in rows.columns])
 
-        self.update(table, columns, revise)
+        self.update(table, columns, revise, using=[on])
+
+    def delete(self, table: Table, keys: DataFrame, near: DataFrame | None = None) -> None:
+        """Delete the stored rows that equal a row of ``keys`` in all of its columns.
 
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Delete the stored rows that equal a row of ``keys`` in all of its columns."""
+        Args:
+            near: rows filed in the same partitions as those, if the keys alone do not tell.
+        """
         if table in self._changes:
             raise ValueError(f"Delete from {table.name} before making other changes to it")
-        self._changes[table].deleted_keys = keys.distinct()
+        change = self._changes[table]
+        change.deleted_keys, change.consulted_columns = keys.distinct(), set(keys.columns)
+        change.deleted_near = keys if table.partition_by in (None, *keys.columns) else near
 
     def clear(self, table: Table) -> None:
         """Delete all rows."""

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.operators.frames import empty_frame
@@ -30,6 +31,10 @@ class Tables(ABC):
             SchemaError: if a required column is missing or a column has the wrong type.
         """
 
+    @abstractmethod
+    def absent_columns(self, table: Table) -> frozenset[str]:
+        """The optional columns that the table lacks here, and that ``read`` fills with null."""
+
     def check(self, table: Table) -> None:
         """Fail as ``read`` would, but without fetching any rows."""
         self.read(table)
@@ -38,6 +43,22 @@ class Tables(ABC):
         """The rows that meet a condition, with these columns or all. Nothing else is fetched."""
         return self.read(table).where(condition).select(*columns or ["*"])
 
+    def read_columns(self, table: Table, *columns: str) -> DataFrame:
+        """These columns of all rows. No other column is fetched."""
+        return self.read(table).select(*columns)
+
+    def highest(self, table: Table, column: str) -> DataFrame:
+        """Some values of a column, its greatest among them. A database sends only that one."""
+        return self.read(table).select(column)
+
+    def read_in_order(self, table: Table) -> DataFrame:
+        """The rows with an ``arrival`` column that sorts them as they were written.
+
+        Raises:
+            ValueError: if the rows are kept in no order here.
+        """
+        raise ValueError(f"{type(self).__name__} keeps no order of arrival for {table.name}")
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table that a job can do without."""
         return self.read(table) if self.has(table) else empty_frame(self.spark, table.types)
@@ -53,6 +74,7 @@ class ParquetFolder(Tables):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
         self._opened: dict[Table, DataFrame] = {}
+        self._schemas: dict[Table, StructType] = {}
 
     def has(self, table: Table) -> bool:
         return files.exists(self.spark, self._path(table))
@@ -63,8 +85,17 @@ class ParquetFolder(Tables):
             self._opened[table] = conform(reader.parquet(self._path(table)), table)
         return self._opened[table]
 
+    def absent_columns(self, table: Table) -> frozenset[str]:
+        return _absent(table, self._delivered_schema(table).names)
+
     def refresh(self) -> None:
         self._opened.clear()
+        self._schemas.clear()
+
+    def read_in_order(self, table: Table) -> DataFrame:
+        """Files are taken to arrive in the order of their names."""
+        arrival = F.struct("_metadata.file_path", "_metadata.row_index")
+        return self.read(table).withColumn("arrival", arrival)
 
     def read_stream(self, table: Table, **options: str) -> DataFrame:
         """The table's present and future files as a stream, checked like a batch read."""
@@ -79,10 +110,14 @@ class ParquetFolder(Tables):
 
     def _file_schema(self, table: Table) -> StructType:
         """The columns of one file, and the optional ones it lacks, which other files may have."""
-        delivered = self.spark.read.parquet(self._path(table)).schema
-        absent = table.optional - delivered_names(table, delivered.names).keys()
+        delivered, absent = self._delivered_schema(table), self.absent_columns(table)
         return StructType([*delivered, *(field for field in table.schema if field.name in absent)])
 
+    def _delivered_schema(self, table: Table) -> StructType:
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.read.parquet(self._path(table)).schema
+        return self._schemas[table]
+
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
@@ -93,6 +128,7 @@ class Frames(Tables):
     def __init__(self, spark: SparkSession, frames: Mapping[Table, DataFrame]) -> None:
         super().__init__(spark)
         self._frames = {table: conform(rows, table) for table, rows in frames.items()}
+        self._absent = {table: _absent(table, rows.columns) for table, rows in frames.items()}
 
     def has(self, table: Table) -> bool:
         return table in self._frames
@@ -100,6 +136,13 @@ class Frames(Tables):
     def read(self, table: Table) -> DataFrame:
         return self._frames[table]
 
+    def absent_columns(self, table: Table) -> frozenset[str]:
+        return self._absent[table]
+
+
+def _absent(table: Table, delivered: list[str]) -> frozenset[str]:
+    return table.optional.difference(delivered_names(table, delivered))
+
 
 Source = str | Tables
 

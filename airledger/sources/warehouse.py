@@ -1,11 +1,11 @@
-"""The stored tables as Parquet files in a folder.
+"""The stored tables as partitioned Parquet files in a folder.
 
 Plain Parquet has no transactions, and overwriting a folder leaves it empty if the job stops. So
 data is only ever written to new folders, and a job's last step is to create one small JSON file
-that lists the parts of every table. A part is a folder, or a file of a partly replaced one::
+that says which writes make up each partition of each table::
 
     <root>/versions/0000000007.json
-    <root>/logbook_entry/<write id>/part-*.parquet
+    <root>/logbook_entry/<write id>/part=<day or range of ids>/part-*.parquet
 
 Readers follow the highest version. A stopped job leaves files that no version lists, and starting
 it again is all the recovery there is. Nothing is deleted.
@@ -14,32 +14,51 @@ it again is all the recovery there is. Nothing is deleted.
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.numbers import floor_div
+from airledger.functions.times import DAY
 from airledger.operators.frames import empty_frame, fit_layout, union_all
-from airledger.schemas import FLIGHT_AIRPORT, LOADED_TABLES, UPSTREAM_TABLES, Table
+from airledger.schemas import (
+    BIGINT,
+    FLIGHT_AIRPORT,
+    LOADED_TABLES,
+    TIMESTAMP,
+    UPSTREAM_TABLES,
+    Table,
+)
 from airledger.scratch import new_folder
 from airledger.session import run_together
 from airledger.sources import files
 from airledger.sources.store import Added, Store, TableChange
-from airledger.sources.tables import Source, open_tables
+from airledger.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
 _INHERITED_TABLES = (*UPSTREAM_TABLES, FLIGHT_AIRPORT, *LOADED_TABLES)
+_PARTITION = "part"
+# The partition of the rows that have no value to be filed by.
+_UNFILED = "none"
+
+# The writes that hold each partition of a table.
+Partitions = dict[str, list[str]]
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published first. This one changed nothing and can be run again."""
+    """Another job published first. This one changed nothing and can be run again.
+
+    This is a safeguard and not a lock: where a rename can overwrite a file, two jobs that publish
+    in the same instant may both succeed. Run one writing job at a time.
+    """
 
 
 class _Written(NamedTuple):
-    parts: list[str]
+    partitions: Partitions
     rows: int
 
 
@@ -56,7 +75,7 @@ class Warehouse(Store):
         self.source = open_tables(spark, source)
         self.version = 0
         self.marks: dict[str, int] = {}
-        self._parts: dict[str, list[str]] = {}
+        self._tables: dict[str, Partitions] = {}
         self.refresh()
 
     @classmethod
@@ -64,25 +83,42 @@ class Warehouse(Store):
         """Open a warehouse whose loaded tables start empty, whatever the source holds."""
         warehouse = cls(spark, root, source)
         if warehouse.version == 0:
-            warehouse._record({table.name: [] for table in LOADED_TABLES}, {})
+            warehouse._record({table.name: {} for table in LOADED_TABLES}, {})
         return warehouse
 
     def has(self, table: Table) -> bool:
-        return self.source.has(table) if self._inherits(table) else table.name in self._parts
+        return self.source.has(table) if self._inherits(table) else table.name in self._tables
 
     def read(self, table: Table) -> DataFrame:
         if self._inherits(table):
             return self.source.read(table)
-        return self._read_parts(table, self._parts.get(table.name, []))
+        return self._read(table, self._tables.get(table.name, {}))
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least the stored rows in the partitions where ``rows`` would be filed."""
+        stored = self._tables.get(table.name)
+        if not stored:
+            return self.read(table)
+        return self._read(table, _only(stored, _partitions_of(table, rows)))
+
+    def absent_columns(self, table: Table) -> frozenset[str]:
+        return self.source.absent_columns(table) if self._inherits(table) else frozenset()
 
     def check(self, table: Table) -> None:
         if self._inherits(table):
             self.source.check(table)
 
     def read_where(self, table: Table, condition: Column, *columns: str) -> DataFrame:
-        if self._inherits(table):
-            return self.source.read_where(table, condition, *columns)
-        return super().read_where(table, condition, *columns)
+        return self._reader(table).read_where(table, condition, *columns)
+
+    def read_columns(self, table: Table, *columns: str) -> DataFrame:
+        return self._reader(table).read_columns(table, *columns)
+
+    def read_in_order(self, table: Table) -> DataFrame:
+        return self._reader(table).read_in_order(table)
+
+    def highest(self, table: Table, column: str) -> DataFrame:
+        return self._reader(table).highest(table, column)
 
     def refresh(self) -> None:
         self.source.refresh()
@@ -93,102 +129,86 @@ class Warehouse(Store):
     def publish(
         self, changes: Mapping[Table, TableChange], marks: Mapping[str, int]
     ) -> dict[Table, Added]:
-        growing = [table for table, change in changes.items() if change.added is not None]
+        growing = [table for table, change in changes.items() if change.additions]
         results = run_together(
             self.spark,
             [partial(self._carry_over, table, change) for table, change in changes.items()]
             + [partial(self._write, table, changes[table].added) for table in growing],
         )
-        listed = {table.name: parts for table, parts in zip(changes, results)}
+        listed = {table.name: partitions for table, partitions in zip(changes, results)}
         added = {}
         for table, written in zip(growing, results[len(changes) :]):
-            listed[table.name] = listed[table.name] + written.parts
-            added[table] = Added(self._read_parts(table, written.parts), written.rows)
+            listed[table.name] = _together(listed[table.name], written.partitions)
+            added[table] = Added(self._read(table, written.partitions), written.rows)
         self._record(listed, marks)
         return added
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown in many small appends as files of a usual size."""
-        rows = self.read(table).hint("rebalance")
-        self.publish({table: TableChange(cleared=True, added=rows)}, {})
-
-    def unlisted_paths(self) -> list[str]:
-        """What only earlier versions or stopped jobs use, and may be removed while no job runs."""
-        unlisted = []
-        for name, parts in self._parts.items():
-            listed = set(parts)
-            split = {part.partition("/")[0] for part in parts if "/" in part}
-            for folder in files.list_names(self.spark, f"{self.root}/{name}"):
-                found = self._files_in(name, folder) if folder in split else [folder]
-                unlisted += [self._path(name, part) for part in found if part not in listed]
-        return unlisted
-
     def _inherits(self, table: Table) -> bool:
-        return table.name not in self._parts and table in _INHERITED_TABLES
+        return table.name not in self._tables and table in _INHERITED_TABLES
+
+    def _reader(self, table: Table) -> Tables:
+        return self.source if self._inherits(table) else super()
 
-    def _carry_over(self, table: Table, change: TableChange) -> list[str]:
-        """The parts that hold the stored rows after a change. Only affected files are rewritten."""
+    def _carry_over(self, table: Table, change: TableChange) -> Partitions:
+        """Where the stored rows are after a change. Only affected partitions are rewritten."""
         if change.cleared:
-            return []
+            return {}
         if self._inherits(table):
-            return self._write(table, change.remaining(self.source.read(table))).parts
-        current = self._parts.get(table.name, [])
-        affected = self._affected_files(table, change) if current else set()
+            return self._write(table, change.remaining(self.source.read(table))).partitions
+        stored = self._tables.get(table.name, {})
+        affected = _only(stored, self._affected(table, change)) if stored else {}
         if not affected:
-            return current
-        remaining = change.remaining(self._read_parts(table, sorted(affected)))
-        split = {name.partition("/")[0] for name in affected}
-        kept = [part for part in current if part not in split]
-        for folder in split.intersection(current):
-            kept += self._files_in(table.name, folder)
-        kept = [part for part in kept if part not in affected]
-        return kept + self._write(table, remaining).parts
-
-    def _affected_files(self, table: Table, change: TableChange) -> set[str]:
-        relative_path = F.substring_index("_metadata.file_path", "/", -2)
-        stored = self.read(table).withColumn("_file", relative_path)
-        found = (change.deleted(stored), change.updated(stored))
-        hits = [rows for rows in found if rows is not None]
-        if not hits:
-            return set()
-        return {name for (name,) in union_all(hits).select("_file").distinct().collect()}
+            return stored
+        rewritten = self._write(table, change.remaining(self._read(table, affected)))
+        return _together(_only(stored, stored.keys() - affected), rewritten.partitions)
+
+    def _affected(self, table: Table, change: TableChange) -> set[str]:
+        """The partitions in which a row goes or changes. They are only searched for if unknown."""
+        hits = []
+        if change.deleted_near is not None:
+            hits.append(change.deleted_near)
+        elif change.deleted_keys is not None:
+            hits.append(change.deleted(self.read(table)))
+        if change.revisions:
+            hits.append(change.updated(self.read(table)))
+        return _partitions_of(table, union_all(hits)) if hits else set()
 
     def _write(self, table: Table, rows: DataFrame) -> _Written:
-        part = uuid.uuid4().hex
-        written = Observation()
-        counted = fit_layout(rows, table.types).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._path(table.name, part))
-        count = written.get["rows"]
-        return _Written([part] if count else [], count)
-
-    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
-        if not parts:
+        write, seen = uuid.uuid4().hex, Observation()
+        filed = fit_layout(rows, table.types).withColumn(_PARTITION, _partition(table))
+        if table.partition_by and table.types[table.partition_by] != BIGINT:
+            # Ids come in runs, but every task would write a file for every day.
+            filed = filed.hint("rebalance", _PARTITION)
+        totals = F.count("*").alias("rows"), F.collect_set(_PARTITION).alias("partitions")
+        writer = filed.observe(seen, *totals).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.root}/{table.name}/{write}")
+        return _Written({name: [write] for name in seen.get["partitions"]}, seen.get["rows"])
+
+    def _read(self, table: Table, partitions: Partitions) -> DataFrame:
+        if not partitions:
             return empty_frame(self.spark, table.types)
-        paths = (self._path(table.name, part) for part in parts)
+        paths = (
+            f"{self.root}/{table.name}/{write}/{_PARTITION}={name}"
+            for name, writes in partitions.items()
+            for write in writes
+        )
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _files_in(self, table_name: str, folder: str) -> list[str]:
-        names = files.list_names(self.spark, self._path(table_name, folder))
-        return [f"{folder}/{name}" for name in names]
-
-    def _path(self, table_name: str, part: str) -> str:
-        return f"{self.root}/{table_name}/{part}"
-
-    def _record(self, listed: Mapping[str, list[str]], marks: Mapping[str, int]) -> None:
+    def _record(self, listed: Mapping[str, Partitions], marks: Mapping[str, int]) -> None:
         state = {
             "version": self.version + 1,
             "marks": {**self.marks, **marks},
-            "parts": {**self._parts, **listed},
+            "tables": {**self._tables, **listed},
         }
         path = f"{self.root}/versions/{state['version']:010d}.json"
         try:
-            files.create_text(self.spark, path, json.dumps(state, indent=1))
+            files.create_text(self.spark, path, json.dumps(state, sort_keys=True))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another job has written {path}") from error
         self._adopt(state)
 
     def _adopt(self, state: dict) -> None:
-        self.version, self.marks, self._parts = state["version"], state["marks"], state["parts"]
+        self.version, self.marks, self._tables = state["version"], state["marks"], state["tables"]
 
 
 def open_store(spark: SparkSession, source: Source) -> Store:
@@ -203,3 +223,27 @@ def open_store(spark: SparkSession, source: Source) -> Store:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), source)
     log.info("Changed tables go to %s", warehouse.root)
     return warehouse
+
+
+def _partition(table: Table) -> Column:
+    """The name of a row's partition: a day in UTC, or the number of a range of ids."""
+    if table.partition_by is None:
+        return F.lit(_UNFILED)
+    value, kind = F.col(table.partition_by), table.types[table.partition_by]
+    if kind == BIGINT:
+        value = floor_div(value, table.ids_per_partition)
+    elif kind == TIMESTAMP:
+        value = F.date_from_unix_date(floor_div(F.unix_seconds(value), DAY).cast("int"))
+    return F.coalesce(value.cast("string"), F.lit(_UNFILED))
+
+
+def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select(_partition(table)).distinct().collect()}
+
+
+def _only(partitions: Partitions, names: Iterable[str]) -> Partitions:
+    return {name: partitions[name] for name in names if name in partitions}
+
+
+def _together(earlier: Partitions, later: Partitions) -> Partitions:
+    return earlier | {name: earlier.get(name, []) + writes for name, writes in later.items()}

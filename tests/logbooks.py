@@ -21,6 +21,7 @@ from airledger.schemas import (
     EXPORT_LINE,
     FLIGHT_AIRPORT,
     INT,
+    LEG_VERSION,
     LINK,
     LOADED_TABLES,
     PILOT,
@@ -56,8 +57,13 @@ def add_file(folder: Path | str, table: Table, rows: list[dict]) -> None:
 
 
 def write_logbook(folder: Path, logbook: Logbook) -> str:
-    """Write all tables, the longer ones as several files. Those not given are empty."""
+    """Write all tables, the longer ones as several files.
+
+    Those not given are empty, except the journal of versions, which a logbook need not have.
+    """
     for table in ALL_TABLES:
+        if table is LEG_VERSION and table not in logbook:
+            continue
         rows = logbook.get(table, [])
         for start in range(0, max(len(rows), 1), 200):
             add_file(folder, table, rows[start : start + 200])

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from airledger import RunSettings, audits, jobs
+from airledger import RunSettings, audits, jobs, previews
 from airledger.jobs import duckdb_sql
+from airledger.operators import joins
 from airledger.schemas import (
     CUSTOMER,
     ENTRY,
@@ -22,8 +23,8 @@ from airledger.schemas import (
     SHEET,
     SHEET_KEY,
 )
-from airledger.sources import ParquetFolder, SchemaError, Warehouse
-from tests.logbooks import add_file, clock, march, worked_logbook, write_logbook
+from airledger.sources import Frames, ParquetFolder, SchemaError, Warehouse
+from tests.logbooks import ALL_TABLES, add_file, clock, march, worked_logbook, write_logbook
 from tests.support import assert_holds, assert_same_rows, column, contents, records, run_sql, tuples
 
 
@@ -217,6 +218,44 @@ def test_both_jobs_can_share_one_extract(spark, store, worked):
     assert jobs.load_entries(spark, store, from_extract=True).count() == 4
 
 
+@pytest.mark.parametrize("from_extract", [False, True])
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_dry_run_counts_what_the_same_call_loads(spark, store, caplog, from_extract, full_refresh):
+    jobs.extract_settled_legs(spark, store, RunSettings(run_date=march(12)))
+    options = {"from_extract": from_extract, "full_refresh": full_refresh}
+    promised = jobs.run_load(spark, store, dry_run=True, **options).counts
+    assert ("lacks the legs from 2025-03-04" in caplog.text) == from_extract
+    added = jobs.run_load(spark, store, **options).counts
+    assert promised["pending_sheets"] == added[SHEET.name]
+    assert promised["pending_entries"] == added[ENTRY.name] == (2 if from_extract else 4)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.incremental_load, jobs.load_entries, previews.pending_entries]
+)
+def test_large_log_is_read_twice_and_its_hot_keys_are_split(
+    spark, awkward, as_if_large, monkeypatch, job
+):
+    folder, rows_read = ParquetFolder(spark, awkward), spark.sparkContext.accumulator(0)
+    salted_join, split_keys = joins.salted_join, set()
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def note_split_keys(rows, other, keys, how, hot, **options):
+        split_keys.update([] if hot is None else keys)
+        return salted_join(rows, other, keys, how, hot, **options)
+
+    monkeypatch.setattr(joins, "salted_join", note_split_keys)
+    frames = {table: folder.read(table) for table in ALL_TABLES if folder.has(table)}
+    counted_log = frames[RAW_LOG].mapInArrow(count_rows, RAW_LOG.schema)
+    assert job(spark, Frames(spark, frames | {RAW_LOG: counted_log})).collect()
+    assert rows_read.value == 2 * frames[RAW_LOG].count()
+    assert {SHEET_KEY, "_pic"} <= split_keys
+
+
 def test_full_refresh_renumbers_from_one_and_keeps_the_sheets(spark, awkward, tmp_path):
     store = Warehouse(spark, tmp_path, awkward)
     sheets = records(store.read(SHEET).drop("is_verified"))

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from airledger import jobs, previews, streaming
 from airledger.schemas import AIRCRAFT, BIGINT, RAW_LOG, SHEET, SHEET_KEY, STRING, Table
-from airledger.scratch import materialize, shared_folder
+from airledger.scratch import CHECKPOINT_VARIABLE, materialize, shared_folder
 from airledger.sources import Changeset, ConcurrentWriteError, ParquetFolder, SchemaError, Warehouse
 from airledger.sources.exports import scan_csv_keys
 from airledger.sources.layout import conform
 from tests.logbooks import add_file, march
 from tests.support import assert_same_rows, column, final_plan, tuples
 
-NOTE = Table("note", {"id": BIGINT, "text": STRING}, key=("id",))
+NOTE = Table(
+    "note", {"id": BIGINT, "text": STRING}, key=("id",), partition_by="id", ids_per_partition=3
+)
 
 
 @pytest.fixture
@@ -122,7 +124,7 @@ def test_changes_show_in_the_changeset_but_not_in_the_store_until_committed(spar
     assert tuples(earlier) == [(1, "a"), (2, "b")]
 
 
-def test_update_rewrites_only_the_files_in_which_a_value_changes(spark, store):
+def test_update_rewrites_only_the_partitions_in_which_a_value_changes(spark, store):
     untouched = set(append(store, (1, "a"), (2, None)).rows(NOTE).inputFiles())
     touched = set(append(store, (3, "c"), (4, "d")).rows(NOTE).inputFiles())
     changes = Changeset(store)
@@ -133,18 +135,16 @@ def test_update_rewrites_only_the_files_in_which_a_value_changes(spark, store):
     assert tuples(store.read(NOTE)) == [(1, "a"), (2, None), (3, None), (4, "d")]
 
 
-def test_replaced_files_are_reported_and_compaction_keeps_the_rows(spark, store):
+@pytest.mark.parametrize("by", ["id", "text"])
+def test_delete_rewrites_only_the_partitions_of_its_rows(spark, store, by):
+    before = set(append(store, (-1, "a"), (1, "b"), (2, "c"), (None, "d")).rows(NOTE).inputFiles())
     changes = Changeset(store)
-    changes.append(NOTE, spark.range(4, numPartitions=2))
-    first_file, _ = sorted(Path(name).name for name in changes.commit().rows(NOTE).inputFiles())
-    changes.delete(NOTE, spark.range(1))
+    changes.delete(NOTE, notes(spark, (1, "b")).select(by))
     changes.commit()
-    assert [Path(path).name for path in store.unlisted_paths()] == [first_file]
-
-    store.compact(NOTE)
-    assert column(store.read(NOTE), "id") == [1, 2, 3]
-    assert len(store.read(NOTE).inputFiles()) == 1
-    assert [Path(path).is_dir() for path in store.unlisted_paths()] == [True, True]
+    replaced = before - set(store.read(NOTE).inputFiles())
+    assert [Path(name).parent.name for name in replaced] == ["part=0"]
+    assert column(store.read(NOTE), "text") == ["a", "c", "d"]
+    assert column(store.read_near(NOTE, notes(spark, (-3, ""), (None, ""))), "text") == ["a", "d"]
 
 
 def test_second_of_two_concurrent_writers_fails_and_changes_nothing(spark, store):
@@ -170,7 +170,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_process_may_take_the_shared_folder_from_the_environment(monkeypatch):
+    def folder_on(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+    monkeypatch.delenv(CHECKPOINT_VARIABLE, raising=False)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder_on("local[2]")
+    monkeypatch.setenv(CHECKPOINT_VARIABLE, "/scratch/")
+    assert folder_on("local[2]") == "/scratch"
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            folder_on(master)
