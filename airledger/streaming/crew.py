@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import floor_div, nan_to_null, total
-from airledger.functions.times import HOUR, epoch_seconds
+from airledger.functions.times import DAY, HOUR, epoch_seconds
+from airledger.operators.frames import union_all
 from airledger.plans.roster import DUTY_DAY, first_departure_per_day, per_crew_member
 from airledger.schemas import BIGINT, DATE, DOUBLE, ENTRY, INT, SCHEDULE, TIMESTAMP, Table
 from airledger.scratch import materialize
@@ -24,6 +25,7 @@ LIVE_ROSTER = Table(
         "base": BIGINT,
         "status": INT,
     },
+    partition_by="duty_date",
 )
 DUTY_PERIOD = Table(
     "duty_period",
@@ -33,7 +35,9 @@ DUTY_PERIOD = Table(
         "last_take_off": TIMESTAMP,
         "entries": BIGINT,
         "flight_hours": DOUBLE,
+        "filed_under": TIMESTAMP,
     },
+    partition_by="filed_under",
 )
 
 
@@ -52,24 +56,29 @@ def stream_crew_duty_periods(
 
     A late entry can join two periods that were written long ago. Spark's session windows can't take
     rows back, so each batch is merged with its crew members' written periods instead, and replaces
-    the ones it touches.
+    the ones it touches. Periods are filed under their first day, and the few that last longer than
+    a day on their own, so a batch only reads those and the days around its take-offs.
     """
     feed = Feed(spark, folder, stream)
 
     def merge_periods(changes: Changeset, batch: DataFrame) -> None:
-        spells = _spells(batch).withColumn("is_new", F.lit(True))
-        written = changes.read(DUTY_PERIOD).join(spells, "crew_id", "left_semi")
-        both = spells.unionByName(written.withColumn("is_new", F.lit(False)))
-        touched = materialize(_in_touched_periods(both), "spells")
-        changes.delete(DUTY_PERIOD, touched.where("NOT is_new").select("crew_id", "first_take_off"))
-        changes.append(DUTY_PERIOD, _combined(touched, "period"))
+        spells = materialize(_spells(batch).withColumn("is_new", F.lit(True)), "spells")
+        near = feed.store.read_near(DUTY_PERIOD, _places_of_neighbours(spells))
+        written = near.join(spells, "crew_id", "left_semi").withColumn("is_new", F.lit(False))
+        touched = materialize(_in_touched_periods(union_all([spells, written])), "spells")
+        replaced = touched.where("NOT is_new")
+        changes.delete(DUTY_PERIOD, replaced.select("crew_id", "first_take_off"), near=replaced)
+        length = F.unix_seconds("last_take_off") - F.unix_seconds("first_take_off")
+        place = F.when(length <= DAY, F.col("first_take_off"))
+        changes.append(DUTY_PERIOD, _combined(touched, "period").withColumn("filed_under", place))
 
     take_offs = per_crew_member(feed.read(ENTRY)).select(
         "crew_id",
         epoch_seconds("flight_date", "take_off_utc").alias("take_off"),
         nan_to_null("flight_hours_decimal").alias("flight_hours"),
     )
-    return feed.run(take_offs.where(F.isnotnull("take_off")), DUTY_PERIOD, merge_periods)
+    periods = feed.run(take_offs.where(F.isnotnull("take_off")), DUTY_PERIOD, merge_periods)
+    return periods.drop("filed_under")
 
 
 def _spells(take_offs: DataFrame) -> DataFrame:
@@ -89,6 +98,13 @@ def _spells(take_offs: DataFrame) -> DataFrame:
     return _combined(single, "slot")
 
 
+def _places_of_neighbours(spells: DataFrame) -> DataFrame:
+    """Where any period within a rest of a spell is filed: from two days before to one after."""
+    start = F.unix_seconds("first_take_off")
+    days = [F.timestamp_seconds(start + days * DAY) for days in (-2, -1, 0, 1)]
+    return spells.select(F.explode(F.array(F.lit(None), *days)).alias("filed_under"))
+
+
 def _in_touched_periods(spells: DataFrame) -> DataFrame:
     """Number the ``period`` of each spell, and keep the periods that have a new one."""
     in_order = Window.partitionBy("crew_id").orderBy("first_take_off", "is_new")

@@ -59,12 +59,15 @@ class Feed:
         return self.source.read_stream(table, maxFilesPerTrigger=str(self.settings.files_per_batch))
 
     def upsert(self, updates: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
-        """Keep one row per key of a streaming aggregate in ``table``, and return the table."""
+        """Keep one row per key of a streaming aggregate in ``table``, and return the table.
+
+        A key must always be filed in the same partition. Only those of a batch are rewritten.
+        """
 
         def replace_rows(changes: Changeset, batch: DataFrame) -> None:
             if self.store.has(table):
                 batch = materialize(batch, table.name)
-                changes.delete(table, batch.select(*key))
+                changes.delete(table, batch.select(*key), near=batch)
             changes.append(table, batch)
 
         return self.run(updates, table, replace_rows)

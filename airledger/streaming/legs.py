@@ -5,17 +5,29 @@ from pyspark.sql import functions as F
 
 from airledger.functions.legs import KEY_PARTS, fingerprint
 from airledger.jobs.steps import last_entry_id
-from airledger.operators.ids import assign_ids, highest_id
+from airledger.operators.frames import union_all
+from airledger.operators.ids import assign_ids
 from airledger.plans.entries import build_entries, resolve_legs
 from airledger.plans.legs import is_accepted, new_legs, with_sheet_key
-from airledger.plans.lookups import LEG_IDS, first_sheets
-from airledger.schemas import BINARY, ENTRY, RAW_LOG, REJECTED_LEG, SHEET, SHEET_KEY, Table
+from airledger.plans.lookups import LEG_IDS
+from airledger.schemas import (
+    BINARY,
+    ENTRY,
+    RAW_LOG,
+    REJECTED_LEG,
+    SHEET,
+    SHEET_KEY,
+    STREAMED_ENTRY,
+    Table,
+)
+from airledger.scratch import materialize, new_folder
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
-from airledger.sources import Changeset
+from airledger.sources import Changeset, Tables
 from airledger.streaming.feed import DEFAULT_STREAM, Feed, StreamSettings
 
-UNIQUE_LEG = Table("unique_leg", {**RAW_LOG.types, "fingerprint": BINARY})
-STREAMED_ENTRY = Table("streamed_entry", ENTRY.types, key=("id",))
+UNIQUE_LEG = Table("unique_leg", {**RAW_LOG.types, "fingerprint": BINARY}, partition_by="leg_date")
+
+_STORED_ROWS_PER_BUCKET = 250_000
 
 
 def stream_dedupe_legs(
@@ -23,19 +35,15 @@ def stream_dedupe_legs(
 ) -> DataFrame:
     """Append each arriving leg once, dropping rows that are sent again unchanged however late.
 
-    The written table is the only memory, so no state grows beside it. A batch is compared with the
-    fingerprints stored for its own range of dates, as a repeat has the date of its original.
+    The written table is the only memory, so no state grows beside it. A repeat has the date of its
+    original, so a batch is only compared with the partitions of the dates that occur in it.
     """
     feed = Feed(spark, folder, stream)
 
     def append_first_seen(changes: Changeset, batch: DataFrame) -> None:
         legs = batch.distinct().withColumn("fingerprint", fingerprint(RAW_LOG.types))
-        if feed.store.has(UNIQUE_LEG):
-            first, last = batch.agg(F.min("leg_date"), F.max("leg_date")).first()
-            in_range = F.col("leg_date").between(F.lit(first), F.lit(last)) | F.isnull("leg_date")
-            seen = feed.store.read_where(UNIQUE_LEG, in_range, "fingerprint")
-            legs = legs.join(seen, "fingerprint", "left_anti")
-        changes.append(UNIQUE_LEG, legs)
+        seen = feed.store.read_near(UNIQUE_LEG, batch)
+        changes.append(UNIQUE_LEG, legs.join(seen, "fingerprint", "left_anti"))
 
     shown = [*KEY_PARTS, "leg_date", "take_off_utc", "from_code", "to_code", "leg_hours"]
     return feed.run(feed.read(RAW_LOG), UNIQUE_LEG, append_first_seen).select(shown)
@@ -51,20 +59,51 @@ def stream_entry_load(
 
     There is no settling delay. Sheets of the stored entry table are skipped, but the stream's own
     entries block nothing, so a sheet's legs may come in any number of batches. An entry points to
-    the first stored sheet with its key, if there is one yet.
+    the first stored sheet with its key, if there is one. The stored tables are read once, when the
+    stream starts.
     """
     feed = Feed(spark, folder, stream)
-    tables = feed.source
-    sheets = first_sheets(tables.read_or_empty(SHEET))
-    last_stored_id = last_entry_id(Changeset(feed.store))
+    stored_keys = _StoredKeys(feed.store)
+    last_id = last_entry_id(Changeset(feed.store))
 
     def append_entries(changes: Changeset, batch: DataFrame) -> None:
-        new = new_legs(with_sheet_key(batch), tables.read(ENTRY))
-        last_id = max(last_stored_id, highest_id(changes.read(STREAMED_ENTRY).select("id")))
-        legs = assign_ids(resolve_legs(new, tables, sheets), last_id, where=is_accepted()).rows
-        entries = build_entries(legs.where(is_accepted()), settings.creator_id)
+        nonlocal last_id
+        legs = with_sheet_key(batch)
+        stored = stored_keys.of(legs)
+        resolved = resolve_legs(new_legs(legs, stored.where("is_loaded")), feed.store, stored)
+        numbered = assign_ids(resolved, last_id, where=is_accepted())
+        last_id += numbered.count
+        entries = build_entries(numbered.rows.where(is_accepted()), settings.creator_id)
         changes.append(STREAMED_ENTRY, entries)
-        changes.append(REJECTED_LEG, legs.where(~is_accepted()))
+        changes.append(REJECTED_LEG, numbered.rows.where(~is_accepted()))
 
     written = feed.run(feed.read(RAW_LOG), STREAMED_ENTRY, append_entries)
     return written.select("id", SHEET_KEY, "flight_date", "take_off_utc", *LEG_IDS, "notes")
+
+
+class _StoredKeys:
+    """Each stored sheet key's first sheet ``id``, and whether it ``is_loaded`` into entries.
+
+    They are written once in buckets of a fixed size, so that a batch reads at most one bucket per
+    key however long the history is.
+    """
+
+    def __init__(self, tables: Tables) -> None:
+        entries = tables.read(ENTRY).select(SHEET_KEY, F.lit(True).alias("is_loaded"))
+        rows = union_all([entries, tables.read_or_empty(SHEET).select(SHEET_KEY, "id")])
+        buckets = rows.count() // _STORED_ROWS_PER_BUCKET + 1
+        self._bucket = F.pmod(F.hash(SHEET_KEY), F.lit(buckets))
+        keys = (
+            rows.groupBy(SHEET_KEY)
+            .agg(F.min("id").alias("id"), F.bool_or("is_loaded").alias("is_loaded"))
+            .withColumn("bucket", self._bucket)
+        )
+        folder = new_folder(tables.spark, "stored-keys")
+        keys.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        self._keys = tables.spark.read.schema(keys.schema).parquet(folder)
+
+    def of(self, legs: DataFrame) -> DataFrame:
+        wanted = materialize(legs.select(SHEET_KEY).distinct(), "keys")
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()]
+        near = self._keys.where(F.col("bucket").isin(buckets))
+        return materialize(near.join(wanted, SHEET_KEY, "left_semi"), "stored-keys")

@@ -2,28 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.operators.frames import union_all
 from airledger.plans.schedules import project_schedule
 from airledger.schemas import BIGINT, DATE, ENTRY, SCHEDULE, STRING, Table
+from airledger.scratch import materialize
+from airledger.sources import Changeset
 from airledger.streaming.feed import DEFAULT_STREAM, Feed, StreamSettings
 
+_COMPARED_COLUMNS = ["flight_date_lt", "etd_utc", "aircraft_id", "pilot_id"]
+_COMPARED = StructType([SCHEDULE.schema[name] for name in _COMPARED_COLUMNS])
+
 SCHEDULE_MATCH = Table(
-    "schedule_match", {"id": BIGINT, "outcome": STRING, "flight_date": DATE}, key=("id",)
+    "schedule_match",
+    {
+        "id": BIGINT,
+        "outcome": STRING,
+        "flight_date": DATE,
+        "entry": _COMPARED,
+        "schedule": _COMPARED,
+    },
+    key=("id",),
+    partition_by="id",
+    ids_per_partition=2**20,
 )
 
-_COMPARED_COLUMNS = ["flight_date_lt", "etd_utc", "aircraft_id", "pilot_id"]
-
 
 def stream_entry_schedule_match(
     spark: SparkSession, folder: str, stream: StreamSettings = DEFAULT_STREAM
 ) -> DataFrame:
     """Keep for each id whether its entry and schedule have both arrived, and whether they agree.
 
-    An outer join of two streams reports a lone row only after a deadline, and then for good. One
-    aggregate over both feeds reports it at once and revises that whenever the partner comes.
+    An outer join of two streams reports a lone row only after a deadline, and then for good. Here
+    it is reported at once, and revised whenever the partner comes. It waits in the written table,
+    so the stream keeps no state.
     """
     feed = Feed(spark, folder, stream)
+
+    def match_partners(changes: Changeset, batch: DataFrame) -> None:
+        batch = materialize(batch, "arrivals")
+        near = feed.store.read_near(SCHEDULE_MATCH, batch)
+        waiting = near.join(batch, "id", "left_semi").select(batch.columns)
+        changes.delete(SCHEDULE_MATCH, waiting.select("id"))
+        changes.append(SCHEDULE_MATCH, _outcomes(batch.unionByName(waiting)))
+
     compared = F.struct(*_COMPARED_COLUMNS)
     arrivals = union_all(
         [
@@ -31,13 +54,17 @@ def stream_entry_schedule_match(
             feed.read(SCHEDULE).select("id", compared.alias("schedule")),
         ]
     )
-    entry, schedule = F.max("entry"), F.max("schedule")
+    return feed.run(arrivals, SCHEDULE_MATCH, match_partners).drop("entry", "schedule")
+
+
+def _outcomes(sides: DataFrame) -> DataFrame:
+    entry, schedule = F.col("entry"), F.col("schedule")
     outcome = (
         F.when(schedule.isNull(), "entry_only")
         .when(entry.isNull(), "schedule_only")
         .when(entry == schedule, "agrees")
         .otherwise("differs")
     )
+    pairs = sides.groupBy("id").agg(F.max(entry).alias("entry"), F.max(schedule).alias("schedule"))
     flight_date = F.coalesce(entry, schedule)["flight_date_lt"]
-    matches = arrivals.groupBy("id").agg(outcome.alias("outcome"), flight_date.alias("flight_date"))
-    return feed.upsert(matches, SCHEDULE_MATCH, ["id"])
+    return pairs.withColumns({"outcome": outcome, "flight_date": flight_date})

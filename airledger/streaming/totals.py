@@ -8,17 +8,22 @@ from airledger.functions.numbers import floor_div
 from airledger.functions.times import HOUR, epoch_seconds
 from airledger.plans.legs import with_sheet_key
 from airledger.plans.sheets import SHEET_FIGURES, sheet_totals
-from airledger.schemas import BIGINT, RAW_LOG, SHEET, SHEET_KEY, STRING, TIMESTAMP, Table
+from airledger.schemas import BIGINT, DATE, RAW_LOG, SHEET, SHEET_KEY, STRING, TIMESTAMP, Table
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.streaming.feed import DEFAULT_STREAM, Feed, StreamSettings
 
 # What an aircraft's status shows, in the order that decides which of two legs is the later.
 _STATUS_COLUMNS = ["leg_date", "take_off_utc", "end_hobbs", "to_code", "fuel_return"]
 
-SHEET_TOTALS = Table("sheet_totals", SHEET.types_of(SHEET_KEY, *SHEET_FIGURES))
+SHEET_TOTALS = Table(
+    "sheet_totals",
+    {**SHEET.types_of(SHEET_KEY, *SHEET_FIGURES), "filed_under": DATE},
+    partition_by="filed_under",
+)
 HOURLY_DEPARTURES = Table(
     "hourly_departures",
     {"from_code": STRING, "hour_start": TIMESTAMP, "departures": BIGINT, "passengers": BIGINT},
+    partition_by="hour_start",
 )
 AIRCRAFT_STATUS = Table(
     "aircraft_status", {**RAW_LOG.types_of("ac", *_STATUS_COLUMNS), "legs_seen": BIGINT}
@@ -28,9 +33,16 @@ AIRCRAFT_STATUS = Table(
 def stream_sheet_totals(
     spark: SparkSession, folder: str, stream: StreamSettings = DEFAULT_STREAM
 ) -> DataFrame:
-    """Keep each sheet's totals current as legs arrive, with no settling delay and no leg lost."""
+    """Keep each sheet's totals current as legs arrive, with no settling delay and no leg lost.
+
+    A sheet is filed under the date that it had when it was first seen. A late leg may give it an
+    earlier date, but never moves it, so a batch knows which partitions to replace.
+    """
     feed = Feed(spark, folder, stream)
-    return feed.upsert(sheet_totals(with_sheet_key(feed.read(RAW_LOG))), SHEET_TOTALS, [SHEET_KEY])
+    legs = with_sheet_key(feed.read(RAW_LOG)).withColumn("batch_time", F.current_timestamp())
+    first_seen = F.min(F.struct("batch_time", F.isnull("leg_date"), "leg_date"))
+    totals = sheet_totals(legs, first_seen["leg_date"].alias("filed_under"))
+    return feed.upsert(totals, SHEET_TOTALS, [SHEET_KEY]).drop("filed_under")
 
 
 def stream_airport_departures(
@@ -53,14 +65,19 @@ def stream_aircraft_status(
     folder: str,
     stream: StreamSettings = DEFAULT_STREAM,
     settings: RunSettings = DEFAULT_SETTINGS,
+    *,
+    follow_clock: bool = False,
 ) -> DataFrame:
     """Keep each aircraft's position, meter and fuel after its latest leg, in any order of arrival.
 
     Legs dated after the run date are typing errors that would stay the latest for months, and are
-    skipped. For a stream that keeps running, the run date moves on with the clock.
+    skipped.
+
+    Args:
+        follow_clock: take the day of each batch as the run date, for a stream that runs for days.
     """
     feed = Feed(spark, folder, stream)
-    today = F.current_date() if stream.interval else F.lit(settings.run_date)
+    today = F.current_date() if follow_clock else F.lit(settings.run_date)
     status = (
         feed.read(RAW_LOG)
         .dropna(subset=["ac", "take_off_utc"])

@@ -4,14 +4,15 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airledger import streaming
+from airledger import jobs, streaming
 from airledger.schemas import ENTRY, RAW_LOG, REJECTED_LEG, SCHEDULE
 from airledger.sources import Warehouse
-from airledger.streaming import duckdb_sql
+from airledger.streaming import crew, duckdb_sql, legs, matching, totals
 from airledger.streaming.feed import StreamSettings
 from tests.logbooks import add_file, awkward_logbook, clock, march, worked_logbook, write_logbook
 from tests.support import assert_matches_sql, column, tuples
@@ -27,6 +28,8 @@ STREAMS = {
     streaming.stream_sheet_totals: (duckdb_sql.RUNNING_SHEET_TOTALS, [RAW_LOG]),
 }
 
+FIRST_AND_LAST_DAY = {"2025-03-01", "2025-03-28"}
+
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, job):
@@ -84,7 +87,84 @@ def test_entry_stream_quarantines_each_rejected_leg_once(spark, worked, tmp_path
     assert column(rejects, "verdict") == ["no_date", "no_flight_type", "no_sheet_key"]
 
 
-def test_running_stream_takes_in_new_files_and_legs_up_to_the_present_day(spark, worked, tmp_path):
+def test_batch_load_after_a_stream_issues_no_id_twice(spark, worked, tmp_path):
+    settings = StreamSettings(into=str(tmp_path / "out"))
+    assert column(streaming.stream_entry_load(spark, worked, settings), "id") == [1, 2, 3, 4, 5]
+    loaded = jobs.load_entries(spark, Warehouse(spark, settings.into, worked))
+    assert column(loaded, "id") == [6, 7, 8, 9]
+    add_file(worked, RAW_LOG, [worked_logbook()[RAW_LOG][0] | {"fl_serial": "next"}])
+    assert column(streaming.stream_entry_load(spark, worked, settings), "id")[5:] == [10]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "partitions"),
+    [
+        (streaming.stream_sheet_totals, totals.SHEET_TOTALS, FIRST_AND_LAST_DAY),
+        (streaming.stream_airport_departures, totals.HOURLY_DEPARTURES, FIRST_AND_LAST_DAY),
+        (streaming.stream_duty_roster, crew.LIVE_ROSTER, FIRST_AND_LAST_DAY),
+        (streaming.stream_crew_duty_periods, crew.DUTY_PERIOD, FIRST_AND_LAST_DAY),
+        (streaming.stream_dedupe_legs, legs.UNIQUE_LEG, FIRST_AND_LAST_DAY),
+        (streaming.stream_entry_schedule_match, matching.SCHEDULE_MATCH, {"0", "27"}),
+    ],
+)
+def test_batch_reads_and_writes_only_its_own_partitions(
+    spark, tmp_path, monkeypatch, job, table, partitions
+):
+    def flights(days, numbers):
+        return [
+            {"id": day * 2**20 + n, "log_year": 2025, "ac": f"AC-{n % 30}", "fl_serial": str(day)}
+            | {"pilot_id": n % 30, "from_code": "HUB", "take_off_utc": 999 - n, "etd_lt": 999 - n}
+            | dict.fromkeys(["leg_date", "flight_date", "flight_date_lt"], march(1 + day))
+            for day in days
+            for n in numbers
+        ]
+
+    sql, arriving = STREAMS[job]
+    history = flights(range(0, 30, 3), range(20))
+    folder = write_logbook(tmp_path / "in", {arriving[0]: history})
+    settings = StreamSettings(into=str(tmp_path / "out"))
+    job(spark, folder, settings)
+    before = set(Path(settings.into, table.name).glob("*/part=*"))
+
+    add_file(folder, arriving[-1], flights([0, 27], range(10, 60)))
+    read, reads = Warehouse._read, []
+    monkeypatch.setattr(Warehouse, "_read", lambda *args: reads.append(set(args[2])) or read(*args))
+    assert_matches_sql(job(spark, folder, settings), folder, sql)
+    *of_batch, of_result = reads
+    written = set(Path(settings.into, table.name).glob("*/part=*")) - before
+    assert set().union(*of_batch) == {path.name[5:] for path in written} == partitions
+    assert len(of_result) == 10
+
+
+def test_late_leg_gives_a_sheet_an_earlier_date_without_doubling_it(spark, worked, tmp_path):
+    settings = StreamSettings(into=str(tmp_path / "out"))
+    streaming.stream_sheet_totals(spark, worked, settings)
+    add_file(worked, RAW_LOG, [worked_logbook()[RAW_LOG][3] | {"leg_date": march(2)}])
+    sheets = streaming.stream_sheet_totals(spark, worked, settings)
+    expected = [(march(1), 4), (march(2), 2), (march(11), 2)]
+    assert tuples(sheets, "flight_date", "total_legs") == expected
+
+
+def test_period_of_many_days_is_found_from_its_far_end(spark, tmp_path):
+    entries = [
+        {"id": n, "pilot_id": 1, "flight_date": march(1), "take_off_utc": n * crew.REST_SECONDS}
+        for n in range(22)
+    ]
+    folder = write_logbook(tmp_path / "in", {ENTRY: entries[:-1]})
+    settings = StreamSettings(into=str(tmp_path / "out"))
+    streaming.stream_crew_duty_periods(spark, folder, settings)
+    add_file(folder, ENTRY, entries[-1:])
+    assert tuples(streaming.stream_crew_duty_periods(spark, folder, settings)) == [
+        (1, datetime(2025, 3, 1), datetime(2025, 3, 8), 22, 0.0)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("follow_clock", "latest"), [(False, (march(2), 3)), (True, (march(25), 4))]
+)
+def test_running_stream_keeps_its_run_date_unless_told_to_follow_the_clock(
+    spark, worked, tmp_path, follow_clock, latest
+):
     settings = StreamSettings(into=str(tmp_path / "out"), interval="100 milliseconds")
 
     def wait_for_commit(version):
@@ -95,7 +175,9 @@ def test_running_stream_takes_in_new_files_and_legs_up_to_the_present_day(spark,
 
     leg = {"ac": "AC-1", "take_off_utc": 0}
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(streaming.stream_aircraft_status, spark, worked, settings)
+        running = pool.submit(
+            streaming.stream_aircraft_status, spark, worked, settings, follow_clock=follow_clock
+        )
         try:
             wait_for_commit(1)
             days = (march(25), march(25).replace(year=9000))
@@ -105,7 +187,7 @@ def test_running_stream_takes_in_new_files_and_legs_up_to_the_present_day(spark,
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert tuples(running.result(), "ac", "leg_date", "legs_seen")[0] == ("AC-1", march(25), 4)
+    assert tuples(running.result(), "ac", "leg_date", "legs_seen")[0] == ("AC-1", *latest)
 
 
 def test_stream_leaves_the_session_as_it_found_it(spark, worked):
