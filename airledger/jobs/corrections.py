@@ -3,33 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.jobs.steps import overwrite_roster
-from airledger.operators.frames import fit_layout, union_all
+from airledger.functions.numbers import nan_to_null
+from airledger.jobs.steps import delete_entries, overwrite_roster
+from airledger.operators.frames import union_all
 from airledger.operators.joins import lookup_join
 from airledger.plans.corrections import (
     CARRIED_COLUMNS,
     corrected_entries,
-    latest_versions,
-    withdrawn_entries,
+    corrected_schedules,
+    retotalled_sheets,
+)
+from airledger.plans.legs import (
+    distinct_loaded_keys,
+    leg_identity,
+    scan_settled_legs,
+    with_sheet_key,
+)
+from airledger.plans.sheets import ROLLUP_INPUTS
+from airledger.plans.versions import (
+    current_versions,
+    journalled_sendings,
+    repeated_sendings,
+    vanished_entries,
 )
-from airledger.plans.legs import distinct_loaded_keys, is_settled, with_sheet_key
-from airledger.plans.schedules import complete_schedules, project_schedule
-from airledger.plans.sheets import sheet_totals
 from airledger.schemas import (
     ENTRY,
     FLIGHT_AIRPORT,
-    LINK,
+    LEG_VERSION,
     RAW_LOG,
     SCHEDULE,
     SHEET,
     SHEET_KEY,
-    Table,
+    WITHDRAWN_ENTRY,
 )
 from airledger.scratch import materialize
 from airledger.settings import DEFAULT_SETTINGS, RunSettings
-from airledger.sources import Changeset, Source, open_store
-
-WITHDRAWN_ENTRY = Table("withdrawn_entry", ENTRY.types, key=("id",))
+from airledger.sources import Changeset, Source, Tables, open_store
 
 
 def apply_leg_corrections(
@@ -37,44 +46,72 @@ def apply_leg_corrections(
 ) -> DataFrame:
     """Carry corrected and withdrawn legs through to entries, schedules, sheet totals and roster.
 
-    A leg is *corrected* if the raw log holds it in differing versions; its entries take the values
-    of the version that arrived last. Other entries keep theirs, as many were keyed from paper. A
-    leg is *withdrawn* if the log has the rest of its sheet's day but no trace of the leg, not even
-    a mistyped one. Its entries move to ``withdrawn_entry`` and lose their schedules and links.
+    A leg is *corrected* if it was sent in differing versions. Its entries and their schedules take
+    from the newest version just the values that differ between the versions. The entries of a
+    *withdrawn* leg move to ``withdrawn_entry`` and lose their schedules and links. The sheets of
+    both kinds of leg are totalled again with each leg counted once, and the roster is rebuilt.
+
+    Versions and withdrawals come from the journal ``raw_leg_version``. Without one, the raw log
+    must be Parquet files in order of arrival, and a leg is withdrawn if it has vanished from them.
+
+    Returns one row per changed entry, with the columns that changed.
 
-    The sheets of both kinds are totalled again with each leg counted once, and the roster is
-    rebuilt. Returns one row per changed entry, with the columns that changed.
+    Raises:
+        ValueError: if there is no journal and the raw log has no order.
     """
     store = open_store(spark, source)
-    entries, whole_log = store.read(ENTRY), with_sheet_key(store.read(RAW_LOG))
-    latest = latest_versions(whole_log.where(is_settled(settings.cutoff)), entries)
-    corrected = materialize(corrected_entries(entries, latest, store), "corrected")
-    withdrawn = materialize(withdrawn_entries(entries, latest, whole_log), "withdrawn")
-    actions = {"corrected": corrected, "withdrawn": withdrawn}
-    found = union_all(rows.withColumn("action", F.lit(name)) for name, rows in actions.items())
-
-    if not found.isEmpty():
-        changes = Changeset(store)
-        _withdraw(changes, withdrawn.select("id"))
-        _correct(changes, corrected)
-        touched = lookup_join(latest, distinct_loaded_keys(found), SHEET_KEY, "left_semi")
-        changes.update_from(SHEET, sheet_totals(touched), on=SHEET_KEY)
+    current, withdrawn = _versions_and_withdrawn_entries(store, settings)
+    revised = current.where("NOT is_withdrawn AND size(revised) > 0")
+    corrected = materialize(corrected_entries(store.read(ENTRY), revised, store), "corrected")
+
+    touched = [revised, current.where("is_withdrawn"), withdrawn]
+    keys = distinct_loaded_keys(union_all(rows.select(SHEET_KEY) for rows in touched))
+    legs = scan_settled_legs(store, settings.cutoff, *ROLLUP_INPUTS, "take_off_utc")
+    sheets = retotalled_sheets(store.read(SHEET), materialize(keys, "keys"), legs, current)
+    sheets = materialize(sheets, "totals")
+
+    changes, report = Changeset(store), _report(corrected, withdrawn)
+    if not report.isEmpty():
+        schedules = corrected_schedules(store.read(SCHEDULE), corrected, store.read(FLIGHT_AIRPORT))
+        delete_entries(changes, withdrawn.select("id"))
+        changes.append(WITHDRAWN_ENTRY, withdrawn)
+        changes.update_from(ENTRY, corrected.select("id", *CARRIED_COLUMNS))
+        changes.update_from(SCHEDULE, materialize(schedules, "corrected"))
         overwrite_roster(changes)
-        changes.commit()
-    shown = ["id", "action", SHEET_KEY, "flight_date", "take_off_utc", "changed_columns"]
-    return found.select(*shown, "old_hours", F.col("flight_hours_decimal").alias("new_hours"))
+    if not sheets.isEmpty():
+        changes.update_from(SHEET, sheets)
+    changes.commit()
+    return report
+
+
+def _versions_and_withdrawn_entries(
+    tables: Tables, settings: RunSettings
+) -> tuple[DataFrame, DataFrame]:
+    has_journal = tables.has(LEG_VERSION)
+    sendings = (journalled_sendings if has_journal else repeated_sendings)(tables, settings.cutoff)
+    current, entries = materialize(current_versions(sendings), "versions"), tables.read(ENTRY)
+    if has_journal:
+        named = entries.withColumn("leg", leg_identity("flight_date"))
+        gone = current.where("is_withdrawn").select("leg")
+        withdrawn = lookup_join(named, gone, "leg", "left_semi").drop("leg")
+    else:
+        gone = vanished_entries(entries, with_sheet_key(tables.read(RAW_LOG)), settings.cutoff)
+        withdrawn = entries.join(gone, "id", "left_semi")
+    return current, materialize(withdrawn, "withdrawn")
 
 
-def _withdraw(changes: Changeset, ids: DataFrame) -> None:
-    changes.append(WITHDRAWN_ENTRY, changes.read(ENTRY).join(ids, "id", "left_semi"))
-    changes.delete(ENTRY, ids)
-    changes.delete(SCHEDULE, ids)
-    changes.delete(LINK, ids.toDF("log_entry_id"))
+def _report(corrected: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    hours = nan_to_null("flight_hours_decimal")
 
+    def rows(entries: DataFrame, action: str, **details) -> DataFrame:
+        leg = (SHEET_KEY, "flight_date", "take_off_utc")
+        named = (value.alias(name) for name, value in details.items())
+        return entries.select("id", F.lit(action).alias("action"), *leg, *named)
 
-def _correct(changes: Changeset, corrected: DataFrame) -> None:
-    """Update the entries, and derive their schedules afresh without touching their status."""
-    changes.update_from(ENTRY, corrected.select("id", *CARRIED_COLUMNS))
-    implied = fit_layout(project_schedule(corrected), SCHEDULE.types)
-    schedules = complete_schedules(implied, changes.read(FLIGHT_AIRPORT))
-    changes.update_from(SCHEDULE, schedules.drop("flight_status_id"))
+    changed = {"changed_columns": F.array_join("changed", ","), "old_hours": F.col("old_hours")}
+    return union_all(
+        [
+            rows(corrected, "corrected", **changed, new_hours=hours),
+            rows(withdrawn, "withdrawn", old_hours=hours),
+        ]
+    )

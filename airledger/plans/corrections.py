@@ -1,134 +1,141 @@
-"""Finding the stored entries whose leg has since been corrected or withdrawn."""
+"""What a corrected leg changes in its stored entries, schedules and sheet.
+
+Only values that follow from a revised raw column are touched. The others may have been keyed from
+paper or mended by hand, and stay as they are stored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.legs import fingerprint, split_sheet_key
-from airledger.functions.numbers import nan_to_null
-from airledger.functions.times import time_of_day
-from airledger.operators.frames import union_all
+from airledger.functions.notes import revised_notes
+from airledger.functions.numbers import nan_to_null, or_zero
 from airledger.operators.joins import join_lookups, lookup_join, measured
-from airledger.plans.entries import UNSTORED_ENTRY_TYPES, build_entries
-from airledger.plans.legs import distinct_loaded_keys, leg_identity
+from airledger.plans.entries import ENTRY_NAMES, build_entries
+from airledger.plans.legs import leg_identity
 from airledger.plans.lookups import airport_lookups, crew_lookups
-from airledger.plans.sheets import ROLLUP_INPUTS
-from airledger.schemas import CUSTOMER, DOUBLE, ENTRY, RAW_LOG, SHEET_KEY
-from airledger.scratch import materialize
+from airledger.plans.schedules import complete_schedules, project_schedule, without_local_times
+from airledger.plans.sheets import ROLLUP_INPUTS, sheet_totals
+from airledger.schemas import CUSTOMER, DOUBLE, ENTRY, OPTIONAL_LEG_TYPES, SHEET_KEY
 from airledger.sources.tables import Tables
 
-# What identifies an entry or records its handling. A correction carries all other columns.
-_KEPT_COLUMNS = {
-    "id",
-    SHEET_KEY,
-    "raw_serial_number",
-    "flight_date",
-    "take_off_utc",
-    "logsheet_id",
-    "aircraft_id",
-    "created_by_user_id",
-    "is_locked",
-    "is_verified",
+# The raw column that each correctable column of an entry follows from.
+_RAW_INPUTS = {
+    "flight_type_id": "customer",
+    "pilot_id": "pic",
+    "copilot_id": "sic",
+    "departure_id": "from_code",
+    "arrival_id": "to_code",
+    **{name: raw for raw, name in ENTRY_NAMES.items() if raw not in ("fl_serial", "leg_date")},
+    "is_refueled": "refuelling",
+    **{name: name for name in OPTIONAL_LEG_TYPES if name != "take_off_utc"},
 }
-CARRIED_COLUMNS = [name for name in UNSTORED_ENTRY_TYPES if name not in _KEPT_COLUMNS]
-
+CARRIED_COLUMNS = [*_RAW_INPUTS, "notes"]
 
-def latest_versions(legs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The last version of each leg of a loaded sheet, and whether it ``was_corrected``.
+# The entry column that each correctable column of a schedule copies.
+_ENTRY_INPUTS = {
+    "eta_utc": "land_utc",
+    "flight_time_decimal": "flight_hours_decimal",
+    **{
+        name: name
+        for name in ("flight_type_id", "departure_id", "arrival_id", "pilot_id", "copilot_id")
+    },
+    "notes": "notes",
+}
+# The entry columns that each post-processed column of a schedule is worked out from.
+_DERIVED_FROM = {
+    "etd_lt": ["departure_id"],
+    "eta_lt": ["arrival_id", "land_utc"],
+    "base_id": ["departure_id"],
+    "area_id": ["departure_id"],
+}
 
-    The legs must come straight from files. Those are taken to arrive in the order of their names,
-    and rows in their order within a file. Legs without a take-off time can't be told apart, so each
-    stands for itself. Repeats are found on identities alone, and only they are compared in full;
-    a leg that was sent once keeps just its identity and what sheet totals need.
-    """
-    arrival = F.struct("_metadata.file_path", "_metadata.row_index")
-    placed = legs.withColumns({"arrival": arrival, "leg": leg_identity("leg_date")})
-    loaded = lookup_join(placed, distinct_loaded_keys(entries), SHEET_KEY, "left_semi")
-    copies = loaded.where(F.isnotnull("take_off_utc")).groupBy("leg").count()
-    repeated = measured(copies.where(F.col("count") > 1).select("leg"))
-    last_of_repeated = (
-        lookup_join(placed, repeated, "leg", "left_semi")
-        .withColumn("version", fingerprint(RAW_LOG.types))
-        .groupBy("leg")
-        .agg(
-            F.max_by(F.struct(*legs.columns), "arrival").alias("latest"),
-            (F.min("version") != F.max("version")).alias("was_corrected"),
-        )
-        .select("latest.*", "was_corrected")
-    )
-    single = lookup_join(loaded, repeated, "leg", "left_anti", keyed_like=placed)
-    figures = single.select(SHEET_KEY, "take_off_utc", *ROLLUP_INPUTS)
-    parts = [materialize(last_of_repeated, "repeated-legs"), materialize(figures, "single-legs")]
-    return union_all(parts).fillna(False, "was_corrected")
 
+def corrected_entries(entries: DataFrame, corrected: DataFrame, tables: Tables) -> DataFrame:
+    """The entries that their ``corrected`` leg changes, as they will be, with ``changed`` columns.
 
-def corrected_entries(entries: DataFrame, latest: DataFrame, tables: Tables) -> DataFrame:
-    """The entries that differ from their corrected leg: new values and ``changed_columns``."""
-    # A customer with no flight type, or with several, gives no reason to change an entry's type.
+    A corrected name or code that does not resolve gives a null id and a note, as in a load. A
+    customer with no flight type, or with several, gives no reason to change an entry's type.
+    """
     sure_types = (
         tables.read(CUSTOMER)
         .groupBy("customer")
         .agg(F.when(F.min("dev_id") == F.max("dev_id"), F.min("dev_id")).alias("flight_type_id"))
     )
-    resolved = join_lookups(
-        latest.where("was_corrected"), sure_types, *crew_lookups(tables), *airport_lookups(tables)
-    )
-    identity = leg_identity("flight_date").alias("leg")
-    fresh = build_entries(resolved, creator_id=0).select(
-        identity, SHEET_KEY, "flight_date", "take_off_utc", *CARRIED_COLUMNS
+    resolved = join_lookups(corrected, sure_types, *crew_lookups(tables), *airport_lookups(tables))
+    fresh = build_entries(resolved, 0, "leg", "revised").select(
+        "leg", "revised", F.struct(*CARRIED_COLUMNS).alias("fresh")
     )
-    old_values = [
-        nan_to_null(name).alias(name) if ENTRY.types[name] == DOUBLE else name
-        for name in CARRIED_COLUMNS
-    ]
-    stored = entries.select("id", "aircraft_id", identity, F.struct(*old_values).alias("old"))
-    differing = [
-        F.when(~F.col(name).eqNullSafe(F.col(f"old.{name}")), name) for name in CARRIED_COLUMNS
-    ]
+    stored = entries.withColumn("leg", leg_identity("flight_date"))
+
+    values = {
+        name: F.expr(f"if(array_contains(revised, '{raw}'), fresh.{name}, {name})")
+        for name, raw in _RAW_INPUTS.items()
+    }
+    values["flight_type_id"] = F.coalesce(values["flight_type_id"], "flight_type_id")
+    values["notes"] = revised_notes("notes", "fresh.notes", "revised")
+
+    def if_changed(name: str) -> Column:
+        old, new = F.col(name), values[name]
+        if ENTRY.types[name] == DOUBLE:
+            old, new = nan_to_null(old), nan_to_null(new)
+        return F.when(~new.eqNullSafe(old), name)
+
+    changed = F.array_compact(F.array(*map(if_changed, values)))
+    old_hours = nan_to_null("flight_hours_decimal")
     return (
         lookup_join(stored, measured(fresh), "leg", "inner")
-        .withColumn("flight_type_id", F.coalesce("flight_type_id", "old.flight_type_id"))
-        .withColumn("changed_columns", F.concat_ws(",", *differing))
-        .where(F.col("changed_columns") != "")
-        .withColumn("old_hours", F.col("old.flight_hours_decimal"))
-        .drop("leg", "old")
+        .withColumns({**values, "changed": changed, "old_hours": old_hours})
+        .where(F.size("changed") > 0)
+        .drop("leg", "revised", "fresh")
     )
 
 
-def withdrawn_entries(entries: DataFrame, latest: DataFrame, whole_log: DataFrame) -> DataFrame:
-    """The entries that a fully timed day of their sheet lacks, and that left no trace elsewhere.
+def corrected_schedules(schedules: DataFrame, entries: DataFrame, airports: DataFrame) -> DataFrame:
+    """The correctable columns of the stored schedules of ``corrected_entries``, as they will be."""
 
-    Most legs that seem to be gone are still there with one value mistyped. So ``whole_log``, with
-    its undated, unsettled and keyless legs, is searched for them before an entry is given up.
-    """
-    sheet_day = [SHEET_KEY, "flight_date"]
-    logged = latest.select(SHEET_KEY, F.col("leg_date").alias("flight_date"), "take_off_utc")
-    timed_days = (
-        logged.groupBy(sheet_day)
-        .agg(F.every(F.isnotnull("take_off_utc")).alias("timed"))
-        .where("timed")
+    def new_if_changed(name: str, new: Column, old: Column, inputs: list[str]) -> Column:
+        return F.when(F.arrays_overlap("changed", F.lit(inputs)), new).otherwise(old).alias(name)
+
+    implied = project_schedule(entries, "changed").select(
+        "id", "changed", F.struct(*_ENTRY_INPUTS).alias("implied")
     )
-    registration = split_sheet_key(SHEET_KEY)["aircraft_registration"]
-    timed = entries.where(F.isnotnull("take_off_utc")).select(
-        "id",
-        *logged.columns,
-        nan_to_null("flight_hours_decimal").alias("old_hours"),
-        _traces(registration, "raw_serial_number", "flight_date").alias("traces"),
+    edited = schedules.join(implied, "id").withColumns(
+        {
+            name: new_if_changed(name, F.col(f"implied.{name}"), F.col(name), [source])
+            for name, source in _ENTRY_INPUTS.items()
+        }
     )
-    unlogged = lookup_join(timed, logged.dropna(), logged.columns, "left_anti")
-    missing = measured(lookup_join(unlogged, timed_days, sheet_day, "left_semi", keyed_like=timed))
-
-    sought = missing.select("id", F.explode("traces").alias("trace"))
-    left = whole_log.select(F.explode(_traces("ac", "fl_serial", "leg_date")).alias("trace"))
-    found = lookup_join(left, sought.select("trace").distinct(), "trace", "left_semi").distinct()
-    traced = lookup_join(sought, found, "trace", "left_semi")
-    return missing.join(traced, "id", "left_anti").drop("traces")
-
-
-def _traces(registration: Column | str, serial: str, day: str) -> Column:
-    """Hashes of which one survives a mistyped date, year, registration or serial."""
-    take_off = time_of_day("take_off_utc")
-    return F.array(
-        F.xxhash64(SHEET_KEY, take_off),
-        F.xxhash64(registration, day, take_off),
-        F.xxhash64(serial, day, take_off, time_of_day("land_utc")),
+    reset = without_local_times(edited.withColumn("stored", F.struct(*_DERIVED_FROM)))
+    derived = (
+        new_if_changed(name, F.col(name), F.col(f"stored.{name}"), inputs)
+        for name, inputs in _DERIVED_FROM.items()
+    )
+    return complete_schedules(reset, airports).select("id", *_ENTRY_INPUTS, *derived)
+
+
+def retotalled_sheets(
+    sheets: DataFrame, keys: DataFrame, legs: DataFrame, current: DataFrame
+) -> DataFrame:
+    """The new figures of the ``sheets`` with these ``keys`` whose figures are out of date.
+
+    Each of the settled ``legs`` counts once, in its ``current`` version, and withdrawn ones not at
+    all. A date or meter reading that no remaining leg gives stays as it is stored.
+    """
+    named = legs.select(SHEET_KEY, *ROLLUP_INPUTS, leg_identity("leg_date").alias("leg"))
+    logged = measured(lookup_join(named, keys, SHEET_KEY, "left_semi"))
+    single = lookup_join(logged, current.select("leg"), "leg", "left_anti")
+    versioned = lookup_join(current.where("NOT is_withdrawn"), keys, SHEET_KEY, "left_semi")
+    counted = single.drop("leg").unionByName(versioned.select(SHEET_KEY, *ROLLUP_INPUTS))
+    totals = keys.join(sheet_totals(counted), SHEET_KEY, "left")
+    totals = totals.select(SHEET_KEY, F.struct("*").alias("new"))
+
+    extremes = ("flight_date", "hobbs_start", "hobbs_end")
+    sums = ("total_flight_hours_decimal", "total_legs")
+    figures = {name: F.coalesce(f"new.{name}", name) for name in extremes}
+    figures |= {name: or_zero(f"new.{name}") for name in sums}
+    named = [value.alias(name) for name, value in figures.items()]
+    return (
+        lookup_join(sheets, measured(totals), SHEET_KEY, "inner")
+        .where(F.struct(*named) != F.struct(*figures))
+        .select("id", *named)
     )
