@@ -24,6 +24,7 @@ from airledger.audits.stored import (
     audit_link_integrity,
     duplicate_entries,
     reconcile_sheets_with_entries,
+    reconcile_source_with_target,
     roster_changes,
 )
 
@@ -45,6 +46,7 @@ __all__ = [
     "pilot_identity_groups",
     "profile_raw_columns",
     "reconcile_sheets_with_entries",
+    "reconcile_source_with_target",
     "roster_changes",
     "sheets_straddling_cutoff",
     "suggest_pilot_matches",

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR, epoch_seconds, seconds_between
-from airledger.operators.frames import union_all
-from airledger.operators.graph import connected_components
 from airledger.operators.intervals import overlapping_pairs
 from airledger.operators.joins import join_lookups, lookup_join
 from airledger.operators.spelling import nearest_texts
+from airledger.plans.identities import identity_groups
 from airledger.plans.roster import per_crew_member
 from airledger.schemas import PILOT, RAW_LOG, SCHEDULE
 from airledger.scratch import materialize
 from airledger.sources import Source, open_tables
 
-_SPACES = " \N{NO-BREAK SPACE}"
-
 
 def suggest_pilot_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest for each unlisted crew name the listed pilot within two edits, ignoring case."""
@@ -41,21 +38,9 @@ def suggest_pilot_matches(spark: SparkSession, source: Source) -> DataFrame:
 def pilot_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the pilot rows that any chain of shared crew ids or shared names connects.
 
-    Names are compared in lower case and without spaces. A row is only linked to the first row with
-    its id and the first with its name, so a common name adds one link per row and not one per pair.
+    Names are compared in lower case and without spaces.
     """
-    plain_name = F.nullif(F.translate(F.lower("name"), _SPACES, ""), F.lit(""))
-    pilots = open_tables(spark, source).read(PILOT).withColumn("name", plain_name)
-
-    def links_by(shared: str) -> DataFrame:
-        first_rows = pilots.groupBy(shared).agg(F.min("id").alias("dst"))
-        linked = lookup_join(pilots, first_rows, shared, "inner")
-        return linked.select(F.col("id").alias("src"), "dst")
-
-    components = connected_components(union_all([links_by("dev_id"), links_by("name")]))
-    members = pilots.join(components.toDF("id", "component"), "id", "left").select(
-        "id", "dev_id", F.coalesce("component", "id").alias("group_id")
-    )
+    members = identity_groups(open_tables(spark, source).read(PILOT))
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_rows"), F.count_distinct("dev_id").alias("group_dev_ids")
     )

@@ -209,3 +209,34 @@ FROM (SELECT *, min(id) OVER (PARTITION BY formatted_serial_number, flight_date,
 WHERE formatted_serial_number IS NOT NULL AND flight_date IS NOT NULL AND take_off_utc IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1
 """
+
+RECONCILED_LEGS = f"""{RULES},
+raw_side AS (
+    SELECT formatted_serial_number, leg_date AS flight_date, take_off_utc, count(*) AS n,
+           sum(leg_hours) AS hours, sum(landings)::BIGINT AS landings
+    FROM settled WHERE formatted_serial_number IS NOT NULL GROUP BY ALL),
+entry_side AS (
+    SELECT formatted_serial_number, flight_date, take_off_utc, count(*) AS n,
+           sum(flight_hours_decimal) AS hours, sum(legs)::BIGINT AS landings
+    FROM entry_values
+    WHERE formatted_serial_number IS NOT NULL AND flight_date < DATE '2025-03-12' GROUP BY ALL),
+paired AS (
+    SELECT coalesce(r.formatted_serial_number, e.formatted_serial_number)
+               AS formatted_serial_number,
+           coalesce(r.flight_date, e.flight_date) AS flight_date,
+           coalesce(r.take_off_utc, e.take_off_utc) AS take_off_utc,
+           coalesce(r.n, 0) AS raw_rows, coalesce(e.n, 0) AS entries,
+           coalesce(r.hours, 0) AS raw_hours, coalesce(e.hours, 0) AS entry_hours,
+           coalesce(r.landings, 0) AS raw_landings, coalesce(e.landings, 0) AS entry_landings
+    FROM raw_side r FULL JOIN entry_side e
+        ON r.formatted_serial_number = e.formatted_serial_number AND r.flight_date = e.flight_date
+        AND r.take_off_utc IS NOT DISTINCT FROM e.take_off_utc)
+SELECT *, CASE WHEN raw_rows = 0 THEN 'no_source'
+               WHEN formatted_serial_number NOT IN (FROM loaded_keys) THEN 'not_loaded'
+               WHEN entries = 0 THEN 'skipped'
+               WHEN entries <> raw_rows THEN 'count_differs'
+               WHEN raw_landings = entry_landings AND abs(raw_hours - entry_hours) < 0.005
+                   THEN 'agrees'
+               ELSE 'figures_differ' END AS outcome
+FROM paired
+"""

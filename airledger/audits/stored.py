@@ -1,12 +1,16 @@
-"""Whether the stored tables agree with each other."""
+"""Whether the stored tables agree with each other and with the raw log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.legs import KEY_PARTS
 from airledger.functions.numbers import nan_to_null, or_zero, total
 from airledger.operators.frames import union_all
+from airledger.operators.joins import lookup_join
+from airledger.plans.legs import distinct_loaded_keys, scan_settled_legs
 from airledger.plans.roster import DUTY_DAY, ON_DUTY_STATUS, first_departure_per_day
 from airledger.schemas import ENTRY, LINK, ROSTER, SCHEDULE, SHEET, SHEET_KEY
+from airledger.settings import DEFAULT_SETTINGS, RunSettings
 from airledger.sources import Source, open_tables
 
 # Totals that are closer than this differ only by rounding.
@@ -100,6 +104,46 @@ def reconcile_sheets_with_entries(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+def reconcile_source_with_target(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Compare the settled raw legs with the stored entries, leg by leg.
+
+    A leg without an entry is ``not_loaded`` if the next load will take it, and ``skipped`` if its
+    sheet already has entries, so that only ``backfill_skipped_legs`` will.
+    """
+    tables = open_tables(spark, source)
+    leg = [SHEET_KEY, "flight_date", "take_off_utc"]
+    logged = ["leg_date", "take_off_utc", "leg_hours", "landings"]
+    raw = scan_settled_legs(tables, settings.cutoff, *KEY_PARTS, *logged)
+    entries = tables.read_columns(ENTRY, *leg, "flight_hours_decimal", "legs")
+    sides = union_all(
+        [
+            raw.select(SHEET_KEY, *logged, F.lit(1)).toDF(
+                *leg, "raw_hours", "raw_landings", "raw_rows"
+            ),
+            entries.where(F.col("flight_date") < settings.cutoff)
+            .select(*leg, nan_to_null("flight_hours_decimal"), "legs", F.lit(1))
+            .toDF(*leg, "entry_hours", "entry_landings", "entries"),
+        ]
+    ).where(F.isnotnull(SHEET_KEY))
+    figures = ["raw_rows", "entries", "raw_hours", "entry_hours", "raw_landings", "entry_landings"]
+    sums = sides.groupBy(leg).agg(*(total(name).alias(name) for name in figures))
+
+    loaded = distinct_loaded_keys(entries).withColumn("is_loaded", F.lit(True))
+    hours_agree = F.abs(F.col("raw_hours") - F.col("entry_hours")) < HOURS_TOLERANCE
+    outcome = (
+        F.when(F.col("raw_rows") == 0, "no_source")
+        .when(F.isnull("is_loaded"), "not_loaded")
+        .when(F.col("entries") == 0, "skipped")
+        .when(F.col("entries") != F.col("raw_rows"), "count_differs")
+        .when(hours_agree & (F.col("raw_landings") == F.col("entry_landings")), "agrees")
+        .otherwise("figures_differ")
+    )
+    compared = lookup_join(sums, loaded, SHEET_KEY, keyed_like=sides)
+    return compared.select(*leg, *figures, outcome.alias("outcome"))
+
+
 def roster_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Show the duty days that a roster rebuild would add, erase, or change in status or base."""
     tables = open_tables(spark, source)

@@ -21,6 +21,11 @@ from airledger.jobs.load import (
     load_sheets,
     run_load,
 )
+from airledger.jobs.merges import (
+    merge_crew_identities,
+    merge_duplicate_sheets,
+    remove_duplicate_entries,
+)
 from airledger.jobs.reload import first_load_to_roster, full_refresh, successive_loads
 from airledger.jobs.repair import (
     backfill_skipped_legs,
@@ -44,10 +49,13 @@ __all__ = [
     "load_schedules_and_links",
     "load_sheets",
     "lock_and_verify_records",
+    "merge_crew_identities",
+    "merge_duplicate_sheets",
     "post_process_schedules",
     "read_sheet_export",
     "rebuild_duty_roster",
     "relink_entries_to_sheets",
+    "remove_duplicate_entries",
     "repair_entries_from_notes",
     "resume_stopped_load",
     "run_load",

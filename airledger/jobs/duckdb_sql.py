@@ -1,10 +1,12 @@
 """What each job returns, in DuckDB SQL. New ids may come in any order, and are left out."""
 
-from airledger.plans.duckdb_sql import RULES
+from airledger.audits.duckdb_sql import IDENTITY_GROUPS
+from airledger.plans.duckdb_sql import RULES, without_nan
 from airledger.previews.duckdb_sql import PENDING_ENTRIES, PENDING_SHEETS
+from airledger.schemas import SHEET
 
 # Post-processes the subquery ``schedules``, which must come before it.
-_COMPLETED = """
+COMPLETED = """
 completed AS (
     SELECT s.* EXCLUDE (pending) REPLACE (
         CASE WHEN pending THEN (etd_utc + d.shift) % 86400 ELSE etd_lt END AS etd_lt,
@@ -19,7 +21,7 @@ completed AS (
     LEFT JOIN zones d ON d.id = departure_id LEFT JOIN zones a ON a.id = arrival_id)
 """
 
-_RELOADED = """
+RELOADED = """
 reloaded AS (
     SELECT e.*, coalesce(take_off_utc, 0) AS etd_utc, coalesce(land_utc, 0) AS eta_utc,
            (etd_utc + d.shift) % 86400 AS etd_lt, (eta_utc + a.shift) % 86400 AS eta_lt,
@@ -33,7 +35,7 @@ NEW_SHEETS = PENDING_SHEETS
 NEW_ENTRIES = PENDING_ENTRIES
 
 SHEET_STATUS_AFTER_LOAD = f"""{RULES},
-schedules AS (FROM flight_schedule), {_COMPLETED},
+schedules AS (FROM flight_schedule), {COMPLETED},
 run AS (
     SELECT count(formatted_serial_number) > 0 AS post_processed
     FROM settled ANTI JOIN loaded_keys USING (formatted_serial_number)),
@@ -65,7 +67,7 @@ FROM sheet_counts LEFT JOIN all_entries USING (formatted_serial_number)
 GROUP BY formatted_serial_number, sheets, verified_sheets
 """
 
-RELOADED_ENTRIES = f"""{RULES}, {_RELOADED}
+RELOADED_ENTRIES = f"""{RULES}, {RELOADED}
 SELECT formatted_serial_number, flight_date, flight_hours_decimal, logsheet_id, aircraft_id,
        flight_type_id, pilot_id, copilot_id, departure_id, arrival_id, etd_utc, eta_utc, etd_lt,
        eta_lt, base_id, area_id, 1 AS is_locked
@@ -73,7 +75,7 @@ FROM reloaded LEFT JOIN sheet_ids USING (formatted_serial_number)
 """
 
 # Legs that tie for a day's first departure all appear; the roster has one of them.
-FIRST_ROSTER_CANDIDATES = f"""{RULES}, {_RELOADED}
+FIRST_ROSTER_CANDIDATES = f"""{RULES}, {RELOADED}
 SELECT DISTINCT crew_id AS pilot, flight_date AS duty_date, etd_lt AS first_etd_lt,
        base_id AS base, 2 AS status
 FROM (SELECT unnest([pilot_id, copilot_id]) AS crew_id, * FROM reloaded)
@@ -126,7 +128,7 @@ JOIN texts d ON d.s = etd_utc JOIN texts a ON a.s = eta_utc
 WHERE created::DATE = (SELECT max(created)::DATE FROM logbook_entry)
 """
 
-COMPLETED_SCHEDULES = f"{RULES}, schedules AS (FROM flight_schedule), {_COMPLETED} FROM completed"
+COMPLETED_SCHEDULES = f"{RULES}, schedules AS (FROM flight_schedule), {COMPLETED} FROM completed"
 
 RAISED_FLAGS = """
 SELECT 'entry' AS record_kind, id, e.is_locked * 0 + 1 AS is_locked,
@@ -147,7 +149,7 @@ FINISHED_ENTRIES = f"""{RULES},
 schedules AS (
     FROM flight_schedule
     UNION ALL BY NAME FROM implied_schedules ANTI JOIN flight_schedule USING (id)),
-{_COMPLETED}
+{COMPLETED}
 SELECT id, id NOT IN (SELECT id FROM flight_schedule) AS schedule_added,
        id NOT IN (SELECT schedule_id FROM entry_x_schedule WHERE log_entry_id = schedule_id)
            AS link_added,
@@ -223,3 +225,64 @@ FROM (FROM implied_schedules
              flight_type_id, departure_id, arrival_id, aircraft_id, pilot_id, copilot_id, notes
       FROM flight_schedule)
 """
+
+ENTRY_SURVIVORS = """
+WITH ranked AS (
+    SELECT id, CASE WHEN formatted_serial_number IS NULL OR flight_date IS NULL
+                         OR take_off_utc IS NULL THEN id
+                    ELSE min(id) OVER (PARTITION BY formatted_serial_number, flight_date,
+                                                    take_off_utc) END AS kept_id
+    FROM logbook_entry),
+gone AS (SELECT id FROM ranked WHERE id <> kept_id),
+links AS (
+    SELECT unnest(list_distinct([log_entry_id, schedule_id])) AS id,
+           log_entry_id IN (FROM gone) OR schedule_id IN (FROM gone) AS deleted
+    FROM entry_x_schedule)
+SELECT id, kept_id, id <> kept_id AS removed,
+       id = kept_id AND id IN (SELECT id FROM flight_schedule) AS has_schedule,
+       count(*) FILTER (deleted) AS links_removed, count(*) FILTER (NOT deleted) AS links_left
+FROM ranked LEFT JOIN links USING (id) GROUP BY id, kept_id
+"""
+
+_FIRST_KNOWN_VALUES = ", ".join(
+    f"first({name} ORDER BY id) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in SHEET.columns
+    if name not in ("id", "created")
+)
+
+SHEET_SURVIVORS = f"""
+WITH sheets AS (
+    SELECT {without_nan(SHEET)},
+           if(formatted_serial_number IS NULL, id,
+              min(id) OVER (PARTITION BY formatted_serial_number)) AS kept_id,
+           (SELECT count(*) FROM logbook_entry WHERE logsheet_id = s.id) AS own_entries
+    FROM logbook_sheet s)
+SELECT kept_id AS id, {_FIRST_KNOWN_VALUES}, count(*) - 1 AS removed_sheets,
+       sum(own_entries)::BIGINT AS entries,
+       sum(if(sheets.id = kept_id, 0, own_entries))::BIGINT AS moved_entries
+FROM sheets GROUP BY kept_id
+"""
+
+MERGED_CREW = f"""{RULES},
+people AS (
+    SELECT DISTINCT dev_id, first(dev_id) OVER (PARTITION BY group_id ORDER BY id) AS person
+    FROM ({IDENTITY_GROUPS}) JOIN pilot USING (id) WHERE dev_id IS NOT NULL),
+flown AS (
+    SELECT coalesce(person, crew_id) AS person, id, flight_hours_decimal,
+           bool_or(person <> crew_id) AS moved
+    FROM crew_entries LEFT JOIN people ON dev_id = crew_id GROUP BY 1, 2, 3),
+planned AS (
+    SELECT DISTINCT coalesce(person, crew_id) AS person, id, flight_date_lt, etd_lt
+    FROM crew_schedules LEFT JOIN people ON dev_id = crew_id)
+SELECT crew_id,
+       (SELECT count(*) FROM people WHERE person = crew_id AND dev_id <> crew_id) AS retired_ids,
+       (SELECT count(*) FROM flown WHERE person = crew_id) AS entries,
+       (SELECT count(*) FROM flown WHERE person = crew_id AND moved) AS moved_entries,
+       (SELECT count(*) FROM planned WHERE person = crew_id) AS schedules,
+       (SELECT coalesce(sum(flight_hours_decimal), 0) FROM flown WHERE person = crew_id)
+           AS flight_hours,
+       (SELECT count(DISTINCT flight_date_lt) FROM planned
+        WHERE person = crew_id AND etd_lt IS NOT NULL) AS duty_days
+FROM (SELECT person AS crew_id FROM people
+      UNION SELECT person FROM flown UNION SELECT person FROM planned)
+"""

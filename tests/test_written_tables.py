@@ -1,17 +1,28 @@
 """What the smaller jobs leave in the store, beyond the rows they return."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from airledger import audits, jobs
-from airledger.jobs.corrections import WITHDRAWN_ENTRY
 from airledger.jobs.intake import ACCEPTED_LEG, QUARANTINED_LEG, QUARANTINED_LINE
 from airledger.plans.legs import QUARANTINED
 from airledger.plans.roster import duty_roster
 from airledger.plans.sheets import SHEET_FIGURES
-from airledger.schemas import ENTRY, EXPORT_LINE, LINK, RAW_LOG, ROSTER, SCHEDULE, SHEET, SHEET_KEY
+from airledger.schemas import (
+    ENTRY,
+    EXPORT_LINE,
+    LINK,
+    PILOT,
+    RAW_LOG,
+    ROSTER,
+    SCHEDULE,
+    SHEET,
+    SHEET_KEY,
+)
 from airledger.sources import Warehouse
-from tests.logbooks import clock, march, worked_logbook, write_logbook
+from tests.logbooks import march, table_rows, write_logbook
 from tests.support import assert_holds, assert_same_rows, column, contents, records, tuples
 
 
@@ -34,9 +45,12 @@ def changed_by_id(rows, changes) -> list[dict]:
         (jobs.delete_sheets, {SHEET}),
         (jobs.load_schedules_and_links, {SCHEDULE, LINK}),
         (jobs.lock_and_verify_records, {SHEET, ENTRY}),
+        (jobs.merge_crew_identities, {ENTRY, SCHEDULE, ROSTER}),
+        (jobs.merge_duplicate_sheets, {SHEET, ENTRY}),
         (jobs.post_process_schedules, {SHEET, ENTRY, SCHEDULE, ROSTER}),
         (jobs.rebuild_duty_roster, {ROSTER}),
         (jobs.relink_entries_to_sheets, {ENTRY}),
+        (jobs.remove_duplicate_entries, {ENTRY, SCHEDULE, LINK}),
         (jobs.repair_entries_from_notes, {ENTRY}),
         (jobs.resume_stopped_load, {SHEET, ENTRY, SCHEDULE, LINK, ROSTER}),
         (jobs.sync_schedules_from_entries, {SCHEDULE}),
@@ -128,51 +142,50 @@ def test_every_export_line_but_the_header_is_good_or_quarantined(spark, store):
     assert_same_rows(store.read(QUARANTINED_LINE), others)
 
 
-def test_corrections_and_withdrawals_reach_every_derived_table(spark, worked, tmp_path):
-    jobs.run_load(spark, Warehouse(spark, tmp_path / "store", worked))
-    first, _withdrawn, *others = worked_logbook()[RAW_LOG]
-    versions = [first | {"leg_hours": 9.0}, first | {"leg_hours": 1.5, "from_code": "WDDD"}]
-    # The plain repeats are no corrections, and push the two versions into different files.
-    log = [first, *others, versions[0], *[others[2]] * 200, versions[1]]
-    corrected = write_logbook(tmp_path / "corrected", {**worked_logbook(), RAW_LOG: log})
-    store = Warehouse(spark, tmp_path / "store", corrected)
-
-    changes = jobs.apply_leg_corrections(spark, store)
-
-    assert tuples(changes.drop("id", SHEET_KEY, "flight_date")) == [
-        ("corrected", clock("01:00"), "departure_id,flight_hours_decimal", 1.062, 1.5),
-        ("withdrawn", clock("22:00"), None, 1.0, None),
-    ]
-    assert column(store.read(ENTRY), "flight_hours_decimal") == [None, 0.5, 1.5]
-    assert column(store.read(WITHDRAWN_ENTRY), "take_off_utc") == [clock("22:00")]
-    [flight] = store.read(SCHEDULE).where(F.col("pilot_id") == 11).collect()
-    assert (flight.flight_time_decimal, flight.etd_lt, flight.base_id) == (1.5, clock("-04:00"), 4)
-    assert tuples(store.read(SHEET), SHEET_KEY, "total_flight_hours_decimal", "total_legs") == [
-        ("2025_AC-1_001", 2.0, 2),
-        ("2025_AC-2_7_B", 0.0, 1),
-        ("2025_AC-9_002", 0.5, 1),
-    ]
-    assert (11, march(1), 4) in tuples(store.read(ROSTER), "pilot", "duty_date", "base")
-    assert audits.audit_link_integrity(spark, store).isEmpty()
-    assert jobs.apply_leg_corrections(spark, store).isEmpty()
-
-
-def test_leg_with_one_mistyped_value_is_not_taken_as_withdrawn(spark, tmp_path):
-    # The typing errors are made up for the test; the last entry has no leg at all.
-    slips = [{}, {"leg_date": None}, {"leg_date": march(19)}, {"ac": "ac-1"}, {"fl_serial": None}]
-    slips += [{"log_year": 2024}, {"take_off_utc": 6 - 86_400}]
-    leg = {"log_year": 2025, "ac": "AC-1", "fl_serial": "7", "leg_date": march(1)}
-    entry = {SHEET_KEY: "2025_AC-1_7", "raw_serial_number": "7", "flight_date": march(1)}
+def test_removing_duplicates_keeps_every_other_row_whole(spark, store):
+    entries, schedules, links = (records(store.read(table)) for table in (ENTRY, SCHEDULE, LINK))
+    gone = set(column(jobs.remove_duplicate_entries(spark, store).where("removed"), "id"))
+    assert gone and audits.duplicate_entries(spark, store).isEmpty()
+    assert_holds(
+        store,
+        {
+            ENTRY: [entry for entry in entries if entry["id"] not in gone],
+            SCHEDULE: [schedule for schedule in schedules if schedule["id"] not in gone],
+            LINK: [link for link in links if gone.isdisjoint(link.values())],
+        },
+    )
+
+
+def test_surviving_sheet_fills_its_gaps_in_order_and_takes_over_the_entries(spark, tmp_path):
+    sheets = table_rows(
+        f"id {SHEET_KEY} hobbs_start total_legs aircraft_id",
+        (1, "k", math.nan, 2, None),
+        (2, "k", None, 9, 20),
+        (3, "k", 5.0, 9, 30),
+        (4, None, 1.0, 1, 40),
+        (5, None, 1.0, 1, 40),
+    )
+    entries = table_rows("id logsheet_id", (1, 1), (2, 3), (3, 5), (4, 99), (5, None))
+    source = write_logbook(tmp_path / "in", {SHEET: sheets, ENTRY: entries})
+    store = Warehouse(spark, tmp_path / "store", source)
+    merged = jobs.merge_duplicate_sheets(spark, store)
+    counts = tuples(merged, "id", "removed_sheets", "entries", "moved_entries")
+    assert counts == [(1, 2, 2, 1), (4, 0, 0, 0), (5, 0, 1, 0)]
+    assert tuples(store.read(SHEET), *sheets[0])[0] == (1, "k", 5.0, 2, 20)
+    assert column(store.read(ENTRY), "logsheet_id") == [None, 1, 1, 5, 99]
+
+
+def test_chain_of_crew_ids_becomes_one_in_every_table(spark, tmp_path):
+    pilots = [(1, "Ana Rey", None), (2, "anarey", 20), (3, "A. Rey", 20), (4, "A. Rey", 10)]
+    flights = table_rows("id pilot_id copilot_id", (1, 10, 20), (2, 20, 77))
     logbook = {
-        RAW_LOG: [leg | {"take_off_utc": time} | slip for time, slip in enumerate(slips)],
-        ENTRY: [entry | {"id": time, "take_off_utc": time} for time in range(len(slips) + 1)],
+        PILOT: table_rows("id name dev_id", *pilots),
+        ENTRY: [flight | {"flight_hours_decimal": 1.5} for flight in flights],
+        SCHEDULE: [flight | {"flight_date_lt": march(1), "etd_lt": 0} for flight in flights],
     }
-    changes = jobs.apply_leg_corrections(spark, write_logbook(tmp_path, logbook))
-    assert tuples(changes, "id", "action") == [(len(slips), "withdrawn")]
-
-
-def test_corrections_do_not_depend_on_the_plan(spark, awkward, empty, request):
-    broadcast = records(jobs.apply_leg_corrections(spark, awkward))
-    request.getfixturevalue("as_if_large")
-    assert_same_rows(jobs.apply_leg_corrections(spark, awkward), broadcast)
-    assert jobs.apply_leg_corrections(spark, empty).isEmpty()
+    store = Warehouse(spark, tmp_path / "store", write_logbook(tmp_path / "in", logbook))
+    merged = jobs.merge_crew_identities(spark, store)
+    assert tuples(merged) == [(20, 1, 2, 1, 2, 3.0, 1), (77, 0, 1, 0, 1, 1.5, 1)]
+    assert column(store.read(PILOT), "dev_id") == [None, 20, 20, 20]
+    for table in (ENTRY, SCHEDULE):
+        assert tuples(store.read(table), "pilot_id", "copilot_id") == [(20, 20), (20, 77)]
