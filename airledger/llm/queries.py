@@ -138,3 +138,17 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark"))
     coverage = F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage")
     return found.select("doc_id", "contaminated", coverage, "matches")
+
+
+QUERIES = (
+    html_extraction,
+    language_id,
+    quality_scores,
+    personal_data,
+    exact_dedup,
+    near_dedup,
+    suffix_array_dedup,
+    substring_dedup,
+    decontamination,
+    sequence_packing,
+)

@@ -35,7 +35,7 @@ def edited(dice: random.Random, words: Sequence[str], edits: int) -> list[str]:
 
 def with_odd_texts(texts: Sequence[str]) -> dict[int, str | None]:
     """The texts numbered from 0, and null, empty, blank and very long ones under extreme ids."""
-    odd = {-(2**62): None, -2: "", -1: " \n\t", 2**62: prose(random.Random(-1), 60_000)}
+    odd = {-(2**62): None, -2: "", -1: " \n\t", 2**62: prose(random.Random("long"), 60_000)}
     return dict(sorted((dict(enumerate(texts)) | odd).items()))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airledger.llm import queries
+from airledger.llm.__main__ import main
 from airledger.llm.duckdb_sql import EXACT_COPY_GROUPS
 from airledger.llm.identifiers import KINDS, find_identifiers
 from airledger.llm.queries import read_table
@@ -20,20 +21,6 @@ from tests.llm.corpora import by_id, documents, prose, values, with_odd_texts
 from tests.llm.test_repeats import expected_rows
 from tests.support import assert_matches_sql, column, records
 
-QUERIES = [
-    queries.decontamination,
-    queries.exact_dedup,
-    queries.html_extraction,
-    queries.language_id,
-    queries.near_dedup,
-    queries.personal_data,
-    queries.quality_scores,
-    queries.sequence_packing,
-    queries.substring_dedup,
-    queries.suffix_array_dedup,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def texts(spark, sample):
@@ -97,8 +84,9 @@ def test_digests_of_personal_data(spark, sample, texts):
         assert (row["text"] == text) == (not identifiers)
 
 
-def test_articles_of_the_sample_pages(spark, sample):
-    found = by_id(queries.html_extraction(spark, sample), "page_id")
+def test_command_line_extracts_the_articles_of_the_sample_pages(spark, sample, tmp_path):
+    main(["html_extraction", "--source", sample, "--output", f"{tmp_path}/articles"])
+    found = by_id(spark.read.parquet(f"{tmp_path}/articles"), "page_id")
     for page_id, page in by_id(read_table(spark, sample, "pages"), "page_id").items():
         blocks = re.split("<[^>]*>", re.search("<article>.*</article>", page["html"], re.DOTALL)[0])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
@@ -134,4 +122,4 @@ def test_empty_tables_give_empty_results(spark, sample, tmp_path):
         return column(result, result.columns[0])
 
     with ThreadPoolExecutor(4) as pool:
-        assert list(pool.map(first_column, QUERIES)) == [[]] * len(QUERIES)
+        assert list(pool.map(first_column, [corpus_pipeline.run, *queries.QUERIES])) == [[]] * 11
