@@ -1,18 +1,22 @@
 """Flight type from what a leg carried, for legs whose customer is unknown.
 
-The model is naive Bayes over hashed categories. It is a table of counts of fixed size, so it is
-learnt in one aggregation, does not depend on the order of rows, and predicts without a shuffle.
+The model is naive Bayes, so it is learnt by counting and does not depend on the order of rows. The
+load's categories are hashed into a table of fixed size. Aircraft grow with the fleet, so their
+counts stay a table of their own, which is joined.
 """
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import join_lookups
+from airledger.functions.numbers import or_zero
+from airledger.operators.joins import join_lookups, measured
 from airledger.schemas import CUSTOMER, RAW_LOG
 from airledger.sources import Source, open_tables
 
@@ -36,8 +40,7 @@ def predict_flight_type(
     is_training = F.isnotnull("actual_type") & (F.col("leg_date") < train_before)
     others = legs.where(~is_training.eqNullSafe(True))
 
-    model = _fit(legs.where(is_training), list(traits))
-    proposed = model.transform(others) if model else others.withColumn("proposal", F.lit(None))
+    proposed = _propose(legs.where(is_training), others, list(traits))
     shown = ["ac", "fl_serial", "leg_date", "take_off_utc", "customer", "actual_type"]
     return proposed.select(*shown, F.col("proposal").cast("long").alias("predicted_type"))
 
@@ -50,7 +53,6 @@ def _traits() -> dict[str, Column]:
         "children": F.col("child"),
         "infants": F.col("infant"),
         "landings": F.col("landings"),
-        "aircraft": F.col("ac"),
     }
     return {f"{name}_trait": value.cast("string") for name, value in traits.items()}
 
@@ -60,15 +62,30 @@ def _band(value: str, fineness: float) -> Column:
     return F.floor(F.log1p(value) * fineness)
 
 
-def _fit(training: DataFrame, traits: list[str]) -> PipelineModel | None:
+def _propose(training: DataFrame, others: DataFrame, traits: list[str]) -> DataFrame:
     indexer = StringIndexer(
         inputCol="actual_type", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(training)
     if not indexer.labels:
-        return None
-    stages = [
-        FeatureHasher(inputCols=traits, outputCol="features", numFeatures=_HASH_BUCKETS),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="proposal", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+        return others.withColumn("proposal", F.lit(None))
+    labelled = indexer.transform(training)
+    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=_HASH_BUCKETS)
+    model = Pipeline(stages=[hasher, NaiveBayes(smoothing=_SMOOTHING)]).fit(labelled)
+    shares = list(map(math.exp, model.stages[-1].pi))
+    per_type = F.array(*(F.count_if(F.col("label") == label) for label in range(len(shares))))
+    flown = measured(labelled.groupBy("ac").agg(per_type.alias("flown")))
+
+    # Every aircraft is given one more leg, shared among the types as in the whole fleet.
+    scores = F.array(
+        *(
+            F.col("by_load")[label] + F.log1p(or_zero(F.col("flown")[label]) / share)
+            for label, share in enumerate(shares)
+        )
+    )
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return (
+        model.transform(join_lookups(others, flown))
+        .withColumn("by_load", vector_to_array(F.col("rawPrediction")))
+        .withColumn("scores", scores)
+        .withColumn("proposal", F.element_at(F.lit(indexer.labels), best))
+    )
