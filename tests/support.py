@@ -1,7 +1,9 @@
 """Comparing results, and running SQL on the same files in DuckDB."""
 
+import inspect
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -36,6 +38,33 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
 
 
+def side_by_side(test: Callable) -> Callable:
+    """Run a test's selected cases a few at a time, as one alone keeps a single core busy.
+
+    Each case gets a Spark session and a ``tmp_path`` of its own, and shares the other fixtures.
+    """
+    parameters, outcomes = inspect.signature(test).parameters, {}
+
+    def run_case(request, **arguments):
+        def arguments_of(case) -> dict:
+            own = {
+                "spark": arguments["spark"].newSession(),
+                "tmp_path": request.getfixturevalue("tmp_path_factory").mktemp("case"),
+            }
+            return {name: (arguments | own | case.callspec.params)[name] for name in parameters}
+
+        if not outcomes:
+            with ThreadPoolExecutor(5) as pool:
+                for case in request.session.items:
+                    if case.function is run_case:
+                        outcomes[case.nodeid] = pool.submit(test, **arguments_of(case))
+        outcomes[request.node.nodeid].result()
+
+    request = inspect.Parameter("request", inspect.Parameter.POSITIONAL_OR_KEYWORD)
+    run_case.__signature__ = inspect.Signature([request, *parameters.values()])
+    return run_case
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

@@ -21,7 +21,15 @@ from airledger.schemas import (
 )
 from airledger.sources import Frames, ParquetFolder, Warehouse
 from tests.logbooks import clock, march, table_rows, worked_logbook, write_logbook
-from tests.support import assert_holds, assert_same_rows, column, contents, records, tuples
+from tests.support import (
+    assert_holds,
+    assert_same_rows,
+    column,
+    contents,
+    records,
+    side_by_side,
+    tuples,
+)
 
 # No lookup knows this leg's names and codes. Its stored ids and notes were mended by hand.
 LEG = worked_logbook()[RAW_LOG][0] | dict.fromkeys(["pic", "sic", "from_code", "to_code"], "?")
@@ -31,30 +39,25 @@ WITHDRAWAL |= {"take_off_utc": LEG["take_off_utc"], "is_withdrawn": True}
 NOTES = "checked; fine;dep_code=?;dep_name=Camp; north;pilot=?"
 
 
-@pytest.fixture
-def journalled(spark, tmp_path):
-    """Makes a store that has loaded ``LEG``, and whose journal holds the given sendings of it."""
-
-    def make(*sendings: dict) -> Warehouse:
-        mended = {"id": 1, "notes": NOTES, **dict.fromkeys(LEG_IDS, 900)}
-        key = {SHEET_KEY: "2025_AC-1_001", "flight_date": march(1)}
-        local = {"etd_utc": 60, "eta_utc": 90, "etd_lt": 5, "base_id": 6, "area_id": 7}
-        journal = [{"is_withdrawn": False, "arrival_no": n} | row for n, row in enumerate(sendings)]
-        logbook = worked_logbook() | {
-            RAW_LOG: [row for row in sendings if row is not WITHDRAWAL],
-            LEG_VERSION: journal[::-1],
-            SHEET: [key | {"id": 1, "total_flight_hours_decimal": 9.0, "hobbs_start": 100.0}],
-            ENTRY: [mended | key | {"take_off_utc": clock("01:00"), "flight_hours_decimal": 9.0}],
-            SCHEDULE: [mended | local | {"flight_date_lt": march(1), "flight_status_id": 3}],
-            LINK: table_rows("log_entry_id schedule_id", (1, 1), (1, 8), (8, 1), (8, 8)),
-        }
-        return Warehouse(spark, tmp_path / "store", write_logbook(tmp_path / "in", logbook))
-
-    return make
+def journalled(spark, tmp_path, *sendings: dict) -> Warehouse:
+    """A store that has loaded ``LEG``, and whose journal holds these sendings of it."""
+    mended = {"id": 1, "notes": NOTES, **dict.fromkeys(LEG_IDS, 900)}
+    key = {SHEET_KEY: "2025_AC-1_001", "flight_date": march(1)}
+    local = {"etd_utc": 60, "eta_utc": 90, "etd_lt": 5, "base_id": 6, "area_id": 7}
+    journal = [{"is_withdrawn": False, "arrival_no": n} | row for n, row in enumerate(sendings)]
+    logbook = worked_logbook() | {
+        RAW_LOG: [row for row in sendings if row is not WITHDRAWAL],
+        LEG_VERSION: journal[::-1],
+        SHEET: [key | {"id": 1, "total_flight_hours_decimal": 9.0, "hobbs_start": 100.0}],
+        ENTRY: [mended | key | {"take_off_utc": clock("01:00"), "flight_hours_decimal": 9.0}],
+        SCHEDULE: [mended | local | {"flight_date_lt": march(1), "flight_status_id": 3}],
+        LINK: table_rows("log_entry_id schedule_id", (1, 1), (1, 8), (8, 1), (8, 8)),
+    }
+    return Warehouse(spark, tmp_path / "store", write_logbook(tmp_path / "in", logbook))
 
 
-def test_correcting_only_hours_leaves_every_id_note_and_base_as_stored(spark, journalled):
-    store = journalled(LEG, LEG | {"leg_hours": 0.9})
+def test_correcting_only_hours_leaves_every_id_note_and_base_as_stored(spark, tmp_path):
+    store = journalled(spark, tmp_path, LEG, LEG | {"leg_hours": 0.9})
     [entry], [schedule] = contents(store, ENTRY, SCHEDULE).values()
     changes = jobs.apply_leg_corrections(spark, store)
     shown = tuples(changes, "changed_columns", "old_hours", "new_hours")
@@ -70,8 +73,9 @@ def test_correcting_only_hours_leaves_every_id_note_and_base_as_stored(spark, jo
         ("ZZZ", (None, None, 6, "checked; fine;pilot=?;dep_code=ZZZ;dep_name=None")),
     ],
 )
-def test_corrected_airport_changes_only_what_follows_from_it(spark, journalled, code, expected):
-    store = journalled(LEG, LEG | {"from_code": code})
+@side_by_side
+def test_corrected_airport_changes_only_what_follows_from_it(spark, tmp_path, code, expected):
+    store = journalled(spark, tmp_path, LEG, LEG | {"from_code": code})
     jobs.apply_leg_corrections(spark, store)
     schedules = store.read(SCHEDULE)
     assert tuples(schedules, "departure_id", "etd_lt", "base_id", "notes") == [expected]
@@ -90,14 +94,15 @@ def test_corrected_airport_changes_only_what_follows_from_it(spark, journalled,
         ([WITHDRAWAL, LEG | {"leg_hours": 0.9}, WITHDRAWAL], []),
     ],
 )
-def test_only_a_new_version_overrides_what_came_before(spark, journalled, later_sendings, hours):
-    store = journalled(LEG, *later_sendings)
+@side_by_side
+def test_only_a_new_version_overrides_what_came_before(spark, tmp_path, later_sendings, hours):
+    store = journalled(spark, tmp_path, LEG, *later_sendings)
     jobs.apply_leg_corrections(spark, store)
     assert column(store.read(ENTRY), "flight_hours_decimal") == hours
 
 
-def test_withdrawal_leaves_no_link_to_the_deleted_rows_and_empties_the_sheet(spark, journalled):
-    store = journalled(LEG, WITHDRAWAL)
+def test_withdrawal_leaves_no_link_to_the_deleted_rows_and_empties_the_sheet(spark, tmp_path):
+    store = journalled(spark, tmp_path, LEG, WITHDRAWAL)
     entries = store.read(ENTRY)
     assert tuples(jobs.apply_leg_corrections(spark, store), "id", "action") == [(1, "withdrawn")]
     assert tuples(store.read(LINK)) == [(8, 8)]
@@ -107,8 +112,8 @@ def test_withdrawal_leaves_no_link_to_the_deleted_rows_and_empties_the_sheet(spa
     assert figures == [(0.0, 0, 100.0)]
 
 
-def test_run_after_merging_totals_restores_those_of_corrected_sheets(spark, journalled):
-    store = journalled(LEG, LEG | {"leg_hours": 0.9})
+def test_run_after_merging_totals_restores_those_of_corrected_sheets(spark, tmp_path):
+    store = journalled(spark, tmp_path, LEG, LEG | {"leg_hours": 0.9})
     totals = []
     for job in (jobs.apply_leg_corrections, jobs.upsert_sheet_totals, jobs.apply_leg_corrections):
         job(spark, store)
@@ -116,8 +121,8 @@ def test_run_after_merging_totals_restores_those_of_corrected_sheets(spark, jour
     assert totals == [0.9, 9.9, 0.9]
 
 
-def test_log_without_an_order_is_refused_unless_there_is_a_journal(spark, journalled):
-    folder = journalled(LEG, LEG | {"leg_hours": 0.9}).source
+def test_log_without_an_order_is_refused_unless_there_is_a_journal(spark, tmp_path):
+    folder = journalled(spark, tmp_path, LEG, LEG | {"leg_hours": 0.9}).source
     frames = {table: folder.read(table) for table in (*worked_logbook(), SHEET, ENTRY, SCHEDULE)}
     with pytest.raises(ValueError, match="no order of arrival for raw_flight_log"):
         jobs.apply_leg_corrections(spark, Frames(spark, frames))

@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -15,7 +16,7 @@ from airledger.sources import Warehouse
 from airledger.streaming import crew, duckdb_sql, legs, matching, totals
 from airledger.streaming.feed import StreamSettings
 from tests.logbooks import add_file, awkward_logbook, clock, march, worked_logbook, write_logbook
-from tests.support import assert_matches_sql, column, tuples
+from tests.support import assert_matches_sql, column, side_by_side, tuples
 
 STREAMS = {
     streaming.stream_aircraft_status: (duckdb_sql.AIRCRAFT_STATUS, [RAW_LOG]),
@@ -31,8 +32,37 @@ STREAMS = {
 FIRST_AND_LAST_DAY = {"2025-03-01", "2025-03-28"}
 
 
+@pytest.fixture
+def stops(monkeypatch):
+    """The warehouses whose next commit stops the job, and whether it takes effect first."""
+    record, planned = Warehouse._record, {}
+
+    def record_or_stop(self, listed, marks):
+        if planned.get(self.root, True):
+            record(self, listed, marks)
+        if planned.pop(self.root, None) is not None:
+            raise OSError("stopped")
+
+    monkeypatch.setattr(Warehouse, "_record", record_or_stop)
+    return planned
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """The partitions of each read from each warehouse."""
+    read, noted = Warehouse._read, defaultdict(list)
+
+    def note_and_read(self, table, partitions):
+        noted[self.root].append(set(partitions))
+        return read(self, table, partitions)
+
+    monkeypatch.setattr(Warehouse, "_read", note_and_read)
+    return noted
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, job):
+@side_by_side
+def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, stops, job):
     sql, arriving = STREAMS[job]
     logbook = awkward_logbook(seed=2)
     for table in arriving:
@@ -44,18 +74,10 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
         add_file(folder, table, logbook[table][150::2])
         add_file(folder, table, logbook[table][151::2])
 
-    record = Warehouse._record
     for commits_first in (False, True):
-
-        def stop(self, listed, marks, commits_first=commits_first):
-            if commits_first:
-                record(self, listed, marks)
-            raise OSError("stopped")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Warehouse, "_record", stop)
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                job(spark, folder, settings)
+        stops[settings.into] = commits_first
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            job(spark, folder, settings)
 
     result = job(spark, folder, settings)
     if job is streaming.stream_entry_load:
@@ -107,8 +129,9 @@ def test_batch_load_after_a_stream_issues_no_id_twice(spark, worked, tmp_path):
         (streaming.stream_entry_schedule_match, matching.SCHEDULE_MATCH, {"0", "27"}),
     ],
 )
+@side_by_side
 def test_batch_reads_and_writes_only_its_own_partitions(
-    spark, tmp_path, monkeypatch, job, table, partitions
+    spark, tmp_path, reads, job, table, partitions
 ):
     def flights(days, numbers):
         return [
@@ -126,11 +149,12 @@ def test_batch_reads_and_writes_only_its_own_partitions(
     job(spark, folder, settings)
     before = set(Path(settings.into, table.name).glob("*/part=*"))
 
-    add_file(folder, arriving[-1], flights([0, 27], range(10, 60)))
-    read, reads = Warehouse._read, []
-    monkeypatch.setattr(Warehouse, "_read", lambda *args: reads.append(set(args[2])) or read(*args))
+    # A second feed brings the partners of some stored ids.
+    first = 10 if len(arriving) > 1 else 20
+    add_file(folder, arriving[-1], flights([0, 27], range(first, first + 50)))
+    reads[settings.into].clear()
     assert_matches_sql(job(spark, folder, settings), folder, sql)
-    *of_batch, of_result = reads
+    *of_batch, of_result = reads[settings.into]
     written = set(Path(settings.into, table.name).glob("*/part=*")) - before
     assert set().union(*of_batch) == {path.name[5:] for path in written} == partitions
     assert len(of_result) == 10

@@ -1,7 +1,6 @@
 """Small cases worked out by hand, most of them on the edge of a rule."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -22,7 +21,7 @@ from airledger.schemas import (
 )
 from tests.logbooks import march, write_logbook
 from tests.logbooks import table_rows as rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, side_by_side
 
 NAN = math.nan
 PILOTS = rows("id name dev_id", (2, "Ana", 99), (1, "Ana", 11), (3, "Bo", None), (4, "Bo", 12))
@@ -534,22 +533,9 @@ EXAMPLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, request, tmp_path_factory):
-    """The selected examples' results, a few at a time, as one alone keeps a single core busy."""
-
-    def run(job, folder):
-        return job(spark, write_logbook(folder, EXAMPLES[job][0])).toArrow()
-
-    tests = (test for test in request.session.items if test.module is request.module)
-    selected = [test.callspec.params["job"] for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, job, tmp_path_factory.mktemp("example")) for job in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("job", EXAMPLES)
-def test_result_equals_the_worked_rows(results, job):
-    result = results[job].result()
-    expected = [dict(zip(result.column_names, row, strict=True)) for row in EXAMPLES[job][1]]
-    assert_same_rows(result, expected)
+@side_by_side
+def test_result_equals_the_worked_rows(spark, tmp_path, job):
+    logbook, expected = EXAMPLES[job]
+    result = job(spark, write_logbook(tmp_path, logbook))
+    assert_same_rows(result, rows(" ".join(result.columns), *expected))

@@ -23,7 +23,15 @@ from airledger.schemas import (
 )
 from airledger.sources import Warehouse
 from tests.logbooks import march, table_rows, write_logbook
-from tests.support import assert_holds, assert_same_rows, column, contents, records, tuples
+from tests.support import (
+    assert_holds,
+    assert_same_rows,
+    column,
+    contents,
+    records,
+    side_by_side,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -59,7 +67,9 @@ def changed_by_id(rows, changes) -> list[dict]:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_job_changes_only_its_tables_and_a_second_run_nothing(spark, store, job, changed):
+@side_by_side
+def test_job_changes_only_its_tables_and_a_rerun_nothing(spark, awkward, tmp_path, job, changed):
+    store = Warehouse(spark, tmp_path, awkward)
     before = contents(store)
     job(spark, store)
     after = contents(store)
