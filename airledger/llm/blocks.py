@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airledger.llm.arrays import bounds_of
+from airledger.llm.arrays import bounds_of, run_heads
 
 BLOCK_BYTES = 256 * 1024
 _LEAST_ROW_BYTES = 512
@@ -31,6 +31,8 @@ def map_partitions(
                 columns = [output[name] for name in layout.names] if by_name else zip(*output)
                 arrays = [pa.array(values, kind) for values, kind in zip(columns, layout.types)]
                 yield pa.record_batch(arrays, schema=layout)
+        # Workers are reused, and would each keep the peak memory of their largest task.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = _name_of(task)
     return rows.mapInArrow(run, schema)
@@ -66,6 +68,18 @@ def split_batch(
         start = end
 
 
+def whole_groups(blocks: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Blocks of rows that are sorted by ``key``, cut anew so that no key's rows are parted."""
+    pending = []
+    for block in blocks:
+        rows = pa.concat_batches([*pending, block])
+        last_head = np.flatnonzero(run_heads(rows[key].to_numpy()))[-1]
+        if last_head:
+            yield rows.slice(0, last_head)
+        pending = [rows.slice(last_head)]
+    yield from pending
+
+
 def rows_of(batch: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in names))
 

@@ -7,6 +7,7 @@ Memorization Evaluation".
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from airledger.llm.arrays import (
     cover_counts,
@@ -14,6 +15,7 @@ from airledger.llm.arrays import (
     previous_smaller,
     run_heads,
     sliding_min,
+    sort_hashes,
     window_starts,
 )
 
@@ -29,6 +31,19 @@ class CompactWindows(NamedTuple):
     right: np.ndarray
 
 
+class PassageIntervals(NamedTuple):
+    """The passages of one width that start from ``first`` to ``last`` share their least hash.
+
+    It is at ``centre`` alone or, if it ``recurs`` within each of them, first there.
+    """
+
+    text: np.ndarray
+    centre: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    recurs: np.ndarray
+
+
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_width: int) -> CompactWindows:
     """The nodes of each text's Cartesian tree that span at least ``min_width`` tokens.
 
@@ -46,12 +61,37 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_width: int) -> C
     return CompactWindows(text, left, centres, right)
 
 
+def passage_intervals(hashes: np.ndarray, bounds: np.ndarray, width: int) -> PassageIntervals:
+    """The compact windows as intervals of starts, in which each passage of ``width`` lies once.
+
+    Repetitive text has a window for every recurrence of a least hash. Those are merged into one.
+    """
+    text, left, centre, right = compact_windows(hashes, bounds, width)
+    first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width + 1)
+    following = sliding_window_view(np.pad(hashes, (0, width)), width)[centre + 1]
+    is_same = following == hashes[centre, None]
+    is_same[:, -1] = True
+    recurs_from = np.maximum(centre + is_same.argmax(axis=1) + 2 - width, first)
+
+    single, multiple = np.flatnonzero(first < recurs_from), np.flatnonzero(recurs_from <= last)
+    goes_on = recurs_from[multiple] == np.roll(last[multiple], 1) + 1
+    opens = np.flatnonzero(run_heads(hashes[centre[multiple]]) | ~goes_on)
+    nodes = np.append(single, multiple[opens])
+    merged_lasts = np.maximum.reduceat(last[multiple], opens)
+    return PassageIntervals(
+        text[nodes],
+        centre[nodes],
+        np.append(first[single], recurs_from[multiple[opens]]),
+        np.append(np.minimum(last, recurs_from - 1)[single], merged_lasts),
+        np.arange(len(nodes)) >= len(single),
+    )
+
+
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """The exact Jaccard similarity of the ``width`` tokens from each position of two sequences."""
+    """The exact Jaccard similarity of the ``width`` hashes from each position of two sequences."""
     count = len(left) - width + 1
-    both = np.stack([left, right], axis=1).ravel()
-    order = np.argsort(both, kind="stable")
-    tokens, places, sides = both[order], order >> 1, order & 1
+    tokens, order = sort_hashes(np.stack([left, right], axis=1).ravel())
+    places, sides = order >> 1, order & 1
 
     def distinct_tokens(chosen: np.ndarray | slice) -> np.ndarray:
         # A token is new to the windows that hold it but not its occurrence before.

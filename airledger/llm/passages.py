@@ -1,82 +1,37 @@
 """Removing passages that nearly repeat an earlier one, found through compact windows.
 
 Tokens are word shingles. Under each hash function, a text's Cartesian tree groups all its passages
-into a few windows by their min-hash. Every window is joined to the first window of the corpus with
-the same min-hash, so a passage in a million documents makes a million matches and not all pairs.
-Where the matched windows of enough hash functions overlap, the passages are compared exactly.
+into a few windows by their min-hash. Where windows with earlier matches overlap under enough hash
+functions, each passage is compared exactly with the earlier one that has the shared min-hash in the
+same place.
 
-A passage all of whose min-hashes first occurred in dissimilar passages is also looked up by its
-whole content, so that a verbatim repeat is never missed.
+A passage whose min-hashes all first occurred in dissimilar passages is also looked up by its whole
+content, so that a verbatim repeat is never missed.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import (
-    bounds_of,
-    cover_counts,
-    mix,
-    owners,
-    ranges,
-    run_heads,
-    true_runs,
-    window_starts,
-)
-from airledger.llm.blocks import (
-    list_array,
-    map_blocks,
-    map_partitions,
-    raw_values,
-    rows_of,
-    split_batch,
-)
-from airledger.llm.compact_windows import compact_windows, sliding_jaccard
-from airledger.llm.corpus import attach, shuffle_partitions, texts_of
+from airledger.llm.arrays import RollingHash, mix, ranges, true_runs, window_starts
+from airledger.llm.blocks import map_blocks, raw_values, rows_of
+from airledger.llm.compact_windows import sliding_jaccard
+from airledger.llm.corpus import attach, texts_of
+from airledger.llm.passage_search import PassageSettings, candidate_stretches
+from airledger.llm.spans import SPANS, cut_out
 from airledger.llm.words import shingles, split_words
 from airledger.operators.joins import lookup_join
 from airledger.scratch import materialize
 
-# The passages of a window start from ``first`` to ``last``; ``key`` is their min-hash.
-_WINDOW_TYPES = {"key": "long", "doc_id": "long", "centre": "int", "first": "int", "last": "int"}
-_WINDOWS_PER_TASK = 1_000_000
+DEFAULT_PASSAGES = PassageSettings()
+
 _SOURCE_BLOCK = 256
 _TOKEN_BYTES = 8
 
 
-@dataclass(frozen=True)
-class PassageSettings:
-    """What counts as a repeated passage, and how hard it is looked for.
-
-    Attributes:
-        passage_words: the length compared. Longer repeats are found as overlapping passages.
-        similarity: the least Jaccard similarity of two passages' shingles.
-        min_votes: in how many of the ``hashes`` a passage must match to be compared. The defaults
-            find over 99% of the pairs at the least similarity.
-    """
-
-    passage_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 5
-    min_votes: int = 2
-
-    @property
-    def width(self) -> int:
-        """The shingles of one passage."""
-        return self.passage_words - self.shingle_words + 1
-
-
-DEFAULT_PASSAGES = PassageSettings()
-
-
 def remove_repeated_passages(
     docs: DataFrame, settings: PassageSettings = DEFAULT_PASSAGES
 ) -> DataFrame:
@@ -90,161 +45,21 @@ def remove_repeated_passages(
     short texts lose nothing.
     """
     texts = texts_of(docs)
-    matches = _match_first_windows(_repeated_windows(texts, settings))
-    candidates = materialize(_join_intervals(matches, settings), "passage-candidates")
+    candidates = materialize(candidate_stretches(texts, settings), "passage-candidates")
     verdicts = materialize(_verify(candidates, texts, settings), "passages")
     is_verified = F.isnotnull("source_id")
-    repeats = verdicts.where(is_verified).drop("digest")
+    repeats = verdicts.where(is_verified).drop("hash", "check")
     repeats = repeats.unionByName(_verbatim_repeats(verdicts.where(~is_verified)))
     marks = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("covered"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
-    schema = (
-        "doc_id long, text string, n_removed long, spans array<struct<start: long, end: long>>, "
-        "source_ids array<long>"
-    )
-    return map_blocks(attach(texts, marks), _cut_out, schema)
-
-
-def _repeated_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose min-hash occurs more than once.
-
-    Windows are too many and too small to shuffle as rows, so they travel in packets of columns.
-    """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    most_windows = text_bytes * settings.hashes / settings.width
-    shards = 16 * max(shuffle_partitions(texts), math.ceil(most_windows / _WINDOWS_PER_TASK / 16))
-    packed = ", ".join(f"{name} array<{kind}>" for name, kind in _WINDOW_TYPES.items())
-    packets = map_partitions(
-        texts, partial(_deal_windows, settings, shards), f"shard long, known int, {packed}"
-    )
-    schema = ", ".join(map(" ".join, _WINDOW_TYPES.items()))
-    return materialize(packets.groupBy("shard").applyInArrow(_keep_repeated, schema), "windows")
-
-
-def _deal_windows(
-    settings: PassageSettings, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    held, count = [], 0
-    for block in (block for batch in batches for block in split_batch(batch)):
-        for windows in _windows_of(block, settings):
-            held.append(windows)
-            count += len(windows["key"])
-        if count >= _WINDOWS_PER_TASK:
-            yield _packets(held, shards)
-            held, count = [], 0
-    if count:
-        yield _packets(held, shards)
-
-
-def _windows_of(block: pa.RecordBatch, settings: PassageSettings) -> Iterator[dict]:
-    words = split_words(block["text"])
-    tokens, bounds = shingles(words.hashes, words.bounds, settings.shingle_words)
-    for seed in range(settings.hashes):
-        hashes = mix(tokens, seed)
-        text, left, centre, right = compact_windows(hashes, bounds, settings.width)
-        places = {
-            "centre": centre,
-            "first": np.maximum(left, centre - settings.width + 1),
-            "last": np.minimum(centre, right - settings.width + 1),
-        }
-        yield {
-            "key": hashes[centre].view(np.int64),
-            "doc_id": block["doc_id"].to_numpy()[text],
-            **{name: (place - bounds[text]).astype(np.int32) for name, place in places.items()},
-        }
-
-
-def _packets(held: list[dict], shards: int) -> dict:
-    """One packet per shard, which starts with the ``known`` windows that repeat within this task.
-
-    Only one window of each key goes to the key's shard. The others are spread by their place, so a
-    passage that is everywhere overloads no shard.
-    """
-    columns = {name: np.concatenate([part[name] for part in held]) for name in _WINDOW_TYPES}
-    by_key = np.argsort(columns["key"], kind="stable")
-    keys = columns["key"][by_key].view(np.uint64)
-    is_head = run_heads(keys)
-    is_alone = is_head & np.append(is_head[1:], True)
-    places = (mix(columns["doc_id"]) + columns["centre"].astype(np.uint64))[by_key]
-    shard = (mix(np.where(is_head, keys, places)) % np.uint64(shards)).astype(np.int64)
-    by_shard = np.argsort(2 * shard + is_alone)
-    heads = np.flatnonzero(run_heads(shard[by_shard]))
-    order, bounds = by_key[by_shard], np.append(heads, len(keys))
-    return {
-        "shard": shard[by_shard[heads]],
-        "known": np.add.reduceat(~is_alone[by_shard], heads, dtype=np.int32),
-        **{name: list_array(values[order], bounds) for name, values in columns.items()},
-    }
-
-
-def _keep_repeated(packets: pa.Table) -> pa.Table:
-    lists = {name: packets[name].combine_chunks() for name in _WINDOW_TYPES}
-    windows = pa.table({name: values.flatten() for name, values in lists.items()})
-    _, key, counts = np.unique(windows["key"].to_numpy(), return_inverse=True, return_counts=True)
-    is_repeated = counts[key] > 1
-    packet_starts = bounds_of(lists["key"].value_lengths().to_numpy())[:-1]
-    is_repeated[ranges(packet_starts, packets["known"].to_numpy())] = True
-    return windows.filter(is_repeated)
-
-
-def _match_first_windows(windows: DataFrame) -> DataFrame:
-    """Each document's ``matches``: its windows, each with the first window of its min-hash."""
-    window = F.struct("doc_id", "centre", "first", "last")
-    firsts = materialize(windows.groupBy("key").agg(F.min(window).alias("source")), "first-windows")
-    shift = F.col("source.centre") - F.col("centre")
-    match = F.struct(
-        F.col("source.doc_id").alias("source_id"),
-        shift.alias("shift"),
-        F.greatest("first", F.col("source.first") - shift).alias("first_shared"),
-        F.least("last", F.col("source.last") - shift).alias("last_shared"),
-        "first",
-        "last",
-    )
-    later = lookup_join(windows, firsts, "key", "inner").where(window != F.col("source"))
-    return later.groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
-
-
-def _join_intervals(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The stretches of starts to compare with ``source_id`` at ``shift`` shingles further on.
-
-    Stretches without a source are those in which every hash function has an earlier match.
-    """
-
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        for batch in batches:
-            yield [
-                (doc_id, *stretch)
-                for doc_id, own in zip(batch["doc_id"].to_pylist(), batch["matches"])
-                for stretch in _stretches(doc_id, own.values, settings)
-            ]
-
-    enough = matches.where(F.size("matches") >= settings.min_votes)
-    schema = "doc_id long, first int, last int, source_id long, shift int"
-    return map_partitions(enough, join_intervals, schema)
-
-
-def _stretches(doc_id: int, matches: pa.StructArray, settings: PassageSettings) -> list[list]:
-    sources, shifts, lows, highs, firsts, lasts = (field.to_numpy() for field in matches.flatten())
-    votes = cover_counts(firsts, lasts + 1, lasts.max() + 1)
-    elected = bounds_of(votes >= settings.min_votes)
-    wanted = elected.take(highs + 1, mode="clip") > elected.take(lows, mode="clip")
-    wanted &= (sources != doc_id) | (-shifts >= settings.passage_words)
-    stretches = []
-    for source, shift, low, high in sorted(
-        zip(*(values[wanted].tolist() for values in (sources, shifts, lows, highs)))
-    ):
-        if stretches and stretches[-1][2:] == [source, shift] and low <= stretches[-1][1] + 1:
-            stretches[-1][1] = max(stretches[-1][1], high)
-        else:
-            stretches.append([low, high, source, shift])
-    unanimous = zip(*true_runs(votes == settings.hashes))
-    return stretches + [[start, end - 1, None, None] for start, end in unanimous]
+    schema = f"doc_id long, text string, n_removed long, spans {SPANS}, source_ids array<long>"
+    return map_blocks(attach(texts, marks), _cut_passages, schema)
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Verified spans with their ``source_id``, and passages in doubt with their ``digest``."""
+    """Verified spans with their ``source_id``, and passages in doubt with two hashes."""
 
     def cut_source_blocks(block: pa.RecordBatch) -> list[tuple]:
         words = split_words(block["text"])
@@ -283,20 +98,13 @@ def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings)
         .agg(F.collect_list("comparison"), F.collect_list("stretch"))
         .toDF("doc_id", "sources", "doubts")
     )
-    schema = "doc_id long, start long, end long, source_id long, digest binary"
+    schema = "doc_id long, start long, end long, source_id long, hash long, check long"
     return map_blocks(attach(texts, tasks, "inner"), partial(_compare, settings), schema)
 
 
-def _compare(settings: PassageSettings, block: pa.RecordBatch) -> list[tuple]:
+def _compare(settings: PassageSettings, block: pa.RecordBatch) -> dict:
     words = split_words(block["text"])
     tokens, bounds = shingles(words.hashes, words.bounds, settings.shingle_words)
-    doc_ids, text_of = block["doc_id"].to_numpy(), owners(bounds)
-    first_word = window_starts(words.bounds, settings.shingle_words)[0]
-
-    def spans(first: np.ndarray, last: np.ndarray) -> list[list]:
-        ends = words.ends[first_word[last] + settings.passage_words - 1]
-        columns = (doc_ids[text_of[first]], words.starts[first_word[first]], ends)
-        return [values.tolist() for values in columns]
 
     firsts, source_ids, source_tokens = block["sources"].flatten().flatten()
     theirs, stretch_bounds = raw_values(source_tokens, np.uint64)
@@ -307,8 +115,7 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> list[tuple]:
     similarities = sliding_jaccard(tokens[places], theirs, settings.width)
     is_similar[starts] = similarities[starts] >= settings.similarity
     run_starts, run_ends = true_runs(is_similar)
-    sources = source_ids.take(np.searchsorted(stretch_bounds, run_starts, "right") - 1).to_pylist()
-    verified = zip(*spans(places[run_starts], places[run_ends - 1]), sources)
+    sources = source_ids.take(np.searchsorted(stretch_bounds, run_starts, "right") - 1)
 
     firsts, lasts = (field.to_numpy() for field in block["doubts"].flatten().flatten())
     origins = bounds[block["doubts"].value_parent_indices().to_numpy()] + firsts
@@ -316,34 +123,43 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> list[tuple]:
     is_doubtful[ranges(origins, lasts - firsts + 1)] = True
     is_doubtful[places[is_similar]] = False
     doubtful = np.flatnonzero(is_doubtful)
-    digests = [xxhash.xxh3_128_digest(tokens[at : at + settings.width]) for at in doubtful.tolist()]
-    return [(*row, None) for row in verified] + [
-        (*span, None, digest) for *span, digest in zip(*spans(doubtful, doubtful), digests)
-    ]
+
+    def content_hashes(symbols: np.ndarray) -> np.ndarray:
+        hashes = RollingHash(symbols).between(doubtful, doubtful + settings.width)
+        return np.pad(hashes.view(np.int64), (len(sources), 0))
+
+    first, last = np.append(places[run_starts], doubtful), np.append(places[run_ends - 1], doubtful)
+    text = np.searchsorted(bounds, first, "right") - 1
+    to_word = (words.bounds - bounds)[text]
+    return {
+        "doc_id": block["doc_id"].take(text),
+        "start": words.starts[first + to_word],
+        "end": words.ends[last + to_word + settings.passage_words - 1],
+        "source_id": pa.concat_arrays([sources, pa.nulls(len(doubtful), sources.type)]),
+        "hash": content_hashes(tokens),
+        "check": content_hashes(mix(tokens)),
+    }
 
 
 def _verbatim_repeats(doubtful: DataFrame) -> DataFrame:
-    first = F.min(F.struct("doc_id", "end")).alias("first")
-    firsts = doubtful.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
+    repeated = materialize(doubtful.groupBy("hash").count().where("count > 1"), "hashes")
+    suspects = materialize(lookup_join(doubtful, repeated, "hash", "left_semi"), "passages")
+    firsts = suspects.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "end")).alias("first"))
     is_later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
     return (
-        lookup_join(doubtful, materialize(firsts, "first-passages"), "digest", "inner")
+        lookup_join(suspects, materialize(firsts, "first-passages"), ["hash", "check"], "inner")
         .where(is_later)
         .select("doc_id", "start", "end", F.col("first.doc_id").alias("source_id"))
     )
 
 
-def _cut_out(block: pa.RecordBatch) -> list[tuple]:
-    rows = []
-    for doc_id, text, covered, sources in rows_of(block, "doc_id", "text", "covered", "source_ids"):
-        kept, spans, done = [], [], 0
-        for start, end in sorted((span["start"], span["end"]) for span in covered or []):
-            if spans and start <= done:
-                start = spans.pop()[0]
-            else:
-                kept.append(text[done:start])
-            done = max(done, end)
-            spans.append((start, done))
-        cleaned = "".join([*kept, text[done:]])
-        rows.append((doc_id, cleaned, len(text) - len(cleaned), spans, sources or []))
-    return rows
+def _cut_passages(block: pa.RecordBatch) -> dict:
+    texts = block["text"].to_pylist()
+    kept, spans = zip(*cut_out(texts, block["covered"]))
+    return {
+        "doc_id": block["doc_id"],
+        "text": kept,
+        "n_removed": [len(text) - len(rest) for text, rest in zip(texts, kept)],
+        "spans": spans,
+        "source_ids": block["source_ids"].fill_null([]),
+    }
