@@ -37,6 +37,8 @@ def find_contamination(
     Words are runs of letters and digits, in lower case. An item without an id, or with fewer than
     ``min_match`` words, matches nothing, and so does a null or empty document. Repeated items count
     once; different texts under one id are tested separately.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).dropna().distinct()

@@ -39,6 +39,8 @@ def find_exact_copies(
     Copies are first combined where they are read, so a text that fills a third of the corpus is
     shuffled once per block. A trie that outgrows ``trie_bytes`` spills subtrees to the shared
     folder, and further passes settle those. Null and empty texts form one group.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
 
     Args:
         ignored: ASCII characters to delete before comparing and digesting.

@@ -116,6 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without a letter, is ``und`` with score 0 and is rejected. Other rejected
     texts keep their best guess. A tie goes to the first language in alphabetical order. A model
     that had no labels calls everything ``und``, and rejects only the texts without a letter.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
 
     def identify(block: pa.RecordBatch) -> dict:

@@ -47,6 +47,8 @@ def find_near_copies(
 
     Words are split at white space and compared in lower case. Texts too short for a sketch only
     match texts with the same words, so null, empty and blank texts form one class.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     schema = "doc_id long, digest binary, size int, buckets array<long>"

@@ -43,6 +43,8 @@ def pack_documents(
     ``offset`` in sequence ``sequence_id``. Every document ends with ``end_id``, which is all that a
     null or empty text has. Long documents run on through as many sequences as they need. Documents
     with the same ``curve_key`` are in order of ``doc_id``.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
 
     Only keys and lengths are sorted. The ids are shuffled once, by document.
 

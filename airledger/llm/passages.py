@@ -43,6 +43,8 @@ def remove_repeated_passages(
     Words are split at white space and compared in lower case. Earlier means a smaller ``doc_id``,
     or further left in the same text without overlapping, so the first copy stays. Null, empty and
     short texts lose nothing.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     candidates = materialize(candidate_stretches(texts, settings), "passage-candidates")

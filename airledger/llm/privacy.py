@@ -71,6 +71,8 @@ def sanitise(docs: DataFrame, settings: PrivacySettings = DEFAULT_PRIVACY) -> Da
     the order email, ip, card, phone, name (a protected word) and term, and then by start. A term
     that reveals an entity next to it is replaced throughout that document. Documents without an
     entity, null and empty ones among them, have no spans and keep their text.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     schema = "doc_id long, entity long, terms array<long>"

@@ -73,6 +73,8 @@ def score_quality(docs: DataFrame, model: QualityModel, *, neighbours: int = 15)
 
     A null, empty or blank text resembles nothing and scores 0, as does every text if there are no
     examples. All examples that tie with the last neighbour vote too.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

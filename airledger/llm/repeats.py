@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from airledger.llm.arrays import (
     RollingHash,
     bounds_of,
-    cover_counts,
     owners,
     ranges,
     run_heads,
@@ -32,8 +31,9 @@ from airledger.llm.arrays import (
     true_runs,
     window_starts,
 )
-from airledger.llm.blocks import map_blocks, map_partitions, raw_values, rows_of, split_batch
+from airledger.llm.blocks import map_blocks, map_partitions, raw_values, split_batch, whole_groups
 from airledger.llm.corpus import attach, texts_of
+from airledger.llm.spans import SPANS, cut_out
 from airledger.llm.suffix_array import SuffixArray
 from airledger.operators.frames import union_all
 from airledger.operators.joins import lookup_join
@@ -53,6 +53,8 @@ def remove_repeats(
 
     Earlier means a smaller ``doc_id``, or further left in the same text, overlaps included. Matches
     never cross documents and are judged on the input. Null, empty and short texts lose nothing.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, long texts are read whole, and an empty table gives no rows.
 
     Args:
         keep_first: if false, the first occurrence of a repeated string is removed as well.
@@ -79,8 +81,8 @@ def remove_repeats(
 
     covered = F.struct("start", (F.col("start") + F.col("windows") + min_length - 1).alias("end"))
     marks = union_all(runs).groupBy("doc_id").agg(F.collect_list(covered).alias("covered"))
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_blocks(attach(texts, marks), _cut_out, schema)
+    schema = f"doc_id long, n_bytes long, spans {SPANS}, kept binary"
+    return map_blocks(attach(texts, marks), _cut_repeats, schema)
 
 
 def _cut_segments(min_length: int, block: pa.RecordBatch) -> dict:
@@ -171,7 +173,8 @@ def _repeated_runs(
     min_length: int, keep_first: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     """The runs of repeated windows among segments that arrive sorted by anchor and place."""
-    for segments in _whole_anchors(batches):
+    blocks = (block for batch in batches for block in split_batch(batch, "content", _ARRAY_BYTES))
+    for segments in whole_groups(blocks, "anchor"):
         data, bounds = raw_values(segments["content"], np.uint8)
         starts, start_bounds = window_starts(bounds, min_length)
         suffixes = SuffixArray(data, starts, min_length)
@@ -189,27 +192,7 @@ def _repeated_runs(
         }
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in small blocks that never part the segments of an anchor."""
-    pending = []
-    for batch in batches:
-        for block in split_batch(batch, "content", _ARRAY_BYTES):
-            rows = pa.concat_batches([*pending, block])
-            last_head = np.flatnonzero(run_heads(rows["anchor"].to_numpy()))[-1]
-            if last_head:
-                yield rows.slice(0, last_head)
-            pending = [rows.slice(last_head)]
-    yield from pending
-
-
-def _cut_out(block: pa.RecordBatch) -> list[tuple]:
-    rows = []
-    for (doc_id, text), covered in zip(rows_of(block, "doc_id", "text"), block["covered"]):
-        spans, kept = [], text
-        if covered.is_valid:
-            starts, ends = (field.to_numpy() for field in covered.values.flatten())
-            is_removed = cover_counts(starts, ends, len(text)) > 0
-            spans = list(zip(*true_runs(is_removed)))
-            kept = np.frombuffer(text, np.uint8)[~is_removed].tobytes()
-        rows.append((doc_id, len(text), spans, kept))
-    return rows
+def _cut_repeats(block: pa.RecordBatch) -> dict:
+    texts = block["text"].to_pylist()
+    kept, spans = zip(*cut_out(texts, block["covered"]))
+    return {"doc_id": block["doc_id"], "n_bytes": map(len, texts), "spans": spans, "kept": kept}
