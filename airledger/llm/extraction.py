@@ -46,8 +46,7 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The blocks of a page's article, one per line, with single spaces inside them."""
     reader = LineReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
+    reader.read(html)
     lines = reader.lines
     ratios = np.array([_text_to_tag_ratio(line) for line in lines])
     if not ratios.any():

@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 _MODIFIER = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -93,6 +94,13 @@ class LineReader(HTMLParser):
         self._tags = self._link_chars = 0
         self._in_link = False
 
+    def read(self, html: str) -> None:
+        """Take in a whole page."""
+        # Eight digits are already beyond Unicode, and Python refuses numbers with thousands.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
+        self.close()
+        self._end_line()
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self._end_line()
@@ -121,10 +129,6 @@ class LineReader(HTMLParser):
         # Browsers skip "<![...>" like a comment; some versions of the base class raise an error.
         return self.parse_bogus_comment(i, report)
 
-    def close(self):
-        super().close()
-        self._end_line()
-
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> _Open:
         outer = self._open[-1]
         container = outer.container

@@ -56,6 +56,7 @@ def test_only_the_article_is_kept_with_its_short_blocks(layout):
         ("<article><header><h1>Title</h1></header>1<br>2<ul><li>3<li>4", "Title\n1\n2\n3\n4"),
         ("<div><b><p>stray</b> end</span> tags</div>", "stray end tags"),
         ("<![if x]><p>odd<![bad]> marks</p>", "odd marks"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\N{REPLACEMENT CHARACTER}"),
         ("no markup at all", "no markup at all"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{MENU}</nav><footer>Imprint</footer>", ""),
