@@ -13,6 +13,8 @@ from airledger.llm.arrays import bounds_of, run_heads
 
 BLOCK_BYTES = 256 * 1024
 _LEAST_ROW_BYTES = 512
+# Spark's default batch of 64 MB is held several times over, and all outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # What a task returns for a block: columns by name, or rows as tuples.
 Output = Mapping[str, object] | Sequence[tuple]
@@ -21,7 +23,13 @@ Output = Mapping[str, object] | Sequence[tuple]
 def map_partitions(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Output]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields plain columns or rows of the given DDL schema."""
+    """``mapInArrow`` for a task that yields plain columns or rows of the given DDL schema.
+
+    Unless the session has chosen a size for Arrow batches, this sets a small one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,29 +51,28 @@ def map_blocks(
     compute: Callable[[pa.RecordBatch], Output],
     schema: str,
     sized_by: str = "text",
-    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply ``compute`` to blocks of rows that hold about ``block_bytes`` of one column."""
+    """Apply ``compute`` to blocks of rows that hold about ``BLOCK_BYTES`` of one column."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for batch in batches:
-            yield from map(compute, split_batch(batch, sized_by, block_bytes))
+        return map(compute, blocks_of(batches, sized_by))
 
     task.__name__ = _name_of(compute)
     return map_partitions(rows, task, schema)
 
 
-def split_batch(
-    batch: pa.RecordBatch, sized_by: str = "text", block_bytes: int = BLOCK_BYTES
+def blocks_of(
+    batches: Iterable[pa.RecordBatch], sized_by: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``block_bytes``, except where one row alone is larger."""
-    sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
-    bounds = bounds_of(np.maximum(sizes, _LEAST_ROW_BYTES))
-    start = 0
-    while start < batch.num_rows:
-        end = max(np.searchsorted(bounds, bounds[start] + block_bytes, "right") - 1, start + 1)
-        yield batch.slice(start, end - start)
-        start = end
+    for batch in batches:
+        sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
+        bounds = bounds_of(np.maximum(sizes, _LEAST_ROW_BYTES))
+        start = 0
+        while start < batch.num_rows:
+            end = max(np.searchsorted(bounds, bounds[start] + block_bytes, "right") - 1, start + 1)
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def whole_groups(blocks: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

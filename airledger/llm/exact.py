@@ -5,7 +5,7 @@ Hashes only decide which task sees a text. Whether two texts are equal is decide
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.blocks import map_blocks, map_partitions, rows_of, split_batch
+from airledger.llm.blocks import blocks_of, map_partitions, rows_of
 from airledger.llm.corpus import shuffle_partitions, texts_of
-from airledger.llm.patricia import Claim, PatriciaTrie
+from airledger.llm.patricia import Claim, PatriciaTrie, Terminal
 from airledger.operators.frames import union_all
 from airledger.scratch import materialize
 
@@ -24,7 +24,8 @@ ASCII_WHITESPACE = b" \t\n\x0b\x0c\r"
 # A row is an open claim if it has content, and a settled one if it has a digest. With neither, it
 # is a copy that follows the claim of the document named as its owner.
 _STATE = "doc_id long, rank long, copies long, content binary, owner long, text_sha256 string"
-_COMBINED_BYTES = 16 * 2**20
+_COMBINED_BYTES = 8 * 2**20
+_TEXTS_PER_BATCH = 256
 
 
 def find_exact_copies(
@@ -37,7 +38,7 @@ def find_exact_copies(
     """Each document's ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Copies are first combined where they are read, so a text that fills a third of the corpus is
-    shuffled once per block. A trie that outgrows ``trie_bytes`` spills subtrees to the shared
+    shuffled once per task. A trie that outgrows ``trie_bytes`` spills subtrees to the shared
     folder, and further passes settle those. Null and empty texts form one group.
     Rows without an id are left out, rows that share one count once with their greatest text, other
     columns are ignored, long texts are read whole, and an empty table gives no rows.
@@ -51,7 +52,7 @@ def find_exact_copies(
     ranked = texts_of(docs).select("doc_id", rank.alias("rank"), F.col("text").cast("binary"))
     # In a fixed order, a task that is run again makes the same claims as its lost attempt.
     ranked = ranked.sortWithinPartitions("doc_id")
-    pending = map_blocks(ranked, partial(_combine, ignored), _STATE, block_bytes=_COMBINED_BYTES)
+    pending = map_partitions(ranked, partial(_combine, ignored), _STATE)
 
     is_open = F.isnotnull("content")
     route = F.when(is_open, F.xxhash64("content")).otherwise(F.col("doc_id"))
@@ -68,7 +69,7 @@ def find_exact_copies(
     settled = rows.where(F.isnotnull("text_sha256")).selectExpr(
         "doc_id", "owner AS keep_id", "copies AS group_size", "text_sha256"
     )
-    # A claim has at most one block of followers, so no key of this join is hot.
+    # A claim has at most one task's rows as followers, so no key of this join is hot.
     followers = rows.where(F.isnull("text_sha256")).select("doc_id", "owner")
     followers = followers.join(settled.withColumnRenamed("doc_id", "owner"), "owner").drop("owner")
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
@@ -80,23 +81,33 @@ def _open_row(content: bytes, claim: Claim) -> tuple:
     return claim.doc_id, claim.rank, claim.copies, content, None, None
 
 
-def _combine(ignored: bytes, block: pa.RecordBatch) -> list[tuple]:
-    """One open claim per distinct text of the block, followed by its copies."""
+def _combine(ignored: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Open claims, each followed by its copies. A full trie only keeps its most copied texts."""
     trie = PatriciaTrie()
-    for doc_id, rank, text in rows_of(block, "doc_id", "rank", "text"):
-        trie.insert(text.translate(None, ignored), Claim(rank, doc_id, 1))
-    rows = []
-    for content, owner, claims in trie.terminals():
-        rows.append(_open_row(content, owner._replace(copies=len(claims))))
+    for block in blocks_of(batches):
+        for doc_id, rank, text in rows_of(block, "doc_id", "rank", "text"):
+            trie.insert(text.translate(None, ignored), Claim(rank, doc_id, 1))
+        if trie.size > _COMBINED_BYTES:
+            ends, trie = sorted(trie.terminals(), key=lambda end: len(end.claims)), PatriciaTrie()
+            while ends and len(ends[-1].claims) > 1 and 2 * trie.size < _COMBINED_BYTES:
+                content, _, claims = ends.pop()
+                for claim in claims:
+                    trie.insert(content, claim)
+            yield from batched(_combined_rows(ends), _TEXTS_PER_BATCH)
+    yield from batched(_combined_rows(trie.terminals()), _TEXTS_PER_BATCH)
+
+
+def _combined_rows(ends: Iterable[Terminal]) -> Iterator[tuple]:
+    for content, owner, claims in ends:
+        yield _open_row(content, owner._replace(copies=len(claims)))
         copies = (claim.doc_id for claim in claims if claim != owner)
-        rows.extend((doc_id, None, None, None, owner.doc_id, None) for doc_id in copies)
-    return rows
+        yield from ((doc_id, None, None, None, owner.doc_id, None) for doc_id in copies)
 
 
 def _settle(trie_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Settle the open claims of a partition. Those of spilled subtrees come out open again."""
     trie = PatriciaTrie()
-    for block in (block for batch in batches for block in split_batch(batch, "content")):
+    for block in blocks_of(batches, "content"):
         passed_on = []
         for row in rows_of(block, *block.schema.names):
             doc_id, rank, copies, content, _, _ = row
@@ -105,7 +116,7 @@ def _settle(trie_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list
         yield passed_on
         while trie.size > trie_bytes and (subtree := trie.spill()):
             spilled = (_open_row(end.content, claim) for end in subtree for claim in end.claims)
-            yield from batched(spilled, 256)
+            yield from batched(spilled, _TEXTS_PER_BATCH)
     yield from batched(_settled_rows(trie), 10_000)
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.blocks import map_blocks, split_batch
+from airledger.llm.blocks import blocks_of, map_blocks
 from airledger.llm.corpus import balanced_sample, text_or_empty, texts_of
 from airledger.llm.words import classify, code_points
 
@@ -150,7 +150,7 @@ def _descend(
 ) -> LanguageModel:
     """Minimise the cross-entropy one example at a time, at a linearly falling rate."""
     bags = []
-    for block in split_batch(examples):
+    for block in blocks_of([examples]):
         buckets, bounds = subwords(block["text"])
         for label, start, end in zip(block["label"].to_pylist(), bounds, bounds[1:]):
             seen, counts = np.unique(buckets[:, start:end], return_counts=True)
@@ -178,7 +178,7 @@ def _calibrate(model: LanguageModel, examples: pa.RecordBatch, precision: float)
     """Choose the likeliest temperature, then the lowest score that reaches the precision."""
     if not examples.num_rows:
         return model
-    parts = [model.logits(block["text"]) for block in split_batch(examples)]
+    parts = [model.logits(block["text"]) for block in blocks_of([examples])]
     logits, lengths = map(np.concatenate, zip(*parts))
     labels = examples["label"].to_numpy()
 

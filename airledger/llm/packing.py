@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import bounds_of, mix, owners, ranges, unit_rows
-from airledger.llm.blocks import binary_array, map_blocks, map_partitions, raw_values, split_batch
+from airledger.llm.blocks import binary_array, blocks_of, map_blocks, map_partitions, raw_values
 from airledger.llm.corpus import texts_of
 from airledger.llm.hilbert import hilbert_keys
 from airledger.llm.token_ids import TokenEncoder
 from airledger.operators.ordered import scan_whole, sum_before
 from airledger.scratch import materialize
 
-_TOKENIZED_BYTES = 8 * 2**20
+_TOKENIZED_BYTES = 5 * 2**20
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long, curve_key long"
@@ -62,16 +62,15 @@ def pack_documents(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TokenEncoder(shared.value)
         directions = token_directions(encoder.vocabulary_size, dimensions)
-        for batch in batches:
-            for block in split_batch(batch, block_bytes=_TOKENIZED_BYTES):
-                ids, bounds = encoder.encode(block["text"])
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                yield {
-                    "doc_id": block["doc_id"],
-                    "curve_key": curve_keys(ids, bounds, directions),
-                    "doc_tokens": np.diff(bounds),
-                    "ids": binary_array(ids, bounds),
-                }
+        for block in blocks_of(batches, block_bytes=_TOKENIZED_BYTES):
+            ids, bounds = encoder.encode(block["text"])
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield {
+                "doc_id": block["doc_id"],
+                "curve_key": curve_keys(ids, bounds, directions),
+                "doc_tokens": np.diff(bounds),
+                "ids": binary_array(ids, bounds),
+            }
 
     def cut(block: pa.RecordBatch) -> dict:
         return _cut_into_pieces(block, dtype, sequence_length)

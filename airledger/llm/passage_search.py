@@ -23,7 +23,7 @@ from airledger.llm.arrays import (
     sort_hashes,
     true_runs,
 )
-from airledger.llm.blocks import list_array, map_partitions, split_batch, whole_groups
+from airledger.llm.blocks import blocks_of, list_array, map_partitions, whole_groups
 from airledger.llm.compact_windows import passage_intervals
 from airledger.llm.corpus import shuffle_partitions
 from airledger.llm.words import shingles, split_words
@@ -105,7 +105,7 @@ def _deal_windows(
     settings: PassageSettings, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     held, count = [], 0
-    for block in (block for batch in batches for block in split_batch(batch)):
+    for block in blocks_of(batches):
         for windows in _windows_of(block, settings):
             held.append(windows)
             count += len(windows["key"])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import cover_counts, mix, owners, run_heads
-from airledger.llm.blocks import map_blocks, map_partitions, rows_of, split_batch
+from airledger.llm.blocks import blocks_of, map_blocks, map_partitions, rows_of
 from airledger.llm.corpus import attach, texts_of
 from airledger.llm.identifiers import Identifier, find_identifiers
 from airledger.llm.words import Words, is_alphanumeric, split_words
@@ -120,7 +120,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return {"term": terms.view(np.int64), "documents": counts}
 
     held = []
-    for block in (block for batch in batches for block in split_batch(batch)):
+    for block in blocks_of(batches):
         words = split_words(block["text"], is_alphanumeric)
         in_text = words.hashes + mix(owners(words.bounds))
         order = np.argsort(in_text)

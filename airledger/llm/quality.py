@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import mix, owners, run_heads, sort_hashes, unit_rows
-from airledger.llm.blocks import binary_array, map_blocks, map_partitions, split_batch
+from airledger.llm.blocks import binary_array, blocks_of, map_blocks, map_partitions
 from airledger.llm.corpus import balanced_sample, texts_of
 from airledger.llm.words import classify, code_points, split_words
 
@@ -153,7 +153,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         # One more term, which every document has, counts the documents.
         counts = np.zeros(_TERMS + 1, np.int64)
-        for block in (block for batch in batches for block in split_batch(batch)):
+        for block in blocks_of(batches):
             counts += np.append(np.count_nonzero(term_counts(block["text"]), axis=0), len(block))
         yield {"term": np.flatnonzero(counts), "documents": counts[counts > 0]}
 

@@ -31,7 +31,7 @@ from airledger.llm.arrays import (
     true_runs,
     window_starts,
 )
-from airledger.llm.blocks import map_blocks, map_partitions, raw_values, split_batch, whole_groups
+from airledger.llm.blocks import blocks_of, map_blocks, map_partitions, raw_values, whole_groups
 from airledger.llm.corpus import attach, texts_of
 from airledger.llm.spans import SPANS, cut_out
 from airledger.llm.suffix_array import SuffixArray
@@ -173,8 +173,7 @@ def _repeated_runs(
     min_length: int, keep_first: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     """The runs of repeated windows among segments that arrive sorted by anchor and place."""
-    blocks = (block for batch in batches for block in split_batch(batch, "content", _ARRAY_BYTES))
-    for segments in whole_groups(blocks, "anchor"):
+    for segments in whole_groups(blocks_of(batches, "content", _ARRAY_BYTES), "anchor"):
         data, bounds = raw_values(segments["content"], np.uint8)
         starts, start_bounds = window_starts(bounds, min_length)
         suffixes = SuffixArray(data, starts, min_length)

@@ -50,13 +50,16 @@ class TokenEncoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Searching the few words for the many remembered ones keeps the hash table small.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
-        return self._ids.take(places)
+        ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(places)
 
     def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
         """Neighbours that the tokenizer would keep apart share a string, which halves its time."""

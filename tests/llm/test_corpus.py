@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import next_smaller, previous_smaller, sliding_min
-from airledger.llm.blocks import split_batch
+from airledger.llm.blocks import blocks_of
 from airledger.llm.corpus import attach, balanced_sample, texts_of, without
 from airledger.llm.words import split_words
 from tests.llm.corpora import documents, values
@@ -33,7 +33,7 @@ def test_words_have_their_places_in_the_original_and_hash_alike_in_any_case():
 
 def test_blocks_are_bounded_but_never_cut_a_text():
     batch = pa.record_batch({"text": ["x" * size for size in (600, 600, 5_000, 600, 0, 0)]})
-    assert [len(block) for block in split_batch(batch, block_bytes=1_200)] == [2, 1, 2, 1]
+    assert [len(block) for block in blocks_of([batch], block_bytes=1_200)] == [2, 1, 2, 1]
 
 
 def test_broken_utf8_is_repaired(spark):
