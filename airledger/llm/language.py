@@ -92,7 +92,8 @@ def train_language_model(
         places = F.greatest(F.length("text") - length + 1, F.lit(1))
         start = F.pmod(F.xxhash64("doc_id", F.lit(length)), places).cast("int") + 1
         excerpts.append(F.substring("text", start, length))
-    sample = balanced_sample(rows, "lang", max_documents).select("lang", F.array(*excerpts))
+    rows = rows.withColumn("text", F.array(*excerpts))
+    sample = balanced_sample(rows, "lang", max_documents).select("lang", "text")
     examples = [
         (number % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1, language, text)
         for number, (language, texts) in enumerate(sorted(sample.collect()))
