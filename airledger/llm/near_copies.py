@@ -1,7 +1,7 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-Documents with an equal sketch form a bucket. The classes are the connected components of all pairs
-that share a bucket and align well, but those pairs are never listed:
+Documents with an equal sketch form a bucket. Classes are joined only by pairs that align well, and
+every such pair that shares a bucket ends up in one class, but those pairs are never listed:
 
 1. Documents with the same words are combined into one.
 2. Every member of a bucket is aligned with the bucket's most central member. That settles the
@@ -157,8 +157,7 @@ def _links_between_classes(
 ) -> DataFrame | None:
     """The links that the centres did not find; None if there can be none."""
     others = members.where("doc_id != centre").join(classes, "doc_id", "left")
-    others = others.selectExpr("bucket", "doc_id", "size", "coalesce(class_id, doc_id) AS class_id")
-    unsettled = _in_mixed_buckets(others)
+    unsettled = _in_mixed_buckets(others.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     if unsettled.isEmpty():
         return None
     in_question = words.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id")
@@ -170,7 +169,9 @@ def _links_between_classes(
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, settings)
 
-    tiles = _tiles(unsettled).join(words, "doc_id").groupBy("bucket", "row", "column")
+    # The buckets of one centre mostly have the same members, who then travel once for them all.
+    pooled = unsettled.selectExpr("centre AS bucket", "doc_id", "size", "class_id").distinct()
+    tiles = _tiles(pooled).join(words, "doc_id").groupBy("bucket", "row", "column")
     return tiles.applyInArrow(link_tile, "src long, dst long")
 
 
