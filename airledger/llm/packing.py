@@ -55,12 +55,15 @@ def pack_documents(
     probe = TokenEncoder(definition)
     if not 0 <= end_id < probe.vocabulary_size:
         raise ValueError(f"The tokenizer has no id {end_id}")
-    dtype, shared = probe.dtype, docs.sparkSession.sparkContext.broadcast(definition)
+    dtype, shared = probe.dtype, docs.sparkSession.sparkContext.broadcast({"json": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TokenEncoder(shared.value)
+        # A worker keeps a broadcast value between tasks, and with it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TokenEncoder(shared.value["json"])
+        encoder = shared.value["encoder"]
         directions = token_directions(encoder.vocabulary_size, dimensions)
         for block in blocks_of(batches, block_bytes=_TOKENIZED_BYTES):
             ids, bounds = encoder.encode(block["text"])
