@@ -29,7 +29,8 @@ from airledger.scratch import materialize
 DEFAULT_PASSAGES = PassageSettings()
 
 _SOURCE_BLOCK = 256
-_TOKEN_BYTES = 8
+# Half a hash is enough to tell the few tokens of two passages apart.
+_SHORT_TOKEN = np.dtype(np.uint32)
 
 
 def remove_repeated_passages(
@@ -60,37 +61,51 @@ def remove_repeated_passages(
     return map_blocks(attach(texts, marks), _cut_passages, schema)
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Verified spans with their ``source_id``, and passages in doubt with two hashes."""
+def _source_tokens(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each ``comparison`` of a document: its first start, the source, and the source's tokens.
+
+    Stretches are cut at fixed blocks of their source, so that what is wanted of one source is
+    bounded by its length however many documents copy it.
+    """
 
-    def cut_source_blocks(block: pa.RecordBatch) -> list[tuple]:
-        words = split_words(block["text"])
+    def cut_blocks(sources: pa.RecordBatch) -> list[tuple]:
+        words = split_words(sources["text"])
         tokens, bounds = shingles(words.hashes, words.bounds, settings.shingle_words)
-        size = _SOURCE_BLOCK + settings.width - 1
+        by_text = np.split(tokens.astype(_SHORT_TOKEN), bounds[1:-1])
         return [
-            (doc_id, start, tokens[begin:end][start : start + size].tobytes())
-            for (doc_id, starts), begin, end in zip(
-                rows_of(block, "doc_id", "blocks"), bounds, bounds[1:]
-            )
-            for start in starts
+            (doc_id, block, low, own[low : high + settings.width].tobytes())
+            for (doc_id, wanted), own in zip(rows_of(sources, "doc_id", "wanted"), by_text)
+            for block, low, high in wanted
         ]
 
     first, last = F.col("first") + F.col("shift"), F.col("last") + F.col("shift")
     block_starts = F.sequence(first - first % _SOURCE_BLOCK, last, F.lit(_SOURCE_BLOCK))
-    pieces = candidates.where(F.isnotnull("source_id")).withColumn("block", F.explode(block_starts))
-    wanted = pieces.groupBy(F.col("source_id").alias("doc_id"))
-    sources = attach(texts, wanted.agg(F.collect_set("block").alias("blocks")), "inner")
-    blocks = map_blocks(sources, cut_source_blocks, "source_id long, block int, tokens binary")
+    pieces = (
+        candidates.withColumn("block", F.explode(block_starts))
+        .withColumn("low", F.greatest(first, "block"))
+        .withColumn("high", F.least(last, F.col("block") + _SOURCE_BLOCK - 1))
+    )
+    wanted = (
+        pieces.groupBy("source_id", "block")
+        .agg(F.array("block", F.min("low"), F.max("high")).alias("part"))
+        .groupBy(F.col("source_id").alias("doc_id"))
+        .agg(F.collect_list("part").alias("wanted"))
+    )
+    schema = "source_id long, block int, origin int, tokens binary"
+    blocks = map_blocks(attach(texts, wanted, "inner"), cut_blocks, schema)
     blocks = materialize(blocks, "source-blocks", bulky=True)
 
-    first = F.greatest(first, "block")
-    count = F.least(last, F.col("block") + _SOURCE_BLOCK - 1) - first + 1
-    offset, length = first - F.col("block"), count + settings.width - 1
-    tokens = F.substring("tokens", offset * _TOKEN_BYTES + 1, length * _TOKEN_BYTES)
-    comparisons = lookup_join(pieces, blocks, ["source_id", "block"], "inner").select(
-        "doc_id",
-        F.struct((first - F.col("shift")).alias("first"), "source_id", tokens).alias("comparison"),
-    )
+    low, size = F.col("low"), _SHORT_TOKEN.itemsize
+    offset, length = low - F.col("origin"), F.col("high") - low + settings.width
+    tokens = F.substring("tokens", offset * size + 1, length * size)
+    comparison = F.struct((low - F.col("shift")).alias("first"), "source_id", tokens)
+    joined = lookup_join(pieces, blocks, ["source_id", "block"], "inner")
+    return joined.select("doc_id", comparison.alias("comparison"))
+
+
+def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Verified spans with their ``source_id``, and passages in doubt with two hashes."""
+    comparisons = _source_tokens(candidates.where(F.isnotnull("source_id")), texts, settings)
     unanimous = candidates.where(F.isnull("source_id")).select(
         "doc_id", F.struct("first", "last").alias("stretch")
     )
@@ -109,12 +124,13 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> dict:
     tokens, bounds = shingles(words.hashes, words.bounds, settings.shingle_words)
 
     firsts, source_ids, source_tokens = block["sources"].flatten().flatten()
-    theirs, stretch_bounds = raw_values(source_tokens, np.uint64)
+    theirs, stretch_bounds = raw_values(source_tokens, _SHORT_TOKEN)
     origins = bounds[block["sources"].value_parent_indices().to_numpy()] + firsts.to_numpy()
     places = ranges(origins, np.diff(stretch_bounds))
     starts = window_starts(stretch_bounds, settings.width)[0]
     is_similar = np.zeros(len(theirs), bool)
-    similarities = sliding_jaccard(tokens[places], theirs, settings.width)
+    ours = tokens[places].astype(_SHORT_TOKEN)
+    similarities = sliding_jaccard(mix(ours), mix(theirs), settings.width)
     is_similar[starts] = similarities[starts] >= settings.similarity
     run_starts, run_ends = true_runs(is_similar)
     sources = source_ids.take(np.searchsorted(stretch_bounds, run_starts, "right") - 1)
