@@ -1,6 +1,7 @@
 """Streams that get their rows late, out of order, and across stops."""
 
 import random
+import re
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -11,12 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger import jobs, streaming
-from airledger.schemas import ENTRY, RAW_LOG, REJECTED_LEG, SCHEDULE
+from airledger.schemas import ENTRY, RAW_LOG, REJECTED_LEG, SCHEDULE, SHEET_KEY
 from airledger.sources import Warehouse
 from airledger.streaming import crew, duckdb_sql, legs, matching, totals
 from airledger.streaming.feed import StreamSettings
 from tests.logbooks import add_file, awkward_logbook, clock, march, worked_logbook, write_logbook
-from tests.support import assert_matches_sql, column, side_by_side, tuples
+from tests.support import assert_matches_sql, column, final_plan, side_by_side, tuples
 
 STREAMS = {
     streaming.stream_aircraft_status: (duckdb_sql.AIRCRAFT_STATUS, [RAW_LOG]),
@@ -109,6 +110,30 @@ def test_entry_stream_quarantines_each_rejected_leg_once(spark, worked, tmp_path
     assert column(rejects, "verdict") == ["no_date", "no_flight_type", "no_sheet_key"]
 
 
+def test_entry_stream_reads_history_once_and_then_only_the_buckets_of_a_batch(
+    spark, worked, tmp_path, monkeypatch
+):
+    keys = ["2025_AC-9_002", *map(str, range(99))]
+    add_file(worked, ENTRY, [{"id": n, SHEET_KEY: key} for n, key in enumerate(keys, 1)])
+    add_file(worked, RAW_LOG, worked_logbook()[RAW_LOG][3:4])
+    materialize, scans = legs.materialize, []
+
+    def note_scans(rows, purpose):
+        scans.extend(re.findall(r"PartitionFilters: \[[^]]*bucket[^]]*]", final_plan(rows)))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(legs, "_STORED_ROWS_PER_BUCKET", 5)
+    monkeypatch.setattr(legs, "materialize", note_scans)
+    read, opened = Warehouse.read, []
+    monkeypatch.setattr(Warehouse, "read", lambda *args: opened.append(args[1]) or read(*args))
+    settings = StreamSettings(into=str(tmp_path / "out"), files_per_batch=1)
+    entries = streaming.stream_entry_load(spark, worked, settings)
+    assert column(entries, "id") == [101, 102, 103, 104]
+    assert len(scans) == 2 and re.search(r"bucket#\d+ = \d+", scans[1])
+    # Stored entries are opened at the start for their keys, and streamed ones for the result.
+    assert (opened.count(ENTRY), opened.count(legs.STREAMED_ENTRY)) == (1, 1)
+
+
 def test_batch_load_after_a_stream_issues_no_id_twice(spark, worked, tmp_path):
     settings = StreamSettings(into=str(tmp_path / "out"))
     assert column(streaming.stream_entry_load(spark, worked, settings), "id") == [1, 2, 3, 4, 5]
