@@ -2,10 +2,14 @@
 
 Every window is joined to the first window of the corpus with the same min-hash, so a passage in a
 million documents makes a million matches and not all pairs.
+
+In a large corpus most single shingles first occur in some unrelated passage. So where two windows
+overlap and their min-hashes first occurred apart, the overlap becomes a *joint window* under both,
+and is joined to the first passage in which the two came together.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +22,7 @@ from airledger.llm.arrays import (
     bounds_of,
     cover_counts,
     mix,
+    owners,
     ranges,
     run_heads,
     sort_hashes,
@@ -34,6 +39,15 @@ from airledger.scratch import materialize
 # The passages of a window start from ``first`` to ``last``. ``key`` is their min-hash, made odd if
 # it recurs within them and even if not.
 _WINDOW_TYPES = {"key": "long", "doc_id": "long", "centre": "int", "first": "int", "last": "int"}
+_STRETCH_TYPES = {
+    "doc_id": "long",
+    "first": "int",
+    "last": "int",
+    "source_id": "long",
+    "shift": "int",
+}
+# The interval join gives stretches, which have no ``key``, and joint windows.
+_INTERVAL_TYPES = _STRETCH_TYPES | _WINDOW_TYPES
 _WINDOWS_PER_STEP = 500_000
 _MATCHES_PER_STEP = 4_000
 
@@ -68,19 +82,38 @@ def candidate_stretches(texts: DataFrame, settings: PassageSettings) -> DataFram
     occurred first, because each min-hash occurred earlier or recurs within the passage.
     """
     matches = _match_first_windows(_repeated_windows(texts, settings))
+    intervals = _per_document(matches, partial(_join_intervals, settings), _INTERVAL_TYPES)
+    intervals = materialize(intervals, "intervals")
+    stretches = intervals.where(F.isnull("key")).select(*_STRETCH_TYPES)
+    joint = _match_first_windows(intervals.where(F.isnotnull("key")).select(*_WINDOW_TYPES))
+    sourced = stretches.where(F.isnotnull("source_id")).union(
+        joint.select("doc_id", "first_shared", "last_shared", "source_id", "shift")
+    )
+    merged = _per_document(sourced, partial(_merge_stretches, settings), _STRETCH_TYPES)
+    return merged.union(stretches.where(F.isnull("source_id")))
+
+
+def _per_document(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], types: dict[str, str]
+) -> DataFrame:
+    """Apply ``compute`` to batches that hold all the rows of some documents, in their order."""
 
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def sweep_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         steps = (
             batch.slice(start, _MATCHES_PER_STEP)
             for batch in batches
             for start in range(0, len(batch), _MATCHES_PER_STEP)
         )
         for of_documents in whole_groups(steps, "doc_id"):
-            yield from _stretches(of_documents, settings)
+            for columns in compute(of_documents):
+                yield dict.fromkeys(types, pa.nulls(len(columns["doc_id"]))) | columns
 
-    by_document = matches.repartition("doc_id").sortWithinPartitions("doc_id")
-    schema = "doc_id long, first int, last int, source_id long, shift int"
-    return map_partitions(by_document, join_intervals, schema)
+    by_document = rows.repartition("doc_id").sortWithinPartitions("doc_id")
+    return map_partitions(by_document, sweep_documents, _ddl(types))
+
+
+def _ddl(types: dict[str, str]) -> str:
+    return ", ".join(map(" ".join, types.items()))
 
 
 def _repeated_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -97,8 +130,8 @@ def _repeated_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     packets = map_partitions(
         in_order, partial(_deal_windows, settings, shards), f"shard long, known int, {packed}"
     )
-    schema = ", ".join(map(" ".join, _WINDOW_TYPES.items()))
-    return materialize(packets.groupBy("shard").applyInArrow(_keep_repeated, schema), "windows")
+    repeated = packets.groupBy("shard").applyInArrow(_keep_repeated, _ddl(_WINDOW_TYPES))
+    return materialize(repeated, "windows")
 
 
 def _deal_windows(
@@ -168,12 +201,13 @@ def _match_first_windows(windows: DataFrame) -> DataFrame:
     """Each window with the first one of its key, and the starts in which the two overlap."""
     window = F.struct("doc_id", "centre", "first", "last")
     firsts = windows.groupBy("key").agg(F.min(window).alias("source"), F.count("*").alias("count"))
-    firsts = materialize(firsts, "first-windows")
+    recurs = F.col("key") % 2 != 0
+    firsts = materialize(firsts.where((F.col("count") > 1) | recurs), "first-windows")
     hot = hot_keys(firsts, ["key"], weight=F.col("count"))
     shift = F.col("source.centre") - F.col("centre")
     return (
         salted_join(windows, firsts, ["key"], "inner", hot)
-        .where((window != F.col("source")) | (F.col("key") % 2 != 0))
+        .where((window != F.col("source")) | recurs)
         .select(
             "doc_id",
             "first",
@@ -182,13 +216,14 @@ def _match_first_windows(windows: DataFrame) -> DataFrame:
             shift.alias("shift"),
             F.greatest("first", F.col("source.first") - shift).alias("first_shared"),
             F.least("last", F.col("source.last") - shift).alias("last_shared"),
+            "centre",
         )
     )
 
 
-def _stretches(matches: pa.RecordBatch, settings: PassageSettings) -> Iterator[dict]:
-    """Count the votes of each start, and merge the overlaps that have the same source and shift."""
-    doc_ids, firsts, lasts, sources, shifts, lows, highs = map(np.asarray, matches.columns)
+def _join_intervals(settings: PassageSettings, matches: pa.RecordBatch) -> Iterator[dict]:
+    """The stretches in doubt, those that hold a start with enough votes, and joint windows."""
+    doc_ids, firsts, lasts, _, _, lows, highs, _ = map(np.asarray, matches.columns)
     heads = np.flatnonzero(run_heads(doc_ids))
     bounds = bounds_of(np.maximum.reduceat(lasts, heads) + 2)
     origins = np.repeat(bounds[:-1], np.diff(heads, append=len(doc_ids)))
@@ -197,17 +232,52 @@ def _stretches(matches: pa.RecordBatch, settings: PassageSettings) -> Iterator[d
     starts, ends = true_runs(votes == settings.hashes)
     doc = np.searchsorted(bounds, starts, "right") - 1
     in_doubt = {"first": starts - bounds[doc], "last": ends - 1 - bounds[doc]}
-    unknown = dict.fromkeys(["source_id", "shift"], [None] * len(doc))
-    yield {"doc_id": doc_ids[heads[doc]], **in_doubt, **unknown}
+    yield {"doc_id": doc_ids[heads[doc]], **in_doubt}
 
     elected = bounds_of(votes >= settings.min_votes)
+    wanted = np.flatnonzero(lows <= highs)
+    wanted = wanted[elected[(origins + highs + 1)[wanted]] > elected[(origins + lows)[wanted]]]
+    overlaps = matches.select(["doc_id", "first_shared", "last_shared", "source_id", "shift"])
+    yield from _merge_stretches(settings, overlaps.take(wanted))
+    yield _joint_windows(settings, matches, origins)
+
+
+def _joint_windows(settings: PassageSettings, matches: pa.RecordBatch, origins: np.ndarray) -> dict:
+    """The overlap of every two windows whose min-hashes did not first occur in one passage.
+
+    A start lies in one window per hash function, so a window opens inside fewer others than that.
+    """
+    doc_ids, firsts, lasts, sources, shifts, _, _, centres = map(np.asarray, matches.columns)
+    order = np.argsort(origins + firsts)
+    following = np.arange(1, len(order) + 1)
+    counts = (origins + firsts)[order].searchsorted((origins + lasts)[order], "right") - following
+    one, other = order[owners(bounds_of(counts))], order[ranges(following, counts)]
+
+    places = centres + shifts
+    is_far = np.abs(places[one] - places[other]) >= settings.width
+    is_joint = (is_far | (sources[one] != sources[other])) & (centres[one] != centres[other])
+    one, other = one[is_joint], other[is_joint]
+    # The place where a min-hash first occurred identifies it as well as its key would.
+    identities = mix(mix(sources) + places.astype(np.uint64))
+    return {
+        "key": (identities[one] + identities[other]).view(np.int64) & ~1,
+        "doc_id": doc_ids[one],
+        "centre": np.minimum(centres[one], centres[other]),
+        "first": np.maximum(firsts[one], firsts[other]),
+        "last": np.minimum(lasts[one], lasts[other]),
+    }
+
+
+def _merge_stretches(settings: PassageSettings, stretches: pa.RecordBatch) -> Iterator[dict]:
+    """The maximal stretches of each source and shift whose passages lie apart from the source."""
+    doc_ids, lows, highs, sources, shifts = map(np.asarray, stretches.columns)
     is_apart = (sources != doc_ids) | (-shifts >= settings.passage_words)
     wanted = np.flatnonzero(is_apart & (lows <= highs))
-    wanted = wanted[elected[(origins + highs + 1)[wanted]] > elected[(origins + lows)[wanted]]]
     wanted = wanted[np.lexsort([values[wanted] for values in (lows, shifts, sources, doc_ids)])]
     pairing = {"doc_id": doc_ids[wanted], "source_id": sources[wanted], "shift": shifts[wanted]}
     # Each pairing is moved beyond the one before, so that one running maximum serves them all.
-    lanes = np.any([run_heads(values) for values in pairing.values()], axis=0).cumsum() * bounds[-1]
+    lanes = np.any([run_heads(values) for values in pairing.values()], axis=0).cumsum()
+    lanes *= highs.max(initial=0) + 2
     reach = np.maximum.accumulate(lanes + highs[wanted])
     opens = np.flatnonzero(lanes + lows[wanted] > np.append(0, reach + 1)[:-1])
     merged = {"first": lows[wanted][opens], "last": np.maximum.reduceat(highs[wanted], opens)}

@@ -31,6 +31,7 @@ DEFAULT_PASSAGES = PassageSettings()
 _SOURCE_BLOCK = 256
 # Half a hash is enough to tell the few tokens of two passages apart.
 _SHORT_TOKEN = np.dtype(np.uint32)
+_OWN_MARGIN, _SOURCE_MARGIN = 0, 1
 
 
 def remove_repeated_passages(
@@ -61,6 +62,26 @@ def remove_repeated_passages(
     return map_blocks(attach(texts, marks), _cut_passages, schema)
 
 
+def _with_margins(tokens: np.ndarray, bounds: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
+    """The short tokens of each text between two that match nothing, and their bounds."""
+    edges = np.repeat(bounds, 2)[1:-1]
+    padded = np.insert(tokens.astype(_SHORT_TOKEN), edges, margin)
+    return padded, bounds + 2 * np.arange(len(bounds))
+
+
+def _widened(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each stretch with one more start at either end, counted from the margin before its text.
+
+    A word that was added or left out can push an aligned passage one place over the edge of its
+    text. The passage just inside the edge is at least as similar, and is the one removed.
+    """
+    is_close = F.col("source_id") == F.col("doc_id")
+    is_close &= -F.col("shift") < settings.passage_words + 2
+    leeway = (~is_close).cast("int")
+    first, last = F.col("first") + 1 - leeway, F.col("last") + 1 + leeway
+    return stretches.withColumns({"first": first, "last": last})
+
+
 def _source_tokens(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """Each ``comparison`` of a document: its first start, the source, and the source's tokens.
 
@@ -71,7 +92,8 @@ def _source_tokens(candidates: DataFrame, texts: DataFrame, settings: PassageSet
     def cut_blocks(sources: pa.RecordBatch) -> list[tuple]:
         words = split_words(sources["text"])
         tokens, bounds = shingles(words.hashes, words.bounds, settings.shingle_words)
-        by_text = np.split(tokens.astype(_SHORT_TOKEN), bounds[1:-1])
+        tokens, bounds = _with_margins(tokens, bounds, _SOURCE_MARGIN)
+        by_text = np.split(tokens, bounds[1:-1])
         return [
             (doc_id, block, low, own[low : high + settings.width].tobytes())
             for (doc_id, wanted), own in zip(rows_of(sources, "doc_id", "wanted"), by_text)
@@ -105,7 +127,8 @@ def _source_tokens(candidates: DataFrame, texts: DataFrame, settings: PassageSet
 
 def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """Verified spans with their ``source_id``, and passages in doubt with two hashes."""
-    comparisons = _source_tokens(candidates.where(F.isnotnull("source_id")), texts, settings)
+    sourced = _widened(candidates.where(F.isnotnull("source_id")), settings)
+    comparisons = _source_tokens(sourced, texts, settings)
     unanimous = candidates.where(F.isnull("source_id")).select(
         "doc_id", F.struct("first", "last").alias("stretch")
     )
@@ -125,11 +148,13 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> dict:
 
     firsts, source_ids, source_tokens = block["sources"].flatten().flatten()
     theirs, stretch_bounds = raw_values(source_tokens, _SHORT_TOKEN)
-    origins = bounds[block["sources"].value_parent_indices().to_numpy()] + firsts.to_numpy()
-    places = ranges(origins, np.diff(stretch_bounds))
+    holders, lengths = block["sources"].value_parent_indices().to_numpy(), np.diff(stretch_bounds)
+    padded, padded_bounds = _with_margins(tokens, bounds, _OWN_MARGIN)
+    ours = padded[ranges(padded_bounds[holders] + firsts.to_numpy(), lengths)]
+    limits = np.repeat([bounds[holders], bounds[holders + 1] - settings.width], lengths, axis=1)
+    places = ranges(bounds[holders] + firsts.to_numpy() - 1, lengths).clip(*limits)
     starts = window_starts(stretch_bounds, settings.width)[0]
     is_similar = np.zeros(len(theirs), bool)
-    ours = tokens[places].astype(_SHORT_TOKEN)
     similarities = sliding_jaccard(mix(ours), mix(theirs), settings.width)
     is_similar[starts] = similarities[starts] >= settings.similarity
     run_starts, run_ends = true_runs(is_similar)

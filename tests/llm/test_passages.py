@@ -139,3 +139,35 @@ def test_verbatim_repeats_are_found_although_their_min_hashes_point_elsewhere(sp
         assert repeated <= removed_characters(found[doc_id])
         seen.update(text[at : at + 47] for at in starts)
     assert found[0]["n_removed"] == 0 < found[39]["n_removed"]
+
+
+def test_near_repeats_are_found_although_all_their_phrases_came_before(spark, as_if_large):
+    dice = random.Random(3)
+    passages = [made_up_words(dice, 50) for _ in range(100)]
+    phrases = [" ".join(shingle) for words in passages for shingle in word_shingles(words)]
+    unrelated = [" ".join(dice.sample(phrases, len(phrases))) for _ in range(6)]
+    originals = [f"{prose(dice, 9)} {' '.join(words)} {prose(dice, 9)}" for words in passages]
+    repeats = [f"{' '.join(edited(dice, words, 1))} {prose(dice, 9)}" for words in passages]
+    texts = dict(enumerate([*unrelated, *originals, *repeats], start=-len(unrelated)))
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    sources = {doc_id: row["source_ids"] for doc_id, row in found.items() if row["n_removed"]}
+    assert all(source_ids == [doc_id - 100] for doc_id, source_ids in sources.items())
+    assert len(sources) >= 97
+
+
+def test_a_word_left_out_next_to_the_edge_of_either_text_hides_no_repeat(spark):
+    dice, texts = random.Random(4), []
+    for is_at_start in (True, False):
+        for is_in_source in (True, False):
+            words = made_up_words(dice, 50)
+            whole = [*made_up_words(dice, 9), *words, *made_up_words(dice, 9)]
+            shortened = [*words[:4], *words[5:], *made_up_words(dice, 9)]
+            pair = [shortened, whole] if is_in_source else [whole, shortened]
+            texts += [" ".join(text if is_at_start else reversed(text)) for text in pair]
+    texts = dict(enumerate(texts))
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    similar = repeated_characters(texts, 50, 0.8)
+    assert all(removed_characters(row) <= similar[doc_id] for doc_id, row in found.items())
+    assert [row["source_ids"] for row in found.values()] == [[], [0], [], [2], [], [4], [], [6]]
