@@ -35,10 +35,11 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     """``docs.join(findings, "doc_id", how)`` for findings with at most one row per document.
 
     Findings usually concern a small share of a corpus. When they are too many to broadcast, only
-    the documents that pass a screen of their ids are shuffled.
+    the documents that pass a screen of their ids are shuffled. With more findings than it has bits,
+    the screen would pass most documents and not repay its second scan, so it is left out.
     """
     findings = materialize(findings, "findings")
-    if fits_broadcast(findings):
+    if fits_broadcast(findings) or findings.count() > 64 * _SCREEN_SLOTS:
         return docs.join(findings, "doc_id", how)
     suspects, others = _screen(docs, findings)
     joined = suspects.join(findings.hint("merge"), "doc_id", how)

@@ -6,7 +6,8 @@ functions, each passage is compared exactly with the earlier one that has the sh
 same place.
 
 A passage whose min-hashes all first occurred in dissimilar passages is also looked up by its whole
-content, so that a verbatim repeat is never missed.
+content, so that a verbatim repeat is never missed. A near repeat can be, if it shares too few
+min-hashes with its source, or only ones that came together before in a dissimilar passage.
 """
 
 from functools import partial

@@ -10,7 +10,7 @@ from airledger.llm.blocks import blocks_of
 from airledger.llm.corpus import attach, balanced_sample, texts_of, without
 from airledger.llm.words import split_words
 from tests.llm.corpora import documents, values
-from tests.support import column, tuples
+from tests.support import assert_same_rows, column, final_plan, tuples
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 64, 100])
@@ -59,3 +59,13 @@ def test_sample_is_bounded_repeatable_and_keeps_rare_labels(spark):
     assert tuples(balanced_sample(rows.repartition(7), "label", 100)) == sample
     with pytest.raises(ValueError, match="different values"):
         balanced_sample(rows, "doc_id", 100)
+
+
+@pytest.mark.parametrize(("count", "scans"), [(40, 2), (400, 1)])
+def test_a_screen_that_would_be_full_is_left_out(spark, as_if_large, monkeypatch, count, scans):
+    monkeypatch.setattr("airledger.llm.corpus._SCREEN_SLOTS", 2)
+    docs = spark.range(1_000).toDF("doc_id")
+    findings = spark.range(count).selectExpr("id * 2 AS doc_id", "id AS finding")
+    attached = attach(docs, findings)
+    assert final_plan(attached).count("Range (0, 1000") == scans
+    assert_same_rows(attached, docs.join(findings, "doc_id", "left"))
