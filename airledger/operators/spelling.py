@@ -7,17 +7,23 @@ the edit distance is computed only for the pairs that meet.
   remainders are the signatures of texts of usual length.
 * Their number grows with the square of the length. So a long listed text is cut in three instead:
   two edits leave one third intact, and move it by at most two places.
+* A third that many listed texts share would let them all meet. It is cut out of the texts on both
+  sides, and what is left of them gets signatures of its own in the same way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import floor_div
-from airledger.operators.joins import join_exploded
+from airledger.operators.frames import union_all
+from airledger.operators.joins import join_exploded, lookup_join
+from airledger.scratch import materialize
 
 MAX_EDITS = 2
 _LONG_TEXT = 48
 _PARTS = MAX_EDITS + 1
+# A part in more listed texts than this is crowded. The number changes no result.
+_MOST_HOLDERS = 16
 
 
 def nearest_texts(wanted: DataFrame, listed: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def nearest_texts(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     wanted, listed = (texts.repartition(tasks, F.xxhash64("text")) for texts in (wanted, listed))
     distance = F.levenshtein("text", "listed_text", MAX_EDITS)
     return (
-        join_exploded(_wanted_signatures(wanted), _listed_signatures(listed), ["signature"])
+        join_exploded(*signatures(wanted, listed), ["signature"])
         .select("text", F.struct(distance.alias("distance"), "id").alias("match"))
         .where(F.col("match.distance") >= 0)
         .groupBy("text")
@@ -43,36 +49,54 @@ def nearest_texts(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _listed_signatures(listed: DataFrame) -> DataFrame:
-    is_long = F.length("text") > _LONG_TEXT
+def signatures(wanted: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``signature`` of a wanted ``text``, and each of a ``listed_text`` with its ``id``.
+
+    Every pass signs the ``rest`` of a text under the signature of the parts cut out so far.
+    """
+    whole = {"rest": F.col("text"), "signature": F.lit(0).cast("long")}
+    wanted, listed = wanted.withColumns(whole), listed.withColumns(whole)
+    length, of_wanted, of_listed = F.length("rest"), [], []
+    while True:
+        guesses = _guessed_parts(wanted)
+        parts = _parts(listed.where(length > _LONG_TEXT), length, F.lit(0))
+        crowded = parts.groupBy("signature").count().where(F.col("count") > _MOST_HOLDERS)
+        of_wanted += [_remainders(wanted.where(length <= _LONG_TEXT + MAX_EDITS)), guesses]
+        of_listed.append(_lowest_ids(_remainders(listed.where(length <= _LONG_TEXT))))
+        if crowded.isEmpty():
+            of_listed.append(parts)
+            break
+        crowded = materialize(crowded.select("signature"), "crowded-parts")
+        of_listed.append(lookup_join(parts, crowded, "signature", "left_anti"))
+        wanted, listed = (
+            materialize(lookup_join(side, crowded, "signature", "left_semi").distinct(), "rests")
+            for side in (guesses, parts)
+        )
+    return (
+        union_all(rows.select("signature", "text") for rows in of_wanted),
+        union_all(rows.selectExpr("signature", "id", "text AS listed_text") for rows in of_listed),
+    )
+
+
+def _lowest_ids(remainders: DataFrame) -> DataFrame:
     # Texts of one length with the same remainder and gaps are equally far from whatever meets them
     # there. Keeping the lowest id loses no best match, and bounds the partners of a signature.
-    short = (
-        _remainders(listed.where(~is_long))
-        .groupBy("signature", "gaps", F.length("text"))
-        .agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
-    )
-    long = _parts(listed.where(is_long), F.length("text"), F.lit(0))
-    columns = ["signature", "id", F.col("text").alias("listed_text")]
-    return short.select(columns).union(long.select(columns))
+    alike = remainders.groupBy("signature", "gaps", F.length("text"))
+    return alike.agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
 
 
-def _wanted_signatures(wanted: DataFrame) -> DataFrame:
-    length = F.length("text")
-    short = _remainders(wanted.where(length <= _LONG_TEXT + MAX_EDITS))
+def _guessed_parts(wanted: DataFrame) -> DataFrame:
+    """The parts that a text could share with a long listed text of about its length."""
+    listed_length = F.length("rest") + F.col("growth")
     leeway = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
-    guesses = (
-        wanted.withColumn("growth", leeway)
-        .where(length + F.col("growth") > _LONG_TEXT)
-        .withColumn("shift", leeway)
-    )
-    long = _parts(guesses, length + F.col("growth"), F.col("shift"))
-    return short.select("signature", "text").union(long.select("signature", "text"))
+    guesses = wanted.withColumn("growth", leeway).where(listed_length > _LONG_TEXT)
+    parts = _parts(guesses.withColumn("shift", leeway), listed_length, F.col("shift"))
+    return parts.drop("growth", "shift")
 
 
 def _remainders(texts: DataFrame) -> DataFrame:
     """One row per way to delete up to ``MAX_EDITS`` characters; a gap past the end deletes none."""
-    rows = texts.withColumns({"rest": F.col("text"), "gap": F.lit(1), "gaps": F.lit(0)})
+    rows = texts.withColumns({"gap": F.lit(1), "gaps": F.lit(0)})
     for _ in range(MAX_EDITS):
         rows = rows.withColumn("gap", F.explode(F.sequence("gap", F.length("rest") + 1)))
         rows = rows.withColumns(
@@ -81,12 +105,14 @@ def _remainders(texts: DataFrame) -> DataFrame:
                 "gaps": F.shiftleft("gaps", 8) + F.col("gap"),
             }
         )
-    return rows.withColumn("signature", F.xxhash64("rest"))
+    return rows.withColumn("signature", F.xxhash64("signature", "rest"))
 
 
 def _parts(texts: DataFrame, listed_length: Column, shift: Column) -> DataFrame:
-    """One row per part that a listed text of this length has, read ``shift`` places further on."""
+    """One row per part that a listed text of this length has, cut out ``shift`` places later."""
     rows = texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
     start, end = (floor_div(listed_length * (F.col("part") + step), _PARTS) for step in (0, 1))
-    content = F.col("text").substr((start + shift + 1).cast("int"), (end - start).cast("int"))
-    return rows.withColumn("signature", F.xxhash64(listed_length, "part", content))
+    place, size = (start + shift + 1).cast("int"), (end - start).cast("int")
+    signature = F.xxhash64("signature", listed_length, "part", F.col("rest").substr(place, size))
+    rest = F.overlay("rest", F.lit(""), place, size)
+    return rows.where(place > 0).withColumns({"signature": signature, "rest": rest}).drop("part")

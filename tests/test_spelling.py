@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from airledger import audits
-from airledger.operators.spelling import nearest_texts
+from airledger.operators.spelling import nearest_texts, signatures
 from airledger.schemas import PILOT, RAW_LOG
 from airledger.sources import ParquetFolder
 from tests.support import tuples
@@ -53,6 +53,23 @@ def test_no_close_text_is_missed_at_any_length(spark, as_if_large):
     assert tuples(found, "text", "distance", "id") == sorted(expected)
 
 
+@pytest.mark.parametrize("place", [0, 37, 74])
+def test_long_texts_that_are_mostly_alike_do_not_all_meet(spark, place):
+    dice = random.Random(place)
+    common = "".join(dice.choices("abé🛩", k=74))
+    owns = ("".join(dice.choices("cdefghijkl", k=6)) for _ in range(40))
+    listed = [(common[:place] + own + common[place:], id_) for id_, own in enumerate(owns)]
+    attempts = {mistype(text, dice.randrange(4), dice) for text, _ in listed[:25]}
+    sides = (
+        spark.createDataFrame([(text,) for text in attempts], "text string"),
+        spark.createDataFrame(listed, "text string, id long"),
+    )
+    expected = [(text, *match) for text in attempts if (match := nearest(text, listed))]
+    assert tuples(nearest_texts(*sides), "text", "distance", "id") == sorted(expected)
+    holders = set(tuples(signatures(*sides)[1], "signature", "id"))
+    assert max(Counter(signature for signature, _ in holders).values()) <= 16
+
+
 def test_distance_counts_code_points_and_ties_go_to_the_lowest_id(spark):
     listed = spark.createDataFrame([("zoë", 7), ("zoe", 9), ("zo", 8)], "text string, id long")
     wanted = spark.createDataFrame([("zo🛩",), ("zoe",), ("other",)], "text string")
