@@ -6,12 +6,15 @@ million documents makes a million matches and not all pairs.
 In a large corpus most single shingles first occur in some unrelated passage. So where two windows
 overlap and their min-hashes first occurred apart, the overlap becomes a *joint window* under both,
 and is joined to the first passage in which the two came together.
+
+Those first partners settle most repeats. What they leave is listed by ``unsettled_stretches``.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from airledger.llm.arrays import (
     owners,
     ranges,
     run_heads,
+    sliding_min,
     sort_hashes,
     true_runs,
 )
@@ -36,6 +40,9 @@ from airledger.operators.joins import salted_join
 from airledger.operators.skew import hot_keys
 from airledger.scratch import materialize
 
+# Half a hash is enough to tell the few tokens of two passages apart.
+SHORT_TOKEN = np.dtype(np.uint32)
+
 # The passages of a window start from ``first`` to ``last``. ``key`` is their min-hash, made odd if
 # it recurs within them and even if not.
 _WINDOW_TYPES = {"key": "long", "doc_id": "long", "centre": "int", "first": "int", "last": "int"}
@@ -46,8 +53,9 @@ _STRETCH_TYPES = {
     "source_id": "long",
     "shift": "int",
 }
-# The interval join gives stretches, which have no ``key``, and joint windows.
-_INTERVAL_TYPES = _STRETCH_TYPES | _WINDOW_TYPES
+_START_TYPES = {"doc_id": "long", "first": "int", "last": "int"}
+# The interval join gives stretches, which have no ``key``, joint windows, and ``elected`` starts.
+_INTERVAL_TYPES = _STRETCH_TYPES | _WINDOW_TYPES | {"elected": "boolean"}
 _WINDOWS_PER_STEP = 500_000
 _MATCHES_PER_STEP = 4_000
 
@@ -75,22 +83,63 @@ class PassageSettings:
         return self.passage_words - self.shingle_words + 1
 
 
-def candidate_stretches(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The starts, ``first`` to ``last``, to compare with ``source_id`` at ``shift`` further on.
+class Candidates(NamedTuple):
+    """Passages that may be repeats, as intervals of starts from ``first`` to ``last``.
 
-    Stretches without a source are in doubt: no hash function says where exactly their passages
-    occurred first, because each min-hash occurred earlier or recurs within the passage.
+    Attributes:
+        stretches: the starts to compare with ``source_id`` at ``shift`` further on. Those without a
+            source are in doubt: no hash function says where exactly their passages occurred first,
+            because each min-hash occurred earlier or recurs within the passage.
+        elected: all the starts with enough votes.
+        windows: all the windows whose min-hash, ``key``, occurs more than once.
+        first_windows: the first of those windows, ``source``, for each ``key``.
     """
-    matches = _match_first_windows(_repeated_windows(texts, settings))
+
+    stretches: DataFrame
+    elected: DataFrame
+    windows: DataFrame
+    first_windows: DataFrame
+
+
+def find_candidates(texts: DataFrame, settings: PassageSettings) -> Candidates:
+    windows = _repeated_windows(texts, settings)
+    firsts = _first_windows(windows)
+    matches = _match_first_windows(windows, firsts)
     intervals = _per_document(matches, partial(_join_intervals, settings), _INTERVAL_TYPES)
     intervals = materialize(intervals, "intervals")
-    stretches = intervals.where(F.isnull("key")).select(*_STRETCH_TYPES)
-    joint = _match_first_windows(intervals.where(F.isnotnull("key")).select(*_WINDOW_TYPES))
+    stretches = intervals.where(F.isnull("key") & F.isnull("elected")).select(*_STRETCH_TYPES)
+    joint = intervals.where(F.isnotnull("key")).select(*_WINDOW_TYPES)
+    joint = _match_first_windows(joint, _first_windows(joint))
     sourced = stretches.where(F.isnotnull("source_id")).union(
         joint.select("doc_id", "first_shared", "last_shared", "source_id", "shift")
     )
     merged = _per_document(sourced, partial(_merge_stretches, settings), _STRETCH_TYPES)
-    return merged.union(stretches.where(F.isnull("source_id")))
+    merged = merged.union(stretches.where(F.isnull("source_id")))
+    return Candidates(merged, intervals.where("elected").select(*_START_TYPES), windows, firsts)
+
+
+def unsettled_stretches(
+    elected: DataFrame, repeats: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The ``elected`` starts whose passages have a word that none of the ``repeats`` covers."""
+
+    def subtract(stretches: pa.RecordBatch) -> Iterator[dict]:
+        doc_ids, firsts, lasts, is_repeat = map(np.asarray, stretches.columns)
+        heads = np.flatnonzero(run_heads(doc_ids))
+        bounds = bounds_of(np.maximum.reduceat(lasts, heads) + settings.passage_words + 1)
+        origins = np.repeat(bounds[:-1], np.diff(heads, append=len(doc_ids)))
+        lows, highs = origins + firsts, origins + lasts
+        cuts = cover_counts(lows[is_repeat], highs[is_repeat] + settings.passage_words, bounds[-1])
+        is_cut = sliding_min(cuts > 0, settings.passage_words)
+        is_elected = cover_counts(lows[~is_repeat], highs[~is_repeat] + 1, bounds[-1]) > 0
+        starts, ends = true_runs(is_elected[: len(is_cut)] & ~is_cut)
+        doc = np.searchsorted(bounds, starts, "right") - 1
+        left = {"first": starts - bounds[doc], "last": ends - 1 - bounds[doc]}
+        yield {"doc_id": doc_ids[heads[doc]], **left}
+
+    both = elected.withColumn("is_repeat", F.lit(False))
+    both = both.union(repeats.select(*_START_TYPES, F.lit(True)))
+    return _per_document(both, subtract, _START_TYPES)
 
 
 def _per_document(
@@ -197,12 +246,17 @@ def _keep_repeated(packets: pa.Table) -> pa.Table:
     return windows.filter(is_repeated)
 
 
-def _match_first_windows(windows: DataFrame) -> DataFrame:
-    """Each window with the first one of its key, and the starts in which the two overlap."""
+def _first_windows(windows: DataFrame) -> DataFrame:
     window = F.struct("doc_id", "centre", "first", "last")
     firsts = windows.groupBy("key").agg(F.min(window).alias("source"), F.count("*").alias("count"))
     recurs = F.col("key") % 2 != 0
-    firsts = materialize(firsts.where((F.col("count") > 1) | recurs), "first-windows")
+    return materialize(firsts.where((F.col("count") > 1) | recurs), "first-windows")
+
+
+def _match_first_windows(windows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each window with the first one of its key, and the starts in which the two overlap."""
+    window = F.struct("doc_id", "centre", "first", "last")
+    recurs = F.col("key") % 2 != 0
     hot = hot_keys(firsts, ["key"], weight=F.col("count"))
     shift = F.col("source.centre") - F.col("centre")
     return (
@@ -222,17 +276,22 @@ def _match_first_windows(windows: DataFrame) -> DataFrame:
 
 
 def _join_intervals(settings: PassageSettings, matches: pa.RecordBatch) -> Iterator[dict]:
-    """The stretches in doubt, those that hold a start with enough votes, and joint windows."""
+    """The stretches in doubt, the elected starts, stretches that hold one, and joint windows."""
     doc_ids, firsts, lasts, _, _, lows, highs, _ = map(np.asarray, matches.columns)
     heads = np.flatnonzero(run_heads(doc_ids))
     bounds = bounds_of(np.maximum.reduceat(lasts, heads) + 2)
     origins = np.repeat(bounds[:-1], np.diff(heads, append=len(doc_ids)))
     votes = cover_counts(origins + firsts, origins + lasts + 1, bounds[-1])
 
-    starts, ends = true_runs(votes == settings.hashes)
-    doc = np.searchsorted(bounds, starts, "right") - 1
-    in_doubt = {"first": starts - bounds[doc], "last": ends - 1 - bounds[doc]}
-    yield {"doc_id": doc_ids[heads[doc]], **in_doubt}
+    def starts_with(least_votes: int) -> dict:
+        starts, ends = true_runs(votes >= least_votes)
+        doc = np.searchsorted(bounds, starts, "right") - 1
+        places = {"first": starts - bounds[doc], "last": ends - 1 - bounds[doc]}
+        return {"doc_id": doc_ids[heads[doc]], **places}
+
+    yield starts_with(settings.hashes)
+    enough = starts_with(settings.min_votes)
+    yield enough | {"elected": np.ones(len(enough["doc_id"]), bool)}
 
     elected = bounds_of(votes >= settings.min_votes)
     wanted = np.flatnonzero(lows <= highs)

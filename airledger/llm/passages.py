@@ -6,8 +6,9 @@ functions, each passage is compared exactly with the earlier one that has the sh
 same place.
 
 A passage whose min-hashes all first occurred in dissimilar passages is also looked up by its whole
-content, so that a verbatim repeat is never missed. A near repeat can be, if it shares too few
-min-hashes with its source, or only ones that came together before in a dissimilar passage.
+content, so that a verbatim repeat is never missed. Those with enough votes that are still not cut
+then meet all the earlier holders of their min-hashes. A near repeat is therefore missed only if it
+shares too few min-hashes with its source.
 """
 
 from functools import partial
@@ -21,7 +22,13 @@ from airledger.llm.arrays import RollingHash, mix, ranges, true_runs, window_sta
 from airledger.llm.blocks import map_blocks, raw_values, rows_of
 from airledger.llm.compact_windows import sliding_jaccard
 from airledger.llm.corpus import attach, texts_of
-from airledger.llm.passage_search import PassageSettings, candidate_stretches
+from airledger.llm.passage_search import (
+    SHORT_TOKEN,
+    PassageSettings,
+    find_candidates,
+    unsettled_stretches,
+)
+from airledger.llm.passage_variants import variant_repeats
 from airledger.llm.spans import SPANS, cut_out
 from airledger.llm.words import shingles, split_words
 from airledger.operators.joins import lookup_join
@@ -30,8 +37,6 @@ from airledger.scratch import materialize
 DEFAULT_PASSAGES = PassageSettings()
 
 _SOURCE_BLOCK = 256
-# Half a hash is enough to tell the few tokens of two passages apart.
-_SHORT_TOKEN = np.dtype(np.uint32)
 _OWN_MARGIN, _SOURCE_MARGIN = 0, 1
 
 
@@ -50,11 +55,16 @@ def remove_repeated_passages(
     columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
-    candidates = materialize(candidate_stretches(texts, settings), "passage-candidates")
-    verdicts = materialize(_verify(candidates, texts, settings), "passages")
+    candidates = find_candidates(texts, settings)
+    stretches = materialize(candidates.stretches, "passage-candidates")
+    verdicts = materialize(_verify(stretches, texts, settings), "passages")
     is_verified = F.isnotnull("source_id")
     repeats = verdicts.where(is_verified).drop("hash", "check")
     repeats = repeats.unionByName(_verbatim_repeats(verdicts.where(~is_verified)))
+    repeats = materialize(repeats, "repeats")
+    unsettled = unsettled_stretches(candidates.elected, repeats, settings)
+    variants = variant_repeats(texts, candidates, unsettled, settings)
+    repeats = repeats.drop("first", "last").unionByName(variants)
     marks = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("covered"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
@@ -66,7 +76,7 @@ def remove_repeated_passages(
 def _with_margins(tokens: np.ndarray, bounds: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
     """The short tokens of each text between two that match nothing, and their bounds."""
     edges = np.repeat(bounds, 2)[1:-1]
-    padded = np.insert(tokens.astype(_SHORT_TOKEN), edges, margin)
+    padded = np.insert(tokens.astype(SHORT_TOKEN), edges, margin)
     return padded, bounds + 2 * np.arange(len(bounds))
 
 
@@ -118,7 +128,7 @@ def _source_tokens(candidates: DataFrame, texts: DataFrame, settings: PassageSet
     blocks = map_blocks(attach(texts, wanted, "inner"), cut_blocks, schema)
     blocks = materialize(blocks, "source-blocks", bulky=True)
 
-    low, size = F.col("low"), _SHORT_TOKEN.itemsize
+    low, size = F.col("low"), SHORT_TOKEN.itemsize
     offset, length = low - F.col("origin"), F.col("high") - low + settings.width
     tokens = F.substring("tokens", offset * size + 1, length * size)
     comparison = F.struct((low - F.col("shift")).alias("first"), "source_id", tokens)
@@ -139,7 +149,8 @@ def _verify(candidates: DataFrame, texts: DataFrame, settings: PassageSettings)
         .agg(F.collect_list("comparison"), F.collect_list("stretch"))
         .toDF("doc_id", "sources", "doubts")
     )
-    schema = "doc_id long, start long, end long, source_id long, hash long, check long"
+    places = "doc_id long, first int, last int, start long, end long"
+    schema = f"{places}, source_id long, hash long, check long"
     return map_blocks(attach(texts, tasks, "inner"), partial(_compare, settings), schema)
 
 
@@ -148,7 +159,7 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> dict:
     tokens, bounds = shingles(words.hashes, words.bounds, settings.shingle_words)
 
     firsts, source_ids, source_tokens = block["sources"].flatten().flatten()
-    theirs, stretch_bounds = raw_values(source_tokens, _SHORT_TOKEN)
+    theirs, stretch_bounds = raw_values(source_tokens, SHORT_TOKEN)
     holders, lengths = block["sources"].value_parent_indices().to_numpy(), np.diff(stretch_bounds)
     padded, padded_bounds = _with_margins(tokens, bounds, _OWN_MARGIN)
     ours = padded[ranges(padded_bounds[holders] + firsts.to_numpy(), lengths)]
@@ -177,6 +188,8 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> dict:
     to_word = (words.bounds - bounds)[text]
     return {
         "doc_id": block["doc_id"].take(text),
+        "first": first - bounds[text],
+        "last": last - bounds[text],
         "start": words.starts[first + to_word],
         "end": words.ends[last + to_word + settings.passage_words - 1],
         "source_id": pa.concat_arrays([sources, pa.nulls(len(doubtful), sources.type)]),
@@ -188,12 +201,13 @@ def _compare(settings: PassageSettings, block: pa.RecordBatch) -> dict:
 def _verbatim_repeats(doubtful: DataFrame) -> DataFrame:
     repeated = materialize(doubtful.groupBy("hash").count().where("count > 1"), "hashes")
     suspects = materialize(lookup_join(doubtful, repeated, "hash", "left_semi"), "passages")
-    firsts = suspects.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "end")).alias("first"))
-    is_later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
+    firsts = suspects.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "end")).alias("source"))
+    is_later = (F.col("doc_id") > F.col("source.doc_id")) | (F.col("start") >= F.col("source.end"))
     return (
         lookup_join(suspects, materialize(firsts, "first-passages"), ["hash", "check"], "inner")
         .where(is_later)
-        .select("doc_id", "start", "end", F.col("first.doc_id").alias("source_id"))
+        .withColumn("source_id", F.col("source.doc_id"))
+        .select("doc_id", "first", "last", "start", "end", "source_id")
     )
 
 

@@ -5,12 +5,15 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airledger.llm.arrays import bounds_of, mix
 from airledger.llm.compact_windows import compact_windows, passage_intervals, sliding_jaccard
 from airledger.llm.passage_search import PassageSettings
 from airledger.llm.passages import remove_repeated_passages
+from airledger.llm.words import shingles as hashed_shingles
+from airledger.llm.words import split_words
 from tests.llm.corpora import (
     by_id,
     documents,
@@ -50,6 +53,17 @@ def repeated_characters(texts, length: int, similarity: float) -> dict[int, set[
     return covered
 
 
+def with_enough_votes(texts) -> set[int]:
+    """Of texts that are one passage each, those with enough min-hashes that an earlier one has."""
+    settings, words = PassageSettings(), split_words(pa.array(texts.values()))
+    tokens, bounds = hashed_shingles(words.hashes, words.bounds, settings.shingle_words)
+    votes = np.full(len(texts), settings.hashes)
+    for seed in range(settings.hashes):
+        min_hashes = np.minimum.reduceat(mix(tokens, seed), bounds[:-1])
+        votes[np.unique(min_hashes, return_index=True)[1]] -= 1
+    return {doc_id for doc_id, count in zip(texts, votes) if count >= settings.min_votes}
+
+
 def removed_characters(row: dict) -> set[int]:
     return {place for span in row["spans"] for place in range(span["start"], span["end"])}
 
@@ -171,3 +185,40 @@ def test_a_word_left_out_next_to_the_edge_of_either_text_hides_no_repeat(spark):
     similar = repeated_characters(texts, 50, 0.8)
     assert all(removed_characters(row) <= similar[doc_id] for doc_id, row in found.items())
     assert [row["source_ids"] for row in found.values()] == [[], [0], [], [2], [], [4], [], [6]]
+
+
+def test_a_variant_is_found_although_it_is_unlike_the_first_of_its_chain(spark, as_if_large):
+    dice, texts = random.Random(5), {}
+    for _ in range(60):
+        words = made_up_words(dice, 50)
+        for place in dice.sample(range(4, 46, 5), 6):
+            words[place] = prose(dice, 1)
+            texts[len(texts)] = " ".join(words)
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    similar = repeated_characters(texts, 50, 0.8)
+    expected = {doc_id for doc_id in with_enough_votes(texts) if similar[doc_id]}
+    assert len(expected) >= 0.98 * 300
+    assert {doc_id for doc_id, row in found.items() if row["n_removed"]} == expected
+    for doc_id in expected:
+        assert removed_characters(found[doc_id]) == similar[doc_id]
+        assert found[doc_id]["source_ids"] == [doc_id - 1]
+
+
+def test_many_variants_of_a_passage_meet_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr("airledger.llm.passage_variants._TILE_PIECES", 8)
+    dice = random.Random(6)
+    variants = [made_up_words(dice, 90), 5 * made_up_words(dice, 18), dice.choices("abc", k=90)]
+    for _ in range(120):
+        variants.append(edited(dice, dice.choice(variants), 1))
+    framed = ([*dice.choices("xyz", k=9), *words, *dice.choices("xyz", k=9)] for words in variants)
+    texts = dict(enumerate(map(" ".join, framed)))
+    chain = [made_up_words(dice, 55)]
+    for _ in range(8):
+        chain.append(edited(dice, chain[-1], 1))
+    texts[len(texts)] = " ".join(sum(chain, []))
+    # With so many hash functions, no similar pair has too few votes by chance.
+    found = by_id(remove_repeated_passages(documents(spark, texts), PassageSettings(hashes=16)))
+
+    removed = {doc_id: removed_characters(row) for doc_id, row in found.items()}
+    assert removed == repeated_characters(texts, 50, 0.8)
