@@ -21,6 +21,8 @@ from airledger.llm.html_lines import Container, Line, LineReader
 # Blocks of running text, which stay even if they consist of a link.
 _PROSE_BLOCKS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _MENU_LINK_SHARE = 0.6
+# The share of a region's dense text from which a branch is comparable to all the rest of it.
+_COMPARABLE_SHARE = 0.45
 
 
 def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
@@ -102,27 +104,41 @@ def _is_menu(line: Line) -> bool:
 
 
 def _content_region(containers: list[Container], lines: list[Line], dense: list[Line]) -> Container:
-    """The innermost container that holds the article, found by following the dense text down."""
-    weights, children = Counter(), defaultdict(list)
+    """The innermost container that holds the article, found by following the dense text down.
+
+    A branch with an ``article`` element is preferred only if its dense text is comparable to the
+    rest, or if it has the only headline and several dense paragraphs, like a story above comments.
+    """
+    weights, paragraphs, children = Counter(), Counter(), defaultdict(list)
     for line in dense:
         weights[line.container] += len(line.text)
+        paragraphs[line.container] += line.block == "p"
     titled = {line.container for line in lines if line.block == "h1" and _text_to_tag_ratio(line)}
     with_prose = titled | {line.container for line in dense if line.block in _PROSE_BLOCKS}
     with_article = {container for container in containers if container.kind[0] == "article"}
     for container in reversed(containers[1:]):
         if weights[container]:
             weights[container.parent] += weights[container]
+            paragraphs[container.parent] += paragraphs[container]
             children[container.parent].append(container)
             for marked in (titled, with_article):
                 if container in marked:
                     marked.add(container.parent)
 
+    def is_story(part: Container) -> bool:
+        share = weights[part] / weights[part.parent]
+        headed = [other for other in children[part.parent] if other in titled]
+        if part not in titled and part.parent in titled:
+            return share > 1 - _COMPARABLE_SHARE
+        return share >= _COMPARABLE_SHARE or (headed == [part] and paragraphs[part] > 1)
+
     region = containers[0]
     while region.kind[0] != "article" and (parts := children[region]):
         declared = [part for part in parts if part in with_article]
         headed = [part for part in declared or parts if part in titled]
-        if len(declared) == 1 or (declared and len(headed) == 1):
-            region = (headed or declared)[0]
+        preferred = headed or declared
+        if declared and len(preferred) == 1 and is_story(preferred[0]):
+            region = preferred[0]
             continue
         largest = max(parts, key=weights.get)
         is_series = sum(part.kind == largest.kind for part in parts) > 1

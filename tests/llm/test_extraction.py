@@ -47,6 +47,15 @@ def test_only_the_article_is_kept_with_its_short_blocks(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE_TEXT
 
 
+@pytest.mark.parametrize("story_heading", ["h1", "h2"])
+@pytest.mark.parametrize("teaser_heading", ["", "<h1>Also today</h1>", "<h2>Also today</h2>"])
+def test_a_teaser_in_an_article_element_does_not_displace_the_story(story_heading, teaser_heading):
+    story = ARTICLE.replace("h1", story_heading)
+    teaser = f"<article>{teaser_heading}<p>{'The market moves to the square. ' * 6}</p></article>"
+    for html in (f"<div>{story}</div>{teaser}", f"{teaser}<div>{story}</div>", story + teaser):
+        assert ARTICLE_TEXT in main_text(f"{MENU}<main>{html}</main>")
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
