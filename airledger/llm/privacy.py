@@ -36,16 +36,14 @@ class PrivacySettings:
 
     Attributes:
         protected_words: single words, such as surnames, to protect like identifiers.
-        context_words: how near a term must stand to an entity to occur with it.
-        min_documents: in how many documents they must do so. One meeting shows nothing, as every
-            rare word would then reveal whatever stands next to it.
+        min_documents: how many documents must hold both a term and an entity. One meeting shows
+            nothing, as every rare word would then reveal whatever shares its document.
         generalise_from: the disclosure from which a term is replaced by a broader one.
         remove_from: the disclosure from which not even that is left.
         broader_terms: replacements by lower-cased term. Other terms become their class of word.
     """
 
     protected_words: tuple[str, ...] = ()
-    context_words: int = 10
     min_documents: int = 2
     generalise_from: float = 0.9
     remove_from: float = 0.99
@@ -69,16 +67,14 @@ def sanitise(docs: DataFrame, settings: PrivacySettings = DEFAULT_PRIVACY) -> Da
 
     A span has a ``kind``, and a ``start`` and ``end`` in code points. Spans are listed by kind in
     the order email, ip, card, phone, name (a protected word) and term, and then by start. A term
-    that reveals an entity next to it is replaced throughout that document. Documents without an
+    that reveals an entity is replaced throughout every document with both. Documents without an
     entity, null and empty ones among them, have no spans and keep their text.
     Rows without an id are left out, rows that share one count once with their greatest text, other
     columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
-    schema = "doc_id long, entity long, terms array<long>"
-    contexts = materialize(map_blocks(texts, partial(_contexts, settings), schema), "contexts")
-    meetings = contexts.select("doc_id", "entity", F.explode("terms").alias("term"))
-    revealing = _disclosures(texts, contexts, meetings, settings.min_documents)
+    meetings = materialize(_meetings(texts, settings), "meetings")
+    revealing = _disclosures(meetings, settings.min_documents)
     revealing = revealing.where(F.col("disclosure") >= settings.generalise_from)
     risks = (
         lookup_join(meetings, materialize(revealing, "disclosures"), ["entity", "term"], "inner")
@@ -89,27 +85,60 @@ def sanitise(docs: DataFrame, settings: PrivacySettings = DEFAULT_PRIVACY) -> Da
     return map_blocks(attach(texts, risks), partial(_rewrite, settings), schema)
 
 
-def _disclosures(
-    texts: DataFrame, contexts: DataFrame, meetings: DataFrame, min_documents: int
-) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that often enough stands near it."""
-    documents = F.count("*").alias("documents")
-    pairs = meetings.groupBy("entity", "term").agg(documents)
-    entities = contexts.groupBy("entity").agg(documents)
-    terms = map_partitions(texts.select("text"), _count_terms, "term long, documents long")
-    terms = terms.groupBy("term").agg(F.sum("documents").alias("documents"))
+def _recurring_entities(texts: DataFrame, settings: PrivacySettings) -> DataFrame:
+    """Each document's ``entities`` that are in enough documents for a term to reveal them.
 
-    def frequent(counts: DataFrame, name: str) -> DataFrame:
-        enough = counts.where(F.col("documents") >= min_documents)
-        return materialize(enough.withColumnRenamed("documents", name), "document-counts")
+    Entities with the same documents are revealed by the same terms, so one stands for them all.
+    """
+    mentions = map_blocks(texts, partial(_entity_keys, settings), "doc_id long, entity long")
+    mentions = materialize(mentions, "mentions")
+    counts = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("of_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
+        .where(F.col("of_entity") >= settings.min_documents)
+        .groupBy("of_entity", "holders")
+        .agg(F.min("entity").alias("entity"))
+    )
+    information = F.log(texts.count() / F.col("of_entity")).alias("information")
+    # A term in more documents stays below the threshold even if it is in all those of the entity.
+    limit = F.col("of_entity") * F.exp((1 - settings.generalise_from) * information) + 0.5
+    entity = F.struct("entity", information, limit.alias("limit"))
+    return (
+        lookup_join(mentions, materialize(counts, "document-counts"), "entity", "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_list(entity).alias("entities"))
+    )
 
-    pairs, entities = frequent(pairs, "both"), frequent(entities, "of_entity")
-    joined = materialize(lookup_join(pairs, entities, "entity", "inner"), "pairs")
-    joined = lookup_join(joined, frequent(terms, "of_term"), "term", "inner")
-    information = F.log(texts.count() / F.col("of_entity"))
-    mutual_information = information + F.log(F.col("both") / F.col("of_term"))
-    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
-    return joined.select("entity", "term", disclosure)
+
+def _meetings(texts: DataFrame, settings: PrivacySettings) -> DataFrame:
+    """Each ``entity`` of a document with each ``term`` of it that is rare enough to reveal it."""
+    entities = materialize(_recurring_entities(texts, settings), "entities")
+    holders = attach(texts, entities.select("doc_id"), "inner")
+    terms = map_blocks(holders, _terms, "doc_id long, terms array<long>")
+    terms = materialize(terms.select("doc_id", F.explode("terms").alias("term")), "terms")
+    counts = (
+        map_partitions(texts.select("text"), _count_terms, "term long, documents long")
+        .groupBy("term")
+        .agg(F.sum("documents").alias("of_term"))
+        .where(F.col("of_term") >= settings.min_documents)
+    )
+    rare = F.filter("terms", lambda term: term["of_term"] <= F.col("held.limit"))
+    return (
+        lookup_join(terms, materialize(counts, "document-counts"), "term", "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("term", "of_term")).alias("terms"))
+        .join(entities, "doc_id")
+        .select("doc_id", "terms", F.explode("entities").alias("held"))
+        .select("doc_id", "held.entity", "held.information", F.inline(rare))
+    )
+
+
+def _disclosures(meetings: DataFrame, min_documents: int) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that it meets in enough documents."""
+    pairs = meetings.groupBy("entity", "term", "information", "of_term").count()
+    mutual_information = F.col("information") + F.log(F.col("count") / F.col("of_term"))
+    disclosure = F.try_divide(mutual_information, "information").alias("disclosure")
+    return pairs.where(F.col("count") >= min_documents).select("entity", "term", disclosure)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -155,16 +184,22 @@ def _word_ranges(entities: list[Identifier], words: Words) -> tuple[np.ndarray,
     return np.searchsorted(words.ends, starts, "right"), np.searchsorted(words.starts, ends)
 
 
-def _contexts(settings: PrivacySettings, block: pa.RecordBatch) -> list[tuple]:
-    """One row per document and entity, with the distinct terms near its mentions."""
-    nearby, doc_ids = {}, block["doc_id"].to_pylist()
-    for row, entities, words, is_term in _mentions(block["text"], settings):
-        for entity, first, end in zip(entities, *_word_ranges(entities, words)):
-            near = slice(max(first - settings.context_words, 0), end + settings.context_words)
-            key = xxhash.xxh3_64_intdigest(f"{entity.kind}:{entity.value}".encode()) >> 1
-            terms = words.hashes[near][is_term[near]].view(np.int64)
-            nearby.setdefault((doc_ids[row], key), set()).update(terms.tolist())
-    return [(*mention, sorted(terms)) for mention, terms in nearby.items()]
+def _entity_keys(settings: PrivacySettings, block: pa.RecordBatch) -> list[tuple]:
+    """One row per document and entity."""
+    doc_ids = block["doc_id"].to_pylist()
+    return [
+        (doc_ids[row], xxhash.xxh3_64_intdigest(name.encode()) >> 1)
+        for row, entities, _, _ in _mentions(block["text"], settings)
+        for name in sorted({f"{entity.kind}:{entity.value}" for entity in entities})
+    ]
+
+
+def _terms(block: pa.RecordBatch) -> list[tuple]:
+    """The distinct words of each document, which like their frequencies include an entity's own."""
+    doc_ids = block["doc_id"].to_pylist()
+    words = split_words(block["text"], is_alphanumeric)
+    by_text = np.split(words.hashes.view(np.int64), words.bounds[1:-1])
+    return list(zip(doc_ids, map(np.unique, by_text)))
 
 
 def _rewrite(settings: PrivacySettings, block: pa.RecordBatch) -> list[tuple]:

@@ -55,6 +55,7 @@ def test_identifiers_are_masked_and_the_terms_that_reveal_them_generalised_or_re
 ):
     # The address is in 10 of 104 documents. "Quill" is in just those, which discloses 1. "cellist"
     # and "Elmby" are in 11, for 1 - ln(1.1) / ln(10.4) = 0.96, and "near" in 14, for 0.86.
+    # "solitary" is in two of the ten and nowhere else, which also discloses 1.
     profile = "The cellist Quill near Elmby is at Quill@example.org today."
     far_away = " the" * 10 + " solitary quill"
     others = ["the cellist of Elmby", *["near the end"] * 4, *["the end is at noon today"] * 82]
@@ -66,7 +67,7 @@ def test_identifiers_are_masked_and_the_terms_that_reveal_them_generalised_or_re
     sanitised = "The musician  near [NAME] is at [EMAIL] today."
     assert {key: row["text"] for key, row in found.items() if row["spans"]} == {
         **dict.fromkeys(range(8), sanitised),
-        **dict.fromkeys([8, 9], sanitised + far_away.removesuffix("quill")),
+        **dict.fromkeys([8, 9], sanitised + " the" * 10 + "  "),
         97: "Zed wrote from [IP]",
         98: "😀 [PHONE] or [CARD]",
         99: "Ask İ. [NAME].",
@@ -77,6 +78,17 @@ def test_identifiers_are_masked_and_the_terms_that_reveal_them_generalised_or_re
     assert spans[98] == [("card", 3, 16), ("card", 20, 39), ("phone", 2, 16)]
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark):
+    gap = " and so on" * 20
+    texts = [f"Marrow{gap} a@example.org", f"a@example.org{gap} Marrow"]
+    texts += ["Tansy b@example.org", "b@example.org Tansy", f"Tansy{gap} b@example.org"]
+    found = by_id(sanitise(documents(spark, dict(enumerate([*texts, *[gap] * 40])))))
+    assert [row["text"] for row in found.values()] == [
+        *(f"{gap} [EMAIL]", f"[EMAIL]{gap} ", " [EMAIL]", "[EMAIL] ", f"{gap} [EMAIL]"),
+        *[gap] * 40,
+    ]
+
+
 def test_nothing_reveals_an_entity_that_every_document_has(spark):
     docs = documents(spark, dict.fromkeys(range(3), "write to desk@example.org"))
     assert {row["text"] for row in by_id(sanitise(docs)).values()} == {"write to [EMAIL]"}
