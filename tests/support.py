@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -139,6 +140,38 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffles_of(spark: SparkSession, column_name: str) -> Iterator[list[int]]:
+    """Gives a list that ends up with the row count of each shuffle that carried this column."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+
+    def listed(items) -> list:
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(items))
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return store.executionsList().last().executionId()
+
+    first = last_query()
+    yield counts
+    for query in range(first + 1, last_query()):
+        if store.execution(query).isEmpty():
+            continue
+        plan = store.execution(query).get().physicalPlanDescription()
+        carrying = rf"\) Exchange\nInput [^\n]*\b{column_name}#.*\nArguments: .*(\[plan_id=\d+\])"
+        if exchanges := tuple(re.findall(carrying, plan)):
+            pairs = listed(store.executionMetrics(query).toSeq())
+            totals = {pair._1(): pair._2() for pair in pairs}
+            counts += [
+                int(totals.get(metric.accumulatorId(), "0").replace(",", ""))
+                for node in listed(store.planGraph(query).allNodes())
+                if node.name() == "Exchange" and node.desc().endswith(exchanges)
+                for metric in listed(node.metrics())
+                if metric.name() == "shuffle records written"
+            ]
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).partition("[")[0] for field in table.schema}
 

@@ -13,7 +13,7 @@ from airledger.operators.bloom import build_filter, probe_filter
 from airledger.operators.ids import assign_ids, highest_id
 from airledger.operators.joins import flag_new_keys, join_lookups, lookup_join
 from airledger.operators.skew import hot_keys
-from tests.support import assert_same_rows, column, configured, final_plan, tuples
+from tests.support import assert_same_rows, column, configured, final_plan, shuffles_of, tuples
 
 ROWS = 24_000
 
@@ -94,6 +94,30 @@ def test_few_new_keys_are_found_without_shuffling_the_rows(spark, skewed):
         assert flagged.count() == ROWS
 
 
+def test_many_new_keys_are_found_without_shuffling_the_rows(spark, skewed):
+    known = spark.range(0, ROWS, 4).select(F.col("id").cast("int").alias("key"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        flagged = flag_new_keys(skewed, known, "key", "new")
+        assert "Exchange hashpartitioning" not in final_plan(flagged)
+        assert_same_rows(flagged, skewed.selectExpr("*", "key IS NULL OR key % 4 != 0 AS new"))
+
+
+def test_rows_that_a_large_lookup_lacks_stay_out_of_the_shuffle(spark, skewed, lookup, as_if_large):
+    with shuffles_of(spark, "v") as shuffled:
+        joined = join_lookups(skewed, lookup, many_miss=True).toArrow()
+    matching = skewed.where("key < 400 AND key != 5").count()
+    assert matching <= sum(shuffled) < 1.05 * matching
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
+def test_an_overfull_screen_changes_no_result(spark, skewed, lookup, as_if_large, monkeypatch):
+    monkeypatch.setattr("airledger.operators.joins._SCREEN_BLOCKS", 1)
+    joined = join_lookups(skewed, lookup, many_miss=True)
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+    expected = skewed.selectExpr("*", "key IS NULL OR key = 5 OR key >= 400 AS new")
+    assert_same_rows(flag_new_keys(skewed, lookup, "key", "new"), expected)
+
+
 def test_scans_of_sliced_groups_equal_plain_windows(spark, skewed, as_if_large):
     rows = skewed.dropna().withColumn("order", F.nullif("v", F.lit(3)))
     window = Window.partitionBy("key").orderBy("order", "id")
