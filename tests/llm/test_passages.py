@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from airledger.llm.arrays import bounds_of, mix
 from airledger.llm.compact_windows import compact_windows, passage_intervals, sliding_jaccard
 from airledger.llm.passage_search import PassageSettings
+from airledger.llm.passage_variants import _waves_of_tiles
 from airledger.llm.passages import remove_repeated_passages
 from airledger.llm.words import shingles as hashed_shingles
 from airledger.llm.words import split_words
@@ -23,6 +25,7 @@ from tests.llm.corpora import (
     with_odd_texts,
     word_shingles,
 )
+from tests.support import tuples
 
 
 def random_hashes(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -222,3 +225,31 @@ def test_many_variants_of_a_passage_meet_across_tiles(spark, monkeypatch):
 
     removed = {doc_id: removed_characters(row) for doc_id, row in found.items()}
     assert removed == repeated_characters(texts, 50, 0.8)
+
+
+def test_only_the_marks_of_a_search_stay_on_disk(spark, tmp_path, monkeypatch):
+    passage = prose(random.Random(7), 60)
+    docs = documents(spark, {1: "short", 2: passage, 3: passage})
+    monkeypatch.setattr("airledger.scratch.shared_folder", lambda _: str(tmp_path))
+    found = by_id(remove_repeated_passages(docs))
+
+    assert [row["text"] for row in found.values()] == ["short", passage, ""]
+    left = {path.name.rpartition("-")[0] for path in tmp_path.iterdir()}
+    assert left == {"repeated-ids", "marks", "findings"}
+
+
+def test_a_crowded_bucket_is_searched_whole_in_bounded_waves(spark, monkeypatch):
+    monkeypatch.setattr("airledger.llm.passage_variants._TILE_PIECES", 8)
+    members = spark.range(96).selectExpr(
+        "0L bucket", "id doc_id", "0 first", "0 last", "id < 48 is_probe", "X'00' tokens"
+    )
+    waves = [tuples(wave, "tile", "is_probe", "doc_id") for wave in _waves_of_tiles(members)]
+
+    assert sum(map(len, waves)) == 6 * 96 and max(map(len, waves)) <= 3 * 96
+    meetings = [
+        (probe, holder)
+        for wave in waves
+        for (tile, is_probe, probe), (other_tile, is_too, holder) in product(wave, wave)
+        if tile == other_tile and is_probe and not is_too
+    ]
+    assert sorted(meetings) == list(product(range(48), range(48, 96)))
