@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from airledger.session import build_session
-from tests.logbooks import awkward_logbook, worked_logbook, write_logbook
+from tests.logbooks import awkward_logbook, long_logbook, worked_logbook, write_logbook
 from tests.support import LARGE_TABLE_SETTINGS, configured
 
 
@@ -63,3 +63,10 @@ def empty(tmp_path_factory) -> str:
 def worked(tmp_path) -> str:
     """Six legs and empty stored tables, in a folder that the test may add files to."""
     return write_logbook(tmp_path / "source", worked_logbook())
+
+
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """A logbook whose lookup lists can be broadcast, but not its loaded or its new sheet keys."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        yield write_logbook(tmp_path / "source", long_logbook())

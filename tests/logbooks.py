@@ -249,3 +249,11 @@ def worked_logbook() -> Logbook:
             (204, -5.0, 4, 40),
         ),
     }
+
+
+def long_logbook() -> Logbook:
+    """9,000 sheets of one leg each. The first 4,000 are stored, and 3,000 of them have an entry."""
+    logbook = worked_logbook()
+    stored = [{"id": page + 1, SHEET_KEY: f"2025_AC-1_{page}"} for page in range(4_000)]
+    legs = [logbook[RAW_LOG][1] | {"fl_serial": str(page)} for page in range(9_000)]
+    return logbook | {RAW_LOG: legs, SHEET: stored, ENTRY: stored[:3_000]}

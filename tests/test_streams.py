@@ -17,7 +17,7 @@ from airledger.sources import Warehouse
 from airledger.streaming import crew, duckdb_sql, legs, matching, totals
 from airledger.streaming.feed import StreamSettings
 from tests.logbooks import add_file, awkward_logbook, clock, march, worked_logbook, write_logbook
-from tests.support import assert_matches_sql, column, final_plan, side_by_side, tuples
+from tests.support import assert_matches_sql, column, final_plan, shuffles_of, side_by_side, tuples
 
 STREAMS = {
     streaming.stream_aircraft_status: (duckdb_sql.AIRCRAFT_STATUS, [RAW_LOG]),
@@ -243,3 +243,10 @@ def test_stream_leaves_the_session_as_it_found_it(spark, worked):
     before = spark.conf.getAll
     streaming.stream_sheet_totals(spark, worked)
     assert spark.conf.getAll == before and spark.streams.active == []
+
+
+def test_entry_stream_shuffles_only_the_new_legs_of_stored_sheets(spark, backlog):
+    with shuffles_of(spark, "take_off_utc") as shuffled:
+        entries = streaming.stream_entry_load(spark, backlog)
+    assert 1_000 <= sum(shuffled) < 1_100
+    assert column(entries, SHEET_KEY) == [f"2025_AC-1_{page}" for page in range(3_000, 9_000)]
