@@ -25,7 +25,16 @@ from airledger.schemas import (
 )
 from airledger.sources import Frames, ParquetFolder, SchemaError, Warehouse
 from tests.logbooks import ALL_TABLES, add_file, clock, march, worked_logbook, write_logbook
-from tests.support import assert_holds, assert_same_rows, column, contents, records, run_sql, tuples
+from tests.support import (
+    assert_holds,
+    assert_same_rows,
+    column,
+    contents,
+    records,
+    run_sql,
+    shuffles_of,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -310,3 +319,14 @@ def test_delivery_without_a_required_column_stops_all_of_them(spark, store, work
     with pytest.raises(SchemaError, match="pic is missing"):
         jobs.load_deliveries(spark, store, [legs, legs.drop("pic")])
     assert store.version == 0
+
+
+def test_load_of_a_backlog_shuffles_each_new_leg_once(spark, backlog, tmp_path):
+    store = Warehouse(spark, tmp_path / "store", backlog)
+    with shuffles_of(spark, "take_off_utc") as shuffled:
+        jobs.run_load(spark, store)
+    assert sum(shuffled) == 6_000
+    added = store.read(ENTRY).where("id > 3000")
+    sheets = store.read(SHEET).where("id > 3000")
+    assert tuples(added, SHEET_KEY, "logsheet_id") == tuples(sheets, SHEET_KEY, "id")
+    assert set(column(added, "notes")) == {"arr_code=ZZZ;arr_name=Zulu"}
