@@ -330,3 +330,10 @@ def test_load_of_a_backlog_shuffles_each_new_leg_once(spark, backlog, tmp_path):
     sheets = store.read(SHEET).where("id > 3000")
     assert tuples(added, SHEET_KEY, "logsheet_id") == tuples(sheets, SHEET_KEY, "id")
     assert set(column(added, "notes")) == {"arr_code=ZZZ;arr_name=Zulu"}
+
+
+def test_entry_job_shuffles_only_the_new_legs_of_stored_sheets(spark, backlog):
+    with shuffles_of(spark, "take_off_utc") as shuffled:
+        entries = jobs.load_entries(spark, backlog)
+    assert 1_000 <= sum(shuffled) < 1_100
+    assert column(entries, "logsheet_id") == [None] * 5_000 + list(range(3_001, 4_001))
