@@ -11,6 +11,8 @@ from airledger.llm.alignment import banded_distance, within_distance
 from airledger.llm.arrays import bounds_of, mix
 from airledger.llm.near_copies import find_near_copies
 from airledger.llm.order_minhash import NearCopySettings, sketch_keys
+from airledger.operators import joins
+from airledger.operators.skew import hot_keys
 from tests.llm.corpora import (
     by_id,
     documents,
@@ -20,6 +22,7 @@ from tests.llm.corpora import (
     with_odd_texts,
     word_shingles,
 )
+from tests.support import column
 
 
 def classes_of_all_pairs(texts) -> dict[int, int]:
@@ -88,3 +91,21 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, request, monkeypatch,
     found = by_id(find_near_copies(documents(spark, texts)))
     assert {doc_id: row["class_id"] for doc_id, row in found.items()} == classes_of_all_pairs(texts)
     assert all(row["kept"] == (row["class_id"] == doc_id) for doc_id, row in found.items())
+
+
+def test_common_shingles_are_found_without_recounting_their_uses(spark, as_if_large, monkeypatch):
+    counted = []
+
+    def note_rows(rows, *key_sets, **options):
+        counted.append(rows.count())
+        return hot_keys(rows, *key_sets, **options)
+
+    for module in (joins, near_copies):
+        monkeypatch.setattr(module, "hot_keys", note_rows, raising=False)
+    # All have the same 40 shingles, and from 1 to 30 of their own.
+    words = {own: np.r_[:44, 100 * own : 101 * own].astype(np.uint32) for own in range(1, 31)}
+    rows = [(doc_id, doc_id, codes.tobytes()) for doc_id, codes in words.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, class_id long, words binary")
+    sharing = near_copies._sharing_enough(docs, NearCopySettings())
+    assert column(sharing, "doc_id") == list(range(1, 11))
+    assert counted == [40]
