@@ -337,3 +337,10 @@ def test_entry_job_shuffles_only_the_new_legs_of_stored_sheets(spark, backlog):
         entries = jobs.load_entries(spark, backlog)
     assert 1_000 <= sum(shuffled) < 1_100
     assert column(entries, "logsheet_id") == [None] * 5_000 + list(range(3_001, 4_001))
+
+
+def test_replayed_loads_make_no_copy_of_their_new_legs(spark, backlog, tmp_path, monkeypatch):
+    monkeypatch.setattr("airledger.scratch.shared_folder", lambda _: str(tmp_path))
+    loaded = jobs.successive_loads(spark, backlog)
+    assert tuples(loaded, "sheet_run", "entry_run", "entries") == [(2, 2, 1)] * 9_000
+    assert list(tmp_path.glob("numbered-*")) and not list(tmp_path.glob("new-legs-*"))
