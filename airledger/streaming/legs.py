@@ -69,9 +69,10 @@ def stream_entry_load(
     def append_entries(changes: Changeset, batch: DataFrame) -> None:
         nonlocal last_id
         legs = with_sheet_key(batch)
-        stored = stored_keys.of(legs)
-        resolved = resolve_legs(new_legs(legs, stored.where("is_loaded")), feed.store, stored)
-        numbered = assign_ids(resolved, last_id, where=is_accepted())
+        counts = materialize(legs.groupBy(SHEET_KEY).count(), "key-counts")
+        stored = stored_keys.of(counts.select(SHEET_KEY))
+        new = new_legs(legs, stored.where("is_loaded"), counts)
+        numbered = assign_ids(resolve_legs(new, feed.store, stored), last_id, where=is_accepted())
         last_id += numbered.count
         entries = build_entries(numbered.rows.where(is_accepted()), settings.creator_id)
         changes.append(STREAMED_ENTRY, entries)
@@ -102,8 +103,7 @@ class _StoredKeys:
         keys.repartition("bucket").write.partitionBy("bucket").parquet(folder)
         self._keys = tables.spark.read.schema(keys.schema).parquet(folder)
 
-    def of(self, legs: DataFrame) -> DataFrame:
-        wanted = materialize(legs.select(SHEET_KEY).distinct(), "keys")
+    def of(self, wanted: DataFrame) -> DataFrame:
         buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()]
         near = self._keys.where(F.col("bucket").isin(buckets))
         return materialize(near.join(wanted, SHEET_KEY, "left_semi"), "stored-keys")

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from airledger import jobs, streaming
 from airledger.schemas import ENTRY, RAW_LOG, REJECTED_LEG, SCHEDULE, SHEET_KEY
@@ -250,3 +251,22 @@ def test_entry_stream_shuffles_only_the_new_legs_of_stored_sheets(spark, backlog
         entries = streaming.stream_entry_load(spark, backlog)
     assert 1_000 <= sum(shuffled) < 1_100
     assert column(entries, SHEET_KEY) == [f"2025_AC-1_{page}" for page in range(3_000, 9_000)]
+
+
+def test_entry_stream_reads_a_batch_twice_and_carries_no_resolved_name(
+    spark, backlog, tmp_path, monkeypatch
+):
+    stop, rows_read = StreamingQuery.stop, []
+
+    def count_and_stop(query):
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
+    monkeypatch.setattr("airledger.scratch.shared_folder", lambda _: str(tmp_path))
+    entries = streaming.stream_entry_load(spark, backlog)
+    assert column(entries, "notes") == ["arr_code=ZZZ;arr_name=Zulu"] * 6_000
+    assert sum(rows_read) == 2 * 9_000
+    copied = spark.read.parquet(*map(str, tmp_path.glob("numbered-*")))
+    names = tuples(copied, "customer", "ac", "pic", "from_code", "dep", "to_code", "arr")
+    assert set(names) == {(None, None, None, None, None, "ZZZ", "Zulu")}
