@@ -140,6 +140,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_of(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that ends up with the physical plan of each query that ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    first = _last_query(spark)
+    yield plans
+    queries = map(store.execution, range(first + 1, _last_query(spark)))
+    plans += [query.get().physicalPlanDescription() for query in queries if query.isDefined()]
+
+
 @contextmanager
 def shuffles_of(spark: SparkSession, column_name: str) -> Iterator[list[int]]:
     """Gives a list that ends up with the row count of each shuffle that carried this column."""
@@ -148,14 +158,9 @@ def shuffles_of(spark: SparkSession, column_name: str) -> Iterator[list[int]]:
     def listed(items) -> list:
         return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(items))
 
-    def last_query() -> int:
-        spark.range(1).collect()
-        spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
-        return store.executionsList().last().executionId()
-
-    first = last_query()
+    first = _last_query(spark)
     yield counts
-    for query in range(first + 1, last_query()):
+    for query in range(first + 1, _last_query(spark)):
         if store.execution(query).isEmpty():
             continue
         plan = store.execution(query).get().physicalPlanDescription()
@@ -172,6 +177,12 @@ def shuffles_of(spark: SparkSession, column_name: str) -> Iterator[list[int]]:
             ]
 
 
+def _last_query(spark: SparkSession) -> int:
+    spark.range(1).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).partition("[")[0] for field in table.schema}
 

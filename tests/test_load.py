@@ -30,6 +30,7 @@ from tests.support import (
     assert_same_rows,
     column,
     contents,
+    plans_of,
     records,
     run_sql,
     shuffles_of,
@@ -344,3 +345,12 @@ def test_replayed_loads_make_no_copy_of_their_new_legs(spark, backlog, tmp_path,
     loaded = jobs.successive_loads(spark, backlog)
     assert tuples(loaded, "sheet_run", "entry_run", "entries") == [(2, 2, 1)] * 9_000
     assert list(tmp_path.glob("numbered-*")) and not list(tmp_path.glob("new-legs-*"))
+
+
+def test_entry_job_writes_compact_tables_without_sorting_them(spark, backlog, tmp_path):
+    store = Warehouse(spark, tmp_path / "store", backlog)
+    with plans_of(spark) as plans:
+        assert jobs.load_entries(spark, store).count() == 6_000
+    writes = [plan for plan in plans if f"Arguments: file:{store.root}/{ENTRY.name}/" in plan]
+    assert len(writes) == 2 and not any(") Sort" in plan for plan in writes)
+    assert {path.suffixes[-2] for path in Path(store.root).rglob("part-*.parquet")} == {".zstd"}
