@@ -79,6 +79,12 @@ def test_sheet_key_is_split_at_every_underscore(spark):
     assert evaluate(spark, pieces, "string", ["2025_A_B_7", "2025__"]) == [["A", "B"], ["", ""]]
 
 
+def test_parts_that_a_sheet_key_lacks_are_empty(spark):
+    pieces = F.array(*legs.split_sheet_key("x").values())
+    found = evaluate(spark, pieces, "string", ["2025_A", "2025", "", None])
+    assert found == [["A", ""], ["", ""], ["", ""], [None, None]]
+
+
 def test_noted_value_is_the_rest_of_the_first_piece_with_its_label(spark):
     cases = {
         "copilot=A;pilot=B=C;pilot=D": "B=C",

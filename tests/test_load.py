@@ -347,6 +347,28 @@ def test_replayed_loads_make_no_copy_of_their_new_legs(spark, backlog, tmp_path,
     assert list(tmp_path.glob("numbered-*")) and not list(tmp_path.glob("new-legs-*"))
 
 
+def test_large_load_compares_and_counts_keys_in_its_census(spark, backlog, tmp_path, caplog):
+    store = Warehouse(spark, tmp_path / "store", backlog)
+    with plans_of(spark) as plans, caplog.at_level(logging.INFO, "airledger"):
+        counts = jobs.run_load(spark, store).counts
+    assert (counts[SHEET.name], counts[ENTRY.name]) == (5_000, 6_000)
+    assert "6000 new legs give 6000 entries" in caplog.text
+    assert plans and not any("LeftAnti" in plan or "partitioning(leg#" in plan for plan in plans)
+
+
+def test_load_of_a_few_new_sheets_shuffles_no_leg(spark, backlog, tmp_path):
+    store = Warehouse(spark, tmp_path / "store", backlog)
+    jobs.run_load(spark, store)
+    leg = worked_logbook()[RAW_LOG][1]
+    add_file(backlog, RAW_LOG, [leg | {"fl_serial": "late"}] * 2 + [leg | {"fl_serial": None}])
+    with shuffles_of(spark, "flight_type_id") as shuffled:
+        counts = jobs.run_load(spark, store).counts
+    assert sum(shuffled) == 0
+    added = store.read(ENTRY).where("id > 9000")
+    assert tuples(added, SHEET_KEY, "logsheet_id") == [("2025_AC-1_late", 9_001)] * 2
+    assert (counts[SHEET.name], counts[REJECTED_LEG.name]) == (1, 1)
+
+
 def test_entry_job_writes_compact_tables_without_sorting_them(spark, backlog, tmp_path):
     store = Warehouse(spark, tmp_path / "store", backlog)
     with plans_of(spark) as plans:

@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from airledger.operators import ordered
 from airledger.operators.bloom import build_filter, probe_filter
 from airledger.operators.ids import assign_ids, highest_id
-from airledger.operators.joins import flag_new_keys, join_lookups, lookup_join
+from airledger.operators.joins import flag_new_keys, join_counted, join_lookups, lookup_join
 from airledger.operators.skew import hot_keys
-from tests.support import assert_same_rows, column, configured, final_plan, shuffles_of, tuples
+from tests.support import (
+    LARGE_TABLE_SETTINGS,
+    assert_same_rows,
+    column,
+    configured,
+    final_plan,
+    shuffles_of,
+    tuples,
+)
 
 ROWS = 24_000
 
@@ -85,6 +93,19 @@ def test_lookups_can_be_limited_to_some_rows(skewed, lookup):
     assert_same_rows(join_lookups(skewed, lookup, where=odd), expected)
 
 
+def test_counted_join_splits_a_hot_key_even_if_the_counts_are_few(spark, skewed, tmp_path):
+    rows, wanted = skewed.select("id", "v"), F.col("id") == 1
+    rows.groupBy("v").count().coalesce(1).write.parquet(str(tmp_path / "counts"))
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    large = spark.range(14_000).selectExpr("CAST(id % 7 AS INT) AS v", "id AS found")
+    settings = LARGE_TABLE_SETTINGS | {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with configured(spark, settings | {"spark.sql.shuffle.partitions": "32"}):
+        joined = join_counted(rows, large, counts, wanted)
+        assert largest_share(joined) < 1 / 3
+    expected = rows.where(wanted).join(large, "v").unionByName(rows.where(~wanted), True)
+    assert_same_rows(joined, expected)
+
+
 def test_few_new_keys_are_found_without_shuffling_the_rows(spark, skewed):
     known = spark.range(5, ROWS).toDF("key")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
