@@ -70,7 +70,27 @@ def test_digests_of_what_is_left_without_repeats(spark, sample, texts):
     for doc_id, row in expected_rows(texts, 400, keep_first=False).items():
         size, kept = row["n_bytes"], row["kept"]
         digest = (size, size - len(kept), len(row["spans"]), hashlib.sha256(kept).hexdigest())
-        assert tuple(found[doc_id].values())[1:] == digest
+        text = kept.decode(errors="replace")
+        assert tuple(found[doc_id].values())[1:] == (*digest, row["spans"], text)
+
+
+def test_texts_come_back_without_their_repeats(spark, tmp_path):
+    dice = random.Random(1)
+    passage, too_short, ending = (prose(dice, 200, "abcdef")[:size] for size in (400, 399, 399))
+    # Made up for the test: "é" and "è" share their first byte, so the cut splits them.
+    texts = [f"<{passage}>", f"日{passage}本", f"({too_short})", f"[{too_short}]", None]
+    texts += [f"{ending}é!", f"{ending}è?"]
+    documents(spark, dict(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.suffix_array_dedup(spark, str(tmp_path)))
+    assert [(row["n_removed"], row["spans"], row["text"]) for row in found.values()] == [
+        (400, [{"start": 1, "end": 401}], "<>"),
+        (400, [{"start": 3, "end": 403}], "日本"),
+        (0, [], texts[2]),
+        (0, [], texts[3]),
+        (0, [], ""),
+        (400, [{"start": 0, "end": 400}], "\ufffd!"),
+        (400, [{"start": 0, "end": 400}], "\ufffd?"),
+    ]
 
 
 def test_digests_of_personal_data(spark, sample, texts):
